@@ -1,0 +1,86 @@
+"""Solve many sparse systems of the form `value[node] = base[node] + sum(weight * value[source])`.
+
+Random-walk scores and absorption probabilities both have this form. The method is block Jacobi:
+each system is hashed into as many blocks as its size requires, a task solves one block with the
+inflow from the other blocks held fixed, and Spark joins carry that inflow between passes. A system
+that fits one block is solved in a single pass.
+"""
+
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from clickloom.operators.joins import attach
+from clickloom.runtime import materialize
+
+BLOCK_SIZE = 1_000_000
+_TOLERANCE = 1e-11
+_MAX_PASSES = 2_000
+
+
+def solve_fixed_point(nodes: DataFrame, links: DataFrame, keys: Sequence[str], block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Return `keys`, `node` and `value` for every node of every system.
+
+    `nodes` has `keys`, `node` and `base`; `links` has `keys`, `node`, `source` and `weight`, and
+    both its ends must be among the nodes. A block holds about `block_size` nodes and links at most.
+    """
+    terms = materialize(
+        nodes.select(*keys, "node", "base").unionByName(
+            links.select(*keys, "node", "source", "weight"), allowMissingColumns=True
+        )
+    )
+    sizes = terms.groupBy(*keys).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    large = sizes.where(F.col("blocks") > 1)
+    if large.isEmpty():
+        return _solve_blocks(terms.withColumn("block", F.lit(0)), keys)
+
+    blocks = F.coalesce("blocks", F.lit(1))
+    terms = attach(terms, large, keys).withColumn("block", F.pmod(F.xxhash64("node"), blocks))
+    crosses = F.col("source").isNotNull() & (F.pmod(F.xxhash64("source"), blocks) != F.col("block"))
+    is_large = F.col("blocks").isNotNull()
+    inner, crossing = (materialize(terms.where(is_large & side)) for side in (~crosses, crosses))
+    return _solve_blocks(terms.where(~is_large), keys).unionByName(_iterate(inner, crossing, keys))
+
+
+def _iterate(inner: DataFrame, crossing: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Solve the blocks again and again, adding to `base` what flows in over the crossing links."""
+    values = materialize(_solve_blocks(inner, keys))
+    for _ in range(_MAX_PASSES):
+        inflow = (
+            attach(crossing, values.withColumnRenamed("node", "source"), [*keys, "source"], "inner")
+            .groupBy(*keys, "block", "node")
+            .agg(F.sum(F.col("weight") * F.col("value")).alias("base"))
+        )
+        before = values.withColumnRenamed("value", "before")
+        values = materialize(_solve_blocks(inner.unionByName(inflow, allowMissingColumns=True), keys))
+        moving = F.abs(F.col("value") - F.col("before")) > _TOLERANCE * F.abs("value")
+        if attach(values, before, [*keys, "node"], "inner").where(moving).isEmpty():
+            return values
+    raise RuntimeError(f"The values still move after {_MAX_PASSES} passes.")
+
+
+def _solve_blocks(terms: DataFrame, keys: Sequence[str]) -> DataFrame:
+    # Defined here so that it travels by value, and executors need not have this package installed.
+    def solve(block: pd.DataFrame) -> pd.DataFrame:
+        dense_limit, precision = 1_500, 1e-14
+        links = block[block["source"].notna()].sort_values(["node", "source"])
+        base = block.groupby("node")["base"].sum()
+        names, base, size = base.index, base.to_numpy(), len(base)
+        target, source = names.get_indexer(links["node"]), names.get_indexer(links["source"])
+        weight = links["weight"].to_numpy()
+        if size <= dense_limit:
+            matrix = np.identity(size)
+            np.subtract.at(matrix, (target, source), weight)
+            values = np.linalg.solve(matrix, base)
+        else:
+            before, values = np.zeros(size), base
+            while not np.allclose(values, before, rtol=precision, atol=0):
+                before, values = values, base + np.bincount(target, weight * values[source], size)
+        return pd.DataFrame({**{key: block[key].iloc[0] for key in keys}, "node": names, "value": values})
+
+    schema = terms.select(*keys, "node", F.col("base").alias("value")).schema
+    columns = terms.select(*keys, "block", "node", "base", "source", "weight")
+    return columns.groupBy(*keys, "block").applyInPandas(solve, schema)

@@ -1,0 +1,136 @@
+"""The reporting date of the ready-made queries, and the SQL that several of them share."""
+
+from datetime import date
+
+from pyspark.sql import SparkSession
+
+from clickloom.runtime import new_workspace
+
+TODAY = date(2025, 5, 31)
+
+
+def stream_folders(spark: SparkSession, label: str) -> tuple[str, str]:
+    """A new output folder and a new checkpoint folder for one run of a stream job."""
+    workspace = new_workspace(spark, label)
+    return f"{workspace}/output", f"{workspace}/checkpoint"
+
+
+def same_journey(one: str, other: str) -> str:
+    """SQL: the two rows have equal, non-null tenant, campaign, user and session."""
+    return " AND ".join(f"{one}.{key} = {other}.{key}" for key in ("tenant_id", "campaign_id", "user_id", "session_id"))
+
+
+def facts_of(events: str) -> str:
+    """SQL: the table `facts` of the impressions, clicks and converted clicks among `events`."""
+    return f"""
+    touches AS (
+        SELECT *, ts::DATE AS metric_date FROM {events}
+        WHERE event_type IN ('AD_IMPRESSION', 'AD_CLICK')
+          AND tenant_id IS NOT NULL AND campaign_id IS NOT NULL AND ts IS NOT NULL),
+    facts AS (
+        SELECT *, if(event_type = 'AD_CLICK', 'clicks', 'impressions') AS metric_type FROM touches
+        UNION ALL
+        SELECT *, 'click_to_basket' FROM touches click
+        WHERE event_type = 'AD_CLICK' AND EXISTS (
+            FROM {events} cart
+            WHERE cart.event_type = 'ADD_TO_CART' AND {same_journey("cart", "click")}
+              AND cart.ts > click.ts AND cart.ts <= click.ts + INTERVAL 30 MINUTE))"""
+
+
+def shopper_sessions_of(events: str) -> str:
+    """SQL: the table `sessions` of the 30-minute sessions of shopper `events`."""
+    return f"""
+    flagged AS (
+        SELECT *, event_time - lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time) AS idle
+        FROM {events} WHERE user_id IS NOT NULL AND event_time IS NOT NULL),
+    numbered AS (
+        SELECT *, count(*) FILTER (idle > 1800000) OVER (PARTITION BY user_id ORDER BY event_time) AS session_no
+        FROM flagged),
+    sessions AS (
+        SELECT user_id, min(event_time) AS session_start, max(event_time) + 1800000 AS session_end,
+               count(*) AS event_count, {VIEWS_AND_CLICKS}, max(arrival_ts) AS last_arrival
+        FROM numbered GROUP BY user_id, session_no)"""
+
+
+def arrival_sessions_of(events: str) -> str:
+    """SQL: the table `sessions` of the sessions that shopper `events` form in arrival order."""
+    return f"""
+    placed AS (
+        SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY arrival_ts, seq) AS place
+        FROM {events} WHERE user_id IS NOT NULL AND event_time IS NOT NULL),
+    flagged AS (
+        SELECT *, lag(event_time) OVER (PARTITION BY user_id ORDER BY place) + 1800000 AS deadline FROM placed),
+    numbered AS (
+        SELECT *, 1 + count(*) FILTER (epoch_us(arrival_ts) // 1000 > deadline)
+                      OVER (PARTITION BY user_id ORDER BY place) AS session_no
+        FROM flagged),
+    sessions AS (
+        SELECT user_id, session_no, arg_min(seq, place) AS first_seq, arg_min(event_time, place) AS session_start,
+               arg_max(event_time, place) + 1800000 AS session_end, {VIEWS_AND_CLICKS}
+        FROM numbered GROUP BY user_id, session_no)"""
+
+
+def ad_sessions_of(events: str) -> str:
+    """SQL: the table `sessions` of the 30-minute windows of ad `events`."""
+    return f"""
+    flagged AS (
+        SELECT *, epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY tenant_id, user_id, session_id ORDER BY ts)) AS idle
+        FROM {events} WHERE tenant_id IS NOT NULL AND user_id IS NOT NULL AND session_id IS NOT NULL AND ts IS NOT NULL),
+    numbered AS (
+        SELECT *, count(*) FILTER (idle > 1800000000)
+                  OVER (PARTITION BY tenant_id, user_id, session_id ORDER BY ts) AS session_no
+        FROM flagged),
+    sessions AS (
+        SELECT tenant_id, user_id, session_id, min(ts) AS session_start, max(ts) + INTERVAL 30 MINUTE AS session_end,
+               count(*) AS event_count,
+               count(*) FILTER (event_type = 'AD_IMPRESSION') AS impression_count,
+               count(*) FILTER (event_type = 'AD_CLICK') AS click_count,
+               count(*) FILTER (event_type = 'PRODUCT_VIEW') AS view_count,
+               count(*) FILTER (event_type = 'ADD_TO_CART') AS cart_count,
+               count(DISTINCT campaign_id) AS campaign_count
+        FROM numbered GROUP BY tenant_id, user_id, session_id, session_no)"""
+
+
+VIEWS_AND_CLICKS = """
+    count(*) FILTER (lower(event_type) = 'view') AS view_count,
+    count(*) FILTER (lower(event_type) = 'click') AS click_count"""
+
+ON_TIME = "arrival_ts <= ts + INTERVAL 10 SECOND"
+
+AD_EVENT_FAULT = """
+    CASE WHEN coalesce(tenant_id, '') = '' THEN 'missing_tenant'
+         WHEN coalesce(user_id, '') = '' THEN 'missing_user'
+         WHEN ts IS NULL THEN 'missing_time'
+         WHEN coalesce(event_type, '') NOT IN ('PRODUCT_VIEW', 'ADD_TO_CART', 'AD_IMPRESSION', 'AD_CLICK')
+             THEN 'unknown_type'
+         WHEN event_type IN ('AD_IMPRESSION', 'AD_CLICK') AND coalesce(campaign_id, '') = ''
+             THEN 'missing_campaign' END"""
+
+JSON_OBJECT = "CASE WHEN json_type(try_cast(payload AS JSON)) = 'OBJECT' THEN try_cast(payload AS JSON) END"
+
+# The table `ad_records`: every record of the ad log with its decoded fields and reject_reason.
+AD_RECORDS = rf"""
+    ad_bodies AS MATERIALIZED (SELECT *, {JSON_OBJECT} AS body FROM ad_log),
+    ad_fields AS MATERIALIZED (
+        SELECT *, body ->> 'tenant_id' AS tenant_id, body ->> 'campaign_id' AS campaign_id,
+               body ->> 'user_id' AS user_id, body ->> 'session_id' AS session_id,
+               body ->> 'product_id' AS product_id, body ->> 'event_type' AS event_type,
+               CASE WHEN regexp_full_match(body ->> 'timestamp', '\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)')
+                    THEN try_cast(body ->> 'timestamp' AS TIMESTAMPTZ) END AS ts
+        FROM ad_bodies),
+    ad_records AS (SELECT *, if(body IS NULL, 'malformed', {AD_EVENT_FAULT}) AS reject_reason FROM ad_fields)"""
+
+# The table `shopper_records`: every record of the shopper log with its event and reject_reason.
+SHOPPER_RECORDS = f"""
+    shopper_bodies AS MATERIALIZED (SELECT *, {JSON_OBJECT} AS body FROM shopper_log),
+    shopper_verdicts AS MATERIALIZED (
+        SELECT *, CASE WHEN body IS NULL OR json_type(body, 'eventTime') NOT IN ('NULL', 'BIGINT', 'UBIGINT')
+                           THEN 'malformed'
+                       WHEN (body ->> 'userId') IS NULL THEN 'missing_user'
+                       WHEN (body ->> 'eventTime') IS NULL THEN 'missing_time' END AS reject_reason
+        FROM shopper_bodies),
+    shopper_records AS (
+        SELECT *, if(reject_reason IS NULL, body ->> 'userId', NULL) AS user_id,
+               if(reject_reason IS NULL, body ->> 'eventType', NULL) AS event_type,
+               if(reject_reason IS NULL, try_cast(body ->> 'eventTime' AS BIGINT), NULL) AS event_time
+        FROM shopper_verdicts)"""

@@ -1,0 +1,87 @@
+"""Time on a stream, and the rows that wait for it to pass.
+
+Device clocks cannot drive a watermark: one event dated ahead would make all others look late. Jobs
+here follow the log's own clock, the greatest `arrival_ts` so far. An event counts if it arrives
+within the allowed lateness, so none that counts can be older than the clock minus that lateness.
+Whether an event counts thus depends on the event alone, and batch cuts never change a result.
+"""
+
+from collections.abc import Callable
+from datetime import timedelta
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from clickloom.functions.events import is_on_time
+from clickloom.functions.times import interval, micros
+from clickloom.sources.versioned import Batch, VersionedTable
+from clickloom.streaming.runner import Handler, Pace, run_stream
+
+# Spark closes a window that ends exactly at the watermark, but an event at that instant still counts.
+_MARGIN = timedelta(milliseconds=1)
+
+
+def timely_events(events: DataFrame, lateness: timedelta, pace: Pace) -> DataFrame:
+    """The events that count, with a watermark on `ts` that the log's clock advances."""
+    clocked = events.where(is_on_time(lateness)).withWatermark("arrival_ts", interval(lateness + pace.disorder + _MARGIN))
+    # Spark knows the column that a watermark governs by its metadata.
+    return clocked.withMetadata("ts", clocked.schema["arrival_ts"].metadata).drop("arrival_ts")
+
+
+class Progress(NamedTuple):
+    """What a step makes of its rows: results that are `final`, and input to be `held` for later."""
+
+    final: DataFrame
+    held: DataFrame
+
+
+# Takes the held and the new rows, and the epoch microsecond before which nothing more will arrive.
+Step = Callable[[DataFrame, int], Progress]
+
+
+class Carry:
+    """Rows held from one micro-batch to the next, as a table in the checkpoint.
+
+    Spark's stream joins and arbitrary state send all rows of a key to one task. A step over held
+    plus new rows is an ordinary batch operator instead, and splits hot keys as those do.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, step: Step, pace: Pace):
+        self._table = VersionedTable(spark, path, schema)
+        self._step = step
+        self._disorder = micros(pace.disorder)
+
+    def held(self) -> DataFrame:
+        """The rows that are waiting now."""
+        return self._table.read()
+
+    def advance(self, arrived: DataFrame, batch: Batch, emit: Handler) -> None:
+        """Run the step over the held rows and `arrived`, and pass on what is final.
+
+        The held rows are replaced last, so a batch that is retried starts from the same state.
+        """
+        if self._table.has(batch):
+            return
+        first, last = arrived.agg(F.unix_micros(F.min("arrival_ts")), F.unix_micros(F.max("arrival_ts"))).first()
+        if first is None:
+            return
+        clock = self._table.note()
+        if clock is not None and first < clock - self._disorder:
+            behind = timedelta(microseconds=clock - first)
+            raise ValueError(f"The log is out of arrival order by {behind}, more than `Pace.disorder` allows.")
+        clock = last if clock is None else max(clock, last)
+        progress = self._step(self.held().unionByName(arrived.to(self._table.schema)), clock - self._disorder)
+        emit(progress.final, batch)
+        self._table.replace(progress.held, batch=batch, note=clock)
+        self._table.purge()
+
+
+def run_with_carry(
+    stream: DataFrame, step: Step, output: VersionedTable, checkpoint_dir: str, pace: Pace
+) -> DataFrame:
+    """Append what `step` finds final in each micro-batch to `output`; return the rows still held."""
+    carry = Carry(stream.sparkSession, f"{checkpoint_dir}/held", stream.schema, step, pace)
+    run_stream(stream, lambda rows, batch: carry.advance(rows, batch, output.append), checkpoint_dir, pace)
+    return carry.held()
