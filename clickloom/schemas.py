@@ -23,6 +23,10 @@ AD_EVENT = (
 )
 SITE_EVENT = "event_id BIGINT, ts TIMESTAMP, user_id BIGINT, event_type STRING"
 
+AD_SESSION = (
+    "tenant_id STRING, user_id STRING, session_id STRING, session_start TIMESTAMP, session_end TIMESTAMP, "
+    "event_count BIGINT, impression_count BIGINT, click_count BIGINT, view_count BIGINT, cart_count BIGINT"
+)
 FACT = (
     "seq BIGINT, fact_type STRING, tenant_id STRING, campaign_id STRING, user_id STRING, session_id STRING, "
     "ts TIMESTAMP"

@@ -94,6 +94,10 @@ class VersionedTable:
         """Whether a batch is already in the table."""
         return batch is not None and batch.number <= self._latest()["batches"].get(batch.writer, -1)
 
+    def last_batch(self) -> Batch | None:
+        """The latest batch of the writer that came last, if any."""
+        return next((Batch(*entry) for entry in reversed(self._latest()["batches"].items())), None)
+
     def note(self) -> int | None:
         """The number that the writer stored with the current version, such as its position in a log."""
         return self._latest()["note"]
@@ -133,7 +137,7 @@ class VersionedTable:
         touched = set() if self.has(batch) else self.partitions_of(rows)
         if touched:
             others = self.read(touched).join(rows, list(keys), "left_anti")
-            self.replace(others.unionByName(rows), touched, batch)
+            self.replace(others.unionByName(rows.to(self.schema)), touched, batch)
 
     def merge(self, rows: DataFrame, keys: Sequence[str], aggregates: Sequence[Column], batch: Batch | None) -> None:
         """Combine `rows` with the stored rows of the same keys by `aggregates`. `rows` are read twice."""

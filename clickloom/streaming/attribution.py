@@ -12,23 +12,23 @@ from clickloom.domain import AD_CLICK, AD_IMPRESSION, ADD_TO_CART, ALLOWED_LATEN
 from clickloom.functions.events import is_on_time, is_type, known
 from clickloom.functions.times import DAY, micros
 from clickloom.operators.attribution import judged_clicks, match_impressions
-from clickloom.operators.metrics import as_fact_table, conversion_facts
+from clickloom.operators.metrics import as_fact_table, conversion_facts, touch_facts
 from clickloom.sources.versioned import VersionedTable
 from clickloom.streaming.clock import Progress, run_with_carry
 from clickloom.streaming.runner import Pace, read_stream
 
-# All that attribution needs to know of an event.
-STEP_COLUMNS = ("seq", "arrival_ts", *JOURNEY, "ts", "event_type")
-
 _MATCH = (
     "click_seq BIGINT, tenant_id STRING, campaign_id STRING, click_ts TIMESTAMP, "
     "impression_seq BIGINT, impression_ts TIMESTAMP"
 )
 
 
-def timely_steps(events: DataFrame, lateness: timedelta, event_types: Sequence[str]) -> DataFrame:
-    """The events of some types that arrived in time, cut down to `STEP_COLUMNS`."""
-    return events.where(is_type(*event_types) & is_on_time(lateness)).select(*STEP_COLUMNS)
+def timely_steps(
+    events: DataFrame, lateness: timedelta, event_types: Sequence[str] = (AD_IMPRESSION, AD_CLICK, ADD_TO_CART)
+) -> DataFrame:
+    """The events of some types that arrived in time, with only the columns that attribution needs."""
+    timely = events.where(is_type(*event_types) & is_on_time(lateness))
+    return timely.select("seq", "arrival_ts", *JOURNEY, "ts", "event_type")
 
 
 def settle_conversions(events: DataFrame, clock: int, window: timedelta, lateness: timedelta) -> Progress:
@@ -40,6 +40,12 @@ def settle_conversions(events: DataFrame, clock: int, window: timedelta, latenes
     return Progress(conversion_facts(judged_clicks(events, window)), waiting_clicks.unionByName(waiting_carts))
 
 
+def settle_facts(events: DataFrame, clock: int, window: timedelta, lateness: timedelta) -> Progress:
+    """Pass on every campaign fact once. Held rows lose their `arrival_ts`, which marks them as counted."""
+    conversions, held = settle_conversions(events, clock, window, lateness)
+    return Progress(touch_facts(events.where(known("arrival_ts"))).unionByName(conversions), held.drop("arrival_ts"))
+
+
 def stream_conversions(
     spark: SparkSession,
     events_path: str,
@@ -57,8 +63,7 @@ def stream_conversions(
 
     facts = VersionedTable(spark, output_dir, schemas.FACT)
     events = read_stream(spark, events_path, schemas.AD_EVENT, pace)
-    run_with_carry(timely_steps(events, lateness, (AD_CLICK, ADD_TO_CART)), step, facts, checkpoint_dir, pace)
-    return facts.read()
+    return run_with_carry(timely_steps(events, lateness, (AD_CLICK, ADD_TO_CART)), step, facts, checkpoint_dir, pace)
 
 
 def stream_impression_matches(
@@ -70,16 +75,12 @@ def stream_impression_matches(
     lateness: timedelta = ALLOWED_LATENESS,
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Append each click with its latest impression within `lookback`, once no better one can arrive.
-
-    Returns the table plus the waiting clicks as they would be matched if the log ended here.
-    """
+    """Append each click with its latest impression within `lookback`, once no better one can arrive."""
     matches = VersionedTable(spark, output_dir, _MATCH)
     events = read_stream(spark, events_path, schemas.AD_EVENT, pace)
     touches = timely_steps(events, lateness, (AD_IMPRESSION, AD_CLICK))
     step = partial(_settle_matches, lookback=lookback, lateness=lateness)
-    waiting = run_with_carry(touches, step, matches, checkpoint_dir, pace)
-    return matches.read().unionByName(match_impressions(waiting, lookback))
+    return run_with_carry(touches, step, matches, checkpoint_dir, pace)
 
 
 def _settle_matches(touches: DataFrame, clock: int, lookback: timedelta, lateness: timedelta) -> Progress:

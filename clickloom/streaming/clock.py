@@ -19,13 +19,12 @@ from clickloom.functions.times import interval, micros
 from clickloom.sources.versioned import Batch, VersionedTable
 from clickloom.streaming.runner import Handler, Pace, run_stream
 
-# Spark closes a window that ends exactly at the watermark, but an event at that instant still counts.
-_MARGIN = timedelta(milliseconds=1)
+_END_OF_TIME = 2**63 - 1
 
 
 def timely_events(events: DataFrame, lateness: timedelta, pace: Pace) -> DataFrame:
     """The events that count, with a watermark on `ts` that the log's clock advances."""
-    clocked = events.where(is_on_time(lateness)).withWatermark("arrival_ts", interval(lateness + pace.disorder + _MARGIN))
+    clocked = events.where(is_on_time(lateness)).withWatermark("arrival_ts", interval(lateness + pace.disorder))
     # Spark knows the column that a watermark governs by its metadata.
     return clocked.withMetadata("ts", clocked.schema["arrival_ts"].metadata).drop("arrival_ts")
 
@@ -42,46 +41,48 @@ Step = Callable[[DataFrame, int], Progress]
 
 
 class Carry:
-    """Rows held from one micro-batch to the next, as a table in the checkpoint.
+    """A step that holds rows from one micro-batch to the next, in a table at `path`.
 
     Spark's stream joins and arbitrary state send all rows of a key to one task. A step over held
-    plus new rows is an ordinary batch operator instead, and splits hot keys as those do.
+    plus new rows is an ordinary batch operator instead, and splits hot keys as those do. What it
+    finds final goes to `emit`. The held rows are replaced only after that, so a batch that is
+    retried starts from the same state and emits the same rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, step: Step, pace: Pace):
-        self._table = VersionedTable(spark, path, schema)
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, step: Step, emit: Handler, pace: Pace):
+        self._held = VersionedTable(spark, path, schema)
         self._step = step
-        self._disorder = micros(pace.disorder)
+        self._emit = emit
+        self._pace = pace
 
-    def held(self) -> DataFrame:
-        """The rows that are waiting now."""
-        return self._table.read()
-
-    def advance(self, arrived: DataFrame, batch: Batch, emit: Handler) -> None:
-        """Run the step over the held rows and `arrived`, and pass on what is final.
-
-        The held rows are replaced last, so a batch that is retried starts from the same state.
-        """
-        if self._table.has(batch):
+    def advance(self, arrived: DataFrame, batch: Batch) -> None:
+        """Move the clock to the latest of `arrived`, and run the step over them and the held rows."""
+        if self._held.has(batch):
             return
         first, last = arrived.agg(F.unix_micros(F.min("arrival_ts")), F.unix_micros(F.max("arrival_ts"))).first()
         if first is None:
             return
-        clock = self._table.note()
-        if clock is not None and first < clock - self._disorder:
+        clock, disorder = self._held.note(), micros(self._pace.disorder)
+        if clock is not None and first < clock - disorder:
             behind = timedelta(microseconds=clock - first)
             raise ValueError(f"The log is out of arrival order by {behind}, more than `Pace.disorder` allows.")
         clock = last if clock is None else max(clock, last)
-        progress = self._step(self.held().unionByName(arrived.to(self._table.schema)), clock - self._disorder)
-        emit(progress.final, batch)
-        self._table.replace(progress.held, batch=batch, note=clock)
-        self._table.purge()
-
-
-def run_with_carry(
-    stream: DataFrame, step: Step, output: VersionedTable, checkpoint_dir: str, pace: Pace
-) -> DataFrame:
-    """Append what `step` finds final in each micro-batch to `output`; return the rows still held."""
-    carry = Carry(stream.sparkSession, f"{checkpoint_dir}/held", stream.schema, step, pace)
-    run_stream(stream, lambda rows, batch: carry.advance(rows, batch, output.append), checkpoint_dir, pace)
-    return carry.held()
+        progress = self._step(self._held.read().unionByName(arrived), clock - disorder)
+        self._emit(progress.final, batch)
+        self._held.replace(progress.held, batch=batch, note=clock)
+        self._held.purge()
+
+    def finish(self) -> None:
+        """If the pace says to drain, emit all that the held rows come to when nothing more arrives."""
+        if self._pace.drain and self._held.partitions():
+            writer, number = self._held.last_batch()
+            self._emit(self._step(self._held.read(), _END_OF_TIME).final, Batch(f"{writer}/drain", number))
+            self._held.replace(None, note=self._held.note())
+
+
+def run_with_carry(stream: DataFrame, step: Step, output: VersionedTable, checkpoint_dir: str, pace: Pace) -> DataFrame:
+    """Append what `step` finds final in each micro-batch to `output`, and return that table."""
+    carry = Carry(stream.sparkSession, f"{checkpoint_dir}/held", stream.schema, step, output.append, pace)
+    run_stream(stream, carry.advance, checkpoint_dir, pace)
+    carry.finish()
+    return output.read()

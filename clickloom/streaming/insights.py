@@ -7,21 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom import schemas
-from clickloom.domain import ALLOWED_LATENESS, ATTRIBUTION_WINDOW, EVENT_COUNTERS, RECENT_DAYS, SESSION_GAP, VISIT
-from clickloom.functions.events import is_on_time, is_type, known
-from clickloom.functions.times import DAY, micros, utc_date
+from clickloom.domain import ALLOWED_LATENESS, ATTRIBUTION_WINDOW, RECENT_DAYS, SESSION_GAP
+from clickloom.functions.times import DAY, utc_date
 from clickloom.operators.decoding import accepted, decode_ad_records
 from clickloom.operators.metrics import as_fact_table, daily_counts
-from clickloom.operators.sessions import merge_spans
 from clickloom.runtime import cached, side_by_side
 from clickloom.sources.metric_store import MetricStore
 from clickloom.sources.versioned import Batch, VersionedTable
-from clickloom.streaming.clock import Carry, Progress
+from clickloom.streaming.attribution import settle_facts, timely_steps
+from clickloom.streaming.clock import Carry
 from clickloom.streaming.intake import archive_handler
-from clickloom.streaming.metrics import fact_handler
-from clickloom.streaming.runner import Handler, Pace, read_stream, run_stream
-
-_COUNTERS = ("event_count", *EVENT_COUNTERS)
+from clickloom.streaming.runner import Pace, read_stream, run_stream
+from clickloom.streaming.sessions import close_idle_windows, timely_spans
 
 
 def run_realtime_insights(
@@ -52,51 +49,34 @@ def run_realtime_insights(
         store.drop_before(cutoff)
 
     records = decode_ad_records(read_stream(spark, log, schemas.AD_RECORD, pace))
+    spans_of = partial(timely_spans, gap=SESSION_GAP, lateness=lateness)
+    sessions = Carry(
+        spark,
+        f"{checkpoint_dir}/held_sessions",
+        spans_of(records).schema,
+        partial(close_idle_windows, gap=SESSION_GAP, lateness=lateness),
+        VersionedTable(spark, f"{output_dir}/sessions", schemas.AD_SESSION).append,
+        pace,
+    )
+    settle = partial(settle_facts, window=window, lateness=lateness)
+    clicks = Carry(spark, f"{checkpoint_dir}/held_clicks", timely_steps(records, lateness).schema, settle, count, pace)
     archive = archive_handler(spark, f"{output_dir}/archive")
-    sessions = _session_handler(accepted(records), f"{output_dir}/sessions", checkpoint_dir, lateness, pace)
-    facts = fact_handler(accepted(records), count, checkpoint_dir, window, lateness, pace)
 
     def handle(decoded: DataFrame, batch: Batch) -> None:
         events = accepted(decoded)
-        branches = [(archive, decoded), (sessions, events), (facts, events)]
-        side_by_side(spark, *(partial(branch, rows, batch) for branch, rows in branches))
+        side_by_side(
+            spark,
+            partial(archive, decoded, batch),
+            partial(sessions.advance, spans_of(events), batch),
+            partial(clicks.advance, timely_steps(events, lateness), batch),
+        )
 
     store.drop_before(_cutoff(today, recent_days))
     run_stream(records, handle, checkpoint_dir, pace)
+    sessions.finish()
     return store.read().drop("last_update_id")
 
 
-def _session_handler(
-    events: DataFrame, sessions_dir: str, checkpoint_dir: str, lateness: timedelta, pace: Pace
-) -> Handler:
-    """A handler that appends each session window to a table when no timely event can extend it."""
-    gap = micros(SESSION_GAP)
-
-    def spans_of(arrived: DataFrame) -> DataFrame:
-        return arrived.where(known(*VISIT) & is_on_time(lateness)).select(
-            *VISIT,
-            F.unix_micros("ts").alias("session_start"),
-            (F.unix_micros("ts") + gap).alias("session_end"),
-            F.lit(1).cast("long").alias("event_count"),
-            *(is_type(event_type).cast("long").alias(name) for name, event_type in EVENT_COUNTERS.items()),
-            "arrival_ts",
-        )
-
-    def published(spans: DataFrame) -> DataFrame:
-        bounds = {name: F.timestamp_micros(name) for name in ("session_start", "session_end")}
-        return spans.withColumns(bounds).drop("arrival_ts")
-
-    def step(spans: DataFrame, clock: int) -> Progress:
-        windows = merge_spans(spans, VISIT, gap, **dict.fromkeys(_COUNTERS, F.sum))
-        is_open = F.col("session_end") >= clock - micros(lateness)
-        return Progress(published(windows.where(~is_open)), windows.where(is_open))
-
-    spark, spans = events.sparkSession, spans_of(events)
-    closed = VersionedTable(spark, sessions_dir, published(spans).schema)
-    carry = Carry(spark, f"{checkpoint_dir}/held_sessions", spans.schema, step, pace)
-    return lambda arrived, batch: carry.advance(spans_of(arrived), batch, closed.append)
-
-
 def apply_metric_updates(
     spark: SparkSession,
     updates_path: str,

@@ -7,16 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom import schemas
-from clickloom.domain import AD_CLICK, AD_IMPRESSION, ADD_TO_CART, ALLOWED_LATENESS, ATTRIBUTION_WINDOW, CAMPAIGN
+from clickloom.domain import AD_CLICK, AD_IMPRESSION, ALLOWED_LATENESS, ATTRIBUTION_WINDOW, CAMPAIGN
 from clickloom.functions.events import is_type, known
 from clickloom.functions.sketches import distinct_sketch
 from clickloom.functions.times import DAY, HOUR, floor_time, interval, utc_date
-from clickloom.operators.metrics import touch_facts
 from clickloom.runtime import cached
 from clickloom.sources.versioned import Batch, VersionedTable
-from clickloom.streaming.attribution import STEP_COLUMNS, settle_conversions, timely_steps
+from clickloom.streaming.attribution import settle_facts, timely_steps
 from clickloom.streaming.clock import Carry, timely_events
-from clickloom.streaming.runner import Handler, Pace, read_stream, run_stream
+from clickloom.streaming.runner import Pace, read_stream, run_stream
 
 GRAINS = {"hour": HOUR, "day": DAY}
 
@@ -28,26 +27,6 @@ _TOTAL_KEY = ("metric_date", "grain", *CAMPAIGN, "window_start", "metric_type")
 _CUSTOMERS = "tenant_id STRING, campaign_id STRING, metric_date DATE, impression_users BIGINT, click_users BIGINT"
 
 
-def fact_handler(
-    events: DataFrame,
-    on_facts: Handler,
-    checkpoint_dir: str,
-    window: timedelta,
-    lateness: timedelta,
-    pace: Pace,
-) -> Handler:
-    """A handler for micro-batches of `events` that passes every campaign fact to `on_facts` once."""
-    steps_of = partial(timely_steps, lateness=lateness, event_types=(AD_IMPRESSION, AD_CLICK, ADD_TO_CART))
-    settle = partial(settle_conversions, window=window, lateness=lateness)
-    carry = Carry(events.sparkSession, f"{checkpoint_dir}/held_clicks", steps_of(events).schema, settle, pace)
-
-    def handle(arrived: DataFrame, batch: Batch) -> None:
-        steps = steps_of(arrived)
-        carry.advance(steps, batch, lambda conversions, _: on_facts(conversions.unionByName(touch_facts(steps)), batch))
-
-    return handle
-
-
 def stream_campaign_totals(
     spark: SparkSession,
     events_path: str,
@@ -73,8 +52,10 @@ def stream_campaign_totals(
             changes.append(changed.withColumn("batch", F.lit(batch.number)), batch)
             totals.upsert(changed, _TOTAL_KEY, batch)
 
-    events = read_stream(spark, events_path, schemas.AD_EVENT, pace).select(*STEP_COLUMNS)
-    run_stream(events, fact_handler(events, count, checkpoint_dir, window, lateness, pace), checkpoint_dir, pace)
+    steps = timely_steps(read_stream(spark, events_path, schemas.AD_EVENT, pace), lateness)
+    settle = partial(settle_facts, window=window, lateness=lateness)
+    facts = Carry(spark, f"{checkpoint_dir}/held", steps.schema, settle, count, pace)
+    run_stream(steps, facts.advance, checkpoint_dir, pace)
     return totals.read().drop("metric_date")
 
 

@@ -23,8 +23,6 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Every task merges its own part of a session first, so that a hot session is not shuffled whole.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 
@@ -35,11 +33,13 @@ class Pace:
     By default it takes all that the log holds and returns. With `interval` it keeps running and
     looks for new files that often. `files_per_batch` limits a micro-batch, oldest files first.
     `disorder` is how far arrival times may run backwards from one micro-batch to the next.
+    `drain` says that the log is complete: at its end, sessions close and clicks stop waiting.
     """
 
     interval: timedelta | None = None
     files_per_batch: int | None = None
     disorder: timedelta = MINUTE
+    drain: bool = False
 
 
 def read_stream(spark: SparkSession, path: str, schema: str, pace: Pace = Pace()) -> DataFrame:
@@ -104,10 +104,3 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def read_state(spark: SparkSession, checkpoint_dir: str) -> DataFrame | None:
-    """The `key` and `value` rows in a stream's state store, or None before its first batch."""
-    if not Folder(spark, checkpoint_dir).last("stream/commits/[0-9]*"):
-        return None
-    return spark.read.format("statestore").load(f"{checkpoint_dir}/stream")

@@ -1,22 +1,23 @@
 """Session jobs on live streams."""
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom import schemas
 from clickloom.domain import ALLOWED_LATENESS, DEFAULT_STREAM, EVENT_COUNTERS, SESSION_GAP, VISIT
-from clickloom.functions.events import known
-from clickloom.functions.times import interval
+from clickloom.functions.events import is_on_time, known
+from clickloom.functions.times import micros
 from clickloom.operators.decoding import accepted, decode_shopper_records, rejected
 from clickloom.operators.joins import attach
-from clickloom.operators.sessions import arrival_sessions, arrival_spans, as_summaries, event_counters
+from clickloom.operators.sessions import arrival_sessions, arrival_spans, as_summaries, merge_spans
 from clickloom.runtime import materialize
 from clickloom.sources.session_store import SessionStore
 from clickloom.sources.versioned import Batch, VersionedTable
-from clickloom.streaming.clock import Progress, run_with_carry, timely_events
-from clickloom.streaming.runner import EARLIEST, Pace, read_state, read_stream, run_stream, subscribe
+from clickloom.streaming.clock import Progress, run_with_carry
+from clickloom.streaming.runner import EARLIEST, Pace, read_stream, run_stream, subscribe
 
 _LIVE_SUMMARY = (
     "user_id STRING, first_seq BIGINT, session_start BIGINT, session_end BIGINT, view_count INT, click_count INT"
@@ -64,13 +65,12 @@ def track_live_sessions(
 
     The state is one row per open session. Each event replaces its user's deadline, and one that
     arrives after it opens a new session, so a summary is never revised. Invalid payloads are
-    skipped. Returns the table plus the open sessions as they would close if the log ended here.
+    skipped. Returns the table of closed sessions.
     """
     summaries = VersionedTable(spark, output_dir, _LIVE_SUMMARY)
     records = subscribe(read_stream(spark, log, schemas.LOG_RECORD, pace), stream_name, start, checkpoint_dir)
     spans = arrival_spans(accepted(decode_shopper_records(records)), gap)
-    still_open = run_with_carry(spans, _close_overdue_sessions, summaries, checkpoint_dir, pace)
-    return summaries.read().unionByName(still_open.withColumnRenamed("seq", "first_seq").to(summaries.schema))
+    return run_with_carry(spans, _close_overdue_sessions, summaries, checkpoint_dir, pace)
 
 
 def _close_overdue_sessions(spans: DataFrame, clock: int) -> Progress:
@@ -91,25 +91,27 @@ def window_ad_sessions(
     lateness: timedelta = ALLOWED_LATENESS,
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Append each session window of the timely ad events to a table when it closes.
-
-    Returns the table plus the open windows as they would close if the log ended here.
-    """
-    counters = ["event_count", *EVENT_COUNTERS]
-    bounds = [F.col(f"session_window.{bound}").alias(f"session_{bound}") for bound in ("start", "end")]
-    windows = (
-        timely_events(read_stream(spark, events_path, schemas.AD_EVENT, pace), lateness, pace)
-        .where(known(*VISIT))
-        .groupBy(*reversed(VISIT), F.session_window("ts", interval(gap)))
-        .agg(F.count("*").alias("event_count"), *event_counters())
-        .select(*VISIT, *bounds, *counters)
+    """Append each session window of the timely ad events to a table when it closes, and return the table."""
+    spans = timely_spans(read_stream(spark, events_path, schemas.AD_EVENT, pace), gap, lateness)
+    step = partial(close_idle_windows, gap=gap, lateness=lateness)
+    return run_with_carry(spans, step, VersionedTable(spark, output_dir, schemas.AD_SESSION), checkpoint_dir, pace)
+
+
+def timely_spans(events: DataFrame, gap: timedelta, lateness: timedelta) -> DataFrame:
+    """Make each ad event that has its session's ids and arrived in time a window of its own."""
+    return events.where(known(*VISIT) & is_on_time(lateness)).select(
+        *VISIT,
+        F.unix_micros("ts").alias("session_start"),
+        (F.unix_micros("ts") + micros(gap)).alias("session_end"),
+        F.lit(1).cast("long").alias("event_count"),
+        *(F.col("event_type").eqNullSafe(kind).cast("long").alias(name) for name, kind in EVENT_COUNTERS.items()),
+        "arrival_ts",
     )
-    closed = VersionedTable(spark, output_dir, windows.schema)
-    run_stream(windows, closed.append, checkpoint_dir, pace)
-
-    state = read_state(spark, checkpoint_dir)
-    if state is None:
-        return closed.read()
-    # A state row is the keys, the window, and one running count for each aggregate.
-    still_open = state.select("value.*").toDF(*reversed(VISIT), "session_window", *counters)
-    return closed.read().unionByName(still_open.select(*VISIT, *bounds, *counters))
+
+
+def close_idle_windows(spans: DataFrame, clock: int, gap: timedelta, lateness: timedelta) -> Progress:
+    """Merge windows, and hold only those that a timely event could still extend."""
+    windows = merge_spans(spans, VISIT, micros(gap), event_count=F.sum, **dict.fromkeys(EVENT_COUNTERS, F.sum))
+    is_open = F.col("session_end") >= clock - micros(lateness)
+    bounds = {name: F.timestamp_micros(name) for name in ("session_start", "session_end")}
+    return Progress(windows.where(~is_open).withColumns(bounds), windows.where(is_open))
