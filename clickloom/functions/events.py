@@ -26,12 +26,12 @@ def known(*columns: str) -> Column:
 
 def is_missing(column: str) -> Column:
     """Whether a text column is null or empty."""
-    return F.col(column).isNull() | (F.col(column) == "")
+    return F.expr(f"`{column}` IS NULL OR `{column}` = ''")
 
 
 def is_on_time(lateness: timedelta = ALLOWED_LATENESS) -> Column:
     """Whether an event reached the log at most `lateness` after it happened."""
-    return F.unix_micros("arrival_ts") - F.unix_micros("ts") <= micros(lateness)
+    return F.expr(f"unix_micros(arrival_ts) - unix_micros(ts) <= {micros(lateness)}")
 
 
 def ad_event_fault() -> Column:

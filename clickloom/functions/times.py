@@ -1,4 +1,7 @@
-"""Calendar arithmetic in UTC that gives the same result in every session time zone."""
+"""Calendar arithmetic in UTC that gives the same result in every session time zone.
+
+The column functions take a column's name, or any SQL expression.
+"""
 
 from datetime import date, datetime, time, timedelta, timezone
 
@@ -12,7 +15,7 @@ WEEK = timedelta(weeks=1)
 
 _MAX_LONG = 2**63 - 1
 # Epoch milliseconds of the first and the last instant of the years 1 to 9999.
-_CALENDAR_MILLIS = (-62_135_596_800_000, 253_402_300_799_999)
+_FIRST_MILLI, _LAST_MILLI = -62_135_596_800_000, 253_402_300_799_999
 
 
 def millis(duration: timedelta) -> int:
@@ -35,37 +38,42 @@ def midnight(day: date) -> datetime:
     return datetime.combine(day, time(), timezone.utc)
 
 
-def floor_div(value: Column, divisor: int) -> Column:
+def as_utc(instant: datetime | str) -> datetime:
+    """A time, or its ISO text, as an instant; without a zone it is UTC."""
+    instant = datetime.fromisoformat(instant) if isinstance(instant, str) else instant
+    return instant if instant.tzinfo else instant.replace(tzinfo=timezone.utc)
+
+
+def floor_div(value: str, divisor: int) -> Column:
     """Integer division towards minus infinity, exact for all 64-bit values."""
-    return F.call_function("div", value, F.lit(divisor)) - (value % divisor < 0).cast("long")
+    return F.expr(f"({value}) DIV {divisor} - if(({value}) % {divisor} < 0, 1, 0)")
 
 
-def saturating_add(value: Column, amount: int) -> Column:
+def saturating_add(value: str, amount: int) -> Column:
     """Add a positive amount, stopping at the largest 64-bit value so that a wild clock fails no job."""
-    return F.least(value, F.lit(_MAX_LONG - amount)) + amount
+    return F.expr(f"least({value}, {_MAX_LONG - amount}) + {amount}")
 
 
-def from_epoch_millis(value: Column) -> Column:
+def from_epoch_millis(value: str) -> Column:
     """The instant of an epoch millisecond count, or null outside the years 1 to 9999."""
-    return F.when(value.between(*_CALENDAR_MILLIS), F.timestamp_millis(value))
+    return F.expr(f"if({value} BETWEEN {_FIRST_MILLI} AND {_LAST_MILLI}, timestamp_millis({value}), NULL)")
 
 
-def floor_time(ts: Column | str, step: timedelta) -> Column:
+def floor_time(ts: str, step: timedelta) -> Column:
     """The start of the UTC minute, hour or day that holds `ts`."""
-    epoch = F.unix_micros(ts)
-    return F.timestamp_micros(epoch - F.pmod(epoch, F.lit(micros(step))))
+    return F.expr(f"timestamp_micros(unix_micros({ts}) - pmod(unix_micros({ts}), {micros(step)}))")
 
 
-def utc_date(ts: Column | str) -> Column:
+def utc_date(ts: str) -> Column:
     """The UTC day of an instant."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / DAY.total_seconds()).cast("int"))
+    return F.expr(f"date_from_unix_date(int(floor(unix_seconds({ts}) / 86400)))")
 
 
-def utc_hour(ts: Column | str) -> Column:
+def utc_hour(ts: str) -> Column:
     """The UTC hour of an instant, 0 to 23."""
-    return F.pmod(F.floor(F.unix_seconds(ts) / HOUR.total_seconds()), F.lit(24)).cast("int")
+    return F.expr(f"int(pmod(floor(unix_seconds({ts}) / 3600), 24))")
 
 
-def utc_week(ts: Column | str) -> Column:
+def utc_week(ts: str) -> Column:
     """The Monday of an instant's UTC week."""
     return F.trunc(utc_date(ts), "week")

@@ -1,20 +1,20 @@
 """Run an analyst's own SQL over the part of the archive that they may see."""
 
-import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from datetime import date
 
-from pyspark.errors import ParseException
+from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from clickloom.sources.archive import Archive
 
 VIEW_NAME = "ad_events"
 MAX_RANGE_DAYS = 366
 
-# Ways in which a query could run code, or name a table or a function that the check cannot see.
-_BARRED_FUNCTIONS = {"reflect", "try_reflect", "java_method"}
-_BARRED_NODES = ("ScriptTransformation", "WithUnresolvedIdentifier", "InsertInto")
+# The leaves of a plan that read no stored data, and the parts of one that run arbitrary code.
+_DATALESS_LEAVES = {"Range", "OneRowRelation", "LocalRelation", "ResolvedInlineTable", "CTERelationRef", "UnionLoopRef"}
+_RUNS_CODE = ("ScriptTransformation", "CallMethodViaReflection", "org.apache.spark.sql.hive.")
 
 
 def query_archive(
@@ -39,34 +39,32 @@ def query_archive(
     session = spark.newSession()
     session.conf.set("spark.sql.session.timeZone", "UTC")
     session.conf.set("spark.sql.runSQLOnFiles", "false")
-    _check_confined(session, sql)
-    Archive(session, archive_dir).scan(tenant_id, first_day, last_day).createTempView(VIEW_NAME)
-    return session.sql(sql, args=dict(parameters or {}))
+    visible, arguments = Archive(session, archive_dir).scan(tenant_id, first_day, last_day), dict(parameters or {})
+    _check_confined(session, sql, arguments, visible.schema)
+    visible.createOrReplaceTempView(VIEW_NAME)
+    return session.sql(sql, arguments)
 
 
-def _check_confined(session: SparkSession, sql: str) -> None:
-    """Refuse a query that could read anything but the view, going by Spark's own parse of it."""
+def _check_confined(session: SparkSession, sql: str, arguments: dict, schema: StructType) -> None:
+    """Have Spark resolve the query against a view without data; whatever it still reads is off limits."""
+    session.range(0).to(schema.toNullable()).createTempView(VIEW_NAME)
     try:
-        plan = session._jsparkSession.sessionState().sqlParser().parseQuery(sql)
+        # `sql` runs a command at once, so make sure first that this is none.
+        session._jsparkSession.sessionState().sqlParser().parseQuery(sql)
+        plan = session.sql(sql, arguments)._jdf.queryExecution().analyzed()
     except ParseException as error:
         raise PermissionError("Only a single, well-formed query is allowed.") from error
-    for node in _nodes(json.loads(plan.toJSON())):
-        kind = node.get("class", "")
-        name = str(node.get("multipartIdentifier") or node.get("nameParts")).strip("[]").lower()
-        if any(barred in kind for barred in _BARRED_NODES):
-            raise PermissionError("Scripts, writes and computed names are not allowed.")
-        if kind.endswith("UnresolvedFunction") and name.split(", ")[-1] in _BARRED_FUNCTIONS:
-            raise PermissionError(f"The function {name} is not allowed.")
-        # Any other plain name must be one that the query defines itself, so not one in the catalog.
-        if kind.endswith("UnresolvedRelation") and name != VIEW_NAME:
-            if not name.isidentifier() or session.catalog.tableExists(name):
-                raise PermissionError(f"A query may read only {VIEW_NAME}, not {name}.")
+    except AnalysisException as error:
+        if error.getCondition() != "TABLE_OR_VIEW_NOT_FOUND":
+            raise
+        raise PermissionError(f"A query may read only {VIEW_NAME}.") from error
 
+    for part in [plan, *_items(plan.subqueriesAll())]:
+        if any(leaf.nodeName() not in _DATALESS_LEAVES for leaf in _items(part.collectLeaves())):
+            raise PermissionError(f"A query may read only {VIEW_NAME}.")
+        if any(name in part.toJSON() for name in _RUNS_CODE):
+            raise PermissionError("A query may not run scripts or Java code.")
 
-def _nodes(tree: object) -> Iterator[dict]:
-    if isinstance(tree, dict):
-        yield tree
-        tree = list(tree.values())
-    if isinstance(tree, list):
-        for branch in tree:
-            yield from _nodes(branch)
+
+def _items(sequence) -> list:
+    return [sequence.apply(index) for index in range(sequence.size())]

@@ -1,7 +1,6 @@
 """Load, repair and export the historical archive."""
 
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,12 +27,15 @@ def merge_into_archive(events: DataFrame, archive_dir: str) -> DataFrame:
         quarantine.append(unplaced)
 
     archive = Archive(spark, archive_dir)
-    before = archive.read()
+    before = archive.read().select(*DAY_LEVELS, F.lit(1).alias("rows_before"))
     added = archive.merge(accepted(checked))
-    stages = {"rows_before": before, "rows_added": added, "rows_after": archive.read()}
-    tagged = [rows.select(*DAY_LEVELS, F.lit(name).alias("stage")) for name, rows in stages.items()]
-    counts = (F.count_if(F.col("stage") == name).alias(name) for name in stages)
-    return reduce(DataFrame.unionByName, tagged).groupBy(*DAY_LEVELS).agg(*counts)
+    after = archive.read().select(*DAY_LEVELS, F.lit(1).alias("rows_after"))
+    return (
+        before.unionByName(added, allowMissingColumns=True)
+        .unionByName(after, allowMissingColumns=True)
+        .groupBy(*DAY_LEVELS)
+        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("rows_before", "rows_added", "rows_after")))
+    )
 
 
 def archive_inventory(archived: DataFrame) -> DataFrame:

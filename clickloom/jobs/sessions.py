@@ -23,7 +23,7 @@ def load_sessions_by_week(
     """
     store = SessionStore(events.sparkSession, sessions_dir, gap)
     arrival = F.col("arrival_ts")
-    for (monday,) in sorted(events.select(utc_week(arrival)).distinct().collect()):
+    for (monday,) in sorted(events.select(utc_week("arrival_ts")).distinct().collect()):
         if before is None or monday + WEEK <= before:
             load = events.where((arrival >= midnight(monday)) & (arrival < midnight(monday + WEEK)))
             store.merge(load, Batch("weekly-load", monday.toordinal()))

@@ -36,6 +36,8 @@ BASKET = Target("converted", AD_CLICK, ADD_TO_CART, ATTRIBUTION_WINDOW)
 # The L2 penalty weighs as much as this many examples, so rare features stay near zero.
 _PRIOR_STRENGTH = 20
 _ITERATIONS = 20
+# Every task sends back a whole gradient in every iteration, so it should have much to sum up.
+_EXAMPLES_PER_TASK = 250_000
 # Scores are cut to this many decimals, which hides the order in which tasks happened to add up.
 _DECIMALS = 5
 
@@ -70,9 +72,9 @@ def train(labelled: DataFrame, target: Target, hash_bits: int = 16) -> PipelineM
     training = labelled.select(*_features(), F.col(target.label).cast("double").alias("label"))
     with cached(training.unionByName(prior, allowMissingColumns=True)) as training:
         hasher = FeatureHasher(inputCols=list(_features()), outputCol="features", numFeatures=2**hash_bits)
-        penalty = _PRIOR_STRENGTH / training.count()
-        regression = LogisticRegression(regParam=penalty, standardization=False, maxIter=_ITERATIONS)
-        return Pipeline(stages=[hasher, regression]).fit(training)
+        count = training.count()
+        regression = LogisticRegression(regParam=_PRIOR_STRENGTH / count, standardization=False, maxIter=_ITERATIONS)
+        return Pipeline(stages=[hasher, regression]).fit(training.coalesce(1 + count // _EXAMPLES_PER_TASK))
 
 
 def score(model: PipelineModel, labelled: DataFrame, target: Target) -> DataFrame:

@@ -38,8 +38,8 @@ def _centres(shoppers: DataFrame, segments: int) -> list[list[float]]:
     """The best of a few k-means runs over the distinct points, each weighted by its shoppers."""
     with cached(shoppers.groupBy(*EVENT_COUNTERS).count()) as profiles:
         distinct = profiles.count()
-        if not distinct:
-            return [[0.0] * len(EVENT_COUNTERS)]
+        if distinct <= segments:
+            return sorted(map(list, profiles.select(*_coordinates()).collect())) or [[0.0] * len(EVENT_COUNTERS)]
         # A seed gives the same start only if the points lie in the same places.
         placed = profiles.repartition(1 + distinct // _POINTS_PER_TASK, *EVENT_COUNTERS)
         points = placed.sortWithinPartitions(*EVENT_COUNTERS).select(

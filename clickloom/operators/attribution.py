@@ -117,7 +117,7 @@ def basket_delay_quantiles(events: DataFrame) -> DataFrame:
         basket_delays(events)
         .where(known("delay_us"))
         .groupBy(*CAMPAIGN)
-        .agg(F.count("*").alias("delay_count"), *quantiles(floor_div(F.col("delay_us"), 1000), levels))
+        .agg(F.count("*").alias("delay_count"), *quantiles(floor_div("delay_us", 1000), levels))
     )
 
 

@@ -93,7 +93,7 @@ def cohort_retention(events: DataFrame) -> DataFrame:
         )
         .withColumn("first_click", F.min(first_click).over(Window.partitionBy("user_id", "tenant_id")))
         .where(F.col("last_event") >= first_click)
-        .withColumn("cohort_week", utc_week(first_click))
+        .withColumn("cohort_week", utc_week("first_click"))
         .groupBy(*cohort, (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_offset"))
         .agg(F.count("*").alias("active_users"), F.count_if(F.col("last_cart") >= first_click).alias("cart_users"))
     )

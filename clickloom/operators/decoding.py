@@ -8,6 +8,7 @@ from clickloom.domain import CONTEXT_FIELDS, JOURNEY
 from clickloom.functions.events import ad_event_fault, is_action
 from clickloom.functions.payloads import json_record, last_entry_wins, rfc3339_timestamp
 from clickloom.functions.times import from_epoch_millis
+from clickloom.runtime import spread
 
 MALFORMED = "malformed"
 
@@ -30,7 +31,7 @@ def decode_shopper_records(records: DataFrame, strict: bool = False) -> DataFram
         message = F.format_string("Record %d is rejected: %s", "seq", reason)
         reason = F.when(reason.isNotNull(), F.raise_error(message)).cast("string")
 
-    parsed = _computed_once(records, "_body", json_record(F.col("payload"), schemas.SHOPPER_PAYLOAD))
+    parsed = _computed_once(spread(records), "_body", json_record(F.col("payload"), schemas.SHOPPER_PAYLOAD))
     valid = F.col("reject_reason").isNull()
     fields = {
         "user_id": F.col("_body.userId"),
@@ -38,7 +39,7 @@ def decode_shopper_records(records: DataFrame, strict: bool = False) -> DataFram
         "event_time": F.col("_body.eventTime").try_cast("long"),
     }
     derived = {
-        "ts": from_epoch_millis(F.col("event_time")),
+        "ts": from_epoch_millis("event_time"),
         "is_view": is_action("view"),
         "is_click": is_action("click"),
     }
@@ -58,7 +59,7 @@ def decode_ad_records(records: DataFrame) -> DataFrame:
     body = F.col("_body")
     fields = {name: body[name] for name in _AD_TEXT_FIELDS}
     return (
-        _computed_once(records, "_body", json_record(F.col("payload"), schemas.AD_PAYLOAD))
+        _computed_once(spread(records), "_body", json_record(F.col("payload"), schemas.AD_PAYLOAD))
         .withColumns({**fields, "context": last_entry_wins(body["context"])})
         .transform(_computed_once, "ts", rfc3339_timestamp(body["timestamp"]))
         .withColumn("reject_reason", F.when(body.isNull(), MALFORMED).otherwise(ad_event_fault()))

@@ -36,16 +36,16 @@ def with_tenant_setting(rows: DataFrame, settings: DataFrame | None, name: str,
 
 def flag_followed(rows: DataFrame, marks: DataFrame, keys: Sequence[str], window: timedelta, name: str) -> DataFrame:
     """Add whether a mark with the row's non-null keys has its `ts` in (row, row + window]."""
-    return _flag_within(rows, marks, keys, F.unix_micros("ts"), window, name)
+    return _flag_within(rows, marks, keys, "unix_micros(ts)", window, name)
 
 
 def flag_preceded(rows: DataFrame, marks: DataFrame, keys: Sequence[str], window: timedelta, name: str) -> DataFrame:
     """Add whether a mark with the row's non-null keys has its `ts` in [row - window, row)."""
-    return _flag_within(rows, marks, keys, -F.unix_micros("ts"), window, name)
+    return _flag_within(rows, marks, keys, "-unix_micros(ts)", window, name)
 
 
 def _flag_within(
-    rows: DataFrame, marks: DataFrame, keys: Sequence[str], time: Column, window: timedelta, name: str
+    rows: DataFrame, marks: DataFrame, keys: Sequence[str], time: str, window: timedelta, name: str
 ) -> DataFrame:
     """Flag the rows that have a mark in (time, time + window].
 
@@ -59,17 +59,16 @@ def _flag_within(
     slot = floor_div(time, width)
     nearest = (
         marks.where(known(*keys, "ts"))
-        .select(*keys, "ts", F.explode(F.lit([0, 1])).alias("_ahead"))
+        .selectExpr(*keys, "ts", "explode(array(0, 1)) AS _ahead")
         .groupBy(*keys, (slot - F.col("_ahead")).alias("_slot"))
         .agg(
-            F.max(F.when(F.col("_ahead") == 0, time)).alias("_last_here"),
-            F.min(F.when(F.col("_ahead") == 1, time)).alias("_first_ahead"),
+            F.expr(f"max(if(_ahead = 0, {time}, NULL)) AS _last_here"),
+            F.expr(f"min(if(_ahead = 1, {time}, NULL)) AS _first_ahead"),
         )
     )
-    matched = (F.col("_last_here") > time) | (F.col("_first_ahead") <= time + width)
     return (
         attach(rows.withColumn("_slot", slot), nearest, [*keys, "_slot"])
-        .withColumn(name, F.coalesce(matched, F.lit(False)))
+        .withColumn(name, F.expr(f"(_last_here > {time} OR _first_ahead <= {time} + {width}) IS TRUE"))
         .drop("_slot", "_last_here", "_first_ahead")
     )
 

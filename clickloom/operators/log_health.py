@@ -14,6 +14,7 @@ from clickloom.functions.sharding import shard_of
 from clickloom.functions.sketches import quantiles
 from clickloom.functions.times import HOUR, floor_time, millis, utc_date, utc_week
 from clickloom.operators.ordering import SlicedOrder
+from clickloom.runtime import spread
 
 
 def replay(log: DataFrame, stream_name: str, start: datetime, end: datetime) -> DataFrame:
@@ -41,7 +42,8 @@ def field_census(records: DataFrame) -> DataFrame:
     """Which top-level JSON fields each producer sends, with which types and since when."""
     producer = F.coalesce("producer", F.lit("")).alias("producer")
     return (
-        records.select(producer, "arrival_ts", F.inline(json_field_types(F.col("payload"))))
+        spread(records)
+        .select(producer, "arrival_ts", F.inline(json_field_types(F.col("payload"))))
         .groupBy("producer", "field_name", "json_type")
         .agg(
             F.count("*").alias("record_count"),

@@ -14,7 +14,7 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 # An aggregate that can also combine its own results: sum, min or max.
@@ -113,19 +113,14 @@ class SlicedOrder:
         return _with_range(rows, minor, self.order[1], self.tie_cuts, flooded)
 
 
-def _probe(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Row]:
+def _probe(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[tuple]:
     """The group hash and the order values of at most `_MAX_PROBES` rows, drawn evenly by hash."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     size = min(max(partitions * _PROBES_PER_PARTITION, _MIN_PROBES), _MAX_PROBES)
-    columns = ["_group", *order]
-    return (
-        rows.selectExpr(f"{_group_hash(keys)} AS _group", *order)
-        .withColumn("_draw", F.xxhash64(*columns))
-        .groupBy(F.pmod("_draw", F.lit(size)))
-        .agg(*(F.min_by(name, "_draw").alias(name) for name in columns))
-        .select(*columns)
-        .collect()
-    )
+    values = [_group_hash(keys), *order]
+    drawn = rows.selectExpr(*(f"{value} AS _{n}" for n, value in enumerate(values))).selectExpr("*", "xxhash64(*) AS draw")
+    picks = (F.expr(f"min_by(_{n}, draw)") for n in range(len(values)))
+    return [pick[1:] for pick in drawn.groupBy(F.expr(f"pmod(draw, {size})")).agg(*picks).collect()]
 
 
 def _frequent(values: list[int]) -> set[int]:

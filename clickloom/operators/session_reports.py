@@ -26,7 +26,8 @@ def daily_engagement(events: DataFrame) -> DataFrame:
     previous_date = F.lag("session_date").over(Window.partitionBy("user_id").orderBy("session_start"))
     histogram = materialize(
         shopper_sessions(events)
-        .withColumn("session_date", utc_date(from_epoch_millis(F.col("session_start"))))
+        .withColumn("start_ts", from_epoch_millis("session_start"))
+        .withColumn("session_date", utc_date("start_ts"))
         .withColumn("first_of_day", ~previous_date.eqNullSafe(F.col("session_date")))
         .groupBy("session_date", active_ms.alias("active_ms"))
         .agg(
@@ -46,7 +47,7 @@ def daily_engagement(events: DataFrame) -> DataFrame:
     ranked = SlicedOrder.of(histogram, ["session_date"], "active_ms").running(
         histogram, shorter=(F.sum, F.col("sessions"))
     )
-    middle = floor_div(F.col("session_count") + 1, 2) - F.coalesce("shorter", F.lit(0))
+    middle = floor_div("session_count + 1", 2) - F.coalesce("shorter", F.lit(0))
     return (
         attach(ranked, days, ["session_date"], "inner")
         .where(middle.between(1, F.col("sessions")))
@@ -95,7 +96,7 @@ def hourly_peak(sessions: DataFrame) -> DataFrame:
         sessions.select(boundaries)
         .groupBy("time")
         .agg(F.sum("step").alias("net"), F.count_if(F.col("step") > 0).alias("opened"))
-        .withColumn("hour", floor_div(F.col("time"), hour_ms))
+        .withColumn("hour", floor_div("time", hour_ms))
         .withColumn("rise", F.sum("net").over(Window.partitionBy("hour").orderBy("time")))
         .groupBy("hour")
         .agg(
@@ -112,7 +113,7 @@ def hourly_peak(sessions: DataFrame) -> DataFrame:
         hours.withColumns({"level": F.sum("net").over(in_order), "next_hour": F.lead("hour").over(in_order)})
         .withColumn("filled_hour", F.explode(F.sequence(hour, last_quiet_hour)))
         .select(
-            from_epoch_millis(filled * hour_ms).alias("hour_start"),
+            from_epoch_millis(f"try_multiply(filled_hour, {hour_ms})").alias("hour_start"),
             F.when(filled == hour, F.col("opened")).otherwise(0).alias("opened"),
             (F.col("level") + F.when(filled == hour, F.col("rise") - F.col("net")).otherwise(0)).alias("peak_open"),
         )

@@ -29,7 +29,7 @@ def merge_spans(spans: DataFrame, keys: Sequence[str], gap: int, **measures: Fol
     """
     folds = [F.max("session_end").alias("session_end"), *(fold(name).alias(name) for name, fold in measures.items())]
     start = F.col("session_start")
-    slots = spans.groupBy(*keys, floor_div(start, gap)).agg(F.min(start).alias("session_start"), *folds)
+    slots = spans.groupBy(*keys, floor_div("session_start", gap)).agg(F.min(start).alias("session_start"), *folds)
 
     in_order = Window.partitionBy(*reversed(keys)).orderBy(start)
     reach = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -47,7 +47,7 @@ def shopper_spans(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     return events.where(known("user_id", "event_time")).withColumns(
         {
             "session_start": F.col("event_time"),
-            "session_end": saturating_add(F.col("event_time"), millis(gap)),
+            "session_end": saturating_add("event_time", millis(gap)),
             "event_count": F.lit(1).cast("long"),
             "view_count": is_action("view").cast("long"),
             "click_count": is_action("click").cast("long"),

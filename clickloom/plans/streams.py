@@ -24,7 +24,7 @@ from clickloom.sources.tables import read_table, table_path
 from clickloom.streaming import attribution, insights, intake, metrics, sessions
 from clickloom.streaming.runner import Pace
 
-_TO_THE_END = Pace(drain=True)
+TO_THE_END = Pace(drain=True)
 
 _TIMELY = f"timely AS (FROM ad_events WHERE {ON_TIME})"
 _SUBSCRIBED = f"{SHOPPER_RECORDS}, subscribed AS (FROM shopper_records WHERE stream_name = 'input-event-stream')"
@@ -45,7 +45,7 @@ SELECT user_id, session_start, session_end, view_count, click_count FROM session
 def stream_session_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the shopper log in arrival order and emit each session when its deadline passes."""
     log = table_path(data_dir, "shopper_log")
-    return sessions.track_live_sessions(spark, log, *stream_folders(spark, "live-sessions"), pace=_TO_THE_END)
+    return sessions.track_live_sessions(spark, log, *stream_folders(spark, "live-sessions"), pace=TO_THE_END)
 
 
 STREAM_SESSION_STATE_SQL = f"""
@@ -57,7 +57,7 @@ SELECT * EXCLUDE (session_no) FROM sessions
 def stream_ad_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit the session windows of timely ad events as they close."""
     events = table_path(data_dir, "ad_events")
-    return sessions.window_ad_sessions(spark, events, *stream_folders(spark, "ad-sessions"), pace=_TO_THE_END)
+    return sessions.window_ad_sessions(spark, events, *stream_folders(spark, "ad-sessions"), pace=TO_THE_END)
 
 
 STREAM_AD_SESSIONS_SQL = f"""
@@ -123,7 +123,7 @@ FROM ad_events JOIN tenant_settings USING (tenant_id) GROUP BY 1, 2, 4 HAVING ex
 def stream_attribute_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match each timely click to its latest impression of the past day, even if that arrives after it."""
     events = table_path(data_dir, "ad_events")
-    return attribution.stream_impression_matches(spark, events, *stream_folders(spark, "matches"), pace=_TO_THE_END)
+    return attribution.stream_impression_matches(spark, events, *stream_folders(spark, "matches"), pace=TO_THE_END)
 
 
 STREAM_ATTRIBUTE_IMPRESSIONS_SQL = f"""
@@ -189,7 +189,7 @@ def stream_approx_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def realtime_insights_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole real-time flow from the ad log, and return the recent metric store it leaves."""
     log = table_path(data_dir, "ad_log")
-    return insights.run_realtime_insights(spark, log, *stream_folders(spark, "realtime"), TODAY, pace=_TO_THE_END)
+    return insights.run_realtime_insights(spark, log, *stream_folders(spark, "realtime"), TODAY, pace=TO_THE_END)
 
 
 REALTIME_INSIGHTS_JOB_SQL = f"""

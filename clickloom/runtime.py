@@ -1,7 +1,9 @@
 """The Spark session, and the shared folder where jobs keep intermediate results."""
 
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -16,10 +18,16 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even where the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every expression triples the time to build a plan.
+    # A micro-batch compiles more classes than the default cache holds, and would do so anew each time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_settings_lock = threading.Lock()
+_settings_users: Counter = Counter()
+_callers_settings: dict[tuple[SparkSession, str], str | None] = {}
+
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session. Leave `master` out under `spark-submit`, which names it."""
@@ -52,6 +60,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, new_workspace(rows.sparkSession, "stage"))
 
 
+def spread(records: DataFrame) -> DataFrame:
+    """Deal out log records ahead of costly work on each, if their scan has fewer tasks than there are cores."""
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    if records.isStreaming or records.rdd.getNumPartitions() >= cores:
+        return records
+    return records.repartition(cores, "seq")
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent Spark actions at the same time. All of them end before a failure is raised."""
     with ThreadPoolExecutor(len(steps)) as pool:
@@ -71,15 +87,25 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def sql_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings for one block and then put the caller's back."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+    """Apply session settings for a block. The caller's return when the last block that uses them ends."""
+    with _settings_lock:
+        for name, value in settings.items():
+            _callers_settings.setdefault((spark, name), spark.conf.get(name, None))
+            _settings_users[spark, name] += 1
+            spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _settings_lock:
+            for name in settings:
+                _settings_users[spark, name] -= 1
+                if not _settings_users[spark, name]:
+                    del _settings_users[spark, name]
+                    _restore(spark, name, _callers_settings.pop((spark, name)))
+
+
+def _restore(spark: SparkSession, name: str, value: str | None) -> None:
+    if value is None:
+        spark.conf.unset(name)
+    else:
+        spark.conf.set(name, value)

@@ -52,18 +52,22 @@ class Archive:
         self.table.replace(_with_levels(events))
 
     def merge(self, replay: DataFrame) -> DataFrame:
-        """Add the events whose `seq` is not archived yet, and return them.
+        """Add the events whose `seq` is not archived yet, and return the `rows_added` per partition.
 
         Only the replay's own partitions are searched. Those that gain rows are rewritten compactly
         and swapped in together; all others keep their files.
         """
-        replay = _with_levels(replay)
-        archived = self.table.read(self.table.partitions_of(replay))
-        added = materialize(replay.join(archived, "seq", "left_anti").dropDuplicates(["seq"]))
-        gained = self.table.partitions_of(added)
+        replay, levels = _with_levels(replay), self.table.partition_by
+        fresh = replay.join(self.table.read(self.table.partitions_of(replay)), "seq", "left_anti")
+        counts = (F.count_distinct("seq").alias("rows_added"), F.count("*").alias("rows_offered"))
+        gains = materialize(fresh.groupBy(*levels).agg(*counts))
+        gained = self.table.partitions_of(gains)
         if gained:
-            self.table.replace(self.table.read(gained).unionByName(added, allowMissingColumns=True), gained)
-        return added
+            # Sorting whole events by `seq` is costly, and needed only if the replay repeats itself.
+            if not gains.where("rows_offered > rows_added").isEmpty():
+                fresh = fresh.dropDuplicates(["seq"])
+            self.table.replace(self.table.read(gained).unionByName(fresh, allowMissingColumns=True), gained)
+        return gains.drop("rows_offered")
 
 
 def _with_levels(events: DataFrame) -> DataFrame:

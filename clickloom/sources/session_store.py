@@ -55,7 +55,7 @@ class SessionStore:
 
 
 def _day(column: str) -> Column:
-    return floor_div(F.col(column), millis(DAY))
+    return floor_div(column, millis(DAY))
 
 
 def _days_covered() -> Column:

@@ -1,6 +1,7 @@
 """The input tables of a data folder, read with their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from clickloom import schemas
 
@@ -20,6 +21,11 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table, which the optimizer knows to be empty."""
+    return spark.read.schema(schema).parquet().limit(0)
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write `rows` as Parquet to a folder that does not exist yet, and return them as read back."""
     rows.write.parquet(path)

@@ -6,8 +6,7 @@ a new folder, and a small numbered JSON file then names the folders that make up
     <table>/data/write=<id>/<partition>=<value>/part-*.parquet
     <table>/versions/<number>.json
 
-Readers see a write whole or not at all, and a job that stops halfway has changed nothing. A table
-has one writer at a time.
+Readers see a write whole or not at all, and a job that stops halfway has changed nothing.
 """
 
 import json
@@ -20,11 +19,11 @@ from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickloom.runtime import sql_settings
 from clickloom.sources.folders import Folder
+from clickloom.sources.tables import no_rows
 
 # The values of a partition's columns as text; the one partition of an unpartitioned table is ().
 Partition = tuple[str, ...]
@@ -33,6 +32,7 @@ Partition = tuple[str, ...]
 READER_GRACE = timedelta(hours=1)
 
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
+# Opening a file costs the same however few rows it gets, so even a small write uses every core.
 _SPREAD_FILES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 
@@ -43,10 +43,35 @@ class Batch(NamedTuple):
     number: int
 
 
+class ConcurrentChange(RuntimeError):
+    """Another writer changed what this one was replacing. Nothing was lost; run the job again."""
+
+
+class _Version(NamedTuple):
+    number: int
+    schema: dict
+    partition_by: list[str]
+    sort_by: list[str]
+    folders: list[str]
+    batches: dict[str, int]
+    note: int | None
+
+    def file(self) -> str:
+        return f"versions/{self.number:012d}.json"
+
+    def has(self, batch: Batch | None) -> bool:
+        return batch is not None and batch.number <= self.batches.get(batch.writer, -1)
+
+    def folders_of(self, partitions: Collection[Partition] | None) -> list[str]:
+        return [name for name in self.folders if partitions is None or _partition(name) in partitions]
+
+
 class VersionedTable:
-    """A table at `path`. An existing table keeps the schema and partitioning it was created with.
+    """The table at `path` as it was when opened, plus the changes made through this object.
 
-    Partition columns hold dates, integers or text, and no nulls. Files are sorted by `sort_by`.
+    An existing table keeps the schema and layout it was created with. Partition columns hold
+    dates, integers or text, and no nulls. Their files are sorted by `sort_by`. Rows that are
+    written are matched to the schema by name: other columns are left out and absent ones are null.
     """
 
     def __init__(
@@ -59,32 +84,32 @@ class VersionedTable:
     ):
         self.spark = spark
         self._folder = Folder(spark, path)
-        self._sort_by = sort_by
         self._own_files: set[str] = set()
         self._retired_at: dict[str, float] = {}
-        stored = self._latest()
-        if stored["number"]:
-            schema, partition_by = StructType.fromJson(stored["schema"]), stored["partition_by"]
-        elif schema is None:
-            raise FileNotFoundError(f"There is no table at {path}.")
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
-        self.partition_by = list(partition_by)
+        self._version = self._latest()
+        if self._version is None:
+            if schema is None:
+                raise FileNotFoundError(f"There is no table at {path}.")
+            fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
+            self._version = _Version(0, fields.jsonValue(), list(partition_by), list(sort_by), [], {}, None)
+        self.schema = StructType.fromJson(self._version.schema)
+        self.partition_by = self._version.partition_by
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """The current version, or only some of its partitions. Later writes do not show in the result."""
-        folders = [name for name in self._latest()["folders"] if partitions is None or _partition(name) in partitions]
+        """All rows, or those of some partitions. Later writes do not show in the result."""
+        folders = self._version.folders_of(partitions)
         if not folders:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema)).limit(0)
+            return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", f"{self._folder.path}/data")
         listing_tasks = str(self.spark.sparkContext.defaultParallelism)
         with sql_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
             rows = reader.parquet(*(f"{self._folder.path}/{name}" for name in folders))
         # Spark reads an empty partition value back as null.
-        return rows.select(*self.schema.names).fillna("", self.partition_by)
+        return rows.to(self.schema).fillna("", self.partition_by)
 
     def partitions(self) -> set[Partition]:
-        """The partitions that hold rows."""
-        return {_partition(name) for name in self._latest()["folders"]}
+        """The partitions that have files."""
+        return set(map(_partition, self._version.folders))
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that `rows` fall in."""
@@ -92,15 +117,15 @@ class VersionedTable:
 
     def has(self, batch: Batch | None) -> bool:
         """Whether a batch is already in the table."""
-        return batch is not None and batch.number <= self._latest()["batches"].get(batch.writer, -1)
+        return self._version.has(batch)
 
     def last_batch(self) -> Batch | None:
         """The latest batch of the writer that came last, if any."""
-        return next((Batch(*entry) for entry in reversed(self._latest()["batches"].items())), None)
+        return next((Batch(*entry) for entry in reversed(self._version.batches.items())), None)
 
     def note(self) -> int | None:
-        """The number that the writer stored with the current version, such as its position in a log."""
-        return self._latest()["note"]
+        """The number that the writer stored with its last change, such as its position in a log."""
+        return self._version.note
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows."""
@@ -116,20 +141,21 @@ class VersionedTable:
         """In one step, drop `partitions`, or without them everything, and add `rows`, if any."""
         if self.has(batch):
             return
-        before = self._latest()
-        dropped = {name for name in before["folders"] if partitions is None or _partition(name) in partitions}
         added = [] if rows is None else self._write(rows)
-        version = {
-            "number": before["number"] + 1,
-            "schema": self.schema.jsonValue(),
-            "partition_by": self.partition_by,
-            "batches": before["batches"] | ({batch.writer: batch.number} if batch else {}),
-            "note": note,
-            "folders": [name for name in before["folders"] if name not in dropped] + added,
-        }
-        self._folder.create_text(_version_file(version), json.dumps(version))
-        self._own_files.update(added, [_version_file(version)])
-        self._retired_at.update(dict.fromkeys(self._own_files & {*dropped, _version_file(before)}, time.monotonic()))
+        before = self._latest() or self._version
+        dropped = set(before.folders_of(partitions))
+        if before.has(batch) or dropped != set(self._version.folders_of(partitions)):
+            raise ConcurrentChange(self._folder.path)
+        after = before._replace(
+            number=before.number + 1,
+            folders=[name for name in before.folders if name not in dropped] + added,
+            batches=before.batches | ({batch.writer: batch.number} if batch else {}),
+            note=note,
+        )
+        self._folder.create_text(after.file(), json.dumps(after._asdict()))
+        self._version = after
+        self._own_files.update(added, [after.file()])
+        self._retired_at.update(dict.fromkeys(self._own_files & {*dropped, before.file()}, time.monotonic()))
         self.purge(READER_GRACE)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> None:
@@ -148,10 +174,10 @@ class VersionedTable:
 
     def compact(self, max_writes: int = 1) -> set[Partition]:
         """Rewrite the partitions that more than `max_writes` writes have added to, and return them."""
-        writes = Counter(_partition(name) for name in self._latest()["folders"])
+        writes = Counter(map(_partition, self._version.folders))
         scattered = {partition for partition, count in writes.items() if count > max_writes}
         if scattered:
-            self.replace(self.read(scattered), scattered)
+            self.replace(self.read(scattered), scattered, note=self.note())
         return scattered
 
     def purge(self, grace: timedelta = timedelta(0)) -> None:
@@ -163,23 +189,21 @@ class VersionedTable:
                 del self._retired_at[name]
 
     def unused_folders(self) -> list[str]:
-        """Folders outside the current version. Those of earlier runs are left for their owner to remove."""
-        in_use = set(self._latest()["folders"])
+        """The folders outside the table. Those of earlier runs are left for their owner to remove."""
+        in_use = set(self._version.folders)
         return [f"{self._folder.path}/{name}" for name in self._leaf_folders("data/write=*") if name not in in_use]
 
-    def _latest(self) -> dict:
-        latest = self._folder.last("versions/*.json")
-        if latest is None:
-            return {"number": 0, "batches": {}, "note": None, "folders": []}
-        return json.loads(self._folder.read_text(latest))
+    def _latest(self) -> _Version | None:
+        name = self._folder.last("versions/*.json")
+        return name and _Version(**json.loads(self._folder.read_text(name)))
 
     def _write(self, rows: DataFrame) -> list[str]:
         """Write rows to a new folder. Rebalancing gives a small partition one file and a hot one many."""
         name = f"data/write=w{uuid.uuid4().hex}"
         rows = rows.to(self.schema)
         if self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by).sortWithinPartitions(*self.partition_by, *self._sort_by)
-        # Opening a file costs the same however few rows it gets, so even a small write uses every core.
+            rows = rows.hint("rebalance", *self.partition_by)
+            rows = rows.sortWithinPartitions(*self.partition_by, *self._version.sort_by)
         with sql_settings(rows.sparkSession, _SPREAD_FILES if self.partition_by else {}):
             rows.write.partitionBy(*self.partition_by).parquet(f"{self._folder.path}/{name}")
         return self._leaf_folders(name)
@@ -191,7 +215,3 @@ class VersionedTable:
 def _partition(folder: str) -> Partition:
     values = (level.partition("=")[2] for level in folder.split("/")[2:])
     return tuple("" if value == _EMPTY_VALUE else unquote(value) for value in values)
-
-
-def _version_file(version: dict) -> str:
-    return f"versions/{version['number']:012d}.json"

@@ -59,18 +59,12 @@ class Carry:
         """Move the clock to the latest of `arrived`, and run the step over them and the held rows."""
         if self._held.has(batch):
             return
-        first, last = arrived.agg(F.unix_micros(F.min("arrival_ts")), F.unix_micros(F.max("arrival_ts"))).first()
-        if first is None:
-            return
-        clock, disorder = self._held.note(), micros(self._pace.disorder)
-        if clock is not None and first < clock - disorder:
-            behind = timedelta(microseconds=clock - first)
-            raise ValueError(f"The log is out of arrival order by {behind}, more than `Pace.disorder` allows.")
-        clock = last if clock is None else max(clock, last)
-        progress = self._step(self._held.read().unionByName(arrived), clock - disorder)
-        self._emit(progress.final, batch)
-        self._held.replace(progress.held, batch=batch, note=clock)
-        self._held.purge()
+        clock = self._clock_for(arrived, batch)
+        if clock is not None:
+            progress = self._step(self._held.read().unionByName(arrived), clock)
+            self._emit(progress.final, batch)
+            self._held.replace(progress.held, batch=batch, note=clock)
+            self._held.purge()
 
     def finish(self) -> None:
         """If the pace says to drain, emit all that the held rows come to when nothing more arrives."""
@@ -79,6 +73,23 @@ class Carry:
             self._emit(self._step(self._held.read(), _END_OF_TIME).final, Batch(f"{writer}/drain", number))
             self._held.replace(None, note=self._held.note())
 
+    def _clock_for(self, arrived: DataFrame, batch: Batch) -> int | None:
+        """The batch's clock. It is saved before anything is emitted, so a retry at another pace reuses it."""
+        clock, clocked = self._held.note(), Batch(f"{batch.writer}/clock", batch.number)
+        if self._held.has(clocked):
+            return clock
+        first, last = arrived.selectExpr("unix_micros(min(arrival_ts))", "unix_micros(max(arrival_ts))").first()
+        if first is None:
+            return None
+        if clock is not None and first < clock and not self._pace.accept_stragglers:
+            raise ValueError(
+                f"The log is out of arrival order by {timedelta(microseconds=clock - first)} more than allowed. "
+                "Start afresh with a greater `disorder`, or go on with `accept_stragglers`."
+            )
+        reached = last - micros(self._pace.disorder)
+        self._held.replace(None, (), clocked, note=reached if clock is None else max(clock, reached))
+        return self._held.note()
+
 
 def run_with_carry(stream: DataFrame, step: Step, output: VersionedTable, checkpoint_dir: str, pace: Pace) -> DataFrame:
     """Append what `step` finds final in each micro-batch to `output`, and return that table."""

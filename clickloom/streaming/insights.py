@@ -13,6 +13,7 @@ from clickloom.operators.decoding import accepted, decode_ad_records
 from clickloom.operators.metrics import as_fact_table, daily_counts
 from clickloom.runtime import cached, side_by_side
 from clickloom.sources.metric_store import MetricStore
+from clickloom.sources.tables import no_rows
 from clickloom.sources.versioned import Batch, VersionedTable
 from clickloom.streaming.attribution import settle_facts, timely_steps
 from clickloom.streaming.clock import Carry
@@ -48,18 +49,19 @@ def run_realtime_insights(
             store.add(daily_counts(facts.where(F.col("metric_date") >= cutoff)), batch)
         store.drop_before(cutoff)
 
-    records = decode_ad_records(read_stream(spark, log, schemas.AD_RECORD, pace))
+    no_events = no_rows(spark, schemas.AD_EVENT)
     spans_of = partial(timely_spans, gap=SESSION_GAP, lateness=lateness)
     sessions = Carry(
         spark,
         f"{checkpoint_dir}/held_sessions",
-        spans_of(records).schema,
+        spans_of(no_events).schema,
         partial(close_idle_windows, gap=SESSION_GAP, lateness=lateness),
         VersionedTable(spark, f"{output_dir}/sessions", schemas.AD_SESSION).append,
         pace,
     )
     settle = partial(settle_facts, window=window, lateness=lateness)
-    clicks = Carry(spark, f"{checkpoint_dir}/held_clicks", timely_steps(records, lateness).schema, settle, count, pace)
+    step_schema = timely_steps(no_events, lateness).schema
+    clicks = Carry(spark, f"{checkpoint_dir}/held_clicks", step_schema, settle, count, pace)
     archive = archive_handler(spark, f"{output_dir}/archive")
 
     def handle(decoded: DataFrame, batch: Batch) -> None:
@@ -72,7 +74,7 @@ def run_realtime_insights(
         )
 
     store.drop_before(_cutoff(today, recent_days))
-    run_stream(records, handle, checkpoint_dir, pace)
+    run_stream(read_stream(spark, log, schemas.AD_RECORD, pace), handle, checkpoint_dir, pace, decode_ad_records)
     sessions.finish()
     return store.read().drop("last_update_id")
 

@@ -11,11 +11,11 @@ from clickloom import schemas
 from clickloom.domain import DEFAULT_STREAM, EVENT_IDENTITY
 from clickloom.functions.times import HOUR, MINUTE, interval, micros, utc_date
 from clickloom.operators.decoding import accepted, decode_ad_records, rejected
-from clickloom.operators.sessions import merge_spans
+from clickloom.operators.ordering import SlicedOrder
 from clickloom.sources.archive import DAY_LEVELS, Archive
 from clickloom.sources.versioned import Batch, VersionedTable
 from clickloom.streaming.clock import Progress, run_with_carry
-from clickloom.streaming.runner import LATEST, Handler, Pace, read_stream, run_stream, subscribe
+from clickloom.streaming.runner import LATEST, Handler, Pace, read_stream, run_aggregate, run_stream, subscribe
 
 
 def consume_stream(
@@ -41,7 +41,7 @@ def consume_stream(
         )
     )
     table = VersionedTable(spark, output_dir, consumed.schema)
-    run_stream(consumed, lambda rows, batch: table.upsert(rows, key, batch), checkpoint_dir, pace, "update")
+    run_aggregate(consumed, lambda rows, batch: table.upsert(rows, key, batch), checkpoint_dir, pace)
     return table.read()
 
 
@@ -59,7 +59,7 @@ def archive_ad_log(
     Invalid payloads go with their reason to the table `<archive>/quarantine`.
     """
     handle = archive_handler(spark, archive_dir, levels)
-    run_stream(decode_ad_records(read_stream(spark, log, schemas.AD_RECORD, pace)), handle, checkpoint_dir, pace)
+    run_stream(read_stream(spark, log, schemas.AD_RECORD, pace), handle, checkpoint_dir, pace, decode_ad_records)
     return Archive(spark, archive_dir).register(table_name)
 
 
@@ -95,21 +95,13 @@ def drop_retries(
 
 
 def _keep_first_copies(events: DataFrame, clock: int, horizon: int) -> Progress:
-    """An event's copies form sessions in arrival time, and the first copy of each session is kept.
-
-    A recent copy is held as its identity and arrival alone. It has no `seq`, which marks the
-    session it belongs to as one whose first copy is already written.
-    """
-    arrival = F.unix_micros("arrival_ts")
-    copies = events.select(
-        *EVENT_IDENTITY,
-        arrival.alias("session_start"),
-        (arrival + horizon).alias("session_end"),
-        F.struct(F.col("seq").isNotNull(), arrival, "seq").alias("first"),
-    )
-    firsts = merge_spans(copies, EVENT_IDENTITY, horizon, first=F.min).select("first.seq")
+    """A recent copy is held as its identity and last arrival alone. It has no `seq`, and sorts first."""
+    arrival, is_new = F.unix_micros("arrival_ts"), F.col("seq").isNotNull()
+    placed = events.withColumn("place", F.when(is_new, arrival))
+    linked = SlicedOrder.of(placed, EVENT_IDENTITY, "place", "seq").running(placed, previous=(F.max, arrival))
+    kept = linked.where(is_new & F.coalesce(arrival - F.col("previous") > horizon, F.lit(True)))
     recent = events.where(arrival >= clock - horizon).groupBy(*EVENT_IDENTITY)
-    return Progress(events.join(firsts, "seq", "left_semi"), recent.agg(F.max("arrival_ts").alias("arrival_ts")))
+    return Progress(kept, recent.agg(F.max("arrival_ts").alias("arrival_ts")))
 
 
 def watch_tenant_limits(
@@ -137,5 +129,5 @@ def watch_tenant_limits(
         .withColumn("month", F.trunc(utc_date("minute_start"), "month"))
     )
     table = VersionedTable(spark, output_dir, alerts.schema, ["month"], key)
-    run_stream(alerts, lambda rows, batch: table.upsert(rows, key, batch), checkpoint_dir, pace, "update")
+    run_aggregate(alerts, lambda rows, batch: table.upsert(rows, key, batch), checkpoint_dir, pace)
     return table.read().drop("month")

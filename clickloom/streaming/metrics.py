@@ -15,7 +15,7 @@ from clickloom.runtime import cached
 from clickloom.sources.versioned import Batch, VersionedTable
 from clickloom.streaming.attribution import settle_facts, timely_steps
 from clickloom.streaming.clock import Carry, timely_events
-from clickloom.streaming.runner import Pace, read_stream, run_stream
+from clickloom.streaming.runner import Pace, read_stream, run_aggregate, run_stream
 
 GRAINS = {"hour": HOUR, "day": DAY}
 
@@ -108,7 +108,7 @@ def stream_customer_counts(
             *(is_type(event_type).cast("long").alias(name) for name, event_type in counters.items()),
         )
     )
-    run_stream(newcomers, add, checkpoint_dir, pace, "update")
+    run_aggregate(newcomers, add, checkpoint_dir, pace)
     return counts.read()
 
 
@@ -127,5 +127,5 @@ def stream_reach(
         .agg(F.count("*").alias("impression_count"), F.least(estimate, F.count("*")).alias("reach"))
     )
     table = VersionedTable(spark, output_dir, estimates.schema, ["tenant_id"], ["campaign_id"])
-    run_stream(estimates, lambda rows, batch: table.upsert(rows, CAMPAIGN, batch), checkpoint_dir, pace, "update")
+    run_aggregate(estimates, lambda rows, batch: table.upsert(rows, CAMPAIGN, batch), checkpoint_dir, pace)
     return table.read()

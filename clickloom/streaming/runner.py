@@ -6,8 +6,9 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from clickloom.functions.times import MINUTE, interval
+from clickloom.functions.times import MINUTE, as_utc, interval
 from clickloom.runtime import cached, sql_settings
 from clickloom.sources.folders import Folder, escape_glob
 from clickloom.sources.versioned import Batch
@@ -16,6 +17,7 @@ EARLIEST = "earliest"
 LATEST = "latest"
 
 Handler = Callable[[DataFrame, Batch], None]
+Prepare = Callable[[DataFrame], DataFrame]
 
 _STATE_SETTINGS = {
     # State lives on disk rather than on the heap, and a batch saves only what it changed.
@@ -32,13 +34,16 @@ class Pace:
 
     By default it takes all that the log holds and returns. With `interval` it keeps running and
     looks for new files that often. `files_per_batch` limits a micro-batch, oldest files first.
-    `disorder` is how far arrival times may run backwards from one micro-batch to the next.
+    `disorder` is how far arrival times may run backwards from one micro-batch to the next. A job
+    that meets older records fails; with `accept_stragglers` it takes them, though their partners
+    may be gone by then.
     `drain` says that the log is complete: at its end, sessions close and clicks stop waiting.
     """
 
     interval: timedelta | None = None
     files_per_batch: int | None = None
     disorder: timedelta = MINUTE
+    accept_stragglers: bool = False
     drain: bool = False
 
 
@@ -62,44 +67,51 @@ def subscribe(records: DataFrame, stream_name: str, start: str | datetime, check
     """
     checkpoint = Folder(records.sparkSession, checkpoint_dir)
     if not checkpoint.is_file("start"):
-        checkpoint.create_text("start", EARLIEST if start == EARLIEST else _start_time(start).isoformat())
+        start = datetime.now(timezone.utc) if start == LATEST else start
+        checkpoint.create_text("start", EARLIEST if start == EARLIEST else as_utc(start).isoformat())
     saved = checkpoint.read_text("start")
     records = records.where(F.col("stream_name") == stream_name)
     return records if saved == EARLIEST else records.where(F.col("arrival_ts") >= datetime.fromisoformat(saved))
 
 
-def _start_time(start: str | datetime) -> datetime:
-    if start == LATEST:
-        return datetime.now(timezone.utc)
-    time = datetime.fromisoformat(start) if isinstance(start, str) else start
-    return time if time.tzinfo else time.replace(tzinfo=timezone.utc)
-
-
 def run_stream(
-    stream: DataFrame,
-    handle: Handler,
-    checkpoint_dir: str,
-    pace: Pace = Pace(),
-    output_mode: str = "append",
+    stream: DataFrame, handle: Handler, checkpoint_dir: str, pace: Pace, prepare: Prepare = lambda rows: rows
 ) -> None:
-    """Call `handle` with every micro-batch, cached, and raise if it fails.
+    """Call `handle` with every micro-batch, passed through `prepare` and cached. Raises if it fails.
 
     After a failure Spark hands over the same rows as the same `Batch` again, which the tables that
     already have it ignore.
     """
 
-    def on_batch(rows: DataFrame, number: int) -> None:
-        query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        # A stream's own session turns adaptive execution off; its batch steps need it against skew.
-        with sql_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}), cached(rows):
-            # State is saved only as the rows are computed, even if every table has the batch already.
+    def on_batch(rows: DataFrame, batch: Batch) -> None:
+        with cached(prepare(rows)) as prepared:
+            handle(prepared, batch)
+
+    _run(stream.writeStream.outputMode("append"), stream.sparkSession, on_batch, checkpoint_dir, pace)
+
+
+def run_aggregate(aggregate: DataFrame, handle: Handler, checkpoint_dir: str, pace: Pace) -> None:
+    """Like `run_stream` for a streaming aggregate: `handle` gets the rows that each micro-batch changed."""
+
+    def on_batch(rows: DataFrame, batch: Batch) -> None:
+        # State is saved only as the rows are computed, even if the table has the batch already.
+        with cached(rows):
             if rows.count():
-                handle(rows, Batch(query_id, number))
+                handle(rows, batch)
+
+    _run(aggregate.writeStream.outputMode("update"), aggregate.sparkSession, on_batch, checkpoint_dir, pace)
+
+
+def _run(writer: DataStreamWriter, spark: SparkSession, handle: Handler, checkpoint_dir: str, pace: Pace) -> None:
+    def on_batch(rows: DataFrame, number: int) -> None:
+        # A stream's own session may have adaptive execution off; the batch steps need it against skew.
+        with sql_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            handle(rows, Batch(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
 
     trigger = {"processingTime": interval(pace.interval)} if pace.interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch).trigger(**trigger)
-    with sql_settings(stream.sparkSession, _STATE_SETTINGS):
-        query = writer.option("checkpointLocation", f"{checkpoint_dir}/stream").start()
+    writer = writer.foreachBatch(on_batch).trigger(**trigger).option("checkpointLocation", f"{checkpoint_dir}/stream")
+    with sql_settings(spark, _STATE_SETTINGS):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:

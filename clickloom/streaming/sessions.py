@@ -16,7 +16,7 @@ from clickloom.operators.sessions import arrival_sessions, arrival_spans, as_sum
 from clickloom.runtime import materialize
 from clickloom.sources.session_store import SessionStore
 from clickloom.sources.versioned import Batch, VersionedTable
-from clickloom.streaming.clock import Progress, run_with_carry
+from clickloom.streaming.clock import Carry, Progress, run_with_carry
 from clickloom.streaming.runner import EARLIEST, Pace, read_stream, run_stream, subscribe
 
 _LIVE_SUMMARY = (
@@ -47,7 +47,7 @@ def summarize_sessions(
         store.merge(accepted(records), batch)
 
     records = subscribe(read_stream(spark, log, schemas.LOG_RECORD, pace), stream_name, start, checkpoint_dir)
-    run_stream(decode_shopper_records(records.select("seq", "arrival_ts", "payload")), handle, checkpoint_dir, pace)
+    run_stream(records.select("seq", "arrival_ts", "payload"), handle, checkpoint_dir, pace, decode_shopper_records)
     return as_summaries(store.read())
 
 
@@ -59,18 +59,31 @@ def track_live_sessions(
     stream_name: str = DEFAULT_STREAM,
     start: str | datetime = EARLIEST,
     gap: timedelta = SESSION_GAP,
+    echo_rows: int = 0,
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Follow each user's session in arrival order, and append its summary when its deadline passes.
 
     The state is one row per open session. Each event replaces its user's deadline, and one that
     arrives after it opens a new session, so a summary is never revised. Invalid payloads are
-    skipped. Returns the table of closed sessions.
+    skipped. Up to `echo_rows` summaries of each batch are also printed. Returns the table.
     """
     summaries = VersionedTable(spark, output_dir, _LIVE_SUMMARY)
+
+    def spans_of(records: DataFrame) -> DataFrame:
+        return arrival_spans(accepted(decode_shopper_records(records)), gap)
+
+    def emit(closed: DataFrame, batch: Batch) -> None:
+        summaries.append(closed, batch)
+        if echo_rows:
+            closed.to(summaries.schema).show(echo_rows, truncate=False)
+
     records = subscribe(read_stream(spark, log, schemas.LOG_RECORD, pace), stream_name, start, checkpoint_dir)
-    spans = arrival_spans(accepted(decode_shopper_records(records)), gap)
-    return run_with_carry(spans, _close_overdue_sessions, summaries, checkpoint_dir, pace)
+    schema = spans_of(records).schema
+    sessions = Carry(spark, f"{checkpoint_dir}/held", schema, _close_overdue_sessions, emit, pace)
+    run_stream(records, sessions.advance, checkpoint_dir, pace, spans_of)
+    sessions.finish()
+    return summaries.read()
 
 
 def _close_overdue_sessions(spans: DataFrame, clock: int) -> Progress:
