@@ -67,6 +67,7 @@ COMMANDS = {
     "merge-archive": Command(archiving.merge_into_archive, _EVENTS),
     "export": Command(archiving.export_tenant_events),
     "sql": Command(adhoc.query_archive),
+    "ask": Command(metrics.ask),
     "answer": Command(insights.answer_requests, _REQUESTS | _STORES | _SETTINGS | _RULE),
     "build-and-answer": Command(metrics.build_stores_and_answer, _EVENTS | _REQUESTS | _SETTINGS),
     "backfill": Command(metrics.backfill_metrics, {"archived": tables.open_table, "store": MetricStore}),

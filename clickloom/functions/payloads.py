@@ -72,7 +72,8 @@ def rfc3339_timestamp(text: Column) -> Column:
     zone = F.when(in_utc, "+00:00").otherwise(F.right(text, F.lit(6)))
     clock = text.substr(F.lit(12), F.length(text) - F.when(in_utc, 12).otherwise(17))
     wall_time = F.concat(text.substr(1, 10), F.lit("T"), clock, F.lit("Z")).try_cast("timestamp")
-    # The offset is applied here because the format allows up to 23:59 and Spark only 18:00.
     minutes = zone.substr(2, 2).try_cast("long") * 60 + zone.substr(5, 2).try_cast("long")
     offset = F.when(zone.startswith("-"), -minutes).otherwise(minutes) * 60_000_000
-    return F.when(text.rlike(_RFC_3339), F.timestamp_micros(F.unix_micros(wall_time) - offset))
+    # A plain cast does for all but lower-case letters and offsets beyond 18 hours, which the format allows.
+    instant = F.coalesce(text.try_cast("timestamp"), F.timestamp_micros(F.unix_micros(wall_time) - offset))
+    return F.when(text.rlike(_RFC_3339), instant)

@@ -38,6 +38,11 @@ def midnight(day: date) -> datetime:
     return datetime.combine(day, time(), timezone.utc)
 
 
+def utc_today() -> date:
+    """The current UTC day."""
+    return datetime.now(timezone.utc).date()
+
+
 def as_utc(instant: datetime | str) -> datetime:
     """A time, or its ISO text, as an instant; without a zone it is UTC."""
     instant = datetime.fromisoformat(instant) if isinstance(instant, str) else instant

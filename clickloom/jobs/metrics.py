@@ -2,15 +2,17 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom import schemas
 from clickloom.domain import ATTRIBUTION_WINDOW, RECENT_DAYS
 from clickloom.functions.events import known
-from clickloom.functions.times import DAY
+from clickloom.functions.times import utc_today
+from clickloom.jobs.tables import open_table
 from clickloom.operators.insights import answer_requests
 from clickloom.operators.metrics import daily_counts, metric_facts
-from clickloom.operators.routing import by_span, with_cutoff
+from clickloom.operators.routing import by_span, check_requests, with_cutoff
 from clickloom.operators.scoping import on_days
 from clickloom.runtime import materialize
 from clickloom.sources.archive import Archive
@@ -31,7 +33,8 @@ def build_stores_and_answer(
     archive.rebuild(events.where(known("tenant_id", "ts")))
 
     (longest_window,) = settings.agg(F.greatest(F.max("recent_days"), F.lit(RECENT_DAYS))).first()
-    counts = daily_counts(metric_facts(on_days(events, today - longest_window * DAY, None)))
+    first_day = date.fromordinal(max(today.toordinal() - longest_window, 1))
+    counts = daily_counts(metric_facts(on_days(events, first_day, None)))
     store.load(with_cutoff(counts, today, settings=settings).where(F.col("metric_date") >= F.col("cutoff_date")))
 
     answers = answer_requests(requests, store.read(), archive.read(), today, rule=by_span, settings=settings)
@@ -41,6 +44,30 @@ def build_stores_and_answer(
     return table.read()
 
 
+def ask(
+    spark: SparkSession,
+    stores_dir: str,
+    tenant_id: str,
+    campaign_id: str,
+    metric_type: str,
+    start_date: date | None = None,
+    end_date: date | None = None,
+    today: date | None = None,
+    recent_days: int = RECENT_DAYS,
+) -> DataFrame:
+    """Answer one question from the `metrics` and the `archive` that a job keeps in `stores_dir`.
+
+    Returns one row with its `route` and `answer`. A question that is not valid raises `ValueError`.
+    """
+    question = [(0, tenant_id, campaign_id, metric_type, start_date, end_date)]
+    request = spark.createDataFrame(question, schemas.INSIGHT_REQUEST)
+    if reason := check_requests(request).first().reject_reason:
+        raise ValueError(f"The question is refused: {reason}.")
+    metrics = MetricStore(spark, f"{stores_dir}/metrics").read()
+    archived = open_table(spark, f"{stores_dir}/archive")
+    return answer_requests(request, metrics, archived, today or utc_today(), recent_days).select("route", "answer")
+
+
 def backfill_metrics(
     archived: DataFrame, store: MetricStore, first_day: date, last_day: date, window: timedelta = ATTRIBUTION_WINDOW
 ) -> DataFrame:

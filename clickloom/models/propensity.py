@@ -7,7 +7,7 @@ who it is, which campaign, and where the ad stood.
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -70,11 +70,12 @@ def train(labelled: DataFrame, target: Target, hash_bits: int = 16) -> PipelineM
     """Fit the model. One featureless example of each class keeps it defined on empty or one-sided data."""
     prior = labelled.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("double").alias("label"))
     training = labelled.select(*_features(), F.col(target.label).cast("double").alias("label"))
-    with cached(training.unionByName(prior, allowMissingColumns=True)) as training:
-        hasher = FeatureHasher(inputCols=list(_features()), outputCol="features", numFeatures=2**hash_bits)
-        count = training.count()
+    hasher = FeatureHasher(inputCols=list(_features()), outputCol="features", numFeatures=2**hash_bits)
+    hashed = hasher.transform(training.unionByName(prior, allowMissingColumns=True)).select("features", "label")
+    with cached(hashed):
+        count = hashed.count()
         regression = LogisticRegression(regParam=_PRIOR_STRENGTH / count, standardization=False, maxIter=_ITERATIONS)
-        return Pipeline(stages=[hasher, regression]).fit(training.coalesce(1 + count // _EXAMPLES_PER_TASK))
+        return PipelineModel([hasher, regression.fit(hashed.coalesce(1 + count // _EXAMPLES_PER_TASK))])
 
 
 def score(model: PipelineModel, labelled: DataFrame, target: Target) -> DataFrame:

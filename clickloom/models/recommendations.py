@@ -23,8 +23,10 @@ _PAIR = (*SHOPPER, "product_id")
 
 # Shoppers added to every product's audience, so that a move seen once says little.
 _SHRINKAGE = 3
-# Scores add up as decimals, so that their order never depends on the order of addition.
-_SCORE = "decimal(24,12)"
+# Scores add up as whole billionths, so that their ranking never depends on the order of addition.
+_UNITS = 10**9
+# What being the most popular product adds to a score: enough to settle ties and to order the rest.
+_POPULARITY_BONUS = 1e-4
 # Equally popular products are ranked by id this far down, and by a hash of it below.
 _RANKED_BY_ID = 1_000
 
@@ -43,16 +45,18 @@ def recommend_products(
     products = materialize(_rank_products(met))
     popular = materialize(_popular_unmet(met, products, picks))
 
+    bonus = F.floor(_POPULARITY_BONUS * _UNITS / F.col("rank"))
     related = (
         met.join(_nearest_products(training, products, neighbours), list(_PRODUCT))
         .select(*SHOPPER, F.col("neighbour").alias("product_id"), "score")
-        .unionByName(popular.withColumn("score", (1e-4 / F.col("rank")).cast(_SCORE)).drop("rank"))
+        .unionByName(popular.select(*_PAIR, bonus.alias("score")))
         .groupBy(*_PAIR)
         .agg(F.sum("score").alias("score"))
         .join(met, list(_PAIR), "left_anti")
     )
     pick_rank = F.row_number().over(Window.partitionBy("user_id", "tenant_id").orderBy(F.desc("score"), "product_id"))
-    chosen = related.select(*SHOPPER, pick_rank.alias("pick_rank"), "product_id", F.col("score").cast("double"))
+    score = (F.col("score") / _UNITS).alias("score")
+    chosen = related.select(*SHOPPER, pick_rank.alias("pick_rank"), "product_id", score)
     chosen = write_table(chosen.where(F.col("pick_rank") <= picks), f"{output_dir}/recommendations")
     write_table(_hits(chosen, popular, interactions.where(F.col("ts") >= split)), f"{output_dir}/hits")
     return chosen
@@ -96,7 +100,7 @@ def _nearest_products(interactions: DataFrame, products: DataFrame, neighbours:
     )
     closest_first = Window.partitionBy(*_PRODUCT).orderBy(F.desc("movers"), "neighbour")
     closest = links.withColumn("place", F.row_number().over(closest_first)).where(F.col("place") <= neighbours)
-    score = (F.col("movers") / (F.col("shoppers") + _SHRINKAGE)).cast(_SCORE)
+    score = F.floor(F.col("movers") / (F.col("shoppers") + _SHRINKAGE) * _UNITS)
     return attach(closest, products, _PRODUCT, "inner").select(*_PRODUCT, "neighbour", score.alias("score"))
 
 

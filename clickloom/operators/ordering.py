@@ -60,6 +60,17 @@ class SlicedOrder:
         """The same slices, with one more column to settle the ties that remain."""
         return replace(self, order=(*self.order, column))
 
+    def apart(self, rows: DataFrame, steps: Callable[[DataFrame, "SlicedOrder"], DataFrame]) -> DataFrame:
+        """Run `steps` on the hot groups and on the others separately, and return both results.
+
+        Worth it when there are several steps by the same keys: the other groups then stay where
+        the first shuffle put them, and only the hot ones are shuffled again.
+        """
+        if not self.cuts:
+            return steps(rows, self)
+        whole = SlicedOrder(self.keys, self.order)
+        return steps(rows.where(~self._is_hot()), whole).unionByName(steps(rows.where(self._is_hot()), self))
+
     def running(self, rows: DataFrame, **totals: tuple[Fold, Column]) -> DataFrame:
         """For each `name=(fold, value)`, add the fold of `value` over the group's earlier rows.
 
@@ -70,37 +81,42 @@ class SlicedOrder:
             earlier = window.rowsBetween(Window.unboundedPreceding, -1)
             return {name: fold(name).over(earlier) for name, (fold, _) in totals.items()}
 
+        values = rows.withColumns({name: value for name, (_, value) in totals.items()})
+        return self._sweep(values, [fold(name).alias(name) for name, (fold, _) in totals.items()], over_earlier)
+
+    def previous(self, rows: DataFrame, column: str, name: str) -> DataFrame:
+        """Add as `name` the value of `column` in the group's row before, like `lag`."""
+        last = F.max_by(name, F.struct(*self.order)).alias(name)
+        return self._sweep(rows.withColumn(name, F.col(column)), [last], lambda over: {name: F.lag(name).over(over)})
+
+    def position(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add as `name` each row's place in its group from 1, like a 64-bit `row_number`."""
+        counted = self.running(rows, **{name: (F.sum, F.lit(1))})
+        return counted.withColumn(name, F.coalesce(name, F.lit(0)) + 1)
+
+    def _sweep(
+        self, rows: DataFrame, summary: list[Column], look_back: Callable[[WindowSpec], dict[str, Column]]
+    ) -> DataFrame:
+        """Apply `look_back` first across the `summary` rows of the slices, and then within each slice."""
         # Keys are named from coarse to fine, and a sort is fastest with the finest first.
         keys = self.keys[::-1]
-        rows = rows.withColumns({name: value for name, (_, value) in totals.items()})
         if not self.cuts:
-            return rows.withColumns(over_earlier(Window.partitionBy(*keys).orderBy(*self.order)))
+            return rows.withColumns(look_back(Window.partitionBy(*keys).orderBy(*self.order)))
 
         rows = self._with_slices(rows)
         seeds = (
             rows.where(self._is_hot())
             .groupBy(*keys, *_SLICE)
-            .agg(*(fold(name).alias(name) for name, (fold, _) in totals.items()))
-            .withColumns({**over_earlier(Window.partitionBy(*keys).orderBy(*_SLICE)), _SEED: F.lit(True)})
+            .agg(*summary)
+            .withColumns({**look_back(Window.partitionBy(*keys).orderBy(*_SLICE)), _SEED: F.lit(True)})
         )
-        within_slice = Window.partitionBy(*keys, *_SLICE).orderBy(F.desc_nulls_last(_SEED), *self.order)
         return (
             rows.unionByName(seeds, allowMissingColumns=True)
-            .withColumns(over_earlier(within_slice))
-            .where(F.col(_SEED).isNull())
+            .withColumns(look_back(Window.partitionBy(*keys, *_SLICE).orderBy(F.desc_nulls_last(_SEED), *self.order)))
+            .where(f"{_SEED} IS NULL")
             .drop(_SEED, *_SLICE)
         )
 
-    def previous(self, rows: DataFrame, column: str, name: str) -> DataFrame:
-        """Add as `name` the value of `column` in the group's row before, like `lag`."""
-        placed = F.struct(*self.order, F.col(column).alias("value"))
-        return self.running(rows, **{name: (F.max, placed)}).withColumn(name, F.col(f"{name}.value"))
-
-    def position(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add as `name` each row's place in its group from 1, like a 64-bit `row_number`."""
-        counted = self.running(rows, **{name: (F.sum, F.lit(1))})
-        return counted.withColumn(name, F.coalesce(name, F.lit(0)) + 1)
-
     def _is_hot(self) -> Column:
         return _is_among(_group_hash(self.keys), self.hot_groups)
 

@@ -131,19 +131,17 @@ def top_paths(events: DataFrame, top: int = 20, short_steps: int = 256) -> DataF
     steps = materialize(_path_steps(events))
     lengths = steps.groupBy(*VISIT).agg(F.count("*").alias("length"))
     long_sessions = materialize(lengths.where(F.col("length") > short_steps))
+    leaders = materialize(_rank_paths(_count_paths(attach(steps, long_sessions, VISIT, "left_anti")), top))
 
-    leaders = _rank_paths(_count_paths(attach(steps, long_sessions, VISIT, "left_anti")), top)
-    if not long_sessions.isEmpty():
-        leaders = materialize(leaders)
-        bar = leaders.where(F.col("path_rank") == top).select("tenant_id", F.col("session_count").alias("bar"))
-        hopeful_lengths = attach(long_sessions.groupBy("tenant_id", "length").count(), bar, ["tenant_id"]).where(
-            F.col("bar").isNull() | (F.col("count") >= F.col("bar"))
-        )
+    bars = leaders.where(F.col("path_rank") == top).select("tenant_id", F.col("session_count").alias("bar"))
+    long_lengths = attach(long_sessions.groupBy("tenant_id", "length").count(), bars, ["tenant_id"])
+    hopeful_lengths = long_lengths.where("bar IS NULL OR count >= bar")
+    if not hopeful_lengths.isEmpty():
         hopefuls = attach(long_sessions, hopeful_lengths, ["tenant_id", "length"], "left_semi")
-        long_paths = _count_paths(attach(steps, hopefuls, VISIT, "left_semi"))
+        long_paths = _count_long_paths(attach(steps, hopefuls, VISIT, "left_semi"), short_steps)
         leaders = _rank_paths(leaders.drop("path_rank").unionByName(long_paths), top)
 
-    totals = lengths.groupBy("tenant_id").agg(F.count("*").alias("all_sessions"))
+    totals = steps.where("previous IS NULL").groupBy("tenant_id").agg(F.count("*").alias("all_sessions"))
     share = F.col("session_count") / F.col("all_sessions")
     return leaders.join(totals, "tenant_id").select(
         "tenant_id", "path_rank", "path", "session_count", share.alias("session_share")
@@ -151,22 +149,29 @@ def top_paths(events: DataFrame, top: int = 20, short_steps: int = 256) -> DataF
 
 
 def _path_steps(events: DataFrame) -> DataFrame:
-    """The events at which a session turns to another letter."""
+    """The events at which a session turns to another letter; its first has no `previous` one."""
     letters = F.map_from_arrays(F.lit(list(PATH_LETTERS)), F.lit(list(PATH_LETTERS.values())))
     lettered = events.where(is_type(*PATH_LETTERS) & known(*VISIT, "ts")).select(
         *VISIT, "seq", F.unix_micros("ts").alias("time"), letters[F.col("event_type")].alias("letter")
     )
     linked = SlicedOrder.of(lettered, VISIT, "time", "seq").previous(lettered, "letter", "previous")
-    return linked.where(~F.col("letter").eqNullSafe(F.col("previous"))).drop("previous")
+    return linked.where(~F.col("letter").eqNullSafe(F.col("previous")))
 
 
-def _count_paths(steps: DataFrame) -> DataFrame:
-    paths = steps.groupBy(*VISIT).agg(_spelled().alias("path"))
+def _count_paths(steps: DataFrame, order: Sequence[str] = ("time", "seq")) -> DataFrame:
+    paths = steps.groupBy(*reversed(VISIT)).agg(_spelled(order).alias("path"))
     return paths.groupBy("tenant_id", "path").agg(F.count("*").alias("session_count"))
 
 
-def _spelled() -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct("time", "seq", "letter")))["letter"], "")
+def _count_long_paths(steps: DataFrame, piece_steps: int) -> DataFrame:
+    """Spell pieces of a path in parallel, so that no task holds more than the text of the path itself."""
+    placed = SlicedOrder.of(steps, VISIT, "time", "seq").position(steps, "place")
+    pieces = placed.groupBy(*VISIT, floor_div("place", piece_steps).alias("piece"))
+    return _count_paths(pieces.agg(_spelled(["place"]).alias("letter")), ["piece"])
+
+
+def _spelled(order: Sequence[str]) -> Column:
+    return F.array_join(F.sort_array(F.collect_list(F.struct(*order, "letter")))["letter"], "")
 
 
 def _rank_paths(paths: DataFrame, top: int) -> DataFrame:

@@ -126,19 +126,20 @@ def visit_sessions(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame
     start of its session before anything is counted.
     """
     time = F.col("time")
-    timed = events.where(known(*VISIT, "ts")).select(
-        *VISIT, "seq", "event_type", "campaign_id", F.unix_micros("ts").alias("time")
-    )
-    order = SlicedOrder.of(timed, VISIT, "time", "seq")
-    opens = F.coalesce(time - F.col("previous") > micros(gap), F.lit(True))
-    flagged = order.running(timed, previous=(F.max, time)).withColumn("opening", F.when(opens, time))
-    return (
-        order.running(flagged, opened=(F.max, F.col("opening")))
-        .groupBy(*VISIT, F.timestamp_micros(F.coalesce("opening", "opened")).alias("session_start"))
-        .agg(
-            F.timestamp_micros(F.max(time) + micros(gap)).alias("session_end"),
-            F.count("*").alias("event_count"),
-            *event_counters(),
-            F.count_distinct("campaign_id").alias("campaign_count"),
+    opening = F.when(F.coalesce(time - F.col("previous") > micros(gap), F.lit(True)), time)
+
+    def count_windows(rows: DataFrame, order: SlicedOrder) -> DataFrame:
+        flagged = order.running(rows, previous=(F.max, time)).withColumn("opening", opening)
+        return (
+            order.running(flagged, opened=(F.max, F.col("opening")))
+            .groupBy(*VISIT, F.timestamp_micros(F.coalesce("opening", "opened")).alias("session_start"))
+            .agg(
+                F.timestamp_micros(F.max(time) + micros(gap)).alias("session_end"),
+                F.count("*").alias("event_count"),
+                *event_counters(),
+                F.count_distinct("campaign_id").alias("campaign_count"),
+            )
         )
-    )
+
+    timed = events.where(known(*VISIT, "ts")).withColumn("time", F.unix_micros("ts"))
+    return SlicedOrder.of(timed, VISIT, "time", "seq").apart(timed, count_windows)

@@ -13,7 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.sources.tables import write_table
 
+# Parquet keeps no statistics for Spark's default timestamp encoding, so time ranges could skip nothing.
+PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 SESSION_DEFAULTS = {
+    **PARQUET_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even where the step after it then needs a shuffle of its own.

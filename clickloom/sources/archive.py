@@ -10,6 +10,7 @@ from clickloom import schemas
 from clickloom.functions.times import utc_date, utc_hour
 from clickloom.operators.scoping import for_tenant, on_days
 from clickloom.runtime import materialize
+from clickloom.sources.partitioning import folder_value
 from clickloom.sources.versioned import Batch, VersionedTable
 
 DAY_LEVELS = ("tenant_id", "dt")
@@ -34,8 +35,8 @@ class Archive:
 
     def scan(self, tenant_id: str, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
         """One tenant's events on an inclusive range of days. No other folder is even listed."""
-        first, last = str(first_day or date.min), str(last_day or date.max)
-        wanted = {key for key in self.table.partitions() if key[0] == tenant_id and first <= key[1] <= last}
+        tenant, first, last = folder_value(tenant_id or ""), str(first_day or date.min), str(last_day or date.max)
+        wanted = {key for key in self.table.partitions() if key[0] == tenant and first <= key[1] <= last}
         return on_days(for_tenant(self.table.read(wanted), tenant_id), first_day, last_day)
 
     def register(self, name: str) -> DataFrame:

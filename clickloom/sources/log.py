@@ -4,9 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clickloom import schemas
 from clickloom.functions.sharding import shard_of
+from clickloom.runtime import PARQUET_SETTINGS, sql_settings
+from clickloom.sources.partitioning import restore_unfit, stash_unfit, stored_schema
 
 _FOLDERS = ("stream_name", "shard")
 
@@ -24,11 +27,13 @@ def append_records(
         raise ValueError(f"A log needs at least one shard, not {shard_count}.")
     sharded = records.withColumn("shard", shard_of(F.col("partition_key"), shard_count))
     sharded = sharded.select(*_FOLDERS, "seq", "arrival_ts", "partition_key", "payload", *headers)
-    in_order = sharded.hint("rebalance", *_FOLDERS).sortWithinPartitions(*_FOLDERS, *order)
-    in_order.write.mode("append").partitionBy(*_FOLDERS).parquet(log_dir)
+    stored = stash_unfit(sharded, ["stream_name"])
+    in_order = stored.hint("rebalance", *_FOLDERS).sortWithinPartitions(*_FOLDERS, *order)
+    with sql_settings(records.sparkSession, PARQUET_SETTINGS):
+        in_order.write.mode("append").partitionBy(*_FOLDERS).parquet(log_dir)
 
 
 def read_log(spark: SparkSession, log_dir: str, headers: Sequence[str] = ()) -> DataFrame:
     """Every record that the log retains."""
-    schema = ", ".join([schemas.LOG_RECORD, *(f"{name} STRING" for name in headers)])
-    return spark.read.schema(schema).parquet(log_dir)
+    schema = StructType.fromDDL(", ".join([schemas.LOG_RECORD, *(f"{name} STRING" for name in headers)]))
+    return restore_unfit(spark.read.schema(stored_schema(schema, ["stream_name"])).parquet(log_dir), ["stream_name"])

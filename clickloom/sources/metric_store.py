@@ -70,7 +70,7 @@ class MetricStore:
         expired = {key for key in self.table.partitions() if key[0] < str(cutoff)}
         if expired:
             self.table.replace(None, expired)
-            self.table.purge()
+            self.table.purge(expired)
 
     def expire(self, today: date, recent_days: int = RECENT_DAYS, settings: DataFrame | None = None) -> None:
         """Drop the rows that are older than their tenant's own recent window."""
@@ -79,7 +79,7 @@ class MetricStore:
         if days:
             kept = with_cutoff(self.table.read(days), today, recent_days, settings).where(~is_expired)
             self.table.replace(kept, days)
-            self.table.purge()
+            self.table.purge(days)
 
 
 def _is_on(days: Collection[Partition]) -> Column:

@@ -19,10 +19,11 @@ from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
-from clickloom.runtime import sql_settings
+from clickloom.runtime import PARQUET_SETTINGS, sql_settings
 from clickloom.sources.folders import Folder
+from clickloom.sources.partitioning import UNFIT, restore_unfit, stash_unfit, stored_schema
 from clickloom.sources.tables import no_rows
 
 # The values of a partition's columns as text; the one partition of an unpartitioned table is ().
@@ -31,7 +32,6 @@ Partition = tuple[str, ...]
 # How long replaced files stay for readers that started before they were replaced.
 READER_GRACE = timedelta(hours=1)
 
-_EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 # Opening a file costs the same however few rows it gets, so even a small write uses every core.
 _SPREAD_FILES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
@@ -94,18 +94,19 @@ class VersionedTable:
             self._version = _Version(0, fields.jsonValue(), list(partition_by), list(sort_by), [], {}, None)
         self.schema = StructType.fromJson(self._version.schema)
         self.partition_by = self._version.partition_by
+        self._text_levels = [name for name in self.partition_by if self.schema[name].dataType == StringType()]
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """All rows, or those of some partitions. Later writes do not show in the result."""
-        folders = self._version.folders_of(partitions)
+        root, folders = self._folder.path, self._version.folders_of(partitions)
         if not folders:
             return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", f"{self._folder.path}/data")
+        unfit = [name for name in self._text_levels if any(f"/{name}={UNFIT}/" in f"{path}/" for path in folders)]
+        reader = self.spark.read.schema(stored_schema(self.schema, unfit)).option("basePath", f"{root}/data")
         listing_tasks = str(self.spark.sparkContext.defaultParallelism)
         with sql_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
-            rows = reader.parquet(*(f"{self._folder.path}/{name}" for name in folders))
-        # Spark reads an empty partition value back as null.
-        return rows.to(self.schema).fillna("", self.partition_by)
+            rows = reader.parquet(*(f"{root}/{name}" for name in folders))
+        return restore_unfit(rows, unfit).to(self.schema)
 
     def partitions(self) -> set[Partition]:
         """The partitions that have files."""
@@ -113,7 +114,8 @@ class VersionedTable:
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that `rows` fall in."""
-        return {tuple(map(str, values)) for values in rows.select(*self.partition_by).distinct().collect()}
+        partitions = stash_unfit(rows.select(*self.partition_by).distinct(), self._text_levels)
+        return set(map(tuple, partitions.selectExpr(*(f"string({name})" for name in self.partition_by)).collect()))
 
     def has(self, batch: Batch | None) -> bool:
         """Whether a batch is already in the table."""
@@ -142,21 +144,11 @@ class VersionedTable:
         if self.has(batch):
             return
         added = [] if rows is None else self._write(rows)
-        before = self._latest() or self._version
-        dropped = set(before.folders_of(partitions))
-        if before.has(batch) or dropped != set(self._version.folders_of(partitions)):
+        latest, dropped = self._latest() or self._version, set(self._version.folders_of(partitions))
+        if latest.has(batch) or dropped != set(latest.folders_of(partitions)):
             raise ConcurrentChange(self._folder.path)
-        after = before._replace(
-            number=before.number + 1,
-            folders=[name for name in before.folders if name not in dropped] + added,
-            batches=before.batches | ({batch.writer: batch.number} if batch else {}),
-            note=note,
-        )
-        self._folder.create_text(after.file(), json.dumps(after._asdict()))
-        self._version = after
-        self._own_files.update(added, [after.file()])
-        self._retired_at.update(dict.fromkeys(self._own_files & {*dropped, before.file()}, time.monotonic()))
-        self.purge(READER_GRACE)
+        batches = latest.batches | ({batch.writer: batch.number} if batch else {})
+        self._commit(latest._replace(batches=batches, note=note), dropped, added)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> None:
         """Replace or insert rows by their non-null keys. `rows` are read more than once."""
@@ -173,17 +165,25 @@ class VersionedTable:
             self.replace(both.groupBy(*keys).agg(*aggregates), touched, batch)
 
     def compact(self, max_writes: int = 1) -> set[Partition]:
-        """Rewrite the partitions that more than `max_writes` writes have added to, and return them."""
+        """Rewrite the partitions that more than `max_writes` writes have added to, and return them.
+
+        A stream may go on appending to them meanwhile.
+        """
         writes = Counter(map(_partition, self._version.folders))
         scattered = {partition for partition, count in writes.items() if count > max_writes}
         if scattered:
-            self.replace(self.read(scattered), scattered, note=self.note())
+            added = self._write(self.read(scattered).hint("rebalance"))
+            latest, dropped = self._latest(), set(self._version.folders_of(scattered))
+            if not dropped.issubset(latest.folders):
+                raise ConcurrentChange(self._folder.path)
+            self._commit(latest, dropped, added)
         return scattered
 
-    def purge(self, grace: timedelta = timedelta(0)) -> None:
-        """Remove the files that this object both wrote and replaced, at least `grace` ago."""
+    def purge(self, partitions: Collection[Partition] | None = None, grace: timedelta = timedelta(0)) -> None:
+        """Remove the files, of some or all partitions, that this object wrote and replaced at least `grace` ago."""
+        deadline = time.monotonic() - grace.total_seconds()
         for name, retired_at in list(self._retired_at.items()):
-            if time.monotonic() - retired_at >= grace.total_seconds():
+            if retired_at <= deadline and (partitions is None or _partition(name) in partitions):
                 self._folder.remove(name)
                 self._own_files.discard(name)
                 del self._retired_at[name]
@@ -197,14 +197,23 @@ class VersionedTable:
         name = self._folder.last("versions/*.json")
         return name and _Version(**json.loads(self._folder.read_text(name)))
 
+    def _commit(self, before: _Version, dropped: set[str], added: list[str]) -> None:
+        kept = [name for name in before.folders if name not in dropped]
+        after = before._replace(number=before.number + 1, folders=kept + added)
+        self._folder.create_text(after.file(), json.dumps(after._asdict()))
+        self._version = after
+        self._own_files.update(added, [after.file()])
+        self._retired_at.update(dict.fromkeys(self._own_files & {*dropped, before.file()}, time.monotonic()))
+        self.purge(grace=READER_GRACE)
+
     def _write(self, rows: DataFrame) -> list[str]:
         """Write rows to a new folder. Rebalancing gives a small partition one file and a hot one many."""
         name = f"data/write=w{uuid.uuid4().hex}"
-        rows = rows.to(self.schema)
+        rows = stash_unfit(rows.to(self.schema), self._text_levels)
         if self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
             rows = rows.sortWithinPartitions(*self.partition_by, *self._version.sort_by)
-        with sql_settings(rows.sparkSession, _SPREAD_FILES if self.partition_by else {}):
+        with sql_settings(rows.sparkSession, PARQUET_SETTINGS | (_SPREAD_FILES if self.partition_by else {})):
             rows.write.partitionBy(*self.partition_by).parquet(f"{self._folder.path}/{name}")
         return self._leaf_folders(name)
 
@@ -213,5 +222,4 @@ class VersionedTable:
 
 
 def _partition(folder: str) -> Partition:
-    values = (level.partition("=")[2] for level in folder.split("/")[2:])
-    return tuple("" if value == _EMPTY_VALUE else unquote(value) for value in values)
+    return tuple(unquote(level.partition("=")[2]) for level in folder.split("/")[2:])

@@ -42,7 +42,7 @@ def settle_conversions(events: DataFrame, clock: int, window: timedelta, latenes
 
 def settle_facts(events: DataFrame, clock: int, window: timedelta, lateness: timedelta) -> Progress:
     """Pass on every campaign fact once. Held rows lose their `arrival_ts`, which marks them as counted."""
-    conversions, held = settle_conversions(events, clock, window, lateness)
+    conversions, held, _ = settle_conversions(events, clock, window, lateness)
     return Progress(touch_facts(events.where(known("arrival_ts"))).unionByName(conversions), held.drop("arrival_ts"))
 
 
@@ -58,7 +58,7 @@ def stream_conversions(
     """Append one click-to-basket fact per converted click to a table, and return the table."""
 
     def step(events: DataFrame, clock: int) -> Progress:
-        conversions, held = settle_conversions(events, clock, window, lateness)
+        conversions, held, _ = settle_conversions(events, clock, window, lateness)
         return Progress(as_fact_table(conversions), held)
 
     facts = VersionedTable(spark, output_dir, schemas.FACT)

@@ -7,6 +7,7 @@ Whether an event counts thus depends on the event alone, and batch cuts never ch
 """
 
 from collections.abc import Callable
+from contextlib import nullcontext
 from datetime import timedelta
 from typing import NamedTuple
 
@@ -16,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from clickloom.functions.events import is_on_time
 from clickloom.functions.times import interval, micros
+from clickloom.runtime import cached
 from clickloom.sources.versioned import Batch, VersionedTable
 from clickloom.streaming.runner import Handler, Pace, run_stream
 
@@ -30,10 +32,14 @@ def timely_events(events: DataFrame, lateness: timedelta, pace: Pace) -> DataFra
 
 
 class Progress(NamedTuple):
-    """What a step makes of its rows: results that are `final`, and input to be `held` for later."""
+    """What a step makes of its rows: results that are `final`, and input to be `held` for later.
+
+    `source` is a table that both are taken from, if there is one worth computing only once.
+    """
 
     final: DataFrame
     held: DataFrame
+    source: DataFrame | None = None
 
 
 # Takes the held and the new rows, and the epoch microsecond before which nothing more will arrive.
@@ -62,8 +68,9 @@ class Carry:
         clock = self._clock_for(arrived, batch)
         if clock is not None:
             progress = self._step(self._held.read().unionByName(arrived), clock)
-            self._emit(progress.final, batch)
-            self._held.replace(progress.held, batch=batch, note=clock)
+            with nullcontext() if progress.source is None else cached(progress.source):
+                self._emit(progress.final, batch)
+                self._held.replace(progress.held, batch=batch, note=clock)
             self._held.purge()
 
     def finish(self) -> None:

@@ -1,6 +1,6 @@
 """The whole real-time flow: from the ad log to the archive, sessions, facts and the metric store."""
 
-from datetime import date, datetime, timedelta, timezone
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clickloom import schemas
 from clickloom.domain import ALLOWED_LATENESS, ATTRIBUTION_WINDOW, RECENT_DAYS, SESSION_GAP
-from clickloom.functions.times import DAY, utc_date
+from clickloom.functions.times import DAY, utc_date, utc_today
 from clickloom.operators.decoding import accepted, decode_ad_records
 from clickloom.operators.metrics import as_fact_table, daily_counts
 from clickloom.runtime import cached, side_by_side
@@ -108,4 +108,4 @@ def apply_metric_updates(
 
 
 def _cutoff(today: date | None, recent_days: int) -> date:
-    return (today or datetime.now(timezone.utc).date()) - recent_days * DAY
+    return (today or utc_today()) - recent_days * DAY

@@ -13,7 +13,6 @@ from clickloom.functions.times import micros
 from clickloom.operators.decoding import accepted, decode_shopper_records, rejected
 from clickloom.operators.joins import attach
 from clickloom.operators.sessions import arrival_sessions, arrival_spans, as_summaries, merge_spans
-from clickloom.runtime import materialize
 from clickloom.sources.session_store import SessionStore
 from clickloom.sources.versioned import Batch, VersionedTable
 from clickloom.streaming.clock import Carry, Progress, run_with_carry
@@ -88,11 +87,11 @@ def track_live_sessions(
 
 def _close_overdue_sessions(spans: DataFrame, clock: int) -> Progress:
     """A session stays open if it is its user's last and an event could still arrive by its deadline."""
-    sessions = materialize(arrival_sessions(spans))
+    sessions = arrival_sessions(spans)
     latest = sessions.groupBy("user_id").agg(F.max("session_no").alias("latest_no"))
     is_open = (F.col("session_no") == F.col("latest_no")) & (F.col("session_end") >= clock // 1000)
-    sessions = attach(sessions, latest, ["user_id"], "inner")
-    return Progress(sessions.where(~is_open).withColumnRenamed("seq", "first_seq"), sessions.where(is_open))
+    marked = attach(sessions, latest, ["user_id"], "inner")
+    return Progress(marked.where(~is_open).withColumnRenamed("seq", "first_seq"), marked.where(is_open), sessions)
 
 
 def window_ad_sessions(
@@ -127,4 +126,4 @@ def close_idle_windows(spans: DataFrame, clock: int, gap: timedelta, lateness: t
     windows = merge_spans(spans, VISIT, micros(gap), event_count=F.sum, **dict.fromkeys(EVENT_COUNTERS, F.sum))
     is_open = F.col("session_end") >= clock - micros(lateness)
     bounds = {name: F.timestamp_micros(name) for name in ("session_start", "session_end")}
-    return Progress(windows.where(~is_open).withColumns(bounds), windows.where(is_open))
+    return Progress(windows.where(~is_open).withColumns(bounds), windows.where(is_open), windows)

@@ -49,10 +49,10 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str | Path, sql: str) -> int:
+def assert_matches_sql(result: DataFrame | pa.Table, data_dir: str | Path, sql: str) -> int:
     """Check columns and rows, and return the number of rows."""
     expected = sql_table(data_dir, sql)
-    assert result.columns == expected.column_names
+    assert result.schema.names == expected.column_names
     assert_same_rows(rows_of(result), rows_of(expected))
     return expected.num_rows
 

@@ -1,6 +1,8 @@
 """The shared Spark session and the data folders of the tests."""
 
 import os
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -16,11 +18,12 @@ pytest.register_assert_rewrite("tests.compare")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = build_session(
-        "local[4]",
+        "local[*]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.sql.shuffle.partitions": "3",
+            "spark.default.parallelism": "3",
             # Far from UTC and off the full hour: no result may depend on the session's zone.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.ui.showConsoleProgress": "false",
@@ -35,6 +38,22 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session.stop()
 
 
+@pytest.fixture(scope="module")
+def for_each_name(request: pytest.FixtureRequest, spark: SparkSession) -> Callable:
+    """Call a function, several at a time, with every `name` that the module's selected tests take.
+
+    Small queries spend their time in planning, which uses one core each.
+    """
+    calls = [item.callspec for item in request.session.items if item.module is request.module and hasattr(item, "callspec")]
+    names = dict.fromkeys(call.params["name"] for call in calls if "name" in call.params)
+
+    def run(function: Callable[[str], object]) -> dict[str, Future]:
+        with ThreadPoolExecutor(5) as pool:
+            return {name: pool.submit(function, name) for name in names}
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables at their three sizes."""

@@ -33,6 +33,12 @@ def test_publishing_appends_and_reports_refusals(spark, tmp_path):
     assert len(list(tmp_path.glob("stream_name=s/shard=*"))) == 1
 
 
+def test_a_stream_name_too_long_for_a_folder_is_published(spark, tmp_path):
+    calls = frame(spark, schemas.PUBLISH_CALL, [(1, NOON, "s", "k", "a"), (2, NOON, "é" * 300, "k", "b")])
+    log = publishing.publish_events(calls, str(tmp_path)).accepted
+    assert rows_of(log.select("seq", "stream_name")) == [(1, "s"), (2, "é" * 300)]
+
+
 def test_publishing_fails_when_the_log_cannot_be_written(spark, tmp_path):
     (tmp_path / "file").touch()
     with pytest.raises(Exception, match="Mkdirs failed|not a directory"):
@@ -158,3 +164,12 @@ def test_rebuilt_store_holds_only_each_tenants_recent_window(spark, awkward_dir,
     metrics.build_stores_and_answer(*tables, str(tmp_path), date(2025, 5, 31))
     oldest = dict(rows_of(open_table(spark, f"{tmp_path}/metrics").groupBy("tenant_id").agg(F.min("metric_date"))))
     assert (oldest["retail-01"], oldest["007"]) == (date(2025, 5, 15), date(2025, 5, 1))
+
+
+def test_a_single_question(spark, tmp_path):
+    Archive(spark, f"{tmp_path}/archive").append(ad_events(spark, [ad_event(AD_CLICK), ad_event(AD_CLICK)]))
+    MetricStore(spark, f"{tmp_path}/metrics").load(frame(spark, schemas.METRIC, [("t", "c", DAY, "clicks", 2)]))
+    assert rows_of(metrics.ask(spark, str(tmp_path), "t", "c", "clicks")) == [("recent", 2)]
+    assert rows_of(metrics.ask(spark, str(tmp_path), "t", "c", "clicks", end_date=DAY)) == [("historical", 1)]
+    with pytest.raises(ValueError, match="unknown_metric"):
+        metrics.ask(spark, str(tmp_path), "t", "c", "likes")

@@ -4,34 +4,26 @@ import inspect
 
 import pytest
 
-from clickloom.plans import ingestion, insights, metrics, sessions, streams
 from clickloom.plans.catalog import all_queries
 from tests.compare import assert_matches_sql
 
+QUERIES = all_queries()
+SQL = {name: getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None) for name, query in QUERIES.items()}
 
-def _queries_with_sql():
-    for name, query in all_queries().items():
-        sql = getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None)
-        if sql:
-            yield pytest.param(query, sql, id=name)
 
+@pytest.fixture(scope="module")
+def results(spark, awkward_dir, for_each_name):
+    return for_each_name(lambda name: QUERIES[name](spark, awkward_dir).toArrow())
 
-@pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
-def test_on_awkward_tables(spark, awkward_dir, query, sql):
-    assert assert_matches_sql(query(spark, awkward_dir), awkward_dir, sql) > 0
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if SQL[name]])
+def test_on_awkward_tables(results, awkward_dir, name):
+    assert assert_matches_sql(results[name].result(), awkward_dir, SQL[name]) > 0
 
 
 @pytest.mark.parametrize(
-    ("query", "sql"),
-    [
-        (ingestion.decode_ad_events, ingestion.DECODE_AD_EVENTS_SQL),
-        (sessions.session_summary, sessions.SESSION_SUMMARY_SQL),
-        (metrics.daily_metrics, metrics.DAILY_METRICS_SQL),
-        (insights.campaign_click_to_basket, insights.CAMPAIGN_CLICK_TO_BASKET_SQL),
-        (streams.session_summary_job, streams.SESSION_SUMMARY_JOB_SQL),
-    ],
-    ids=lambda value: getattr(value, "__name__", "sql"),
+    "query", ["decode_ad_events", "session_summary", "daily_metrics", "campaign_click_to_basket", "session_summary_job"]
 )
-def test_on_sample_tables(spark, data_root, query, sql):
+def test_on_sample_tables(spark, data_root, query):
     data_dir = str(data_root / "sf0.001")
-    assert assert_matches_sql(query(spark, data_dir), data_dir, sql) > 0
+    assert assert_matches_sql(QUERIES[query](spark, data_dir), data_dir, SQL[query]) > 0

@@ -35,6 +35,7 @@ LOG_OF = {
     "stream_click_to_basket": "ad_events",
     "stream_campaign_metrics": "ad_events",
     "stream_daily_customers": "ad_events",
+    "realtime_insights_job": "ad_log",
     "metric_store_upsert_job": "metric_updates",
 }
 
@@ -44,7 +45,7 @@ class Log:
 
     def __init__(self, root: Path, table: str):
         self.schema, self.path = schemas.TABLES[table], root / f"{table}.parquet"
-        self.path.mkdir()
+        self.path.mkdir(parents=True)
         self.output, self.checkpoint = str(root / "output"), str(root / "checkpoint")
         self.folders = (str(self.path), self.output, self.checkpoint)
 
@@ -55,43 +56,48 @@ class Log:
         os.utime(file, (NOON.timestamp() + number,) * 2)
 
 
-@pytest.fixture
-def run_in_pieces(spark, awkward_rows, tmp_path, monkeypatch):
-    """Run a ready-made stream query as its log grows, crashing it once in the middle of a batch."""
-
-    def run(name: str, table: str):
-        log, query = Log(tmp_path, table), getattr(streams, name)
-        write_tables(tmp_path, **{other: awkward_rows[other] for other in ("tenant_settings", "recent_metrics")})
-        rows = sorted(awkward_rows[table], key=lambda row: (row.get("arrival_ts") or row["emitted_ts"], row.get("seq", 0)))
-        first_cut, second_cut = len(rows) * 27 // 100, len(rows) * 53 // 100
-        monkeypatch.setattr(streams, "stream_folders", lambda *_: (log.output, log.checkpoint))
-
-        def crash_after_commit(folder, file, text, create=Folder.create_text):
-            create(folder, file, text)
-            raise InterruptedError("lost the cluster")
+@pytest.fixture(scope="module")
+def root(tmp_path_factory):
+    return tmp_path_factory.mktemp("streams")
 
-        with monkeypatch.context() as patch:
-            patch.setattr(streams, "TO_THE_END", EXACT)
-            log.add(*rows[:first_cut])
-            query(spark, str(tmp_path))
-            log.add(*rows[first_cut:second_cut])
-            patch.setattr(Folder, "create_text", crash_after_commit)
-            with pytest.raises(StreamingQueryException, match="lost the cluster"):
-                query(spark, str(tmp_path))
-        log.add(*rows[second_cut:])
-        return query(spark, str(tmp_path))
 
-    return run
+@pytest.fixture(scope="module")
+def runs(spark, awkward_rows, root, for_each_name):
+    """Run each ready-made stream query three times as its log grows. The second run crashes in mid-batch."""
+    logs = {name: Log(root / name, table) for name, table in LOG_OF.items()}
 
+    def run(name: str, first_percent: int, last_percent: int):
+        write_tables(root / name, **{table: awkward_rows[table] for table in ("tenant_settings", "recent_metrics")})
+        rows = sorted(awkward_rows[LOG_OF[name]], key=lambda row: (row.get("arrival_ts"), row.get("seq")))
+        logs[name].add(*rows[len(rows) * first_percent // 100 : len(rows) * last_percent // 100])
+        return getattr(streams, name)(spark, str(root / name))
 
-@pytest.mark.parametrize("name", LOG_OF)
-def test_cuts_restarts_and_a_crash_change_nothing(run_in_pieces, awkward_dir, name):
-    assert_matches_sql(run_in_pieces(name, LOG_OF[name]), awkward_dir, getattr(streams, f"{name.upper()}_SQL"))
+    def crash_after_one_commit(folder, file, text, create=Folder.create_text):
+        create(folder, file, text)
+        if "/output" in folder.path:
+            raise InterruptedError("lost the cluster")
 
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(streams, "stream_folders", lambda _, name: (logs[name].output, logs[name].checkpoint))
+        with pytest.MonkeyPatch.context() as unfinished:
+            unfinished.setattr(streams, "TO_THE_END", EXACT)
+            first = for_each_name(lambda name: run(name, 0, 27))
+            unfinished.setattr(Folder, "create_text", crash_after_one_commit)
+            crashed = for_each_name(lambda name: run(name, 27, 53))
+        return first, crashed, for_each_name(lambda name: run(name, 53, 100))
+
+
+@pytest.mark.parametrize("name", LOG_OF)
+def test_cuts_restarts_and_a_crash_change_nothing(runs, awkward_dir, name):
+    first, crashed, last = (run[name] for run in runs)
+    first.result()
+    with pytest.raises(StreamingQueryException, match="lost the cluster"):
+        crashed.result()
+    assert_matches_sql(last.result(), awkward_dir, getattr(streams, f"{name.upper()}_SQL"))
 
-def test_the_realtime_flow_keeps_all_its_tables_whole(spark, run_in_pieces, awkward_dir, tmp_path):
-    assert_matches_sql(run_in_pieces("realtime_insights_job", "ad_log"), awkward_dir, streams.REALTIME_INSIGHTS_JOB_SQL)
 
+@pytest.mark.parametrize("name", ["realtime_insights_job"])
+def test_the_realtime_flow_keeps_all_its_tables_whole(spark, runs, root, awkward_dir, name):
     timely = f"timely AS (FROM ad_records WHERE reject_reason IS NULL AND {ON_TIME})"
     checks = {
         "archive": (["seq"], "SELECT seq FROM ad_records WHERE reject_reason IS NULL"),
@@ -103,7 +109,7 @@ def test_the_realtime_flow_keeps_all_its_tables_whole(spark, run_in_pieces, awkw
         "facts": (["seq"], f", {facts_of('timely')} SELECT seq FROM facts"),
     }
     for table, (columns, sql) in checks.items():
-        rows = open_table(spark, f"{tmp_path}/output/{table}").select(*columns)
+        rows = open_table(spark, f"{root}/{name}/output/{table}").select(*columns)
         assert assert_matches_sql(rows, awkward_dir, f"WITH {AD_RECORDS}, {timely} {sql}") > 0
 
 

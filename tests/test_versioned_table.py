@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from clickloom.sources.partitioning import UNFIT, folder_value
 from clickloom.sources.versioned import Batch, ConcurrentChange, VersionedTable
 from tests.compare import rows_of
 from tests.rows import frame
@@ -16,11 +17,13 @@ def open_table(spark, tmp_path):
 
 
 def test_any_text_survives_as_a_partition_value(spark, open_table):
-    values = ["", " ", "007", "1e3", "a/b=c", "%41", "é春", "a*{b},[c]", "line\nbreak", "A", "a", "..", "null"]
-    rows = frame(spark, SCHEMA, [(value, "k", 1) for value in values])
+    unfit = ["", "x" * 300, "__HIVE_DEFAULT_PARTITION__", "\0", UNFIT]
+    fit = [" ", "😀" * 56, "007", "1e3", "a/b=c", "%41", "é春", "a*{b},[c]", "line\nbreak", "A", "a", "..", "null"]
+    rows = frame(spark, SCHEMA, [(value, "k", 1) for value in fit + unfit])
     open_table().append(rows)
     assert rows_of(open_table().read()) == rows_of(rows)
-    assert open_table().partitions() == open_table().partitions_of(rows) == {(value,) for value in values}
+    assert open_table().partitions() == open_table().partitions_of(rows) == {(value,) for value in [*fit, UNFIT]}
+    assert [folder_value(value) for value in fit + unfit] == fit + [UNFIT] * len(unfit)
 
 
 def test_a_batch_is_applied_once_per_writer(spark, open_table):
@@ -54,16 +57,19 @@ def test_writers_conflict_only_over_what_they_replace(spark, open_table):
     row = frame(spark, SCHEMA, [("p", "a", 1)])
     open_table().append(row)
     open_table().append(row)
-    stream, compactor, other = open_table(), open_table(), open_table()
+    stream, compactor, other, stale = (open_table() for _ in range(4))
 
     stream.append(row)
     other.replace(frame(spark, SCHEMA, [("q", "a", 2)]), {("q",)})
     with pytest.raises(ConcurrentChange):
-        compactor.compact()
-    assert open_table().compact() == {("p",)}
+        stale.replace(row, {("p",)})
+    assert compactor.compact() == {("p",)}
+    with pytest.raises(ConcurrentChange):
+        stale.compact()
     stream.append(row)
 
     assert rows_of(open_table().read()) == [("p", "a", 1)] * 4 + [("q", "a", 2)]
+    assert len(open_table().read({("p",)}).inputFiles()) == 3
 
 
 def test_only_files_of_the_same_run_are_ever_removed(spark, open_table):
