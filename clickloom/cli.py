@@ -123,7 +123,7 @@ def build_parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(command.job)
         options = subcommands.add_parser(name, help=about.splitlines()[0], description=about)
         _add_options(options, command.job, command.openers)
-        options.add_argument("--save", metavar="DIR", help="write the result as Parquet instead of showing its first rows")
+        options.add_argument("--save", metavar="DIR", help="write the result as Parquet instead of showing it")
     return parser
 
 

@@ -44,7 +44,8 @@ def forecast_impressions(events: DataFrame, first_day: date, output_dir: str) ->
         _forecast(daily.where(offset < 0))
         .join(observed, [*CAMPAIGN, "offset"], "left")
         .fillna(0, ["actual", "week_before"])
-        .select(*CAMPAIGN, F.date_add(F.lit(first_day), offset).alias("forecast_date"), "actual", "forecast", "week_before")
+        .withColumn("forecast_date", F.date_add(F.lit(first_day), offset))
+        .select(*CAMPAIGN, "forecast_date", "actual", "forecast", "week_before")
     )
     forecasts = write_table(forecasts, f"{output_dir}/forecasts")
     errors = {"absolute_error": "forecast", "baseline_absolute_error": "week_before"}

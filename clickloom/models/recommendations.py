@@ -105,6 +105,6 @@ def _nearest_products(interactions: DataFrame, products: DataFrame, neighbours:
 
 
 def _hits(chosen: DataFrame, popular: DataFrame, held_out: DataFrame) -> DataFrame:
-    lists = chosen.select(*_PAIR, F.lit(True).alias("model")).unionByName(popular.select(*_PAIR, F.lit(False).alias("model")))
+    lists = chosen.selectExpr(*_PAIR, "true AS model").unionByName(popular.selectExpr(*_PAIR, "false AS model"))
     hit = lists.join(held_out.select(*_PAIR).distinct(), list(_PAIR), "left_semi").select(*SHOPPER, "model").distinct()
     return hit.agg(F.count_if("model").alias("model_hits"), F.count_if(~F.col("model")).alias("popularity_hits"))

@@ -140,5 +140,6 @@ def funnel(events: DataFrame, window: timedelta = ATTRIBUTION_WINDOW) -> DataFra
             F.count_if(F.col("last_click") > first_seen).alias("clicked"),
             F.count_if(F.col("last_conversion") > first_seen).alias("basketed"),
         )
-        .withColumns({"click_rate": F.try_divide("clicked", "seen"), "basket_rate": F.try_divide("basketed", "clicked")})
+        .withColumn("click_rate", F.try_divide("clicked", "seen"))
+        .withColumn("basket_rate", F.try_divide("basketed", "clicked"))
     )

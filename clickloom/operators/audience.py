@@ -113,7 +113,7 @@ def click_bursts(events: DataFrame, period: timedelta = MINUTE, threshold: int =
     clicks = events.where(is_type(AD_CLICK) & known(*SHOPPER, "ts")).withColumn("time", F.unix_micros("ts"))
     time, size = F.col("time"), F.col("size")
     instants = (
-        clicks.select(*SHOPPER, F.stack(F.lit(2), time, F.lit(1), time + micros(period), F.lit(-1)).alias("time", "step"))
+        clicks.selectExpr(*SHOPPER, f"stack(2, time, 1, time + {micros(period)}, -1) AS (time, step)")
         .groupBy(*SHOPPER, "time")
         .agg(F.sum("step").alias("net"), F.count_if(F.col("step") > 0).alias("clicks"))
     )

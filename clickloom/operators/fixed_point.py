@@ -9,19 +9,23 @@ that fits one block is solved in a single pass.
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.operators.joins import attach
 from clickloom.runtime import materialize
 
-BLOCK_SIZE = 1_000_000
-_TOLERANCE = 1e-11
+# A block of this many nodes and links takes about half a gigabyte in its task.
+BLOCK_SIZE = 5_000_000
+_TOLERANCE = 1e-10
 _MAX_PASSES = 2_000
 
 
-def solve_fixed_point(nodes: DataFrame, links: DataFrame, keys: Sequence[str], block_size: int = BLOCK_SIZE) -> DataFrame:
+def solve_fixed_point(
+    nodes: DataFrame, links: DataFrame, keys: Sequence[str], block_size: int = BLOCK_SIZE
+) -> DataFrame:
     """Return `keys`, `node` and `value` for every node of every system.
 
     `nodes` has `keys`, `node` and `base`; `links` has `keys`, `node`, `source` and `weight`, and
@@ -64,23 +68,25 @@ def _iterate(inner: DataFrame, crossing: DataFrame, keys: Sequence[str]) -> Data
 
 def _solve_blocks(terms: DataFrame, keys: Sequence[str]) -> DataFrame:
     # Defined here so that it travels by value, and executors need not have this package installed.
-    def solve(block: pd.DataFrame) -> pd.DataFrame:
+    def solve(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
         dense_limit, precision = 1_500, 1e-14
-        links = block[block["source"].notna()].sort_values(["node", "source"])
-        base = block.groupby("node")["base"].sum()
-        names, base, size = base.index, base.to_numpy(), len(base)
-        target, source = names.get_indexer(links["node"]), names.get_indexer(links["source"])
-        weight = links["weight"].to_numpy()
+        names = pc.unique(block["node"]).sort()
+        size = len(names)
+        target, source = (pc.index_in(block[end], names).fill_null(-1).to_numpy() for end in ("node", "source"))
+        base = np.bincount(target, block["base"].fill_null(0).to_numpy(), size)
+        # Links are added up in a fixed order, so that every run gives the same last digits.
+        links = np.lexsort((target, source))[np.count_nonzero(source < 0) :]
+        target, source, weight = target[links], source[links], block["weight"].to_numpy()[links]
         if size <= dense_limit:
             matrix = np.identity(size)
             np.subtract.at(matrix, (target, source), weight)
             values = np.linalg.solve(matrix, base)
         else:
             before, values = np.zeros(size), base
-            while not np.allclose(values, before, rtol=precision, atol=0):
+            while not np.allclose(values, before, rtol=precision, atol=0, equal_nan=True):
                 before, values = values, base + np.bincount(target, weight * values[source], size)
-        return pd.DataFrame({**{key: block[key].iloc[0] for key in keys}, "node": names, "value": values})
+        return pa.table([*(pa.repeat(part, size) for part in key[:-1]), names, values], [*keys, "node", "value"])
 
-    schema = terms.select(*keys, "node", F.col("base").alias("value")).schema
+    schema = terms.select(*keys, "node", F.col("base").alias("value")).schema.toNullable()
     columns = terms.select(*keys, "block", "node", "base", "source", "weight")
-    return columns.groupBy(*keys, "block").applyInPandas(solve, schema)
+    return columns.groupBy(*keys, "block").applyInArrow(solve, schema)

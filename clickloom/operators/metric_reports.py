@@ -30,7 +30,7 @@ def period_totals(metrics: DataFrame, today: date, period_days: Sequence[int] =
 
     def totals(days: int) -> Column:
         in_period = F.col("metric_date").between(today - (days - 1) * DAY, today)
-        sums = (_sum_where(in_period & (F.col("metric_type") == metric)).alias(name) for metric, name in columns.items())
+        sums = (_sum_where(in_period & (F.col("metric_type") == kind)).alias(name) for kind, name in columns.items())
         return F.struct(F.lit(days).alias("period_days"), *sums)
 
     campaigns = metrics.groupBy(*CAMPAIGN).agg(F.array(*map(totals, period_days)).alias("periods"))

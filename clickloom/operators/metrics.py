@@ -28,7 +28,7 @@ from clickloom.domain import (
 )
 from clickloom.functions.events import is_on_time, is_type, known
 from clickloom.functions.times import utc_date, utc_hour, utc_week
-from clickloom.operators.attribution import campaign_events, judged_clicks
+from clickloom.operators.attribution import judged_clicks
 from clickloom.operators.joins import flag_followed
 
 _COUNTED_EVENTS = {IMPRESSIONS: AD_IMPRESSION, CLICKS: AD_CLICK}

@@ -134,7 +134,8 @@ def _probe(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[t
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     size = min(max(partitions * _PROBES_PER_PARTITION, _MIN_PROBES), _MAX_PROBES)
     values = [_group_hash(keys), *order]
-    drawn = rows.selectExpr(*(f"{value} AS _{n}" for n, value in enumerate(values))).selectExpr("*", "xxhash64(*) AS draw")
+    numbered = rows.selectExpr(*(f"{value} AS _{n}" for n, value in enumerate(values)))
+    drawn = numbered.selectExpr("*", "xxhash64(*) AS draw")
     picks = (F.expr(f"min_by(_{n}, draw)") for n in range(len(values)))
     return [pick[1:] for pick in drawn.groupBy(F.expr(f"pmod(draw, {size})")).agg(*picks).collect()]
 

@@ -55,7 +55,8 @@ def _shared_users(viewers: DataFrame, tile_size: int) -> DataFrame:
     tile_count = F.coalesce(F.ceil(F.col("width") / tile_size), F.lit(1))
     tile, other = F.col("tile"), F.col("other")
     return (
-        viewers.groupBy(*SHOPPER, tile_count.alias("tiles"), F.pmod(F.xxhash64("campaign_id"), tile_count).alias("tile"))
+        viewers.withColumns({"tiles": tile_count, "tile": F.pmod(F.xxhash64("campaign_id"), tile_count)})
+        .groupBy(*SHOPPER, "tiles", "tile")
         .agg(F.sort_array(F.collect_list("campaign_id")).alias("campaigns"))
         .where((F.col("tiles") > 1) | (F.size("campaigns") > 1))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))

@@ -80,7 +80,7 @@ def gap_sensitivity(events: DataFrame, gap_minutes: Sequence[int] = (5, 15, 30,
             F.max("events").alias("max_events"),
         )
     )
-    gaps = events.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(gap_minutes))).alias("gap_minutes"))
+    gaps = events.sparkSession.tvf.explode(F.lit(list(gap_minutes))).toDF("gap_minutes")
     return gaps.join(totals, "gap_minutes", "left").fillna(0)
 
 

@@ -98,7 +98,8 @@ def _remaining_by_systems(moves: DataFrame, pages: DataFrame) -> DataFrame:
     """The baskets expected without each page, from the expected visits in a chain that lacks it."""
     removals = pages.select("tenant_id", "page")
     nodes = pages.withColumnRenamed("page", "node")
-    links = attach(moves.where(known("source", "node")), pages.withColumnRenamed("page", "source"), ["tenant_id", "source"])
+    sources = pages.withColumnRenamed("page", "source")
+    links = attach(moves.where(known("source", "node")), sources, ["tenant_id", "source"])
     is_kept = F.col("node") != F.col("page")
     visits = solve_fixed_point(
         nodes.join(removals, "tenant_id").withColumn("base", F.when(is_kept, F.col("starts")).otherwise(0.0)),

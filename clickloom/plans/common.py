@@ -74,8 +74,10 @@ def ad_sessions_of(events: str) -> str:
     """SQL: the table `sessions` of the 30-minute windows of ad `events`."""
     return f"""
     flagged AS (
-        SELECT *, epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY tenant_id, user_id, session_id ORDER BY ts)) AS idle
-        FROM {events} WHERE tenant_id IS NOT NULL AND user_id IS NOT NULL AND session_id IS NOT NULL AND ts IS NOT NULL),
+        SELECT *, epoch_us(ts) - lag(epoch_us(ts)) OVER (PARTITION BY tenant_id, user_id, session_id ORDER BY ts)
+                  AS idle
+        FROM {events}
+        WHERE tenant_id IS NOT NULL AND user_id IS NOT NULL AND session_id IS NOT NULL AND ts IS NOT NULL),
     numbered AS (
         SELECT *, count(*) FILTER (idle > 1800000000)
                   OVER (PARTITION BY tenant_id, user_id, session_id ORDER BY ts) AS session_no
@@ -108,14 +110,16 @@ AD_EVENT_FAULT = """
 
 JSON_OBJECT = "CASE WHEN json_type(try_cast(payload AS JSON)) = 'OBJECT' THEN try_cast(payload AS JSON) END"
 
+_TIME_WITH_ZONE = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)"
+
 # The table `ad_records`: every record of the ad log with its decoded fields and reject_reason.
-AD_RECORDS = rf"""
+AD_RECORDS = f"""
     ad_bodies AS MATERIALIZED (SELECT *, {JSON_OBJECT} AS body FROM ad_log),
     ad_fields AS MATERIALIZED (
         SELECT *, body ->> 'tenant_id' AS tenant_id, body ->> 'campaign_id' AS campaign_id,
                body ->> 'user_id' AS user_id, body ->> 'session_id' AS session_id,
                body ->> 'product_id' AS product_id, body ->> 'event_type' AS event_type,
-               CASE WHEN regexp_full_match(body ->> 'timestamp', '\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)')
+               CASE WHEN regexp_full_match(body ->> 'timestamp', '{_TIME_WITH_ZONE}')
                     THEN try_cast(body ->> 'timestamp' AS TIMESTAMPTZ) END AS ts
         FROM ad_bodies),
     ad_records AS (SELECT *, if(body IS NULL, 'malformed', {AD_EVENT_FAULT}) AS reject_reason FROM ad_fields)"""

@@ -129,7 +129,8 @@ steps AS (
     FROM lettered WHERE letter IS NOT NULL
     QUALIFY letter IS DISTINCT FROM lag(letter) OVER (PARTITION BY tenant_id, user_id, session_id ORDER BY ts, seq)),
 paths AS (
-    SELECT tenant_id, string_agg(letter, '' ORDER BY ts, seq) AS path FROM steps GROUP BY tenant_id, user_id, session_id)
+    SELECT tenant_id, string_agg(letter, '' ORDER BY ts, seq) AS path
+    FROM steps GROUP BY tenant_id, user_id, session_id)
 SELECT tenant_id, row_number() OVER (PARTITION BY tenant_id ORDER BY count(*) DESC, path) AS path_rank, path,
        count(*) AS session_count, count(*) / sum(count(*)) OVER (PARTITION BY tenant_id) AS session_share
 FROM paths GROUP BY tenant_id, path QUALIFY path_rank <= 20

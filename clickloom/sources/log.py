@@ -17,18 +17,18 @@ _FOLDERS = ("stream_name", "shard")
 def append_records(
     records: DataFrame, log_dir: str, shard_count: int, order: Sequence[str], headers: Sequence[str] = ()
 ) -> None:
-    """Append records to the shards of their `partition_key`, in files sorted by `order`.
+    """Append records to the shards of their `partition_key`, in `order` within and across their files.
 
-    `headers` are text columns stored beside the payload, so that readers need not decode it. A busy
-    shard is written by many tasks, so neither the shard count nor a hot key limits the throughput.
-    A write that fails raises.
+    `headers` are text columns stored beside the payload, so that readers need not decode it. Each
+    task writes one stretch of a shard, so neither the shard count nor a hot key limits the
+    throughput. A write that fails raises.
     """
     if shard_count < 1:
         raise ValueError(f"A log needs at least one shard, not {shard_count}.")
     sharded = records.withColumn("shard", shard_of(F.col("partition_key"), shard_count))
     sharded = sharded.select(*_FOLDERS, "seq", "arrival_ts", "partition_key", "payload", *headers)
     stored = stash_unfit(sharded, ["stream_name"])
-    in_order = stored.hint("rebalance", *_FOLDERS).sortWithinPartitions(*_FOLDERS, *order)
+    in_order = stored.repartitionByRange(*_FOLDERS, *order).sortWithinPartitions(*_FOLDERS, *order)
     with sql_settings(records.sparkSession, PARQUET_SETTINGS):
         in_order.write.mode("append").partitionBy(*_FOLDERS).parquet(log_dir)
 

@@ -15,7 +15,7 @@ from clickloom.operators.attribution import judged_clicks, match_impressions
 from clickloom.operators.metrics import as_fact_table, conversion_facts, touch_facts
 from clickloom.sources.versioned import VersionedTable
 from clickloom.streaming.clock import Progress, run_with_carry
-from clickloom.streaming.runner import Pace, read_stream
+from clickloom.streaming.runner import Pace, Source, read_stream
 
 _MATCH = (
     "click_seq BIGINT, tenant_id STRING, campaign_id STRING, click_ts TIMESTAMP, "
@@ -48,7 +48,7 @@ def settle_facts(events: DataFrame, clock: int, window: timedelta, lateness: tim
 
 def stream_conversions(
     spark: SparkSession,
-    events_path: str,
+    log: Source,
     output_dir: str,
     checkpoint_dir: str,
     window: timedelta = ATTRIBUTION_WINDOW,
@@ -62,13 +62,13 @@ def stream_conversions(
         return Progress(as_fact_table(conversions), held)
 
     facts = VersionedTable(spark, output_dir, schemas.FACT)
-    events = read_stream(spark, events_path, schemas.AD_EVENT, pace)
+    events = read_stream(spark, log, schemas.AD_EVENT, pace)
     return run_with_carry(timely_steps(events, lateness, (AD_CLICK, ADD_TO_CART)), step, facts, checkpoint_dir, pace)
 
 
 def stream_impression_matches(
     spark: SparkSession,
-    events_path: str,
+    log: Source,
     output_dir: str,
     checkpoint_dir: str,
     lookback: timedelta = DAY,
@@ -77,7 +77,7 @@ def stream_impression_matches(
 ) -> DataFrame:
     """Append each click with its latest impression within `lookback`, once no better one can arrive."""
     matches = VersionedTable(spark, output_dir, _MATCH)
-    events = read_stream(spark, events_path, schemas.AD_EVENT, pace)
+    events = read_stream(spark, log, schemas.AD_EVENT, pace)
     touches = timely_steps(events, lateness, (AD_IMPRESSION, AD_CLICK))
     step = partial(_settle_matches, lookback=lookback, lateness=lateness)
     return run_with_carry(touches, step, matches, checkpoint_dir, pace)

@@ -12,7 +12,6 @@ from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickloom.functions.events import is_on_time

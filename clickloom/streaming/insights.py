@@ -18,13 +18,13 @@ from clickloom.sources.versioned import Batch, VersionedTable
 from clickloom.streaming.attribution import settle_facts, timely_steps
 from clickloom.streaming.clock import Carry
 from clickloom.streaming.intake import archive_handler
-from clickloom.streaming.runner import Pace, read_stream, run_stream
+from clickloom.streaming.runner import Pace, Source, read_stream, run_stream
 from clickloom.streaming.sessions import close_idle_windows, timely_spans
 
 
 def run_realtime_insights(
     spark: SparkSession,
-    log: str,
+    log: Source,
     output_dir: str,
     checkpoint_dir: str,
     today: date | None = None,
@@ -81,7 +81,7 @@ def run_realtime_insights(
 
 def apply_metric_updates(
     spark: SparkSession,
-    updates_path: str,
+    updates: Source,
     store_dir: str,
     checkpoint_dir: str,
     today: date | None = None,
@@ -95,15 +95,15 @@ def apply_metric_updates(
     """
     store = MetricStore(spark, store_dir)
 
-    def handle(updates: DataFrame, batch: Batch) -> None:
+    def handle(totals: DataFrame, batch: Batch) -> None:
         cutoff = _cutoff(today, recent_days)
-        store.upsert(updates.where(F.col("metric_date") >= cutoff), batch)
+        store.upsert(totals.where(F.col("metric_date") >= cutoff), batch)
         store.drop_before(cutoff)
 
     if snapshot is not None:
         store.load(snapshot, Batch("snapshot", 0))
     store.drop_before(_cutoff(today, recent_days))
-    run_stream(read_stream(spark, updates_path, schemas.METRIC_UPDATE, pace), handle, checkpoint_dir, pace)
+    run_stream(read_stream(spark, updates, schemas.METRIC_UPDATE, pace), handle, checkpoint_dir, pace)
     return store.read()
 
 

@@ -15,12 +15,12 @@ from clickloom.operators.ordering import SlicedOrder
 from clickloom.sources.archive import DAY_LEVELS, Archive
 from clickloom.sources.versioned import Batch, VersionedTable
 from clickloom.streaming.clock import Progress, run_with_carry
-from clickloom.streaming.runner import LATEST, Handler, Pace, read_stream, run_aggregate, run_stream, subscribe
+from clickloom.streaming.runner import LATEST, Handler, Pace, Source, read_stream, run_aggregate, run_stream, subscribe
 
 
 def consume_stream(
     spark: SparkSession,
-    log: str,
+    log: Source,
     output_dir: str,
     checkpoint_dir: str,
     stream_name: str = DEFAULT_STREAM,
@@ -47,7 +47,7 @@ def consume_stream(
 
 def archive_ad_log(
     spark: SparkSession,
-    log: str,
+    log: Source,
     archive_dir: str,
     checkpoint_dir: str,
     levels: Sequence[str] = DAY_LEVELS,
@@ -77,7 +77,7 @@ def archive_handler(spark: SparkSession, archive_dir: str, levels: Sequence[str]
 
 def drop_retries(
     spark: SparkSession,
-    events_path: str,
+    log: Source,
     output_dir: str,
     checkpoint_dir: str,
     horizon: timedelta = HOUR,
@@ -89,7 +89,7 @@ def drop_retries(
     does not do. Returns the table.
     """
     kept = VersionedTable(spark, output_dir, schemas.AD_EVENT)
-    events = read_stream(spark, events_path, schemas.AD_EVENT, pace)
+    events = read_stream(spark, log, schemas.AD_EVENT, pace)
     run_with_carry(events, partial(_keep_first_copies, horizon=micros(horizon)), kept, checkpoint_dir, pace)
     return kept.read()
 
@@ -106,7 +106,7 @@ def _keep_first_copies(events: DataFrame, clock: int, horizon: int) -> Progress:
 
 def watch_tenant_limits(
     spark: SparkSession,
-    events_path: str,
+    log: Source,
     settings: DataFrame,
     output_dir: str,
     checkpoint_dir: str,
@@ -118,7 +118,7 @@ def watch_tenant_limits(
     """
     key = ["tenant_id", "minute_start"]
     alerts = (
-        read_stream(spark, events_path, schemas.AD_EVENT, pace)
+        read_stream(spark, log, schemas.AD_EVENT, pace)
         .withWatermark("arrival_ts", interval(pace.disorder))
         .groupBy("tenant_id", F.window("arrival_ts", interval(MINUTE)))
         .agg(F.count("*").alias("event_count"))

@@ -15,7 +15,7 @@ from clickloom.runtime import cached
 from clickloom.sources.versioned import Batch, VersionedTable
 from clickloom.streaming.attribution import settle_facts, timely_steps
 from clickloom.streaming.clock import Carry, timely_events
-from clickloom.streaming.runner import Pace, read_stream, run_aggregate, run_stream
+from clickloom.streaming.runner import Pace, Source, read_stream, run_aggregate, run_stream
 
 GRAINS = {"hour": HOUR, "day": DAY}
 
@@ -29,7 +29,7 @@ _CUSTOMERS = "tenant_id STRING, campaign_id STRING, metric_date DATE, impression
 
 def stream_campaign_totals(
     spark: SparkSession,
-    events_path: str,
+    log: Source,
     output_dir: str,
     checkpoint_dir: str,
     window: timedelta = ATTRIBUTION_WINDOW,
@@ -52,7 +52,7 @@ def stream_campaign_totals(
             changes.append(changed.withColumn("batch", F.lit(batch.number)), batch)
             totals.upsert(changed, _TOTAL_KEY, batch)
 
-    steps = timely_steps(read_stream(spark, events_path, schemas.AD_EVENT, pace), lateness)
+    steps = timely_steps(read_stream(spark, log, schemas.AD_EVENT, pace), lateness)
     settle = partial(settle_facts, window=window, lateness=lateness)
     facts = Carry(spark, f"{checkpoint_dir}/held", steps.schema, settle, count, pace)
     run_stream(steps, facts.advance, checkpoint_dir, pace)
@@ -76,7 +76,7 @@ def _increments(facts: DataFrame) -> DataFrame:
 
 def stream_customer_counts(
     spark: SparkSession,
-    events_path: str,
+    log: Source,
     output_dir: str,
     checkpoint_dir: str,
     lateness: timedelta = ALLOWED_LATENESS,
@@ -96,7 +96,7 @@ def stream_customer_counts(
         counts.merge(newcomers, key, [F.sum(name).alias(name) for name in counters], batch)
 
     newcomers = (
-        timely_events(read_stream(spark, events_path, schemas.AD_EVENT, pace), lateness, pace)
+        timely_events(read_stream(spark, log, schemas.AD_EVENT, pace), lateness, pace)
         .where(is_type(*counters.values()) & known(*CAMPAIGN, "user_id"))
         .withColumn("batch_time", F.current_timestamp())
         .groupBy(F.window("ts", interval(DAY)), *CAMPAIGN, "user_id", "event_type")
@@ -113,7 +113,7 @@ def stream_customer_counts(
 
 
 def stream_reach(
-    spark: SparkSession, events_path: str, output_dir: str, checkpoint_dir: str, pace: Pace = Pace()
+    spark: SparkSession, log: Source, output_dir: str, checkpoint_dir: str, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep every campaign's lifetime impressions and estimated reach, and return them.
 
@@ -121,7 +121,7 @@ def stream_reach(
     """
     estimate = F.hll_sketch_estimate(distinct_sketch("user_id"))
     estimates = (
-        read_stream(spark, events_path, schemas.AD_EVENT, pace)
+        read_stream(spark, log, schemas.AD_EVENT, pace)
         .where(is_type(AD_IMPRESSION) & known(*CAMPAIGN, "user_id"))
         .groupBy(*CAMPAIGN)
         .agg(F.count("*").alias("impression_count"), F.least(estimate, F.count("*")).alias("reach"))

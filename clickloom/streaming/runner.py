@@ -7,6 +7,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from clickloom.functions.times import MINUTE, as_utc, interval
 from clickloom.runtime import cached, sql_settings
@@ -16,6 +17,8 @@ from clickloom.sources.versioned import Batch
 EARLIEST = "earliest"
 LATEST = "latest"
 
+# A growing folder of Parquet files, a single file, or a stream that the caller has opened elsewhere.
+Source = str | DataFrame
 Handler = Callable[[DataFrame, Batch], None]
 Prepare = Callable[[DataFrame], DataFrame]
 
@@ -47,16 +50,18 @@ class Pace:
     drain: bool = False
 
 
-def read_stream(spark: SparkSession, path: str, schema: str, pace: Pace = Pace()) -> DataFrame:
-    """Follow a growing folder of Parquet files, or read a single file as a finished log."""
+def read_stream(spark: SparkSession, source: Source, schema: str, pace: Pace = Pace()) -> DataFrame:
+    """The records of a source as a stream with the declared `schema`."""
+    if isinstance(source, DataFrame):
+        return source.to(StructType.fromDDL(schema))
     reader = spark.readStream.schema(schema)
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
-    if Folder(spark, path).is_file():
+    if Folder(spark, source).is_file():
         # The file source takes a folder or a pattern, so name the file by a pattern.
-        parent, separator, name = escape_glob(path).rpartition("/")
-        path = f"{parent}{separator}{{{name}}}"
-    return reader.parquet(path)
+        parent, separator, name = escape_glob(source).rpartition("/")
+        source = f"{parent}{separator}{{{name}}}"
+    return reader.parquet(source)
 
 
 def subscribe(records: DataFrame, stream_name: str, start: str | datetime, checkpoint_dir: str) -> DataFrame:

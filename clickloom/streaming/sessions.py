@@ -16,7 +16,7 @@ from clickloom.operators.sessions import arrival_sessions, arrival_spans, as_sum
 from clickloom.sources.session_store import SessionStore
 from clickloom.sources.versioned import Batch, VersionedTable
 from clickloom.streaming.clock import Carry, Progress, run_with_carry
-from clickloom.streaming.runner import EARLIEST, Pace, read_stream, run_stream, subscribe
+from clickloom.streaming.runner import EARLIEST, Pace, Source, read_stream, run_stream, subscribe
 
 _LIVE_SUMMARY = (
     "user_id STRING, first_seq BIGINT, session_start BIGINT, session_end BIGINT, view_count INT, click_count INT"
@@ -25,7 +25,7 @@ _LIVE_SUMMARY = (
 
 def summarize_sessions(
     spark: SparkSession,
-    log: str,
+    log: Source,
     output_dir: str,
     checkpoint_dir: str,
     stream_name: str = DEFAULT_STREAM,
@@ -52,7 +52,7 @@ def summarize_sessions(
 
 def track_live_sessions(
     spark: SparkSession,
-    log: str,
+    log: Source,
     output_dir: str,
     checkpoint_dir: str,
     stream_name: str = DEFAULT_STREAM,
@@ -96,7 +96,7 @@ def _close_overdue_sessions(spans: DataFrame, clock: int) -> Progress:
 
 def window_ad_sessions(
     spark: SparkSession,
-    events_path: str,
+    log: Source,
     output_dir: str,
     checkpoint_dir: str,
     gap: timedelta = SESSION_GAP,
@@ -104,7 +104,7 @@ def window_ad_sessions(
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Append each session window of the timely ad events to a table when it closes, and return the table."""
-    spans = timely_spans(read_stream(spark, events_path, schemas.AD_EVENT, pace), gap, lateness)
+    spans = timely_spans(read_stream(spark, log, schemas.AD_EVENT, pace), gap, lateness)
     step = partial(close_idle_windows, gap=gap, lateness=lateness)
     return run_with_carry(spans, step, VersionedTable(spark, output_dir, schemas.AD_SESSION), checkpoint_dir, pace)
 

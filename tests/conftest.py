@@ -44,7 +44,8 @@ def for_each_name(request: pytest.FixtureRequest, spark: SparkSession) -> Callab
 
     Small queries spend their time in planning, which uses one core each.
     """
-    calls = [item.callspec for item in request.session.items if item.module is request.module and hasattr(item, "callspec")]
+    selected = [item for item in request.session.items if item.module is request.module]
+    calls = [item.callspec for item in selected if hasattr(item, "callspec")]
     names = dict.fromkeys(call.params["name"] for call in calls if "name" in call.params)
 
     def run(function: Callable[[str], object]) -> dict[str, Future]:

@@ -35,7 +35,8 @@ def arrow_table(schema: str, rows: list[dict]) -> pa.Table:
 
 def frame(spark: SparkSession, schema: str, rows: list[dict] | list[tuple]) -> DataFrame:
     names = StructType.fromDDL(schema).names
-    return spark.createDataFrame(arrow_table(schema, [dict(zip(names, r)) if isinstance(r, tuple) else r for r in rows]))
+    named = [dict(zip(names, row)) if isinstance(row, tuple) else row for row in rows]
+    return spark.createDataFrame(arrow_table(schema, named))
 
 
 def ad_events(spark: SparkSession, rows: list[dict]) -> DataFrame:

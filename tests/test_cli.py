@@ -32,7 +32,8 @@ def test_a_query_is_saved(spark, awkward_dir, tmp_path):
 def test_from_payloads_to_answers(spark, awkward_dir, tmp_path):
     steps = [
         f"ingest --records {awkward_dir}/ad_log.parquet --log-dir {tmp_path}/log",
-        f"stream-insights --log {tmp_path}/log --output-dir {tmp_path} --checkpoint-dir {tmp_path}/ck --today 2025-05-31",
+        f"stream-insights --log {tmp_path}/log --output-dir {tmp_path} --checkpoint-dir {tmp_path}/checkpoint"
+        " --today 2025-05-31",
         f"compact --table-dir {tmp_path}/archive",
         f"answer --requests {awkward_dir}/insight_requests.parquet --metrics {tmp_path}/metrics"
         f" --events {tmp_path}/archive --today 2025-05-31 --rule span --save {tmp_path}/answers",

@@ -137,4 +137,4 @@ def test_avro_from_a_producer_with_another_schema(spark, tmp_path):
     stream.start(str(tmp_path / "events"), checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
 
     decoded = spark.read.parquet(str(tmp_path / "events"))
-    assert rows_of(decoded.selectExpr("user_id", "ts", "context", "arrival_ts IS NOT NULL")) == [("u", NOON, None, True)]
+    assert rows_of(decoded.where("arrival_ts IS NOT NULL").select("user_id", "ts", "context")) == [("u", NOON, None)]

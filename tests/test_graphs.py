@@ -35,7 +35,8 @@ def test_a_long_chain_and_a_kiosk_each_form_one_group(spark):
     events = [ad_event(None, user_id=user, session_id=session) for user, session in visits]
     events.append(ad_event(None, tenant_id="other", user_id="b", session_id="link0"))
 
-    groups = Counter((tenant, shopper, size) for tenant, _, shopper, size in rows_of(stitch_identities(ad_events(spark, events))))
+    stitched = stitch_identities(ad_events(spark, events))
+    groups = Counter(rows_of(stitched.drop("user_id")))
 
     singles = {("t", "alone", 1): 1, ("t", "apart", 1): 1, ("t", "unknown", 1): 1, ("other", "b", 1): 1}
     assert groups == {("t", "c00", 40): 40, ("t", "a00", 51): 51, **singles}

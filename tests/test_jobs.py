@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from clickloom.functions.sharding import campaign_key, shard_of
 from clickloom.jobs import archiving, metrics, publishing
 from clickloom.jobs.tables import open_table
 from clickloom.operators import insights
+from clickloom.runtime import sql_settings
 from clickloom.sources.archive import ALL_LEVELS, Archive
 from clickloom.sources.folders import Folder
 from clickloom.sources.metric_store import MetricStore
@@ -33,6 +35,14 @@ def test_publishing_appends_and_reports_refusals(spark, tmp_path):
     assert len(list(tmp_path.glob("stream_name=s/shard=*"))) == 1
 
 
+def test_a_shards_files_hold_its_records_in_order(spark, awkward_dir, tmp_path):
+    with sql_settings(spark, {"spark.sql.shuffle.partitions": "12", "spark.sql.adaptive.enabled": "false"}):
+        publishing.publish_events(read_table(spark, awkward_dir, "publish_calls"), str(tmp_path), shard_count=1)
+    files = sorted(tmp_path.glob("stream_name=input-event-stream/shard=0/*.parquet"))
+    places = [(record["arrival_ts"], record["seq"]) for file in files for record in pq.read_table(file).to_pylist()]
+    assert len(files) > 3 and places == sorted(places)
+
+
 def test_a_stream_name_too_long_for_a_folder_is_published(spark, tmp_path):
     calls = frame(spark, schemas.PUBLISH_CALL, [(1, NOON, "s", "k", "a"), (2, NOON, "é" * 300, "k", "b")])
     log = publishing.publish_events(calls, str(tmp_path)).accepted
@@ -41,8 +51,9 @@ def test_a_stream_name_too_long_for_a_folder_is_published(spark, tmp_path):
 
 def test_publishing_fails_when_the_log_cannot_be_written(spark, tmp_path):
     (tmp_path / "file").touch()
+    calls = frame(spark, schemas.PUBLISH_CALL, [(1, NOON, "s", "k", "a")])
     with pytest.raises(Exception, match="Mkdirs failed|not a directory"):
-        publishing.publish_events(frame(spark, schemas.PUBLISH_CALL, [(1, NOON, "s", "k", "a")]), f"{tmp_path}/file/log")
+        publishing.publish_events(calls, f"{tmp_path}/file/log")
 
 
 def test_keys_spread_evenly_and_campaigns_never_share_a_key(spark):

@@ -52,10 +52,12 @@ def test_as_of_joins_match_brute_force(spark, rows):
     nothing = (None, None)
 
     back = joins.look_back(table, ["key"], F.col("asks"), found=mark).select("seq", "found.*")
-    assert_same_rows(rows_of(back), [(seq, *max((m for m in ms if m[0] < ts), default=nothing)) for seq, ts, ms in asking])
+    latest = [(seq, *max((m for m in marks if m[0] < ts), default=nothing)) for seq, ts, marks in asking]
+    assert_same_rows(rows_of(back), latest)
 
     ahead = joins.look_ahead(table, ["key"], F.col("asks"), found=mark).select("seq", "found.*")
-    assert_same_rows(rows_of(ahead), [(seq, *min((m for m in ms if m[0] > ts), default=nothing)) for seq, ts, ms in asking])
+    earliest = [(seq, *min((m for m in marks if m[0] > ts), default=nothing)) for seq, ts, marks in asking]
+    assert_same_rows(rows_of(ahead), earliest)
 
 
 def test_a_window_must_be_positive(spark, rows):
@@ -66,7 +68,7 @@ def test_a_window_must_be_positive(spark, rows):
 
 def test_a_flood_in_one_slot_is_split_by_adaptive_execution(spark):
     table = spark.range(0, 30_000, numPartitions=6).selectExpr(
-        "id AS seq", "if(id % 3 = 0, 'hot', string(id)) AS key", "timestamp_seconds(0) AS ts", "sha2(string(id), 256) AS load"
+        "if(id % 3 = 0, 'hot', string(id)) AS key", "timestamp_seconds(0) AS ts", "sha2(string(id), 256) AS load"
     )
     cluster_in_miniature = {
         "spark.sql.shuffle.partitions": "40",

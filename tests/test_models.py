@@ -31,7 +31,8 @@ def sample_dir(data_root):
     ("target", "least_area", "most_bias"), [(propensity.CLICK, 0.62, 0.03), (propensity.BASKET, 0.61, 0.06)]
 )
 def test_propensity_on_the_held_out_weeks(spark, sample_dir, tmp_path, target, least_area, most_bias):
-    scores = propensity.train_and_score(read_table(spark, sample_dir, "ad_events"), target, HELD_OUT_FROM, str(tmp_path))
+    events = read_table(spark, sample_dir, "ad_events")
+    scores = propensity.train_and_score(events, target, HELD_OUT_FROM, str(tmp_path))
     labels = f"""
         SELECT seq, EXISTS (FROM ad_events next WHERE next.event_type = '{target.outcome_type}'
                             AND {same_journey("next", "e")} AND next.ts > e.ts
@@ -89,7 +90,8 @@ def check_recommendations(spark, data_dir, output_dir):
     interactions = sql_rows(
         data_dir,
         f"""SELECT DISTINCT tenant_id, user_id, product_id, ts >= '2025-05-18' FROM ad_events
-            WHERE event_type IN ('{PRODUCT_VIEW}', '{ADD_TO_CART}') AND tenant_id || user_id || product_id || ts IS NOT NULL""",
+            WHERE event_type IN ('{PRODUCT_VIEW}', '{ADD_TO_CART}')
+              AND tenant_id || user_id || product_id || ts IS NOT NULL""",
     )
     met, later, audiences = defaultdict(set), defaultdict(set), defaultdict(Counter)
     for tenant, user, product, is_later in interactions:
@@ -98,7 +100,8 @@ def check_recommendations(spark, data_dir, output_dir):
     ranked = {tenant: sorted(sizes, key=lambda p: (-sizes[p], p)) for tenant, sizes in audiences.items()}
 
     lists = defaultdict(list)
-    for tenant, user, *pick in rows_of(recommend_products(read_table(spark, data_dir, "ad_events"), HELD_OUT_FROM, output_dir)):
+    events = read_table(spark, data_dir, "ad_events")
+    for tenant, user, *pick in rows_of(recommend_products(events, HELD_OUT_FROM, output_dir)):
         lists[tenant, user].append(pick)
     assert lists.keys() <= met.keys()
 

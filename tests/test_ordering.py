@@ -53,7 +53,8 @@ def test_no_task_gets_a_hot_group_whole(spark, times):
     table = frame(spark, SCHEMA, make_rows(TIMES[times]))
     with sql_settings(spark, {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}):
         placed = SlicedOrder.of(table, ["key"], "time", "seq").position(table, "place")
-        tasks = [task for key, _, task in rows_of(placed.select("key", "place", F.spark_partition_id())) if key == "hot"]
+        located = rows_of(placed.select("key", "place", F.spark_partition_id()))
+    tasks = [task for key, _, task in located if key == "hot"]
     assert max(map(tasks.count, set(tasks))) < len(tasks) / 8
 
 

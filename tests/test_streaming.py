@@ -1,6 +1,8 @@
 """Batch cuts, restarts and crashes change no stream job's result, and state does not outlive its use."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -15,11 +17,13 @@ from clickloom.jobs.publishing import publish_events
 from clickloom.jobs.tables import open_table
 from clickloom.plans import streams
 from clickloom.plans.common import AD_RECORDS, ON_TIME, ad_sessions_of, facts_of
+from clickloom.sources.avro import read_avro_events, write_avro_events
 from clickloom.sources.folders import Folder
+from clickloom.sources.versioned import VersionedTable
 from clickloom.streaming import attribution, insights, intake, metrics, sessions
 from clickloom.streaming.runner import Pace
 from tests.compare import assert_matches_sql, rows_of
-from tests.rows import NOON, ad_event, arrow_table, at, frame, write_tables
+from tests.rows import NOON, ad_event, ad_events, arrow_table, at, frame, write_tables
 
 EXACT = Pace(files_per_batch=1, disorder=timedelta(0))
 
@@ -51,9 +55,10 @@ class Log:
 
     def add(self, *rows: dict) -> None:
         number = len(list(self.path.iterdir()))
-        file = self.path / f"{number}.parquet"
-        pq.write_table(arrow_table(self.schema, list(rows)), file)
-        os.utime(file, (NOON.timestamp() + number,) * 2)
+        draft = self.path / "_draft"
+        pq.write_table(arrow_table(self.schema, list(rows)), draft)
+        os.utime(draft, (NOON.timestamp() + number,) * 2)
+        draft.rename(self.path / f"{number}.parquet")
 
 
 @pytest.fixture(scope="module")
@@ -230,6 +235,34 @@ def test_days_expire_as_today_moves_on(spark, tmp_path):
     assert rows_of(store.select("metric_date")) == [(date(2025, 5, 2),)]
 
 
+def test_a_job_follows_a_stream_that_the_caller_opened(spark, tmp_path):
+    journey = [ad_event(AD_CLICK, seq=1), ad_event(ADD_TO_CART, at(minutes=1))]
+    write_avro_events(ad_events(spark, journey), f"{tmp_path}/feed")
+    feed = read_avro_events(spark, f"{tmp_path}/feed", streaming=True)
+    facts = attribution.stream_conversions(spark, feed, f"{tmp_path}/output", f"{tmp_path}/checkpoint")
+    assert rows_of(facts.select("seq")) == [(1,)]
+
+
+def test_a_job_with_an_interval_keeps_following_its_log(spark, log):
+    def wait_for_events(count):
+        deadline = time.monotonic() + 120
+        while VersionedTable(spark, log.output, log.schema).read().count() < count:
+            assert not job.done() and time.monotonic() < deadline
+            time.sleep(0.5)
+
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(intake.drop_retries, spark, *log.folders, pace=Pace(interval=timedelta(seconds=1)))
+        try:
+            for count in (1, 2):
+                log.add(ad_event(AD_CLICK), ad_event(AD_CLICK, at(seconds=count - 1)))
+                wait_for_events(count)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert job.result().count() == 2
+
+
 def test_published_events_reach_the_session_job(spark, tmp_path, capsys):
     payload = '{"userId":"shopper-1","eventType":"view","eventTime":%d}' % (NOON.timestamp() * 1000)
     calls = frame(spark, schemas.PUBLISH_CALL, [(1, NOON, "input-event-stream", None, payload)])
