@@ -18,6 +18,7 @@ from clickloom.models import forecast, propensity, recommendations, segments
 from clickloom.operators import insights, log_health, routing
 from clickloom.plans.catalog import run_query
 from clickloom.runtime import build_session
+from clickloom.sources.log import read_log
 from clickloom.sources.metric_store import MetricStore
 from clickloom.streaming import attribution as live_attribution
 from clickloom.streaming import insights as live_insights
@@ -62,7 +63,7 @@ COMMANDS = {
     "publish": Command(publishing.publish_events, {"calls": _parquet(schemas.PUBLISH_CALL)}),
     "ingest": Command(publishing.ingest_ad_events, {"records": _parquet(schemas.AD_RECORD)}),
     "validate": Command(publishing.validate_events, _EVENTS),
-    "replay": Command(log_health.replay, {"log": _parquet(schemas.LOG_RECORD)}),
+    "replay": Command(log_health.replay, {"log": read_log}),
     "load-sessions": Command(sessions.load_sessions_by_week, {"events": _parquet(schemas.SHOPPER_EVENT)}),
     "merge-archive": Command(archiving.merge_into_archive, _EVENTS),
     "export": Command(archiving.export_tenant_events),
@@ -71,6 +72,8 @@ COMMANDS = {
     "answer": Command(insights.answer_requests, _REQUESTS | _STORES | _SETTINGS | _RULE),
     "build-and-answer": Command(metrics.build_stores_and_answer, _EVENTS | _REQUESTS | _SETTINGS),
     "backfill": Command(metrics.backfill_metrics, {"archived": tables.open_table, "store": MetricStore}),
+    "sketch": Command(metrics.refresh_customer_sketches, {"archived": tables.open_table}),
+    "estimate": Command(insights.estimate_customers, _REQUESTS | {"sketches": tables.open_table}),
     "expire": Command(metrics.expire_store, {"store": MetricStore} | _SETTINGS),
     "show": Command(tables.open_table),
     "compact": Command(tables.compact_table),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from clickloom.sources.archive import Archive
+from clickloom.sources.tables import no_rows
 
 VIEW_NAME = "ad_events"
 MAX_RANGE_DAYS = 366
@@ -47,7 +48,7 @@ def query_archive(
 
 def _check_confined(session: SparkSession, sql: str, arguments: dict, schema: StructType) -> None:
     """Have Spark resolve the query against a view without data; whatever it still reads is off limits."""
-    session.range(0).to(schema.toNullable()).createTempView(VIEW_NAME)
+    no_rows(session, schema).createTempView(VIEW_NAME)
     try:
         # `sql` runs a command at once, so make sure first that this is none.
         session._jsparkSession.sessionState().sqlParser().parseQuery(sql)

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom import schemas
-from clickloom.domain import ATTRIBUTION_WINDOW, RECENT_DAYS
+from clickloom.domain import ATTRIBUTION_WINDOW, RECENT_DAYS, SERIES
 from clickloom.functions.events import known
 from clickloom.functions.times import utc_today
 from clickloom.jobs.tables import open_table
-from clickloom.operators.insights import answer_requests
+from clickloom.operators.insights import answer_requests, daily_customer_sketches
 from clickloom.operators.metrics import daily_counts, metric_facts
 from clickloom.operators.routing import by_span, check_requests, with_cutoff
 from clickloom.operators.scoping import on_days
@@ -81,6 +81,16 @@ def backfill_metrics(
     return store.correct(counts, first_day, last_day)
 
 
+def refresh_customer_sketches(
+    archived: DataFrame, sketches_dir: str, first_day: date | None = None, window: timedelta = ATTRIBUTION_WINDOW
+) -> DataFrame:
+    """Store a sketch of the customers per campaign, day and metric, from `first_day` on; return all of them."""
+    sketches = daily_customer_sketches(metric_facts(on_days(archived, first_day, None), window=window))
+    table = VersionedTable(archived.sparkSession, sketches_dir, sketches.schema, ["metric_date"], SERIES)
+    table.replace(sketches, first_day and {key for key in table.partitions() if key[0] >= str(first_day)})
+    return table.read()
+
+
 def expire_store(
     store: MetricStore, today: date, recent_days: int = RECENT_DAYS, settings: DataFrame | None = None
 ) -> DataFrame:

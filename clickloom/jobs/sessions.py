@@ -23,6 +23,8 @@ def load_sessions_by_week(
     """
     store = SessionStore(events.sparkSession, sessions_dir, gap)
     arrival = F.col("arrival_ts")
+    if loaded := store.table.last_batch():
+        events = events.where(arrival >= midnight(date.fromordinal(loaded.number) + WEEK))
     for (monday,) in sorted(events.select(utc_week("arrival_ts")).distinct().collect()):
         if before is None or monday + WEEK <= before:
             load = events.where((arrival >= midnight(monday)) & (arrival < midnight(monday + WEEK)))

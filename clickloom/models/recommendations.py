@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clickloom.domain import ADD_TO_CART, PRODUCT_VIEW, SHOPPER
 from clickloom.functions.events import is_type, known
-from clickloom.operators.joins import attach
+from clickloom.operators.joins import attach, repeat_rows
 from clickloom.operators.ordering import SlicedOrder
 from clickloom.runtime import materialize
 from clickloom.sources.tables import write_table
@@ -76,8 +76,7 @@ def _rank_products(met: DataFrame) -> DataFrame:
 def _popular_unmet(met: DataFrame, products: DataFrame, picks: int) -> DataFrame:
     """Each shopper's most popular new products; who has met n finds them in the first n + `picks` ranks."""
     best_first = Window.partitionBy("user_id", "tenant_id").orderBy("rank")
-    depths = met.groupBy(*SHOPPER).agg((F.count("*") + picks).alias("depth"))
-    ranks = depths.select(*SHOPPER, F.explode(F.sequence(F.lit(1), "depth")).alias("rank"))
+    ranks = repeat_rows(met.groupBy(*SHOPPER).count(), F.col("count") + picks, "rank")
     return (
         attach(ranks, products, ["tenant_id", "rank"], "inner")
         .join(met, list(_PAIR), "left_anti")

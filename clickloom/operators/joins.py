@@ -13,6 +13,8 @@ from clickloom.functions.events import known
 from clickloom.functions.times import floor_div, micros
 from clickloom.operators.ordering import Fold, SlicedOrder
 
+_REPEATS_PER_BLOCK = 65_536
+
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join each row to the one row of `lookup` with the same keys; null equals null.
@@ -34,6 +36,13 @@ def with_tenant_setting(rows: DataFrame, settings: DataFrame | None, name: str,
     return joined.withColumn(name, F.coalesce(name, fallback))
 
 
+def repeat_rows(rows: DataFrame, times: Column, name: str) -> DataFrame:
+    """Repeat each row a positive number of `times`, numbered from 1 in `name`, without one huge array."""
+    first = F.col(name)
+    blocks = rows.withColumn(name, F.explode(F.sequence(F.lit(1), times, F.lit(_REPEATS_PER_BLOCK))))
+    return blocks.withColumn(name, F.explode(F.sequence(first, F.least(first + _REPEATS_PER_BLOCK - 1, times))))
+
+
 def flag_followed(rows: DataFrame, marks: DataFrame, keys: Sequence[str], window: timedelta, name: str) -> DataFrame:
     """Add whether a mark with the row's non-null keys has its `ts` in (row, row + window]."""
     return _flag_within(rows, marks, keys, "unix_micros(ts)", window, name)

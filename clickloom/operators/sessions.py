@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from clickloom.domain import EVENT_COUNTERS, SESSION_GAP, VISIT
 from clickloom.functions.events import is_action, is_type, known
 from clickloom.functions.times import floor_div, micros, millis, saturating_add
+from clickloom.operators.joins import repeat_rows
 from clickloom.operators.ordering import Fold, SlicedOrder
 
 SUMMARY_COLUMNS = ("user_id", "session_start", "session_end", "view_count", "click_count")
@@ -106,12 +107,9 @@ def _fold_copies(spans: DataFrame, arrival_ms: Column) -> DataFrame:
     expired = arrival_ms > F.col("session_end")
     copies = F.col("count")
     weight = F.when(expired, 1).otherwise(copies)
-    return (
-        spans.groupBy(*spans.columns)
-        .count()
-        .withColumns({name: F.col(name) * weight for name in ("view_count", "click_count")})
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.when(expired, copies).otherwise(1))))
-    )
+    counters = {name: F.col(name) * weight for name in ("view_count", "click_count")}
+    folded = spans.groupBy(*spans.columns).count().withColumns(counters)
+    return repeat_rows(folded, F.when(expired, copies).otherwise(1), "copy")
 
 
 def event_counters() -> list[Column]:

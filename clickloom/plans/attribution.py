@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.operators import attribution, revenue, walks
-from clickloom.plans.common import facts_of, same_journey
+from clickloom.plans.shared_sql import facts_of, same_journey
 from clickloom.sources.tables import read_table
 
 _BY_TYPE = """

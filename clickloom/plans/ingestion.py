@@ -9,7 +9,7 @@ from clickloom.domain import CAMPAIGN, DEFAULT_STREAM
 from clickloom.functions.times import midnight
 from clickloom.jobs import publishing
 from clickloom.operators import decoding, log_health
-from clickloom.plans.common import AD_EVENT_FAULT, AD_RECORDS, SHOPPER_RECORDS
+from clickloom.plans.shared_sql import AD_EVENT_FAULT, AD_RECORDS, SHOPPER_RECORDS
 from clickloom.runtime import new_workspace
 from clickloom.sources.tables import read_table
 

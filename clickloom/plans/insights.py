@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.domain import CLICK_TO_BASKET, CLICKS, IMPRESSIONS
-from clickloom.jobs.metrics import build_stores_and_answer
+from clickloom.jobs.metrics import build_stores_and_answer, refresh_customer_sketches
 from clickloom.operators import insights, routing
-from clickloom.operators.metrics import metric_facts
-from clickloom.plans.common import TODAY, facts_of
+from clickloom.plans.dates import TODAY
+from clickloom.plans.shared_sql import facts_of
 from clickloom.runtime import new_workspace
-from clickloom.sources.tables import read_table, read_tables, write_table
+from clickloom.sources.tables import read_table, read_tables
 
 _ASKED_FOR = """
     found.tenant_id = request.tenant_id AND found.campaign_id = request.campaign_id
@@ -114,7 +114,7 @@ FROM routed request
 def approx_request_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a customer sketch per campaign, day and metric, and estimate every request from those alone."""
     requests, events = read_tables(spark, data_dir, "insight_requests", "ad_events")
-    sketches = write_table(insights.daily_customer_sketches(metric_facts(events)), new_workspace(spark, "sketches"))
+    sketches = refresh_customer_sketches(events, new_workspace(spark, "sketches"))
     return insights.estimate_customers(requests, sketches).select("request_id", "customers")
 
 

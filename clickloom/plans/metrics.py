@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.operators import metrics
-from clickloom.plans.common import ON_TIME, facts_of
+from clickloom.plans.shared_sql import ON_TIME, facts_of
 from clickloom.sources.tables import read_table
 
 _FACT_COUNTS = """

@@ -2,20 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.functions.times import DAY, WEEK, midnight
 from clickloom.models import propensity
 from clickloom.models.forecast import forecast_impressions
 from clickloom.models.recommendations import recommend_products
 from clickloom.models.segments import segment_shoppers
 from clickloom.operators.walks import browse_rank
-from clickloom.plans.common import TODAY
+from clickloom.plans.dates import FORECAST_FROM, HELD_OUT_FROM
 from clickloom.runtime import new_workspace
 from clickloom.sources.tables import read_table
 
-# The last two weeks, today included, are held out; the forecast covers the last one.
-HELD_OUT_FROM = midnight(TODAY + DAY - 2 * WEEK)
-FORECAST_FROM = TODAY + DAY - WEEK
-
 
 def click_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn which impressions get clicked, and score those of the last two weeks."""

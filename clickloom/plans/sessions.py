@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clickloom.jobs.sessions import load_sessions_by_week
 from clickloom.operators import session_reports, sessions
-from clickloom.plans.common import ad_sessions_of, arrival_sessions_of, shopper_sessions_of
+from clickloom.plans.shared_sql import ad_sessions_of, arrival_sessions_of, shopper_sessions_of
 from clickloom.runtime import new_workspace
 from clickloom.sources.tables import read_table
 

@@ -1,18 +1,4 @@
-"""The reporting date of the ready-made queries, and the SQL that several of them share."""
-
-from datetime import date
-
-from pyspark.sql import SparkSession
-
-from clickloom.runtime import new_workspace
-
-TODAY = date(2025, 5, 31)
-
-
-def stream_folders(spark: SparkSession, label: str) -> tuple[str, str]:
-    """A new output folder and a new checkpoint folder for one run of a stream job."""
-    workspace = new_workspace(spark, label)
-    return f"{workspace}/output", f"{workspace}/checkpoint"
+"""Pieces of SQL that the SQL of several queries shares."""
 
 
 def same_journey(one: str, other: str) -> str:

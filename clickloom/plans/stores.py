@@ -12,7 +12,8 @@ from clickloom.jobs.adhoc import query_archive
 from clickloom.jobs.archiving import export_tenant_events, merge_into_archive
 from clickloom.jobs.metrics import backfill_metrics, expire_store
 from clickloom.operators import metric_reports
-from clickloom.plans.common import TODAY, facts_of
+from clickloom.plans.dates import TODAY
+from clickloom.plans.shared_sql import facts_of
 from clickloom.runtime import new_workspace
 from clickloom.sources.archive import Archive
 from clickloom.sources.metric_store import MetricStore

@@ -8,18 +8,18 @@ from pyspark.sql import functions as F
 from clickloom.domain import CAMPAIGN, JOURNEY
 from clickloom.functions.times import midnight
 from clickloom.jobs.archiving import archive_inventory
-from clickloom.plans.common import (
+from clickloom.plans.dates import TODAY
+from clickloom.plans.shared_sql import (
     AD_RECORDS,
     ON_TIME,
     SHOPPER_RECORDS,
-    TODAY,
     ad_sessions_of,
     arrival_sessions_of,
     facts_of,
     same_journey,
     shopper_sessions_of,
-    stream_folders,
 )
+from clickloom.runtime import new_workspace
 from clickloom.sources.tables import read_table, table_path
 from clickloom.streaming import attribution, insights, intake, metrics, sessions
 from clickloom.streaming.runner import Pace
@@ -30,9 +30,15 @@ _TIMELY = f"timely AS (FROM ad_events WHERE {ON_TIME})"
 _SUBSCRIBED = f"{SHOPPER_RECORDS}, subscribed AS (FROM shopper_records WHERE stream_name = 'input-event-stream')"
 
 
+def _folders(spark: SparkSession, label: str) -> tuple[str, str]:
+    """A new output folder and a new checkpoint folder for one run."""
+    workspace = new_workspace(spark, label)
+    return f"{workspace}/output", f"{workspace}/checkpoint"
+
+
 def session_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the shopper log and keep one summary per 30-minute session, late events included."""
-    folders = stream_folders(spark, "session_summary_job")
+    folders = _folders(spark, "session_summary_job")
     log = table_path(data_dir, "shopper_log")
     return sessions.summarize_sessions(spark, log, *folders)
 
@@ -45,7 +51,7 @@ SELECT user_id, session_start, session_end, view_count, click_count FROM session
 
 def stream_session_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the shopper log in arrival order and emit each session when its deadline passes."""
-    folders = stream_folders(spark, "stream_session_state")
+    folders = _folders(spark, "stream_session_state")
     log = table_path(data_dir, "shopper_log")
     return sessions.track_live_sessions(spark, log, *folders, pace=TO_THE_END)
 
@@ -58,7 +64,7 @@ SELECT * EXCLUDE (session_no) FROM sessions
 
 def stream_ad_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit the session windows of timely ad events as they close."""
-    folders = stream_folders(spark, "stream_ad_sessions")
+    folders = _folders(spark, "stream_ad_sessions")
     events = table_path(data_dir, "ad_events")
     return sessions.window_ad_sessions(spark, events, *folders, pace=TO_THE_END)
 
@@ -71,7 +77,7 @@ SELECT * EXCLUDE (campaign_count) FROM sessions
 
 def stream_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the shopper stream as a consumer that first joined on 1 May; return its intake per shard and day."""
-    folders = stream_folders(spark, "stream_from_latest")
+    folders = _folders(spark, "stream_from_latest")
     log = table_path(data_dir, "shopper_log")
     return intake.consume_stream(spark, log, *folders, start=midnight(date(2025, 5, 1)))
 
@@ -85,7 +91,7 @@ FROM shopper_log WHERE stream_name = 'input-event-stream' AND arrival_ts >= '202
 
 def archive_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the ad log into the archive; return what it then holds per tenant, day, hour and type."""
-    folders = stream_folders(spark, "archive_events_job")
+    folders = _folders(spark, "archive_events_job")
     log = table_path(data_dir, "ad_log")
     return archive_inventory(intake.archive_ad_log(spark, log, *folders))
 
@@ -100,7 +106,7 @@ FROM ad_records WHERE reject_reason IS NULL GROUP BY ALL
 
 def stream_drop_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove producer retries from the stream of ad events, so that each event counts once."""
-    folders = stream_folders(spark, "stream_drop_retries")
+    folders = _folders(spark, "stream_drop_retries")
     kept = intake.drop_retries(spark, table_path(data_dir, "ad_events"), *folders)
     return kept.select("seq", *CAMPAIGN, "user_id", "event_type", "ts")
 
@@ -115,7 +121,7 @@ QUALIFY coalesce(arrival_ts > lag(arrival_ts) OVER copies + INTERVAL 1 HOUR, tru
 
 def stream_tenant_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert for every minute in which a tenant sends more events than its limit."""
-    folders = stream_folders(spark, "stream_tenant_limits")
+    folders = _folders(spark, "stream_tenant_limits")
     events, settings = table_path(data_dir, "ad_events"), read_table(spark, data_dir, "tenant_settings")
     return intake.watch_tenant_limits(spark, events, settings, *folders)
 
@@ -129,7 +135,7 @@ FROM ad_events JOIN tenant_settings USING (tenant_id) GROUP BY 1, 2, 4 HAVING ex
 
 def stream_attribute_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match each timely click to its latest impression of the past day, even if that arrives after it."""
-    folders = stream_folders(spark, "stream_attribute_impressions")
+    folders = _folders(spark, "stream_attribute_impressions")
     events = table_path(data_dir, "ad_events")
     return attribution.stream_impression_matches(spark, events, *folders, pace=TO_THE_END)
 
@@ -148,7 +154,7 @@ QUALIFY row_number() OVER (PARTITION BY click.seq ORDER BY seen.ts DESC, seen.se
 
 def stream_click_to_basket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit a fact as soon as a timely cart addition converts a timely click."""
-    folders = stream_folders(spark, "stream_click_to_basket")
+    folders = _folders(spark, "stream_click_to_basket")
     events = table_path(data_dir, "ad_events")
     facts = attribution.stream_conversions(spark, events, *folders)
     return facts.select(F.col("seq").alias("click_seq"), *JOURNEY, F.col("ts").alias("click_ts"), "fact_type")
@@ -164,7 +170,7 @@ FROM facts WHERE metric_type = 'click_to_basket'
 
 def stream_campaign_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep running hourly and daily campaign totals, passing on only those that changed."""
-    folders = stream_folders(spark, "stream_campaign_metrics")
+    folders = _folders(spark, "stream_campaign_metrics")
     events = table_path(data_dir, "ad_events")
     return metrics.stream_campaign_totals(spark, events, *folders)
 
@@ -178,7 +184,7 @@ FROM facts, unnest(['hour', 'day']) grains(grain) GROUP BY ALL
 
 def stream_daily_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep exact daily counts of the customers who saw or clicked each campaign."""
-    folders = stream_folders(spark, "stream_daily_customers")
+    folders = _folders(spark, "stream_daily_customers")
     events = table_path(data_dir, "ad_events")
     return metrics.stream_customer_counts(spark, events, *folders)
 
@@ -194,13 +200,13 @@ FROM touches WHERE user_id IS NOT NULL GROUP BY ALL
 
 def stream_approx_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep an estimate of every campaign's lifetime reach without remembering each user."""
-    folders = stream_folders(spark, "stream_approx_reach")
+    folders = _folders(spark, "stream_approx_reach")
     return metrics.stream_reach(spark, table_path(data_dir, "ad_events"), *folders)
 
 
 def realtime_insights_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole real-time flow from the ad log, and return the recent metric store it leaves."""
-    folders = stream_folders(spark, "realtime_insights_job")
+    folders = _folders(spark, "realtime_insights_job")
     log = table_path(data_dir, "ad_log")
     return insights.run_realtime_insights(spark, log, *folders, TODAY, pace=TO_THE_END)
 
@@ -214,7 +220,7 @@ FROM facts WHERE metric_date >= '2025-05-01' GROUP BY ALL
 
 def metric_store_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start a metric store from its snapshot, upsert the stream of new totals, and return the store."""
-    folders = stream_folders(spark, "metric_store_upsert_job")
+    folders = _folders(spark, "metric_store_upsert_job")
     updates, snapshot = table_path(data_dir, "metric_updates"), read_table(spark, data_dir, "recent_metrics")
     return insights.apply_metric_updates(spark, updates, *folders, TODAY, snapshot=snapshot)
 

@@ -23,7 +23,8 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table, which the optimizer knows to be empty."""
-    return spark.read.schema(schema).parquet().limit(0)
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
+    return spark.range(0).to(fields).where("false")
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

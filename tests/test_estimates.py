@@ -9,7 +9,7 @@ from clickloom import schemas
 from clickloom.operators import insights as insight_operators
 from clickloom.operators import log_health
 from clickloom.plans import attribution, ingestion, insights, streams
-from clickloom.plans.common import same_journey
+from clickloom.plans.shared_sql import same_journey
 from tests.compare import rows_of, sql_rows
 from tests.rows import NOON, frame
 

@@ -177,6 +177,14 @@ def test_rebuilt_store_holds_only_each_tenants_recent_window(spark, awkward_dir,
     assert (oldest["retail-01"], oldest["007"]) == (date(2025, 5, 15), date(2025, 5, 1))
 
 
+def test_refreshing_sketches_keeps_the_earlier_days(spark, tmp_path):
+    two_days = ad_events(spark, [ad_event(AD_CLICK, at(days=-1)), ad_event(AD_CLICK)])
+    metrics.refresh_customer_sketches(two_days, str(tmp_path))
+    today = ad_events(spark, [ad_event(AD_CLICK, user_id=user) for user in ("u", "")])
+    sketches = metrics.refresh_customer_sketches(today, str(tmp_path), DAY)
+    assert [users for _, users in rows_of(sketches.select("metric_date", F.hll_sketch_estimate("sketch")))] == [1, 2]
+
+
 def test_a_single_question(spark, tmp_path):
     Archive(spark, f"{tmp_path}/archive").append(ad_events(spark, [ad_event(AD_CLICK), ad_event(AD_CLICK)]))
     MetricStore(spark, f"{tmp_path}/metrics").load(frame(spark, schemas.METRIC, [("t", "c", DAY, "clicks", 2)]))

@@ -60,6 +60,13 @@ def test_as_of_joins_match_brute_force(spark, rows):
     assert_same_rows(rows_of(ahead), earliest)
 
 
+def test_rows_are_repeated_across_block_edges(spark):
+    times = [1, 65_536, 65_537]
+    repeated = joins.repeat_rows(frame(spark, "times BIGINT", [(n,) for n in times]), F.col("times"), "number")
+    summary = repeated.groupBy("times").agg(F.count("*"), F.sum("number"))
+    assert rows_of(summary) == [(n, n, n * (n + 1) // 2) for n in times]
+
+
 def test_a_window_must_be_positive(spark, rows):
     table = frame(spark, SCHEMA, rows)
     with pytest.raises(ValueError, match="positive"):

@@ -15,8 +15,8 @@ from clickloom.models import propensity
 from clickloom.models.forecast import forecast_impressions
 from clickloom.models.recommendations import recommend_products
 from clickloom.models.segments import segment_shoppers
-from clickloom.plans.common import same_journey
-from clickloom.plans.models import FORECAST_FROM, HELD_OUT_FROM
+from clickloom.plans.dates import FORECAST_FROM, HELD_OUT_FROM
+from clickloom.plans.shared_sql import same_journey
 from clickloom.sources.tables import read_table
 from tests.compare import assert_matches_sql, rows_of, sql_rows
 from tests.rows import NOON, ad_event, ad_events, at

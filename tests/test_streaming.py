@@ -16,7 +16,7 @@ from clickloom.domain import AD_CLICK, AD_IMPRESSION, ADD_TO_CART
 from clickloom.jobs.publishing import publish_events
 from clickloom.jobs.tables import open_table
 from clickloom.plans import streams
-from clickloom.plans.common import AD_RECORDS, ON_TIME, ad_sessions_of, facts_of
+from clickloom.plans.shared_sql import AD_RECORDS, ON_TIME, ad_sessions_of, facts_of
 from clickloom.sources.avro import read_avro_events, write_avro_events
 from clickloom.sources.folders import Folder
 from clickloom.sources.versioned import VersionedTable
@@ -83,7 +83,7 @@ def runs(spark, awkward_rows, root, for_each_name):
             raise InterruptedError("lost the cluster")
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(streams, "stream_folders", lambda _, name: (logs[name].output, logs[name].checkpoint))
+        patch.setattr(streams, "_folders", lambda _, name: (logs[name].output, logs[name].checkpoint))
         with pytest.MonkeyPatch.context() as unfinished:
             unfinished.setattr(streams, "TO_THE_END", EXACT)
             first = for_each_name(lambda name: run(name, 0, 27))
