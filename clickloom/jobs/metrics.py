@@ -1,6 +1,7 @@
 """Build, repair and expire the recent metric store, and answer requests from both stores."""
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from clickloom.operators.insights import answer_requests, daily_customer_sketche
 from clickloom.operators.metrics import daily_counts, metric_facts
 from clickloom.operators.routing import by_span, check_requests, with_cutoff
 from clickloom.operators.scoping import on_days
-from clickloom.runtime import materialize
+from clickloom.runtime import materialize, side_by_side
 from clickloom.sources.archive import Archive
 from clickloom.sources.metric_store import MetricStore
 from clickloom.sources.versioned import VersionedTable
@@ -30,12 +31,11 @@ def build_stores_and_answer(
     """
     spark = events.sparkSession
     archive, store = Archive(spark, f"{output_dir}/archive"), MetricStore(spark, f"{output_dir}/metrics")
-    archive.rebuild(events.where(known("tenant_id", "ts")))
-
     (longest_window,) = settings.agg(F.greatest(F.max("recent_days"), F.lit(RECENT_DAYS))).first()
     first_day = date.fromordinal(max(today.toordinal() - longest_window, 1))
     counts = daily_counts(metric_facts(on_days(events, first_day, None)))
-    store.load(with_cutoff(counts, today, settings=settings).where(F.col("metric_date") >= F.col("cutoff_date")))
+    recent = with_cutoff(counts, today, settings=settings).where(F.col("metric_date") >= F.col("cutoff_date"))
+    side_by_side(spark, partial(archive.rebuild, events.where(known("tenant_id", "ts"))), partial(store.load, recent))
 
     answers = answer_requests(requests, store.read(), archive.read(), today, rule=by_span, settings=settings)
     answers = answers.select("request_id", "metric_type", "route", "answer")

@@ -11,6 +11,9 @@ from clickloom.operators.sessions import as_summaries
 from clickloom.sources.session_store import SessionStore
 from clickloom.sources.versioned import Batch
 
+# Loads are numbered by the ordinal of their Monday.
+_WRITER = "weekly-load"
+
 
 def load_sessions_by_week(
     events: DataFrame, sessions_dir: str, gap: timedelta = SESSION_GAP, before: date | None = None
@@ -23,11 +26,11 @@ def load_sessions_by_week(
     """
     store = SessionStore(events.sparkSession, sessions_dir, gap)
     arrival = F.col("arrival_ts")
-    if loaded := store.table.last_batch():
-        events = events.where(arrival >= midnight(date.fromordinal(loaded.number) + WEEK))
+    if (last_monday := store.table.last_number(_WRITER)) > 0:
+        events = events.where(arrival >= midnight(date.fromordinal(last_monday) + WEEK))
     for (monday,) in sorted(events.select(utc_week("arrival_ts")).distinct().collect()):
         if before is None or monday + WEEK <= before:
             load = events.where((arrival >= midnight(monday)) & (arrival < midnight(monday + WEEK)))
-            store.merge(load, Batch("weekly-load", monday.toordinal()))
+            store.merge(load, Batch(_WRITER, monday.toordinal()))
     columns = ("user_id", "session_start", "session_end", "event_count", "view_count", "click_count", "last_load")
     return as_summaries(store.read().withColumn("last_load", utc_week("last_arrival")), columns)

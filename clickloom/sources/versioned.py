@@ -121,9 +121,9 @@ class VersionedTable:
         """Whether a batch is already in the table."""
         return self._version.has(batch)
 
-    def last_batch(self) -> Batch | None:
-        """The latest batch of the writer that came last, if any."""
-        return next((Batch(*entry) for entry in reversed(self._version.batches.items())), None)
+    def last_number(self, writer: str) -> int:
+        """The number of a writer's latest batch, or -1 before its first."""
+        return self._version.batches.get(writer, -1)
 
     def note(self) -> int | None:
         """The number that the writer stored with its last change, such as its position in a log."""

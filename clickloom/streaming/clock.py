@@ -8,18 +8,20 @@ Whether an event counts thus depends on the event alone, and batch cuts never ch
 
 from collections.abc import Callable
 from contextlib import nullcontext
-from datetime import timedelta
+from datetime import datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from clickloom.functions.events import is_on_time
-from clickloom.functions.times import interval, micros
+from clickloom.functions.times import as_utc, interval, micros
 from clickloom.runtime import cached
+from clickloom.sources.folders import Folder
 from clickloom.sources.versioned import Batch, VersionedTable
-from clickloom.streaming.runner import Handler, Pace, run_stream
+from clickloom.streaming.runner import END_OF_LOG, Handler, Pace, run_stream
 
+_EPOCH = as_utc("1970-01-01")
 _END_OF_TIME = 2**63 - 1
 
 
@@ -56,32 +58,50 @@ class Carry:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, step: Step, emit: Handler, pace: Pace):
         self._held = VersionedTable(spark, path, schema)
+        self._timer_name = f"timer of {Folder(spark, path).path}"
         self._step = step
         self._emit = emit
         self._pace = pace
 
     def advance(self, arrived: DataFrame, batch: Batch) -> None:
         """Move the clock to the latest of `arrived`, and run the step over them and the held rows."""
-        if self._held.has(batch):
-            return
-        clock = self._clock_for(arrived, batch)
-        if clock is not None:
-            progress = self._step(self._held.read().unionByName(arrived), clock)
+        self._complete_timer()
+        if not self._held.has(batch) and (clock := self._clock_for(arrived, batch)) is not None:
+            self._settle(self._held.read().unionByName(arrived), batch, clock)
+
+    def pass_time(self, quiet_until: datetime) -> None:
+        """Move the clock on without new rows, because the log is known to have none before `quiet_until`."""
+        self._complete_timer()
+        before = self._held.note()
+        clock = _END_OF_TIME if quiet_until == END_OF_LOG else micros(quiet_until - _EPOCH - self._pace.disorder)
+        if before is not None and clock > before:
+            self._held.replace(None, (), _clocked(self._next_timer()), note=clock)
+            self._complete_timer()
+
+    def _next_timer(self) -> Batch:
+        return Batch(self._timer_name, self._held.last_number(self._timer_name) + 1)
+
+    def _complete_timer(self) -> None:
+        """Run the step for a move of the clock that is saved but not carried out, as after a crash."""
+        timer = self._next_timer()
+        if self._held.has(_clocked(timer)):
+            self._settle(self._held.read(), timer, self._held.note())
+
+    def _settle(self, rows: DataFrame, batch: Batch, clock: int) -> None:
+        progress = self._step(rows, clock)
+        if clock == _END_OF_TIME:
+            # Should the log go on after all, it starts with no rows held and no clock.
+            self._emit(progress.final, batch)
+            self._held.replace(None, batch=batch)
+        else:
             with nullcontext() if progress.source is None else cached(progress.source):
                 self._emit(progress.final, batch)
                 self._held.replace(progress.held, batch=batch, note=clock)
-            self._held.purge()
-
-    def finish(self) -> None:
-        """If the pace says to drain, emit all that the held rows come to when nothing more arrives."""
-        if self._pace.drain and self._held.partitions():
-            writer, number = self._held.last_batch()
-            self._emit(self._step(self._held.read(), _END_OF_TIME).final, Batch(f"{writer}/drain", number))
-            self._held.replace(None, note=self._held.note())
+        self._held.purge()
 
     def _clock_for(self, arrived: DataFrame, batch: Batch) -> int | None:
         """The batch's clock. It is saved before anything is emitted, so a retry at another pace reuses it."""
-        clock, clocked = self._held.note(), Batch(f"{batch.writer}/clock", batch.number)
+        clock, clocked = self._held.note(), _clocked(batch)
         if self._held.has(clocked):
             return clock
         first, last = arrived.selectExpr("unix_micros(min(arrival_ts))", "unix_micros(max(arrival_ts))").first()
@@ -100,6 +120,10 @@ class Carry:
 def run_with_carry(stream: DataFrame, step: Step, output: VersionedTable, checkpoint_dir: str, pace: Pace) -> DataFrame:
     """Append what `step` finds final in each micro-batch to `output`, and return that table."""
     carry = Carry(stream.sparkSession, f"{checkpoint_dir}/held", stream.schema, step, output.append, pace)
-    run_stream(stream, carry.advance, checkpoint_dir, pace)
-    carry.finish()
+    run_stream(stream, carry.advance, checkpoint_dir, pace, on_quiet=carry.pass_time)
     return output.read()
+
+
+def _clocked(batch: Batch) -> Batch:
+    """The marker that a batch's clock has been saved."""
+    return Batch(f"{batch.writer}/clock", batch.number)

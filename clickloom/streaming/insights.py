@@ -65,6 +65,8 @@ def run_realtime_insights(
     archive = archive_handler(spark, f"{output_dir}/archive")
 
     def handle(decoded: DataFrame, batch: Batch) -> None:
+        # Fill the cache first, or each branch would decode the batch for itself.
+        decoded.count()
         events = accepted(decoded)
         side_by_side(
             spark,
@@ -74,8 +76,8 @@ def run_realtime_insights(
         )
 
     store.drop_before(_cutoff(today, recent_days))
-    run_stream(read_stream(spark, log, schemas.AD_RECORD, pace), handle, checkpoint_dir, pace, decode_ad_records)
-    sessions.finish()
+    records = read_stream(spark, log, schemas.AD_RECORD, pace)
+    run_stream(records, handle, checkpoint_dir, pace, decode_ad_records, sessions.pass_time)
     return store.read().drop("last_update_id")
 
 

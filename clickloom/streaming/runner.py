@@ -1,12 +1,14 @@
 """Read a log as a stream and hand its micro-batches to a job, exactly once across restarts."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from clickloom.functions.times import MINUTE, as_utc, interval
@@ -16,12 +18,13 @@ from clickloom.sources.versioned import Batch
 
 EARLIEST = "earliest"
 LATEST = "latest"
+END_OF_LOG = datetime.max.replace(tzinfo=timezone.utc)
 
 # A growing folder of Parquet files, a single file, or a stream that the caller has opened elsewhere.
 Source = str | DataFrame
 Handler = Callable[[DataFrame, Batch], None]
-Prepare = Callable[[DataFrame], DataFrame]
 
+_POLL_SECONDS = 1
 _STATE_SETTINGS = {
     # State lives on disk rather than on the heap, and a batch saves only what it changed.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -35,18 +38,22 @@ _STATE_SETTINGS = {
 class Pace:
     """How a job follows its log.
 
-    By default it takes all that the log holds and returns. With `interval` it keeps running and
-    looks for new files that often. `files_per_batch` limits a micro-batch, oldest files first.
-    `disorder` is how far arrival times may run backwards from one micro-batch to the next. A job
-    that meets older records fails; with `accept_stragglers` it takes them, though their partners
-    may be gone by then.
-    `drain` says that the log is complete: at its end, sessions close and clicks stop waiting.
+    Attributes:
+        interval: Keep running and look for new records this often. By default a job takes all that
+            the log holds and returns.
+        files_per_batch: The most files in one micro-batch, oldest first.
+        disorder: How far arrival times may run backwards from one micro-batch to the next.
+        accept_stragglers: Take records that are older still, though their partners may be gone,
+            instead of failing.
+        wall_clock: While the log is quiet, let sessions close by the time of day.
+        drain: The log is complete: at its end, sessions close and clicks stop waiting.
     """
 
     interval: timedelta | None = None
     files_per_batch: int | None = None
     disorder: timedelta = MINUTE
     accept_stragglers: bool = False
+    wall_clock: bool = False
     drain: bool = False
 
 
@@ -80,19 +87,38 @@ def subscribe(records: DataFrame, stream_name: str, start: str | datetime, check
 
 
 def run_stream(
-    stream: DataFrame, handle: Handler, checkpoint_dir: str, pace: Pace, prepare: Prepare = lambda rows: rows
+    stream: DataFrame,
+    handle: Handler,
+    checkpoint_dir: str,
+    pace: Pace,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    on_quiet: Callable[[datetime], None] = lambda until: None,
 ) -> None:
     """Call `handle` with every micro-batch, passed through `prepare` and cached. Raises if it fails.
 
     After a failure Spark hands over the same rows as the same `Batch` again, which the tables that
-    already have it ignore.
+    already have it ignore. If the pace asks for it, `on_quiet` is told between batches the time at
+    which the log had nothing more to give, or `END_OF_LOG`.
     """
+    busy = threading.Lock()
 
     def on_batch(rows: DataFrame, batch: Batch) -> None:
+        busy.acquire()
         with cached(prepare(rows)) as prepared:
             handle(prepared, batch)
+        # A batch that fails keeps the lock: no time may pass before it has been retried.
+        busy.release()
 
-    _run(stream.writeStream.outputMode("append"), stream.sparkSession, on_batch, checkpoint_dir, pace)
+    started = datetime.now(timezone.utc)
+    with _running(stream, "append", on_batch, checkpoint_dir, pace) as query:
+        while not query.awaitTermination(_POLL_SECONDS):
+            if pace.wall_clock and (quiet_until := _found_nothing_at(query)) and busy.acquire(blocking=False):
+                try:
+                    on_quiet(quiet_until)
+                finally:
+                    busy.release()
+    if not pace.interval and (pace.drain or pace.wall_clock):
+        on_quiet(END_OF_LOG if pace.drain else started)
 
 
 def run_aggregate(aggregate: DataFrame, handle: Handler, checkpoint_dir: str, pace: Pace) -> None:
@@ -104,20 +130,32 @@ def run_aggregate(aggregate: DataFrame, handle: Handler, checkpoint_dir: str, pa
             if rows.count():
                 handle(rows, batch)
 
-    _run(aggregate.writeStream.outputMode("update"), aggregate.sparkSession, on_batch, checkpoint_dir, pace)
+    with _running(aggregate, "update", on_batch, checkpoint_dir, pace) as query:
+        query.awaitTermination()
+
 
+@contextmanager
+def _running(stream: DataFrame, mode: str, handle: Handler, checkpoint: str, pace: Pace) -> Iterator[StreamingQuery]:
+    spark = stream.sparkSession
 
-def _run(writer: DataStreamWriter, spark: SparkSession, handle: Handler, checkpoint_dir: str, pace: Pace) -> None:
     def on_batch(rows: DataFrame, number: int) -> None:
         # A stream's own session may have adaptive execution off; the batch steps need it against skew.
         with sql_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
             handle(rows, Batch(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
 
     trigger = {"processingTime": interval(pace.interval)} if pace.interval else {"availableNow": True}
-    writer = writer.foreachBatch(on_batch).trigger(**trigger).option("checkpointLocation", f"{checkpoint_dir}/stream")
+    writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
     with sql_settings(spark, _STATE_SETTINGS):
-        query = writer.start()
+        query = writer.start(checkpointLocation=f"{checkpoint}/stream")
     try:
-        query.awaitTermination()
+        yield query
     finally:
         query.stop()
+
+
+def _found_nothing_at(query: StreamingQuery) -> datetime | None:
+    """When the query's last reported look at its log began, if that look found no new records."""
+    progress = query.lastProgress
+    if progress is None or "addBatch" in progress.durationMs:
+        return None
+    return as_utc(progress.timestamp)

@@ -80,8 +80,7 @@ def track_live_sessions(
     records = subscribe(read_stream(spark, log, schemas.LOG_RECORD, pace), stream_name, start, checkpoint_dir)
     schema = spans_of(records).schema
     sessions = Carry(spark, f"{checkpoint_dir}/held", schema, _close_overdue_sessions, emit, pace)
-    run_stream(records, sessions.advance, checkpoint_dir, pace, spans_of)
-    sessions.finish()
+    run_stream(records, sessions.advance, checkpoint_dir, pace, spans_of, sessions.pass_time)
     return summaries.read()
 
 

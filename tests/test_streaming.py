@@ -3,7 +3,7 @@
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -17,6 +17,7 @@ from clickloom.jobs.publishing import publish_events
 from clickloom.jobs.tables import open_table
 from clickloom.plans import streams
 from clickloom.plans.shared_sql import AD_RECORDS, ON_TIME, ad_sessions_of, facts_of
+from clickloom.runtime import sql_settings
 from clickloom.sources.avro import read_avro_events, write_avro_events
 from clickloom.sources.folders import Folder
 from clickloom.sources.versioned import VersionedTable
@@ -61,6 +62,12 @@ class Log:
         draft.rename(self.path / f"{number}.parquet")
 
 
+def crash_after_one_commit(folder, file, text, create=Folder.create_text):
+    create(folder, file, text)
+    if "/output" in folder.path:
+        raise InterruptedError("lost the cluster")
+
+
 @pytest.fixture(scope="module")
 def root(tmp_path_factory):
     return tmp_path_factory.mktemp("streams")
@@ -77,11 +84,6 @@ def runs(spark, awkward_rows, root, for_each_name):
         logs[name].add(*rows[len(rows) * first_percent // 100 : len(rows) * last_percent // 100])
         return getattr(streams, name)(spark, str(root / name))
 
-    def crash_after_one_commit(folder, file, text, create=Folder.create_text):
-        create(folder, file, text)
-        if "/output" in folder.path:
-            raise InterruptedError("lost the cluster")
-
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(streams, "_folders", lambda _, name: (logs[name].output, logs[name].checkpoint))
         with pytest.MonkeyPatch.context() as unfinished:
@@ -143,6 +145,18 @@ def test_a_window_waits_for_the_last_timely_event_and_is_then_released(spark, lo
     assert held(spark, log, "user_id") == []
 
 
+def test_a_crash_while_draining_doubles_nothing_even_if_the_log_goes_on(spark, log, monkeypatch):
+    log.add(ad_event(AD_CLICK))
+    sessions.window_ad_sessions(spark, *log.folders)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "create_text", crash_after_one_commit)
+        sessions.window_ad_sessions(spark, *log.folders, pace=Pace(drain=True))
+
+    log.add(ad_event(AD_CLICK, at(hours=1)))
+    closed = sessions.window_ad_sessions(spark, *log.folders, pace=Pace(drain=True))
+    assert rows_of(closed.select("session_start")) == [(NOON,), (at(hours=1),)]
+
+
 def test_a_cart_may_arrive_before_its_click_and_a_click_converts_once(spark, log):
     edge = at(minutes=30, seconds=10)
     log.add(ad_event(ADD_TO_CART, at(seconds=5)), ad_event(AD_CLICK, seq=1, user_id="slow"))
@@ -243,24 +257,22 @@ def test_a_job_follows_a_stream_that_the_caller_opened(spark, tmp_path):
     assert rows_of(facts.select("seq")) == [(1,)]
 
 
-def test_a_job_with_an_interval_keeps_following_its_log(spark, log):
-    def wait_for_events(count):
-        deadline = time.monotonic() + 120
-        while VersionedTable(spark, log.output, log.schema).read().count() < count:
-            assert not job.done() and time.monotonic() < deadline
-            time.sleep(0.5)
-
-    with ThreadPoolExecutor() as pool:
-        job = pool.submit(intake.drop_retries, spark, *log.folders, pace=Pace(interval=timedelta(seconds=1)))
+def test_a_running_job_follows_its_log_and_closes_sessions_by_the_wall_clock(spark, log):
+    now, pace = datetime.now(timezone.utc), Pace(interval=timedelta(seconds=1), wall_clock=True)
+    report_often = sql_settings(spark, {"spark.sql.streaming.noDataProgressEventInterval": "1s"})
+    with report_often, ThreadPoolExecutor() as pool:
+        job = pool.submit(sessions.window_ad_sessions, spark, *log.folders, pace=pace)
         try:
-            for count in (1, 2):
-                log.add(ad_event(AD_CLICK), ad_event(AD_CLICK, at(seconds=count - 1)))
-                wait_for_events(count)
+            idle, busy = now - timedelta(minutes=40), now - timedelta(minutes=20)
+            log.add(ad_event(AD_CLICK, idle, user_id="idle"), ad_event(AD_CLICK, busy, user_id="busy"))
+            while VersionedTable(spark, log.output, schemas.AD_SESSION).read().isEmpty():
+                assert not job.done() and time.time() < now.timestamp() + 120
+                time.sleep(0.5)
         finally:
             for query in spark.streams.active:
-                query.processAllAvailable()
                 query.stop()
-    assert job.result().count() == 2
+    assert rows_of(job.result().select("user_id")) == [("idle",)]
+    assert held(spark, log, "user_id") == [("busy",)]
 
 
 def test_published_events_reach_the_session_job(spark, tmp_path, capsys):
