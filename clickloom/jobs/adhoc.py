@@ -40,7 +40,8 @@ def query_archive(
     session = spark.newSession()
     session.conf.set("spark.sql.session.timeZone", "UTC")
     session.conf.set("spark.sql.runSQLOnFiles", "false")
-    visible, arguments = Archive(session, archive_dir).scan(tenant_id, first_day, last_day), dict(parameters or {})
+    visible = Archive.existing(session, archive_dir).scan(tenant_id, first_day, last_day)
+    arguments = dict(parameters or {})
     _check_confined(session, sql, arguments, visible.schema)
     visible.createOrReplaceTempView(VIEW_NAME)
     return session.sql(sql, arguments)

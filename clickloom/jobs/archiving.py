@@ -62,7 +62,7 @@ def export_tenant_events(
     Only the tenant's partitions for the inclusive range of days are read. A campaign, type or bound
     that is left out does not restrict the extract, but a call without a tenant is refused.
     """
-    events = Archive(spark, archive_dir).scan(tenant_id, first_day, last_day)
+    events = Archive.existing(spark, archive_dir).scan(tenant_id, first_day, last_day)
     for column, value in {"campaign_id": campaign_id, "event_type": event_type}.items():
         if value is not None:
             events = events.where(F.col(column) == value)

@@ -36,7 +36,10 @@ _callers_settings: dict[tuple[SparkSession, str], str | None] = {}
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session. Leave `master` out under `spark-submit`, which names it."""
     builder = SparkSession.builder.appName("clickloom").config(map={**SESSION_DEFAULTS, **(config or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if _is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,7 +51,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not _is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="clickloom-"))
     return context.getCheckpointDir()
@@ -91,7 +94,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def sql_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings for a block. The caller's return when the last block that uses them ends."""
+    """Apply session settings for a block. The caller's own come back when the last such block ends."""
     with _settings_lock:
         for name, value in settings.items():
             _callers_settings.setdefault((spark, name), spark.conf.get(name, None))
@@ -108,6 +111,10 @@ def sql_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[N
                     _restore(spark, name, _callers_settings.pop((spark, name)))
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def _restore(spark: SparkSession, name: str, value: str | None) -> None:
     if value is None:
         spark.conf.unset(name)

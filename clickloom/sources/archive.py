@@ -29,6 +29,14 @@ class Archive:
         schema = f"{schemas.AD_EVENT}, dt DATE, hour STRING"
         self.table = VersionedTable(spark, path, schema, levels, sort_by=("event_type", "campaign_id", "ts"))
 
+    @classmethod
+    def existing(cls, spark: SparkSession, path: str) -> "Archive":
+        """Open an archive to read it, so that a mistyped path is an error and not an empty result."""
+        archive = cls(spark, path)
+        if not archive.table.exists():
+            raise FileNotFoundError(f"There is no archive at {path}.")
+        return archive
+
     def read(self) -> DataFrame:
         """All events, with their `dt` and their `hour`, '00' to '23'."""
         return self.table.read()

@@ -108,6 +108,10 @@ class VersionedTable:
             rows = reader.parquet(*(f"{root}/{name}" for name in folders))
         return restore_unfit(rows, unfit).to(self.schema)
 
+    def exists(self) -> bool:
+        """Whether anything, if only an empty batch, has ever been written."""
+        return self._version.number > 0
+
     def partitions(self) -> set[Partition]:
         """The partitions that have files."""
         return set(map(_partition, self._version.folders))

@@ -11,12 +11,17 @@ from clickloom import schemas
 from clickloom.domain import DEFAULT_STREAM, EVENT_IDENTITY
 from clickloom.functions.times import HOUR, MINUTE, interval, micros, utc_date
 from clickloom.operators.decoding import accepted, decode_ad_records, rejected
+from clickloom.operators.joins import with_tenant_setting
 from clickloom.operators.ordering import SlicedOrder
 from clickloom.sources.archive import DAY_LEVELS, Archive
 from clickloom.sources.versioned import Batch, VersionedTable
 from clickloom.streaming.clock import Progress, run_with_carry
 from clickloom.streaming.runner import LATEST, Handler, Pace, Source, read_stream, run_aggregate, run_stream, subscribe
 
+_ALERT = (
+    "tenant_id STRING, minute_start TIMESTAMP, event_count BIGINT, events_per_minute INT, excess BIGINT, month DATE"
+)
+
 
 def consume_stream(
     spark: SparkSession,
@@ -117,17 +122,19 @@ def watch_tenant_limits(
     An alert is raised in the batch that crosses the limit and is updated until its minute ends.
     """
     key = ["tenant_id", "minute_start"]
-    alerts = (
+    table = VersionedTable(spark, output_dir, _ALERT, ["month"], key)
+
+    def alert(counts: DataFrame, batch: Batch) -> None:
+        limited = with_tenant_setting(counts, settings, "events_per_minute", None)
+        over = limited.withColumn("excess", F.col("event_count") - F.col("events_per_minute")).where("excess > 0")
+        table.upsert(over.withColumn("month", F.trunc(utc_date("minute_start"), "month")), key, batch)
+
+    minutes = (
         read_stream(spark, log, schemas.AD_EVENT, pace)
         .withWatermark("arrival_ts", interval(pace.disorder))
         .groupBy("tenant_id", F.window("arrival_ts", interval(MINUTE)))
         .agg(F.count("*").alias("event_count"))
-        .join(settings.select("tenant_id", "events_per_minute"), "tenant_id")
-        .select("tenant_id", F.col("window.start").alias("minute_start"), "event_count", "events_per_minute")
-        .withColumn("excess", F.col("event_count") - F.col("events_per_minute"))
-        .where(F.col("excess") > 0)
-        .withColumn("month", F.trunc(utc_date("minute_start"), "month"))
+        .select("tenant_id", F.col("window.start").alias("minute_start"), "event_count")
     )
-    table = VersionedTable(spark, output_dir, alerts.schema, ["month"], key)
-    run_aggregate(alerts, lambda rows, batch: table.upsert(rows, key, batch), checkpoint_dir, pace)
+    run_aggregate(minutes, alert, checkpoint_dir, pace)
     return table.read().drop("month")

@@ -18,6 +18,10 @@ from clickloom.sources.versioned import Batch, VersionedTable
 from clickloom.streaming.clock import Carry, Progress, run_with_carry
 from clickloom.streaming.runner import EARLIEST, Pace, Source, read_stream, run_stream, subscribe
 
+_OPEN_SESSION = (
+    "user_id STRING, session_start BIGINT, session_end BIGINT, view_count BIGINT, click_count BIGINT, "
+    "arrival_ts TIMESTAMP, seq BIGINT"
+)
 _LIVE_SUMMARY = (
     "user_id STRING, first_seq BIGINT, session_start BIGINT, session_end BIGINT, view_count INT, click_count INT"
 )
@@ -78,8 +82,7 @@ def track_live_sessions(
             closed.to(summaries.schema).show(echo_rows, truncate=False)
 
     records = subscribe(read_stream(spark, log, schemas.LOG_RECORD, pace), stream_name, start, checkpoint_dir)
-    schema = spans_of(records).schema
-    sessions = Carry(spark, f"{checkpoint_dir}/held", schema, _close_overdue_sessions, emit, pace)
+    sessions = Carry(spark, f"{checkpoint_dir}/held", _OPEN_SESSION, _close_overdue_sessions, emit, pace)
     run_stream(records, sessions.advance, checkpoint_dir, pace, spans_of, sessions.pass_time)
     return summaries.read()
 

@@ -128,6 +128,8 @@ def test_an_extract_reads_only_its_partitions(spark, archive_with_unreadable_nei
     for no_tenant in ("", None):
         with pytest.raises(ValueError, match="tenant is required"):
             extract("refused", no_tenant)
+    with pytest.raises(FileNotFoundError):
+        archiving.export_tenant_events(spark, f"{tmp_path}/mistyped", f"{tmp_path}/nothing", "t")
 
 
 def test_answers_read_only_the_partitions_asked_about(spark, archive_with_unreadable_neighbours):

@@ -5,6 +5,7 @@ import inspect
 import pytest
 
 from clickloom.plans.catalog import all_queries
+from clickloom.runtime import sql_settings
 from tests.compare import assert_matches_sql
 
 QUERIES = all_queries()
@@ -13,7 +14,9 @@ SQL = {name: getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None) for
 
 @pytest.fixture(scope="module")
 def results(spark, awkward_dir, for_each_name):
-    return for_each_name(lambda name: QUERIES[name](spark, awkward_dir).toArrow())
+    """The results with joins planned as on a cluster, where no table is small enough to broadcast."""
+    with sql_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        return for_each_name(lambda name: QUERIES[name](spark, awkward_dir).toArrow())
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if SQL[name]])
