@@ -13,6 +13,7 @@ from clickloom.functions.events import known
 from clickloom.functions.times import floor_div, micros
 from clickloom.operators.ordering import Fold, SlicedOrder
 
+_MAX_BROADCAST_TENANTS = 100_000
 _REPEATS_PER_BLOCK = 65_536
 
 
@@ -28,11 +29,16 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
 
 
 def with_tenant_setting(rows: DataFrame, settings: DataFrame | None, name: str, default: int | None) -> DataFrame:
-    """Add the tenant's setting `name`, or `default` if it is null or the tenant is unlisted."""
+    """Add the tenant's setting `name`, or `default` if it is null or the tenant is unlisted.
+
+    Tenants are few and uneven, the worst key to shuffle by, so their settings are broadcast once a
+    count has shown them to be few.
+    """
     fallback = F.lit(default).cast("int")
     if settings is None:
         return rows.withColumn(name, fallback)
-    joined = attach(rows, settings.select("tenant_id", name), ["tenant_id"])
+    lookup = settings.select("tenant_id", name)
+    joined = attach(rows, F.broadcast(lookup) if lookup.count() <= _MAX_BROADCAST_TENANTS else lookup, ["tenant_id"])
     return joined.withColumn(name, F.coalesce(name, fallback))
 
 

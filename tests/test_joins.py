@@ -60,6 +60,16 @@ def test_as_of_joins_match_brute_force(spark, rows):
     assert_same_rows(rows_of(ahead), earliest)
 
 
+@pytest.mark.parametrize(("tenants", "is_broadcast"), [(100_000, True), (100_001, False)])
+def test_settings_are_broadcast_only_up_to_a_bound(spark, tenants, is_broadcast):
+    settings = spark.range(tenants).selectExpr("string(id) AS tenant_id", "int(id) AS recent_days")
+    asking = frame(spark, "tenant_id STRING", [("7",), ("unlisted",)])
+    with sql_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = joins.with_tenant_setting(asking, settings, "recent_days", 30)
+        assert rows_of(joined) == [("7", 7), ("unlisted", 30)]
+    assert ("Broadcast" in joined._jdf.queryExecution().executedPlan().toString()) == is_broadcast
+
+
 def test_rows_are_repeated_across_block_edges(spark):
     times = [1, 65_536, 65_537]
     repeated = joins.repeat_rows(frame(spark, "times BIGINT", [(n,) for n in times]), F.col("times"), "number")

@@ -43,7 +43,12 @@ def plans(spark, awkward_dir, for_each_name):
 
 @pytest.mark.parametrize("name", REPORTS)
 def test_no_operator_that_cannot_scale(plans, name):
-    assert not re.findall("CartesianProduct|Broadcast|SinglePartition|EvalPython", plans[name])
+    assert not re.findall("CartesianProduct|NestedLoop|SinglePartition|EvalPython", plans[name])
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_only_the_counted_tenant_settings_are_broadcast(plans, name):
+    assert plans[name].count("BroadcastExchange") == plans[name].count("tenant_settings.parquet")
 
 
 @pytest.mark.parametrize("name", REPORTS)
