@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from clickloom.sources.folders import Folder
 from clickloom.sources.tables import write_table
 
 # Parquet keeps no statistics for Spark's default timestamp encoding, so time ranges could skip nothing.
@@ -28,6 +29,9 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Once a table is written nothing reads the shuffles behind it, but they would stay until a garbage collection.
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _settings_lock = threading.Lock()
 _settings_users: Counter = Counter()
 _callers_settings: dict[tuple[SparkSession, str], str | None] = {}
@@ -64,7 +68,18 @@ def new_workspace(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, cutting their lineage safely against executor loss."""
-    return write_table(rows, new_workspace(rows.sparkSession, "stage"))
+    return _write_stage(rows, new_workspace(rows.sparkSession, "stage"))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a `materialize` for tables that only the block needs. They go to a new folder that ends with it."""
+    name = f"scratch-{uuid.uuid4().hex}"
+    parent = f"{shared_folder(spark)}/clickloom"
+    try:
+        yield lambda rows: _write_stage(rows, f"{parent}/{name}/{uuid.uuid4().hex}")
+    finally:
+        Folder(spark, parent).remove(name)
 
 
 def spread(records: DataFrame) -> DataFrame:
@@ -111,6 +126,11 @@ def sql_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[N
                     _restore(spark, name, _callers_settings.pop((spark, name)))
 
 
+def _write_stage(rows: DataFrame, path: str) -> DataFrame:
+    with sql_settings(rows.sparkSession, _DROP_SHUFFLE_FILES):
+        return write_table(rows, path)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
