@@ -1,15 +1,13 @@
 """Join the guest and account ids of one shopper.
 
-Ids that occur in the same session are linked, and a shopper is a connected group of ids. Groups are
-found by alternating large-star and small-star steps (Kiveris et al., "Connected Components in
-MapReduce and Beyond", 2014). The links never multiply, a chain of n ids takes about log n passes,
-and an id with very many links, such as a kiosk's, only ever takes part in a minimum and a lookup.
+Ids that occur in the same session are linked, and a shopper is a connected group of ids.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.domain import SHOPPER, VISIT
+from clickloom.operators.components import contract_to_stars
 from clickloom.operators.joins import attach
 from clickloom.runtime import materialize
 
@@ -24,46 +22,11 @@ def stitch_identities(events: DataFrame) -> DataFrame:
         .agg(F.min("user_id").alias("smaller"), F.count("*").alias("ids"))
         .where(F.col("ids") > 1)
     )
-    links = attach(visits, shared_sessions, session, "inner").select(*SHOPPER, "smaller")
-    stars = _contract_to_stars(links.where(F.col("user_id") != F.col("smaller")))
+    links = attach(visits, shared_sessions, session, "inner").where(F.col("user_id") != F.col("smaller"))
+    stars = contract_to_stars(links.withColumnRenamed("user_id", "node"), ["tenant_id"])
+    stars = stars.withColumnRenamed("node", "user_id")
 
     sizes = stars.groupBy("tenant_id", F.col("smaller").alias("shopper_id")).agg((F.count("*") + 1).alias("group_size"))
     users = attach(visits.select(*SHOPPER).distinct(), stars, SHOPPER)
     users = users.select(*SHOPPER, F.coalesce("smaller", "user_id").alias("shopper_id"))
     return attach(users, sizes, ["tenant_id", "shopper_id"]).fillna(1, ["group_size"])
-
-
-def _contract_to_stars(links: DataFrame) -> DataFrame:
-    """Rewire links from `user_id` to a `smaller` id until each leads straight to its group's smallest."""
-    while True:
-        links = materialize(_small_star(materialize(_large_star(links))))
-        if _are_stars(links):
-            return links
-
-
-def _smallest_neighbour(links: DataFrame) -> DataFrame:
-    return links.groupBy(*SHOPPER).agg(F.min("smaller").alias("smallest"))
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Move the small end of every link on to that id's own smallest neighbour."""
-    onward = _smallest_neighbour(links).withColumnRenamed("user_id", "smaller")
-    moved = attach(links, onward, ["tenant_id", "smaller"])
-    return moved.select(*SHOPPER, F.coalesce("smallest", "smaller").alias("smaller"))
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Link every id, and all its smaller neighbours, to the smallest of them."""
-    moved = F.when(F.col("smaller") == F.col("smallest"), F.col("user_id")).otherwise(F.col("smaller"))
-    return (
-        attach(links, _smallest_neighbour(links), SHOPPER, "inner")
-        .select("tenant_id", moved.alias("user_id"), F.col("smallest").alias("smaller"))
-        .distinct()
-    )
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """Whether no id that has a link to a smaller one has any other link."""
-    ends = F.stack(F.lit(2), "user_id", F.lit(True), "smaller", F.lit(False)).alias("user_id", "leads_down")
-    ids = links.select("tenant_id", ends).groupBy(*SHOPPER)
-    return ids.agg((F.bool_or("leads_down") & (F.count("*") > 1)).alias("unsettled")).where("unsettled").isEmpty()
