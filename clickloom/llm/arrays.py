@@ -119,6 +119,27 @@ def lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def unite_within_rows(spans: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, start and end of the unions of lists of spans, one list for each sequence of `offsets`."""
+    spans, span_offsets = flat_lists(spans)
+    apart = offsets + np.arange(len(offsets))
+    starts, ends = unite(*(edge.to_numpy() + apart[rows_of(span_offsets)] for edge in spans.flatten()))
+    row = np.searchsorted(apart, starts, "right") - 1
+    return row, starts - apart[row], ends - apart[row]
+
+
+def span_lists(rows: int, row: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """One list of structs (`start`, `end`) for each of `rows`, from spans in the order of their `row`."""
+    spans = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
+    return lists(spans, np.searchsorted(row, np.arange(rows + 1)))
+
+
+def without(data: np.ndarray, offsets: np.ndarray, row: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The binaries of `data` less the given stretches, which are in order and do not overlap."""
+    removed_before = offsets_of(ends - starts)[np.searchsorted(row, np.arange(len(offsets)))]
+    return binaries(data[~covered(len(data), starts, ends)], offsets - removed_before)
+
+
 def slices(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut rows into stretches whose sizes add up to `limit` at most. A larger row stands alone."""
     offsets, start = offsets_of(sizes), 0

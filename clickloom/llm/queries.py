@@ -5,11 +5,15 @@ Texts, token ids and span lists are reported as SHA-256 digests, which suits com
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.llm import bpe, credentials, pii, spans
-from clickloom.llm.corpus import read_corpus_table
+from clickloom.llm.corpus import read_corpus_table, whole_text
+from clickloom.llm.decontamination import find_contamination
+from clickloom.llm.jaccard import group_near_duplicates
+from clickloom.llm.substring_dedup import remove_repeated_words
+from clickloom.llm.suffix_dedup import remove_repeated_bytes
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +26,48 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses and keeps when all repeated strings of 200 bytes are removed."""
+    return remove_repeated_bytes(read_corpus_table(spark, data_dir), min_bytes=200).select(
+        "doc_id",
+        F.octet_length(whole_text()).cast("long").alias("n_bytes"),
+        _total_length("removed_spans").alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses and keeps when runs of 13 words that an earlier one has are removed."""
+    single_spaced = F.trim(F.regexp_replace("kept_text", r"[\t-\r ](?:[\t-\r ]++|(?<! ))", " "))
+    return remove_repeated_words(read_corpus_table(spark, data_dir), min_words=13).select(
+        "doc_id",
+        "n_words",
+        _total_length("removed_spans").alias("n_removed"),
+        F.sha2(single_spaced, 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group among those whose 4-word shingles have a Jaccard similarity of 0.85 or more."""
+    grouped = group_near_duplicates(read_corpus_table(spark, data_dir), shingle_words=4, threshold=0.85)
+    return grouped.select("doc_id", "n_shingles", "component_id")
+
+
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether every document overlaps the benchmark, with which items, and over how many words at most."""
+    found = find_contamination(read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
+    item_ids = F.array_distinct("overlaps.item_id")
+    longest = F.array_max(F.transform("overlaps", lambda overlap: overlap["end"] - overlap["start"]))
+    return found.select(
+        "doc_id",
+        "contaminated",
+        F.size(item_ids).cast("long").alias("n_items"),
+        F.zeroifnull(longest).alias("overlap_words"),
+        F.array_join(item_ids, ",").alias("item_ids"),
+    )
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's spans of personal data, with counts and a digest of those of the base kinds."""
     return _span_report(pii.find_pii(read_corpus_table(spark, data_dir)), "pii", pii.BASE_KINDS)
@@ -32,6 +78,10 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(credentials.find_secrets(read_corpus_table(spark, data_dir)), "secrets", credentials.BASE_KINDS)
 
 
+def _total_length(column: str) -> Column:
+    return F.aggregate(column, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+
+
 def _span_report(found: DataFrame, column: str, base_kinds: Sequence[str]) -> DataFrame:
     return found.select(
         "doc_id",
