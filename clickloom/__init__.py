@@ -1,3 +1,10 @@
 """Advertising clickstream analytics on Apache Spark: sessions, attribution and campaign metrics."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Tasks carry the functions of this package that they run, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
