@@ -9,10 +9,3 @@ result columns added. These rules hold for all of them:
 - A null `doc_id` counts as greater than every other. Rows that share a `doc_id` are told apart by
   their text, and repeated rows get equal results.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry this package's code with them, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -8,13 +8,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.llm import bpe, credentials, pii, spans
+from clickloom.llm import bpe, credentials, pii, quality, spans, toxicity
 from clickloom.llm.corpus import read_corpus_table, whole_text
 from clickloom.llm.decontamination import find_contamination
 from clickloom.llm.jaccard import group_near_duplicates
+from clickloom.llm.linear import LinearModel
 from clickloom.llm.substring_dedup import remove_repeated_words
 from clickloom.llm.suffix_dedup import remove_repeated_bytes
 
+# The score from which a classifier predicts label 1.
+DECISION_SCORE = 0.5
+
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its token ids and of their decoding."""
@@ -54,6 +58,27 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped.select("doc_id", "n_shingles", "component_id")
 
 
+def quality_model(spark: SparkSession, data_dir: str) -> LinearModel:
+    """The quality classifier of a data folder. A third of the labels is held out to judge it by."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(~_held_out_for_quality())
+    return quality.train_quality_model(read_corpus_table(spark, data_dir), labels)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score and predicted label, and whether it was held out from training."""
+    scored = quality.score_quality(read_corpus_table(spark, data_dir), quality_model(spark, data_dir))
+    return _predictions(scored, "quality_score", _held_out_for_quality())
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity score and predicted label. A fifth of the documents is held out from training."""
+    held_out = _fold(5) == 0
+    docs, labels = read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    confirmed = labels.where(F.col("toxic") == 1)
+    model = toxicity.train_toxicity_model(docs.where(~held_out), confirmed, toxicity.estimate_prior(labels))
+    return _predictions(toxicity.score_toxicity(docs, model), "toxicity_score", held_out)
+
+
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every document overlaps the benchmark, with which items, and over how many words at most."""
     found = find_contamination(read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
@@ -78,6 +103,19 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(credentials.find_secrets(read_corpus_table(spark, data_dir)), "secrets", credentials.BASE_KINDS)
 
 
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def _held_out_for_quality() -> Column:
+    return _fold(3) == 1
+
+
+def _predictions(scored: DataFrame, score: str, held_out: Column) -> DataFrame:
+    predicted = (F.col(score) >= DECISION_SCORE).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), F.col(score).alias("score"), predicted.alias("predicted"))
+
+
 def _total_length(column: str) -> Column:
     return F.aggregate(column, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
 
