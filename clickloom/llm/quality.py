@@ -85,7 +85,7 @@ def word_ngrams(texts: pa.Array) -> SparseRows:
     families = []
     for tokens in (hashes, _shapes(words, hashes)):
         families += [(tokens, words.offsets), (arrays.gram_hashes(tokens, 2)[pair_starts], pair_offsets)]
-    lengths = np.diff(words.offsets)
+    lengths = np.diff(words.offsets).clip(min=1)
     return hashed_counts(families, lambda row, count: np.sqrt(count / lengths[row]))
 
 
