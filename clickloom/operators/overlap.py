@@ -4,9 +4,9 @@ The overlaps are the product of the sparse campaign-by-user matrix with its tran
 naively, a crawler that saw every campaign would pair them all. Four exact steps prevent that:
 
 1. Campaigns with fewer viewers than the threshold cannot be in a pair and are left out.
-2. The tenant's widest users, one fewer than the threshold, are set aside. Any pair that reaches the
-   threshold also shares some other user, so they need not propose pairs; each campaign records which
-   of them it reached, and they are added to the counts of the pairs that others propose.
+2. Every campaign sets aside its own widest users, one fewer than the threshold. The narrowest user
+   that a pair shares is then set aside by neither, so only the others propose pairs (prefix
+   filtering). Those set aside are looked up for the proposed pairs alone.
 3. The product is taken tile by tile, so no task holds more of a user than two bounded tiles.
 4. Users with the same tiles are multiplied out once, with their number as the weight.
 """
@@ -26,33 +26,39 @@ def overlapping_audiences(events: DataFrame, min_shared: int = 5, tile_size: int
         events.where(is_type(AD_IMPRESSION) & known(*CAMPAIGN, "user_id")).select(*CAMPAIGN, "user_id").distinct()
     )
     widths = viewers.groupBy(*SHOPPER).agg(F.count("*").alias("width"))
-    widest_first = Window.partitionBy("tenant_id").orderBy(F.desc("width"), "user_id")
-    set_aside = widths.select(*SHOPPER, F.row_number().over(widest_first).alias("aside"))
-    viewers = attach(viewers, set_aside.where(F.col("aside") < min_shared), SHOPPER)
+    viewers = materialize(attach(viewers, widths, SHOPPER, "inner"))
+    widest_first = Window.partitionBy(*CAMPAIGN).orderBy(F.desc("width"), "user_id")
+    set_aside = viewers.withColumn("place", F.row_number().over(widest_first)).where(F.col("place") < min_shared)
     audiences = materialize(
         viewers.groupBy(*CAMPAIGN)
-        .agg(F.count("*").alias("users"), F.collect_set("aside").alias("aside"))
+        .agg(F.count("*").alias("users"))
         .where(F.col("users") >= min_shared)
+        .join(set_aside.groupBy(*CAMPAIGN).agg(F.collect_list("user_id").alias("aside")), list(CAMPAIGN), "left")
+        .withColumn("aside", F.coalesce("aside", F.array()))
     )
 
-    proposers = attach(viewers.where(F.col("aside").isNull()), audiences, CAMPAIGN, "left_semi")
-    pairs = _shared_users(attach(proposers, widths.where(F.col("width") > tile_size), SHOPPER), tile_size)
+    proposers = attach(viewers, audiences, CAMPAIGN, "inner").where(~F.array_contains("aside", F.col("user_id")))
+    pairs = _shared_users(proposers, tile_size)
     for side in "ab":
         names = {"campaign_id": f"campaign_{side}", "users": f"users_{side}", "aside": f"aside_{side}"}
         pairs = attach(pairs, audiences.withColumnsRenamed(names), ["tenant_id", f"campaign_{side}"], "inner")
 
+    # A user whom one campaign of a pair set aside is shared if the other reached them too.
+    doubts = pairs.withColumn("user_id", F.explode_outer(F.array_union("aside_a", "aside_b")))
+    other = F.when(F.array_contains("aside_a", F.col("user_id")), F.col("campaign_b")).otherwise(F.col("campaign_a"))
     shared = F.col("shared_users")
     return (
-        pairs.withColumn("shared_users", shared + F.size(F.array_intersect("aside_a", "aside_b")))
+        attach(doubts.withColumn("campaign_id", other), viewers, [*CAMPAIGN, "user_id"])
+        .groupBy("tenant_id", "campaign_a", "campaign_b", "users_a", "users_b")
+        .agg((F.max(shared) + F.count("width")).alias("shared_users"))
         .where(shared >= min_shared)
-        .select("tenant_id", "campaign_a", "campaign_b", "users_a", "users_b", "shared_users")
         .withColumn("jaccard", shared / (F.col("users_a") + F.col("users_b") - shared))
     )
 
 
 def _shared_users(viewers: DataFrame, tile_size: int) -> DataFrame:
-    """Count the common users of campaigns. `width` is set for users who need more than one tile."""
-    tile_count = F.coalesce(F.ceil(F.col("width") / tile_size), F.lit(1))
+    """Count the common users of campaigns. A user has `width` campaigns at most."""
+    tile_count = F.ceil(F.col("width") / tile_size)
     tile, other = F.col("tile"), F.col("other")
     return (
         viewers.withColumns({"tiles": tile_count, "tile": F.pmod(F.xxhash64("campaign_id"), tile_count)})

@@ -1,23 +1,21 @@
 """Value products and pages by modelling shoppers' moves as a random walk."""
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.domain import AD_IMPRESSION, ADD_TO_CART, PRODUCT_VIEW, VISIT
 from clickloom.functions.events import is_type, known
-from clickloom.operators.fixed_point import BLOCK_SIZE, solve_fixed_point
 from clickloom.operators.joins import attach, tick
+from clickloom.operators.matrices import expected_visits, returns_and_rewards
 from clickloom.operators.ordering import SlicedOrder
 from clickloom.runtime import materialize
 
 
-def browse_rank(events: DataFrame, damping: float = 0.85, block_size: int = BLOCK_SIZE) -> DataFrame:
+def browse_rank(events: DataFrame, damping: float = 0.85) -> DataFrame:
     """Weighted PageRank of each tenant's products over the moves between consecutive views.
 
-    Jumps land on all products alike, so they only scale the solution: the scores are those of
-    `x = 1 + damping * inflow(x)`, divided by their sum.
+    Jumps land on all products alike, so they only scale the solution: the scores are the
+    visits of walkers who start at every product and stop at their first jump, divided by their sum.
     """
     views = events.where(is_type(PRODUCT_VIEW) & known(*VISIT, "product_id", "ts")).select(
         *VISIT, "seq", F.unix_micros("ts").alias("time"), F.col("product_id").alias("node")
@@ -31,20 +29,21 @@ def browse_rank(events: DataFrame, damping: float = 0.85, block_size: int = BLOC
     links = attach(moves, departures, ["tenant_id", "source"], "inner").withColumn(
         "weight", damping * F.col("moves") / F.col("departures")
     )
-    values = materialize(solve_fixed_point(products.withColumn("base", F.lit(1.0)), links, ["tenant_id"], block_size))
-    totals = values.groupBy("tenant_id").agg(F.sum("value").alias("total"))
-    return attach(products.join(values, ["tenant_id", "node"]), totals, ["tenant_id"], "inner").select(
-        "tenant_id", F.col("node").alias("product_id"), "view_count", (F.col("value") / F.col("total")).alias("score")
+    visits = expected_visits(products, links)
+    totals = visits.groupBy("tenant_id").agg(F.sum("visits").alias("total"))
+    return attach(products.join(visits, ["tenant_id", "node"]), totals, ["tenant_id"], "inner").select(
+        "tenant_id", F.col("node").alias("product_id"), "view_count", (F.col("visits") / F.col("total")).alias("score")
     )
 
 
-def page_removal_effects(events: DataFrame, dense_pages: int = 2_000) -> DataFrame:
+def page_removal_effects(events: DataFrame, block_pages: int = 512) -> DataFrame:
     """Per tenant and page, the chance of a basket with and without that page's ads.
 
     Sessions move from a start through the pages of their impressions to a basket or away, and the
     shares of those moves form a Markov chain. Such a chain reproduces the counts it was made from,
-    so its chance of a basket is the observed share. For the chances without each page, a tenant of
-    up to `dense_pages` pages needs one small matrix inverse; larger ones are solved across tasks.
+    so its chance of a basket is the observed share. The sessions that meet a page at all are its
+    touches divided by the visits that one such session pays it, and each goes on to a basket with
+    that page's own chance. `block_pages` sizes the work of a task and changes no result.
     """
     moves = materialize(_page_moves(events))
     from_start, to_basket, count = F.col("source").isNull(), F.col("node").isNull(), F.col("moves")
@@ -53,63 +52,21 @@ def page_removal_effects(events: DataFrame, dense_pages: int = 2_000) -> DataFra
         _sum_where(from_start, count).alias("starts"),
         _sum_where(to_basket, count).alias("baskets"),
     )
-    tenants = pages.groupBy("tenant_id").agg(
-        F.count("*").alias("pages"), F.sum("starts").alias("sessions"), F.sum("baskets").alias("won")
-    )
+    tenants = pages.groupBy("tenant_id").agg(F.sum("starts").alias("sessions"), F.sum("baskets").alias("won"))
 
-    large = tenants.where(F.col("pages") > dense_pages)
-    remaining = _remaining_by_inverse(attach(moves, large, ["tenant_id"], "left_anti"))
-    if not large.isEmpty():
-        large_moves, large_pages = (attach(rows, large, ["tenant_id"], "left_semi") for rows in (moves, pages))
-        remaining = remaining.unionByName(_remaining_by_systems(large_moves, materialize(large_pages)))
+    leaving = pages.select("tenant_id", F.col("page").alias("source"), "touch_count")
+    walk = attach(moves.where(known("source", "node")), leaving, ["tenant_id", "source"], "inner")
+    nodes = pages.select("tenant_id", F.col("page").alias("node"), F.expr("baskets / touch_count AS reward"))
+    solved = returns_and_rewards(nodes, walk.withColumn("weight", count / F.col("touch_count")), block_pages)
+    pages = pages.join(solved.withColumnRenamed("node", "page"), ["tenant_id", "page"])
 
-    won_without = F.greatest(F.lit(0.0), F.least("remaining", "won"))
-    return attach(pages.join(remaining, ["tenant_id", "page"]), tenants, ["tenant_id"], "inner").select(
+    lost = F.greatest(F.lit(0.0), F.least(F.col("touch_count") / F.col("visits") * F.col("reward"), "won"))
+    return attach(pages, tenants, ["tenant_id"], "inner").select(
         "tenant_id",
         "page",
         "touch_count",
         (F.col("won") / F.col("sessions")).alias("basket_probability"),
-        (won_without / F.col("sessions")).alias("probability_without"),
-    )
-
-
-def _remaining_by_inverse(moves: DataFrame) -> DataFrame:
-    """The baskets expected without each page, from the chain's fundamental matrix N.
-
-    Of the sessions, `touches / N[page, page]` visit a page at all, and each of those goes on to a
-    basket with that page's own chance.
-    """
-
-    # Defined here so that it travels by value, and executors need not have this package installed.
-    def solve(chain: pd.DataFrame) -> pd.DataFrame:
-        pages = pd.Index(sorted(chain["node"].dropna().unique()))
-        # Nulls are not found among the pages, which puts the start and the basket at index -1.
-        counts = np.zeros((len(pages) + 1, len(pages) + 1))
-        counts[pages.get_indexer(chain["source"]), pages.get_indexer(chain["node"])] = chain["moves"]
-        touches, baskets = counts.sum(axis=0)[:-1], counts[:-1, -1]
-        fundamental = np.linalg.inv(np.identity(len(pages)) - counts[:-1, :-1] / touches[:, None])
-        lost = touches / fundamental.diagonal() * (fundamental @ (baskets / touches))
-        return pd.DataFrame({"tenant_id": chain["tenant_id"].iloc[0], "page": pages, "remaining": baskets.sum() - lost})
-
-    return moves.groupBy("tenant_id").applyInPandas(solve, "tenant_id STRING, page STRING, remaining DOUBLE")
-
-
-def _remaining_by_systems(moves: DataFrame, pages: DataFrame) -> DataFrame:
-    """The baskets expected without each page, from the expected visits in a chain that lacks it."""
-    removals = pages.select("tenant_id", "page")
-    nodes = pages.withColumnRenamed("page", "node")
-    sources = pages.withColumnRenamed("page", "source")
-    links = attach(moves.where(known("source", "node")), sources, ["tenant_id", "source"])
-    is_kept = F.col("node") != F.col("page")
-    visits = solve_fixed_point(
-        nodes.join(removals, "tenant_id").withColumn("base", F.when(is_kept, F.col("starts")).otherwise(0.0)),
-        links.join(removals, "tenant_id").where(is_kept).withColumn("weight", F.col("moves") / F.col("touch_count")),
-        ["tenant_id", "page"],
-    )
-    return (
-        attach(visits, nodes, ["tenant_id", "node"], "inner")
-        .groupBy("tenant_id", "page")
-        .agg(F.sum(F.col("value") * F.col("baskets") / F.col("touch_count")).alias("remaining"))
+        ((F.col("won") - lost) / F.col("sessions")).alias("probability_without"),
     )
 
 

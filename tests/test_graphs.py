@@ -9,8 +9,8 @@ import pytest
 
 from clickloom.domain import AD_IMPRESSION, ADD_TO_CART, PRODUCT_VIEW, VISIT
 from clickloom.operators import walks
-from clickloom.operators.fixed_point import solve_fixed_point
 from clickloom.operators.identity import stitch_identities
+from clickloom.operators.matrices import expected_visits, returns_and_rewards
 from clickloom.operators.overlap import overlapping_audiences
 from clickloom.plans.audience import AUDIENCE_OVERLAP_SQL
 from clickloom.plans.models import product_browse_rank
@@ -42,11 +42,11 @@ def test_a_long_chain_and_a_kiosk_each_form_one_group(spark):
     assert groups == {("t", "c00", 40): 40, ("t", "a00", 51): 51, **singles}
 
 
-@pytest.mark.parametrize("crawlers", [2, 6])
+@pytest.mark.parametrize("crawlers", [2, 6, 30])
 def test_overlap_is_exact_with_crawlers_and_small_tiles(spark, tmp_path, crawlers):
     rng = random.Random(2)
     campaigns = ["", "é", *map(str, range(25))]
-    seen = {f"crawler{number}": rng.sample(campaigns, 25) for number in range(crawlers)}
+    seen = {f"crawler{number}": rng.sample(campaigns, 25 - number % 20) for number in range(crawlers)}
     seen |= {f"user{number}": rng.choices(campaigns, k=rng.randint(1, 9)) for number in range(60)}
     events = [ad_event(AD_IMPRESSION, user_id=user, campaign_id=campaign) for user in seen for campaign in seen[user]]
     data_dir = write_tables(tmp_path, ad_events=events)
@@ -71,8 +71,8 @@ def test_browse_rank_equals_a_simulated_walk(spark, awkward_dir, awkward_rows):
     assert_same_rows(rows_of(product_browse_rank(spark, awkward_dir)), expected)
 
 
-@pytest.mark.parametrize("dense_pages", [2_000, 3])
-def test_removal_effects_equal_a_chain_run_to_its_limit(spark, awkward_dir, awkward_rows, dense_pages):
+@pytest.mark.parametrize("block_pages", [512, 2])
+def test_removal_effects_equal_a_chain_run_to_its_limit(spark, awkward_dir, awkward_rows, block_pages):
     start, won, lost = range(3)
     expected = []
     for tenant, sessions in sessions_by_tenant(awkward_rows["ad_events"]).items():
@@ -91,26 +91,24 @@ def test_removal_effects_equal_a_chain_run_to_its_limit(spark, awkward_dir, awkw
             return odds[start]
 
         expected += [(tenant, page, moves[page].total(), chance(None), chance(page)) for page in moves.keys() - {start}]
-    effects = walks.page_removal_effects(read_table(spark, awkward_dir, "ad_events"), dense_pages)
+    effects = walks.page_removal_effects(read_table(spark, awkward_dir, "ad_events"), block_pages)
     assert_same_rows(rows_of(effects), expected)
 
 
-@pytest.mark.parametrize(("size", "weight", "block_size"), [(40, 0.01, 50), (1_600, 0.2, 10_000)])
-def test_systems_across_blocks_and_large_blocks_equal_a_dense_solution(spark, size, weight, block_size):
+@pytest.mark.parametrize(("size", "weight", "block_nodes"), [(40, 0.01, 10), (1_600, 0.2, 512)])
+def test_walks_solved_across_tasks_equal_a_dense_inverse(spark, size, weight, block_nodes):
     rng = np.random.default_rng(4)
-    base, matrix = rng.random(size), np.identity(size)
-    links = [(int(node), source) for source in range(size) for node in rng.choice(size, 4)]
-    for node, source in links:
-        matrix[node, source] -= weight
-    nodes = [("small", "x", 1.0), *(("big", str(node), value) for node, value in enumerate(base))]
-    weights = [("small", "x", "x", 0.5), *(("big", str(node), str(source), weight) for node, source in links)]
-
-    values = solve_fixed_point(
-        frame(spark, "system STRING, node STRING, base DOUBLE", nodes),
-        frame(spark, "system STRING, node STRING, source STRING, weight DOUBLE", weights),
-        ["system"],
-        block_size,
-    )
-
-    solution = [("big", str(node), float(value)) for node, value in enumerate(np.linalg.solve(matrix, base))]
-    assert_same_rows(rows_of(values), [("small", "x", 2.0), *solution])
+    rewards, matrix, names = rng.random(size), np.identity(size), list(map(str, range(size)))
+    links = [(source, int(node)) for source in range(size) for node in rng.choice(size, 4)]
+    for link in links:
+        matrix[link] -= weight
+    nodes = [("small", "x", 1.0), *(("big", *node) for node in zip(names, rewards))]
+    steps = [("small", "x", "x", 0.5), *(("big", str(source), str(node), weight) for source, node in links)]
+    nodes = frame(spark, "tenant_id STRING, node STRING, reward DOUBLE", nodes)
+    walk = frame(spark, "tenant_id STRING, source STRING, node STRING, weight DOUBLE", steps)
+
+    inverse = np.linalg.inv(matrix)
+    visits = [("big", *row) for row in zip(names, inverse.sum(axis=0))]
+    assert_same_rows(rows_of(expected_visits(nodes, walk)), [("small", "x", 2.0), *visits])
+    solved = [("big", *row) for row in zip(names, inverse.diagonal(), inverse @ rewards)]
+    assert_same_rows(rows_of(returns_and_rewards(nodes, walk, block_nodes)), [("small", "x", 2.0, 2.0), *solved])
