@@ -5,13 +5,14 @@ The recent store holds daily event counts and answers with their sum. The archiv
 and answers with the number of distinct customers. Every join includes the tenant.
 
 Many requests can ask about the campaign that also has most events, so requests never meet events.
-Equal questions are asked once, and events are first reduced to tables bounded by the calendar.
+Equal questions are asked once, and events are first reduced to tables bounded by the calendar. A
+range is answered from running totals, with one lookup for each of its ends.
 """
 
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.domain import ATTRIBUTION_WINDOW, METRIC_KEY, METRIC_TYPES, RECENT_DAYS, SERIES
@@ -21,11 +22,16 @@ from clickloom.functions.times import DAY
 from clickloom.operators.audience import return_visits
 from clickloom.operators.joins import attach
 from clickloom.operators.metrics import daily_counts, metric_facts
+from clickloom.operators.ranges import OPEN_END, OPEN_START, running_totals, totals_in_range
 from clickloom.operators.routing import HISTORICAL, RECENT, RoutingRule, by_end, route, with_cutoff
 from clickloom.operators.scoping import asked_about, on_days
+from clickloom.runtime import materialize
 
 QUESTION = (*SERIES, "start_date", "end_date")
 
+# Sketches are also merged over aligned blocks of so many days, so that a range needs few of them.
+_BLOCK_DAYS = (1, 4, 16, 64, 256)
+
 
 def answer_requests(
     requests: DataFrame,
@@ -74,11 +80,8 @@ def answer_from_both(
     old_events = asked_about(on_days(events, None, cutoff - DAY, window), requests, window)
     daily = daily_counts(metric_facts(old_events, window=window).where(is_old))
     daily = daily.unionByName(metrics.where(~is_old).select(*daily.columns))
-    parts = _over_requested_days(
-        requests,
-        daily,
-        F.sum(F.when(is_old, value)).alias("archive_part"),
-        F.sum(F.when(~is_old, value)).alias("recent_part"),
+    parts = totals_in_range(
+        requests, daily, SERIES, "metric_date", archive_part=F.when(is_old, value), recent_part=F.when(~is_old, value)
     )
     return _answered(requests, parts).withColumn("answer", F.col("archive_part") + F.col("recent_part"))
 
@@ -91,8 +94,23 @@ def daily_customer_sketches(facts: DataFrame) -> DataFrame:
 def estimate_customers(requests: DataFrame, sketches: DataFrame) -> DataFrame:
     """Estimate each request's distinct `customers` from the daily sketches alone."""
     requests = _asking_for(requests, METRIC_TYPES)
-    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("customers")
-    return _answered(requests, _over_requested_days(requests, sketches, estimate))
+    daily = sketches.withColumn("day", F.unix_date("metric_date"))
+    stored = daily.groupBy(*SERIES).agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    clamped = {"first": F.greatest("first", F.unix_date("start_date")), "last": F.least("last", F.unix_date("end_date"))}
+    questions = attach(requests.select(*QUESTION).distinct(), stored, SERIES, "inner").withColumns(clamped)
+
+    span = [*SERIES, "first", "last"]
+    blocks = (
+        daily.withColumn("days", F.explode(F.lit(list(_BLOCK_DAYS))))
+        .groupBy(*SERIES, "days", F.floor(F.col("day") / F.col("days")).alias("block"))
+        .agg(F.hll_union_agg("sketch").alias("sketch"))
+    )
+    estimates = (
+        attach(_covering_blocks(questions.select(*span).distinct()), blocks, [*SERIES, "days", "block"], "inner")
+        .groupBy(*span)
+        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("customers"))
+    )
+    return _answered(requests, attach(questions, estimates, span, "inner").select(*QUESTION, "customers"))
 
 
 def _asking_for(requests: DataFrame, metric_types: Sequence[str]) -> DataFrame:
@@ -104,28 +122,23 @@ def _answered(requests: DataFrame, answers: DataFrame) -> DataFrame:
     return attach(requests, answers, QUESTION).fillna(0, [name for name in answers.columns if name not in QUESTION])
 
 
-def _not_before_start() -> Column:
-    return F.col("start_date").isNull() | (F.col("metric_date") >= F.col("start_date"))
-
+def _covering_blocks(spans: DataFrame) -> DataFrame:
+    """One row for each of the largest aligned blocks that together make up the days `first` to `last`."""
 
-def _not_after_end() -> Column:
-    return F.col("end_date").isNull() | (F.col("metric_date") <= F.col("end_date"))
+    def blocks_of(days: int, larger: int | None) -> str:
+        low, high = f"ceil(first / {days})", f"floor((last + 1) / {days})"
+        inside = f"if({low} < {high}, sequence({low}, {high} - 1), array())"
+        if larger:
+            start = f"floor(block * {days} / {larger}) * {larger}"
+            inside = f"filter({inside}, block -> {start} < first OR {start} + {larger} > last + 1)"
+        return f"transform({inside}, block -> struct({days} AS days, block))"
 
-
-def _over_requested_days(requests: DataFrame, daily: DataFrame, *aggregates: Column) -> DataFrame:
-    """Aggregate, per distinct question, the daily rows of its series that lie in its range."""
-    return (
-        requests.select(*QUESTION)
-        .distinct()
-        .join(daily, list(SERIES))
-        .where(_not_before_start() & _not_after_end())
-        .groupBy(*QUESTION)
-        .agg(*aggregates)
-    )
+    levels = map(blocks_of, _BLOCK_DAYS, [*_BLOCK_DAYS[1:], None])
+    return spans.selectExpr("*", f"inline(concat({', '.join(levels)}))")
 
 
 def _range_totals(requests: DataFrame, metrics: DataFrame) -> DataFrame:
-    return _over_requested_days(requests, metrics, F.sum("metric_value").alias("answer"))
+    return totals_in_range(requests, metrics, SERIES, "metric_date", answer=F.col("metric_value"))
 
 
 def _range_customers(
@@ -134,22 +147,17 @@ def _range_customers(
     """The exact number of distinct users behind each question.
 
     A user is counted on their first active day in the range: the one whose previous active day
-    lies before the start. That makes distinct users additive over the days from a given start.
+    lies before the start. A running total over previous days gives those newcomers for each start
+    and day, and a second one over days gives the answer for each start and end.
     """
-    facts = metric_facts(asked_about(events, requests, window), metric_types, window)
-    questions = requests.select(*QUESTION).distinct()
-    first_since_start = F.col("previous_date").isNull() | (F.col("previous_date") < F.col("start_date"))
-    newcomers = (
-        questions.select(*SERIES, "start_date")
-        .distinct()
-        .join(return_visits(facts, SERIES), list(SERIES))
-        .where(_not_before_start() & first_since_start)
-        .groupBy(*SERIES, "start_date", "metric_date")
-        .agg(F.sum("users").alias("users"))
-    )
-    return (
-        attach(questions, newcomers, [*SERIES, "start_date"], "inner")
-        .where(_not_after_end())
-        .groupBy(*QUESTION)
-        .agg(F.sum("users").alias("answer"))
-    )
+    visits = return_visits(metric_facts(asked_about(events, requests, window), metric_types, window), SERIES)
+    day, eve = F.unix_date("metric_date"), F.coalesce(F.unix_date("start_date") - 1, F.lit(OPEN_START))
+    previous = F.coalesce(F.unix_date("previous_date"), F.lit(OPEN_START))
+    visits = materialize(visits.select(*SERIES, day.alias("day"), previous.alias("eve"), F.col("users").alias("answer")))
+    questions = requests.select(*QUESTION).distinct().withColumn("eve", eve)
+
+    active_days = visits.select(*SERIES, "day").distinct()
+    starts = questions.select(*SERIES, "eve").distinct().join(active_days, list(SERIES)).where("eve < day")
+    newcomers = running_totals(starts, visits, [*SERIES, "day"], "eve", ["answer"])
+    ends = questions.withColumn("day", F.coalesce(F.unix_date("end_date"), F.lit(OPEN_END)))
+    return running_totals(ends, newcomers, [*SERIES, "eve"], "day", ["answer"]).select(*QUESTION, "answer")
