@@ -14,6 +14,7 @@ from clickloom.functions.events import is_action, is_type, known
 from clickloom.functions.times import floor_div, micros, millis, saturating_add
 from clickloom.operators.joins import repeat_rows
 from clickloom.operators.ordering import Fold, SlicedOrder
+from clickloom.runtime import materialize
 
 SUMMARY_COLUMNS = ("user_id", "session_start", "session_end", "view_count", "click_count")
 
@@ -78,25 +79,30 @@ def arrival_sessions(spans: DataFrame) -> DataFrame:
 
     Spans are taken by `arrival_ts`, then `seq`. Each one replaces its user's deadline with
     its own `session_end`, even backwards, and opens a new session if it arrives after the deadline
-    before it. A session keeps the start of its first span and the end of its last, so it has the
-    columns of a span and can be passed in again together with later ones.
+    before it. A session keeps the start of its first span and the end of its last. All but the hot
+    users are shuffled once.
     """
-    spans = spans.withColumn("arrival", F.unix_micros("arrival_ts"))
-    order = SlicedOrder.of(spans, ["user_id"], "arrival", "seq").then_by("copy")
     arrival_ms = F.unix_millis("arrival_ts")
     opens = F.coalesce(arrival_ms > F.col("deadline"), F.lit(True)).cast("long")
-    flagged = order.previous(_fold_copies(spans, arrival_ms), "session_end", "deadline").withColumn("opens", opens)
-    return (
-        order.running(flagged, opened=(F.sum, F.col("opens")))
-        .groupBy("user_id", (F.coalesce("opened", F.lit(0)) + F.col("opens")).alias("session_no"))
-        .agg(
-            F.min(F.struct("arrival_ts", "seq", "session_start")).alias("first"),
-            F.max_by("session_end", F.struct("arrival", "seq")).alias("session_end"),
-            F.sum("view_count").alias("view_count"),
-            F.sum("click_count").alias("click_count"),
+
+    def join_up(rows: DataFrame, order: SlicedOrder) -> DataFrame:
+        folded = _fold_copies(rows if order.cuts else rows.repartition("user_id"), arrival_ms)
+        flagged = order.previous(folded, "session_end", "deadline").withColumn("opens", opens)
+        # A sliced sweep reads its input twice, and would repeat the sweep before it.
+        return (
+            order.running(materialize(flagged) if order.cuts else flagged, opened=(F.sum, F.col("opens")))
+            .groupBy("user_id", (F.coalesce("opened", F.lit(0)) + F.col("opens")).alias("session_no"))
+            .agg(
+                F.min(F.struct("arrival_ts", "seq", "session_start")).alias("first"),
+                F.max_by("session_end", F.struct("arrival", "seq")).alias("session_end"),
+                F.sum("view_count").alias("view_count"),
+                F.sum("click_count").alias("click_count"),
+            )
+            .select("user_id", "session_no", "first.*", "session_end", "view_count", "click_count")
         )
-        .select("user_id", "session_no", "first.*", "session_end", "view_count", "click_count")
-    )
+
+    spans = spans.withColumn("arrival", F.unix_micros("arrival_ts"))
+    return SlicedOrder.of(spans, ["user_id"], "arrival", "seq").then_by("copy").apart(spans, join_up)
 
 
 def _fold_copies(spans: DataFrame, arrival_ms: Column) -> DataFrame:

@@ -3,7 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from clickloom.operators.sessions import arrival_sessions, arrival_spans
 from clickloom.plans.catalog import all_queries
 from clickloom.runtime import sql_settings
 
@@ -72,3 +74,11 @@ def test_number_of_shuffles(plans, name, shuffles):
 @pytest.mark.parametrize("name", ["top_campaigns"])
 def test_leaders_are_picked_before_the_shuffle(plans, name):
     assert re.search("WindowGroupLimit .* 10, Partial", plans[name])
+
+
+def test_arrival_sessions_shuffle_ordinary_users_once(spark, capsys):
+    events = spark.range(5_000).selectExpr(
+        "id AS seq", "timestamp_seconds(id) AS arrival_ts", "string(id % 2000) AS user_id", "id AS event_time"
+    )
+    arrival_sessions(arrival_spans(events.withColumn("event_type", F.lit("view")))).explain()
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", capsys.readouterr().out) == ["user_id"]
