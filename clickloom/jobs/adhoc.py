@@ -1,5 +1,6 @@
 """Run an analyst's own SQL over the part of the archive that they may see."""
 
+import re
 from collections.abc import Mapping
 from datetime import date
 
@@ -13,9 +14,17 @@ from clickloom.sources.tables import no_rows
 VIEW_NAME = "ad_events"
 MAX_RANGE_DAYS = 366
 
-# The leaves of a plan that read no stored data, and the parts of one that run arbitrary code.
+# The leaves of a plan that read no stored data, and the parts of one that run arbitrary code or tell about the host.
 _DATALESS_LEAVES = {"Range", "OneRowRelation", "LocalRelation", "ResolvedInlineTable", "CTERelationRef", "UnionLoopRef"}
-_RUNS_CODE = ("ScriptTransformation", "CallMethodViaReflection", "org.apache.spark.sql.hive.")
+_REACHES_HOST = re.compile(
+    r'"class":"org\.apache\.spark\.sql\.(hive\.|[\w.]*(ScriptTransformation|CallMethodViaReflection|CurrentUser|InputFile))'
+)
+_CONFINED_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.runSQLOnFiles": "false",
+    # Otherwise ${env:NAME} in a query is replaced by the environment's value, and likewise for settings.
+    "spark.sql.variable.substitute": "false",
+}
 
 
 def query_archive(
@@ -30,16 +39,16 @@ def query_archive(
 ) -> DataFrame:
     """Run one read-only query in which `ad_events` is the tenant's events on an inclusive range of days.
 
-    `parameters` fill the query's `:name` markers as values, never as text. Any other table, any
-    command, and a range of more than `max_range_days` are refused with a `PermissionError`.
+    `parameters` fill the query's `:name` markers as values, never as text. Any other table or view,
+    any command, and a range of more than `max_range_days` are refused with a `PermissionError`.
     """
     days = (last_day - first_day).days + 1
     if not 0 < days <= max_range_days:
         raise PermissionError(f"A query may cover 1 to {max_range_days} days, not {days}.")
     # A session of its own keeps this view from other tenants' queries, and theirs from this one.
     session = spark.newSession()
-    session.conf.set("spark.sql.session.timeZone", "UTC")
-    session.conf.set("spark.sql.runSQLOnFiles", "false")
+    for name, value in _CONFINED_SETTINGS.items():
+        session.conf.set(name, value)
     visible = Archive.existing(session, archive_dir).scan(tenant_id, first_day, last_day)
     arguments = dict(parameters or {})
     _check_confined(session, sql, arguments, visible.schema)
@@ -51,8 +60,9 @@ def _check_confined(session: SparkSession, sql: str, arguments: dict, schema: St
     """Have Spark resolve the query against a view without data; whatever it still reads is off limits."""
     no_rows(session, schema).createTempView(VIEW_NAME)
     try:
-        # `sql` runs a command at once, so make sure first that this is none.
-        session._jsparkSession.sessionState().sqlParser().parseQuery(sql)
+        # `sql` runs a command at once, so make sure first that this is none. The bare parser
+        # follows the caller's settings, and must find no variable to fill in.
+        session._jsparkSession.sessionState().sqlParser().parseQuery(sql.replace("${", "$ {"))
         plan = session.sql(sql, arguments)._jdf.queryExecution().analyzed()
     except ParseException as error:
         raise PermissionError("Only a single, well-formed query is allowed.") from error
@@ -62,10 +72,17 @@ def _check_confined(session: SparkSession, sql: str, arguments: dict, schema: St
         raise PermissionError(f"A query may read only {VIEW_NAME}.") from error
 
     for part in [plan, *_items(plan.subqueriesAll())]:
-        if any(leaf.nodeName() not in _DATALESS_LEAVES for leaf in _items(part.collectLeaves())):
+        if not _reads_only_the_view(part):
             raise PermissionError(f"A query may read only {VIEW_NAME}.")
-        if any(name in part.toJSON() for name in _RUNS_CODE):
-            raise PermissionError("A query may not run scripts or Java code.")
+        if _REACHES_HOST.search(part.toJSON()):
+            raise PermissionError("A query may not run scripts or Java code, or ask about the host.")
+
+
+def _reads_only_the_view(plan) -> bool:
+    if plan.nodeName() == "View":
+        return plan.desc().identifier().unquotedString() == VIEW_NAME
+    children = _items(plan.children())
+    return all(map(_reads_only_the_view, children)) if children else plan.nodeName() in _DATALESS_LEAVES
 
 
 def _items(sequence) -> list:

@@ -19,7 +19,9 @@ def archive_dir(spark, tmp_path_factory):
     events = [ad_event(AD_CLICK, seq=1), ad_event(AD_CLICK, tenant_id="rival"), ad_event(AD_CLICK, at(days=1))]
     Archive(spark, path).append(ad_events(spark, events))
     Archive(spark, path).read().write.saveAsTable("everyone")
+    ad_events(spark, events).createGlobalTempView("ad_events")
     yield path
+    spark.catalog.dropGlobalTempView("ad_events")
     spark.sql("DROP TABLE everyone")
 
 
@@ -36,6 +38,11 @@ def test_a_query_sees_only_its_tenant_and_days(spark, archive_dir):
     [
         "SELECT * FROM everyone",
         "SELECT * FROM default.everyone",
+        "SELECT * FROM global_temp.ad_events",
+        "SELECT (SELECT max(tenant_id) FROM global_temp.ad_events)",
+        "SELECT ${env:HOME}",
+        "SELECT current_user()",
+        "SELECT input_file_name() FROM ad_events",
         "SELECT * FROM parquet.`/`",
         "SELECT (SELECT max(seq) FROM Everyone) FROM ad_events",
         "SELECT * FROM ad_events WHERE seq IN (SELECT seq FROM everyone)",
@@ -59,6 +66,11 @@ def test_other_tables_and_commands_are_refused(spark, archive_dir, sql):
         query_archive(spark, archive_dir, sql, "t", DAY, DAY, {"name": "everyone"})
 
 
+@pytest.mark.parametrize("variable", ["${env:HOME}", "${system:user.dir}", "${spark.checkpoint.dir}"])
+def test_variables_reveal_nothing(spark, archive_dir, variable):
+    assert rows_of(query_archive(spark, archive_dir, f"SELECT '{variable}'", "t", DAY, DAY)) == [(variable,)]
+
+
 def test_a_tenant_and_an_allowed_range_are_required(spark, archive_dir):
     with pytest.raises(ValueError, match="tenant is required"):
         query_archive(spark, archive_dir, "SELECT 1", "", DAY, DAY)
