@@ -1,5 +1,7 @@
 """Strict parsing of JSON payloads and of the timestamps inside them."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,18 +9,22 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL = "_seal"
 
 _HOURS_MINUTES = r"([01]\d|2[0-3]):[0-5]\d"
-_RFC_3339 = rf"\A\d{{4}}-\d\d-\d\d[Tt]{_HOURS_MINUTES}:[0-5]\d(\.\d+)?([Zz]|[+-]{_HOURS_MINUTES})\z"
+_RFC_3339 = rf"\A\d{{4}}-\d\d-\d\d[Tt]{_HOURS_MINUTES}:([0-5]\d|60)(\.\d+)?([Zz]|[+-]{_HOURS_MINUTES})\z"
+
+# A member's value that is a number with a fraction or an exponent, and everything up to the next such value.
+_FRACTIONAL = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_UP_TO_FRACTIONAL = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^":]++|:(?!\s*+{_FRACTIONAL}))*+:\s*+)({_FRACTIONAL})'
 
 
-def _parse_object(payload: Column, object_type: str) -> Column:
-    """Parse text that is exactly one JSON object; anything else gives null.
+def _parse_object(payload: Column, object_type: str, rewrite: Callable[[Column], Column]) -> Column:
+    """Parse text that, after `rewrite`, is exactly one JSON object; anything else gives null.
 
     `from_json` ignores whatever follows the first value. So the payload is parsed as the first
     element of an array whose second element is a seal made from the payload's own hash: the seal
     comes out in second place only if the payload was one whole value.
     """
     seal = F.xxhash64(payload).cast("string")
-    sealed = F.concat(F.lit("["), payload, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]'))
+    sealed = F.concat(F.lit("["), rewrite(payload), F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]'))
     parsed = F.array(F.from_json(sealed, f"ARRAY<{object_type}>", _STRICT_JSON))
     return F.transform(parsed, lambda pair: F.when(F.get(pair, 1)[_SEAL] == seal, F.get(pair, 0)))[0]
 
@@ -26,9 +32,16 @@ def _parse_object(payload: Column, object_type: str) -> Column:
 def json_record(payload: Column, fields: str) -> Column:
     """A strict JSON object as a struct of the declared `fields`, or null.
 
-    Unknown fields are skipped, and a value of the wrong type makes only its own field null.
+    Unknown fields are skipped, and a value of the wrong type makes only its own field null. A
+    number that is read as text keeps its own spelling, for which fractional ones are quoted first:
+    `from_json` would print them as doubles.
     """
-    return _parse_object(payload, f"STRUCT<{fields}, {_SEAL} STRING>")
+
+    def quote_fractions(text: Column) -> Column:
+        may_have_one = text.rlike(r':(?<=["\s]:)\s*+-?\d++[.eE]')
+        return F.when(may_have_one, F.regexp_replace(text, _UP_TO_FRACTIONAL, '$1"$2"')).otherwise(text)
+
+    return _parse_object(payload, f"STRUCT<{fields}, {_SEAL} STRING>", quote_fractions)
 
 
 def json_field_types(payload: Column) -> Column:
@@ -51,7 +64,7 @@ def json_field_types(payload: Column) -> Column:
         name = F.replace(F.substr(entry["key"], F.lit(2)), F.lit('" '), F.lit('"'))
         return F.struct(name.alias("field_name"), json_type.alias("json_type"))
 
-    parsed = F.array(_parse_object(F.replace(payload, F.lit('"'), F.lit('" ')), "MAP<STRING,STRING>"))
+    parsed = F.array(_parse_object(payload, "MAP<STRING,STRING>", lambda text: F.replace(text, F.lit('"'), F.lit('" '))))
     return F.transform(parsed, lambda fields: F.transform(F.map_entries(last_entry_wins(fields)), describe))[0]
 
 
@@ -67,13 +80,20 @@ def last_entry_wins(parsed: Column) -> Column:
 
 
 def rfc3339_timestamp(text: Column) -> Column:
-    """The instant an RFC 3339 string names; null for other text, impossible days and leap seconds."""
+    """The instant an RFC 3339 string names; null for other text and impossible days.
+
+    A leap second, which can only end a UTC day, counts as the second after it.
+    """
     in_utc = F.right(text, F.lit(1)).isin("Z", "z")
     zone = F.when(in_utc, "+00:00").otherwise(F.right(text, F.lit(6)))
     clock = text.substr(F.lit(12), F.length(text) - F.when(in_utc, 12).otherwise(17))
+    leaps = text.substr(18, 2) == "60"
+    clock = F.when(leaps, F.overlay(clock, F.lit("59"), 7)).otherwise(clock)
     wall_time = F.concat(text.substr(1, 10), F.lit("T"), clock, F.lit("Z")).try_cast("timestamp")
     minutes = zone.substr(2, 2).try_cast("long") * 60 + zone.substr(5, 2).try_cast("long")
     offset = F.when(zone.startswith("-"), -minutes).otherwise(minutes) * 60_000_000
-    # A plain cast does for all but lower-case letters and offsets beyond 18 hours, which the format allows.
-    instant = F.coalesce(text.try_cast("timestamp"), F.timestamp_micros(F.unix_micros(wall_time) - offset))
+    time = F.unix_micros(wall_time) - offset + leaps.cast("long") * 1_000_000
+    by_parts = F.when(~leaps | (F.pmod(time, F.lit(86_400_000_000)) < 1_000_000), F.timestamp_micros(time))
+    # A plain cast does for all but leap seconds, lower-case letters and offsets beyond 18 hours.
+    instant = F.coalesce(text.try_cast("timestamp"), by_parts)
     return F.when(text.rlike(_RFC_3339), instant)

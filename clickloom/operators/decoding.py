@@ -22,8 +22,11 @@ def decode_shopper_records(records: DataFrame, strict: bool = False) -> DataFram
     `is_view` and `is_click`. With `strict`, the first bad record fails the query instead.
     """
     time_type = F.coalesce(F.schema_of_variant(F.col("_body.eventTime")), F.lit("VOID"))
+    # An object that repeats a name makes no variant, so the rare record without one is asked again.
+    has_other_time = json_record(F.col("payload"), "eventTime STRING")["eventTime"].isNotNull()
     reason = (
         F.when(F.col("_body").isNull() | ~time_type.isin("BIGINT", "VOID"), MALFORMED)
+        .when(F.col("_body.eventTime").isNull() & has_other_time, MALFORMED)
         .when(F.col("_body.userId").isNull(), "missing_user")
         .when(time_type == "VOID", "missing_time")
     )

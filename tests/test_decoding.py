@@ -33,7 +33,7 @@ def utc(*parts):
 def test_shopper_payloads_get_the_first_reason_that_applies(spark):
     not_one_object = ["", " ", "null", "5", f"[{VALID}]", f"{VALID} x", f"{VALID}]", f"{VALID},{VALID}", VALID[:-1]]
     not_strict = [VALID.replace('"', "'"), VALID.replace("}", ",}"), VALID.replace("view", "vi\tew"), '{"x":NaN}']
-    wrong_times = ['"1000"', '""', "1000.0", "1e3", "01", "true", "[1]", "{}", str(2**63)]
+    wrong_times = ['"1000"', '""', "1000.0", "1e3", "01", "true", "[1]", "{}", '{"a":1,"a":2}', str(2**63)]
     expected = {
         VALID: None,
         f" \n{VALID}\r\n": None,
@@ -63,6 +63,14 @@ def test_valid_shopper_payloads_are_typed_timed_and_classified(spark):
     assert by_payload(decoded, "user_id", "event_type", "event_time", "ts", "is_view", "is_click") == expected
 
 
+def test_a_numeric_id_keeps_its_own_spelling(spark):
+    others = '"note":"\\":1.5","at":[2.5,{"x":1e3}],"eventTime":1'
+    spellings = ["12345678.5", "1.50", "1.5", "-0.0", "1E+2", "9" * 30]
+    expected = {f'{{{others},"userId" : {number}}}': number for number in spellings}
+    expected |= {f'{{{others},"userId":{number}}}': None for number in ["01.5", "1.", "1.5.5", "1e", "1.5x"]}
+    assert by_payload(decoding.decode_shopper_records(records(spark, expected)), "user_id") == expected
+
+
 def test_strict_mode_fails_on_a_bad_record(spark):
     assert rows_of(decoding.decode_shopper_records(records(spark, [VALID]), strict=True).select("user_id")) == [("u",)]
     with pytest.raises(PySparkException, match="Record 1 is rejected: missing_user"):
@@ -76,9 +84,12 @@ def test_only_rfc_3339_timestamps_are_read(spark):
         "2025-05-01T10:00:00.123456789Z": utc(2025, 5, 1, 10, 0, 0, 123_456),
         "2025-05-01T01:00:00+05:30": utc(2025, 4, 30, 19, 30),
         "2024-02-29T23:00:00-23:59": utc(2024, 3, 1, 22, 59),
+        "2016-12-31T23:59:60Z": utc(2017, 1, 1),
+        "2016-12-31T15:59:60.5-08:00": utc(2017, 1, 1, 0, 0, 0, 500_000),
     }
     invalid = ["2025-02-29T10:00:00Z", "2025-05-01T24:00:00Z", "2025-05-01T10:00:00", "2025-05-01 10:00:00Z", ""]
     invalid += ["2025-05-01T10:00Z", "2025-05-01T10:00:00+0530", "2025-05-01T10:00:00.Z", "2025-05-01T10:00:00Z\n", 17]
+    invalid += ["2025-05-01T10:00:60Z", "2016-12-31T23:59:61Z"]
     expected = {json.dumps({"timestamp": text}): instants.get(text) for text in [*instants, *invalid]}
     assert by_payload(decoding.decode_ad_records(records(spark, expected)), "ts") == expected
 
