@@ -7,7 +7,7 @@ counts, which is what keeps the absolute error low.
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.domain import AD_IMPRESSION, CAMPAIGN
@@ -18,19 +18,18 @@ from clickloom.operators.scoping import on_days
 from clickloom.runtime import materialize
 from clickloom.sources.tables import write_table
 
-_HISTORY = 4 * WEEK
 _DAILY_DECAY = 0.8
-# Impressions added to every weekday, so that a small tenant's pattern stays nearly flat.
-_WEEKDAY_PRIOR = 50
+# Impressions added to every weekday's mean, so that a small tenant's pattern stays nearly flat.
+_WEEKDAY_PRIOR = 10
 
 
 def forecast_impressions(events: DataFrame, first_day: date, output_dir: str) -> DataFrame:
-    """Forecast the seven days from `first_day` from the days before it, beside each day's `actual` count.
+    """Forecast the seven days from `first_day` from all days before it, beside each day's `actual` count.
 
     A campaign is active if it had an impression in the week before. Writes `forecasts` and their
     `error`, beside that of repeating the previous week, to the new folder `output_dir`.
     """
-    impressions = campaign_events(on_days(events, first_day - _HISTORY, first_day + WEEK - DAY), AD_IMPRESSION)
+    impressions = campaign_events(on_days(events, None, first_day + WEEK - DAY), AD_IMPRESSION)
     offset = F.datediff(utc_date("ts"), F.lit(first_day)).alias("offset")
     daily = materialize(impressions.groupBy(*CAMPAIGN, offset).count())
 
@@ -58,8 +57,13 @@ def _forecast(history: DataFrame) -> DataFrame:
     """From counts at negative day offsets, the `forecast` of each active campaign at offsets 0 to 6."""
     offset, count = F.col("offset"), F.col("count")
     weekday = F.pmod(offset, F.lit(WEEK.days))
-    weights = (F.sum(F.when(weekday == day, count).otherwise(0)) + _WEEKDAY_PRIOR for day in range(WEEK.days))
-    patterns = history.groupBy("tenant_id").agg(F.array(*weights).alias("pattern"))
+
+    def mean_on(day: int) -> Column:
+        # A history need not be whole weeks, so weekdays differ in how often they occur in it.
+        occurrences = F.greatest(F.floor((day - F.min(offset)) / WEEK.days), F.lit(1))
+        return F.sum(F.when(weekday == day, count).otherwise(0)) / occurrences + _WEEKDAY_PRIOR
+
+    patterns = history.groupBy("tenant_id").agg(F.array(*map(mean_on, range(WEEK.days))).alias("pattern"))
 
     decay = F.lit(_DAILY_DECAY)
     weighted_roots = F.sum(F.sqrt(count / F.get("pattern", weekday)) * F.pow(decay, -offset - 1))

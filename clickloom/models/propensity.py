@@ -1,9 +1,11 @@
 """Learn which impressions get clicked and which clicks reach the basket.
 
-Both models are logistic regressions over hashed features that are known when the event happens:
-who it is, which campaign, and where the ad stood.
+Both models are logistic regressions over what is known when the event happens. Where the ad stood
+takes few values, which are hashed. Shoppers and campaigns grow with the data, so each enters by its
+own rate in the training period, which the model keeps in a table.
 """
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
@@ -11,13 +13,13 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickloom.domain import AD_CLICK, AD_IMPRESSION, ADD_TO_CART, ATTRIBUTION_WINDOW, JOURNEY
+from clickloom.domain import AD_CLICK, AD_IMPRESSION, ADD_TO_CART, ATTRIBUTION_WINDOW, CAMPAIGN, JOURNEY, SHOPPER, VISIT
 from clickloom.functions.events import is_type, known
-from clickloom.operators.joins import flag_followed
-from clickloom.runtime import cached
+from clickloom.operators.joins import attach, flag_followed
+from clickloom.runtime import cached, scratch_tables
 from clickloom.sources.tables import write_table
 
 
@@ -35,53 +37,97 @@ BASKET = Target("converted", AD_CLICK, ADD_TO_CART, ATTRIBUTION_WINDOW)
 
 # The L2 penalty weighs as much as this many examples, so rare features stay near zero.
 _PRIOR_STRENGTH = 20
-_ITERATIONS = 20
+# Training stops when the loss improves by less than this share. The number of iterations only guards against a hang.
+_TOLERANCE = 1e-8
+_MAX_ITERATIONS = 10_000
+_RATED = {"shopper": SHOPPER, "campaign": CAMPAIGN}
+# A rate is pulled towards the overall one as if by this many more examples.
+_RATE_PRIOR = 20
+# A training example's rates come from the other folds of sessions, so that it never sees its own outcome.
+_FOLDS = 10
 # Every task sends back a whole gradient in every iteration, so it should have much to sum up.
 _EXAMPLES_PER_TASK = 250_000
 # Scores are cut to this many decimals, which hides the order in which tasks happened to add up.
 _DECIMALS = 5
 
 
+class Model(NamedTuple):
+    """A regression, and per rated key a table of the training period's `examples` and their `surplus` of outcomes."""
+
+    regression: PipelineModel
+    histories: dict[str, DataFrame]
+
+    @classmethod
+    def load(cls, spark: SparkSession, model_dir: str) -> "Model":
+        """Read the model that `train` saved."""
+        histories = {name: spark.read.parquet(f"{model_dir}/{name}") for name in _RATED}
+        return cls(PipelineModel.load(f"{model_dir}/regression"), histories)
+
+
 def train_and_score(
-    events: DataFrame, target: Target, split: datetime, output_dir: str, hash_bits: int = 16
+    events: DataFrame, target: Target, split: datetime, output_dir: str, hash_bits: int = 14
 ) -> DataFrame:
     """Train on the events before `split` and score the examples from it on.
 
     Writes `model`, `scores` and the held-out `quality` to the new folder `output_dir`, and returns
-    the scores: `seq`, the true label and the `probability`. Features share 2^`hash_bits` weights.
+    the scores: `seq`, the true label and the `probability`. Placements share 2^`hash_bits` weights.
     """
     earlier = F.col("ts") < split
-    train(examples(events.where(earlier), target), target, hash_bits).save(f"{output_dir}/model")
-    model = PipelineModel.load(f"{output_dir}/model")
+    train(examples(events.where(earlier), target), target, f"{output_dir}/model", hash_bits)
+    model = Model.load(events.sparkSession, f"{output_dir}/model")
     scores = write_table(score(model, examples(events.where(~earlier), target), target), f"{output_dir}/scores")
     write_table(quality(scores, target), f"{output_dir}/quality")
     return scores
 
 
 def examples(events: DataFrame, target: Target) -> DataFrame:
-    """The target's events that have all their ids, with their label and features."""
+    """The target's events that have all their ids, with their label and placement."""
     candidates = events.where(is_type(target.event_type) & known(*JOURNEY, "ts"))
     outcomes = events.where(is_type(target.outcome_type))
     labelled = flag_followed(candidates, outcomes, JOURNEY, target.window, target.label)
-    return labelled.select("seq", target.label, *(value.alias(name) for name, value in _features().items()))
+    return labelled.select("seq", *JOURNEY, target.label, *(value.alias(name) for name, value in _placement().items()))
 
 
-def train(labelled: DataFrame, target: Target, hash_bits: int = 16) -> PipelineModel:
-    """Fit the model. One featureless example of each class keeps it defined on empty or one-sided data."""
-    prior = labelled.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("double").alias("label"))
-    training = labelled.select(*_features(), F.col(target.label).cast("double").alias("label"))
-    hasher = FeatureHasher(inputCols=list(_features()), outputCol="features", numFeatures=2**hash_bits)
-    hashed = hasher.transform(training.unionByName(prior, allowMissingColumns=True)).select("features", "label")
-    with cached(hashed):
-        count = hashed.count()
-        regression = LogisticRegression(regParam=_PRIOR_STRENGTH / count, standardization=False, maxIter=_ITERATIONS)
-        return PipelineModel([hasher, regression.fit(hashed.coalesce(1 + count // _EXAMPLES_PER_TASK))])
+def train(labelled: DataFrame, target: Target, model_dir: str, hash_bits: int = 14) -> None:
+    """Fit the model until it converges, and save it to a new folder with the table `convergence`.
 
-
-def score(model: PipelineModel, labelled: DataFrame, target: Target) -> DataFrame:
+    One featureless example of each class keeps it defined on empty or one-sided data.
+    """
+    spark, features = labelled.sparkSession, [*_placement(), *_RATED]
+    with scratch_tables(spark) as keep:
+        fold = F.pmod(F.xxhash64(*VISIT), F.lit(_FOLDS))
+        training = labelled = keep(labelled.withColumns({"label": F.col(target.label).cast("int"), "fold": fold}))
+        overall = labelled.agg(F.avg("label")).first()[0] or 0.0
+        surplus = (F.sum("label") - overall * F.count("*")).alias("surplus")
+        for name, keys in _RATED.items():
+            history = labelled.groupBy(*keys).agg(F.count("*").alias("examples"), surplus)
+            folds = labelled.groupBy(*keys, "fold").agg(F.count("*").alias("own_examples"), surplus.alias("own_surplus"))
+            others = folds.join(write_table(history, f"{model_dir}/{name}"), list(keys)).selectExpr(
+                *keys, "fold", "examples - own_examples AS examples", "surplus - own_surplus AS surplus"
+            )
+            training = _with_rate(training, others, [*keys, "fold"], name)
+
+        prior = spark.range(2, numPartitions=1).toDF("label")
+        hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=2**hash_bits)
+        hashed = hasher.transform(training.select(*features, "label").unionByName(prior, allowMissingColumns=True))
+        with cached(hashed.select("features", "label")) as rows:
+            count = rows.count()
+            regression = LogisticRegression(
+                regParam=_PRIOR_STRENGTH / count, standardization=False, tol=_TOLERANCE, maxIter=_MAX_ITERATIONS
+            )
+            fitted = regression.fit(rows.coalesce(1 + count // _EXAMPLES_PER_TASK))
+    PipelineModel([hasher, fitted]).save(f"{model_dir}/regression")
+    iterations, loss = fitted.summary.totalIterations, fitted.summary.objectiveHistory[-1]
+    report = {"iterations": iterations, "loss": loss, "converged": iterations < _MAX_ITERATIONS}
+    write_table(spark.range(1).select(*(F.lit(v).alias(name) for name, v in report.items())), f"{model_dir}/convergence")
+
+
+def score(model: Model, labelled: DataFrame, target: Target) -> DataFrame:
     """Each example's `seq`, label and predicted `probability`."""
+    for name, keys in _RATED.items():
+        labelled = _with_rate(labelled, model.histories[name], keys, name)
     probability = F.round(vector_to_array(F.col("probability"))[1], _DECIMALS)
-    return model.transform(labelled).select("seq", target.label, probability.alias("probability"))
+    return model.regression.transform(labelled).select("seq", target.label, probability.alias("probability"))
 
 
 def quality(scores: DataFrame, target: Target) -> DataFrame:
@@ -107,16 +153,16 @@ def quality(scores: DataFrame, target: Target) -> DataFrame:
     )
 
 
-def _features() -> dict[str, Column]:
-    context = F.col("context")
+def _with_rate(rows: DataFrame, history: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Add by how many tenths the key's rate lies above the overall one; 0 for a key without a history."""
+    rate = F.coalesce(10 * F.col("surplus") / (F.col("examples") + _RATE_PRIOR), F.lit(0.0))
+    return attach(rows, history, keys).withColumn(name, rate).drop("examples", "surplus")
 
-    def within_tenant(column: str) -> Column:
-        return F.concat("tenant_id", F.lit("/"), column)
 
+def _placement() -> dict[str, Column]:
+    context = F.col("context")
     return {
         "tenant": F.col("tenant_id"),
-        "campaign": within_tenant("campaign_id"),
-        "shopper": within_tenant("user_id"),
         "page": context["page"],
         "slot": context["slot"],
         "device": context["device"],

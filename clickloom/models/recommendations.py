@@ -2,8 +2,11 @@
 
 The model is item-to-item nearest neighbours. Two products are related by the number of shoppers
 who went straight from one to the other, so a history of n interactions gives fewer than n pairs. A
-shopper's candidates are the neighbours of their products, and the most popular products they have
-not met, which guarantee a full list whenever the catalogue allows one.
+product's score for a shopper is its strongest link to any product they have met. The most popular
+products they have not met guarantee a full list whenever the catalogue allows one.
+
+Every link counts, yet a popular product's shoppers never meet all its links: who has met n products
+finds the best new ones among the first n + picks of any ranking.
 """
 
 from datetime import datetime
@@ -23,17 +26,11 @@ _PAIR = (*SHOPPER, "product_id")
 
 # Shoppers added to every product's audience, so that a move seen once says little.
 _SHRINKAGE = 3
-# Scores add up as whole billionths, so that their ranking never depends on the order of addition.
-_UNITS = 10**9
-# What being the most popular product adds to a score: enough to settle ties and to order the rest.
-_POPULARITY_BONUS = 1e-4
-# Equally popular products are ranked by id this far down, and by a hash of it below.
-_RANKED_BY_ID = 1_000
+# The score of the most popular product for a shopper who has no link to it.
+_POPULARITY_SCORE = 1e-4
 
 
-def recommend_products(
-    events: DataFrame, split: datetime, output_dir: str, picks: int = 5, neighbours: int = 20
-) -> DataFrame:
+def recommend_products(events: DataFrame, split: datetime, output_dir: str, picks: int = 5) -> DataFrame:
     """Recommend `picks` products to each shopper, learning only from interactions before `split`.
 
     Writes `recommendations` to the new folder `output_dir` and returns them. Beside them, `hits`
@@ -43,40 +40,36 @@ def recommend_products(
     training = interactions.where(F.col("ts") < split)
     met = materialize(training.select(*_PAIR).distinct())
     products = materialize(_rank_products(met))
-    popular = materialize(_popular_unmet(met, products, picks))
+    depths = materialize(met.groupBy(*SHOPPER).agg((F.count("*") + picks).alias("depth")))
+    popular = materialize(_popular_unmet(met, depths, products, picks))
 
-    bonus = F.floor(_POPULARITY_BONUS * _UNITS / F.col("rank"))
     related = (
-        met.join(_nearest_products(training, products, neighbours), list(_PRODUCT))
-        .select(*SHOPPER, F.col("neighbour").alias("product_id"), "score")
-        .unionByName(popular.select(*_PAIR, bonus.alias("score")))
+        _strongest_links(attach(met, depths, SHOPPER, "inner"), materialize(_rank_links(training, products)))
+        .unionByName(popular.select(*_PAIR, (_POPULARITY_SCORE / F.col("rank")).alias("score")))
         .groupBy(*_PAIR)
-        .agg(F.sum("score").alias("score"))
+        .agg(F.max("score").alias("score"))
         .join(met, list(_PAIR), "left_anti")
     )
     pick_rank = F.row_number().over(Window.partitionBy("user_id", "tenant_id").orderBy(F.desc("score"), "product_id"))
-    score = (F.col("score") / _UNITS).alias("score")
-    chosen = related.select(*SHOPPER, pick_rank.alias("pick_rank"), "product_id", score)
+    chosen = related.select(*SHOPPER, pick_rank.alias("pick_rank"), "product_id", "score")
     chosen = write_table(chosen.where(F.col("pick_rank") <= picks), f"{output_dir}/recommendations")
     write_table(_hits(chosen, popular, interactions.where(F.col("ts") >= split)), f"{output_dir}/hits")
     return chosen
 
 
 def _rank_products(met: DataFrame) -> DataFrame:
-    """Each product's `shoppers`, and its `rank` in its tenant from the most popular."""
-    products = materialize(met.groupBy(*_PRODUCT).agg(F.count("*").alias("shoppers")))
-    by_id = F.row_number().over(Window.partitionBy("tenant_id").orderBy(F.desc("shoppers"), "product_id"))
-    leaders = products.select(*_PRODUCT, by_id.alias("lead")).where(F.col("lead") <= _RANKED_BY_ID)
-    tie = F.coalesce("lead", F.shiftrightunsigned(F.xxhash64("product_id"), 2) + _RANKED_BY_ID + 1)
-    placed = attach(products, leaders, _PRODUCT).withColumns({"rarity": -F.col("shoppers"), "tie": tie})
-    ranked = SlicedOrder.of(placed, ["tenant_id"], "rarity", "tie").position(placed, "rank")
-    return ranked.select(*_PRODUCT, "shoppers", "rank")
-
-
-def _popular_unmet(met: DataFrame, products: DataFrame, picks: int) -> DataFrame:
-    """Each shopper's most popular new products; who has met n finds them in the first n + `picks` ranks."""
+    """Each product's `shoppers`, and its `rank` in its tenant from the most popular. Ties go by id."""
+    products = met.groupBy(*_PRODUCT).agg(F.count("*").alias("shoppers"))
+    order = ("tenant_id", F.desc("shoppers"), "product_id")
+    in_order = products.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = materialize(in_order.withColumn("place", F.monotonically_increasing_id()))
+    return SlicedOrder.of(placed, ["tenant_id"], "place").position(placed, "rank").drop("place")
+
+
+def _popular_unmet(met: DataFrame, depths: DataFrame, products: DataFrame, picks: int) -> DataFrame:
+    """Each shopper's most popular new products, from the ranks down to their `depth`."""
     best_first = Window.partitionBy("user_id", "tenant_id").orderBy("rank")
-    ranks = repeat_rows(met.groupBy(*SHOPPER).count(), F.col("count") + picks, "rank")
+    ranks = repeat_rows(depths, F.col("depth"), "rank")
     return (
         attach(ranks, products, ["tenant_id", "rank"], "inner")
         .join(met, list(_PAIR), "left_anti")
@@ -86,8 +79,16 @@ def _popular_unmet(met: DataFrame, products: DataFrame, picks: int) -> DataFrame
     )
 
 
-def _nearest_products(interactions: DataFrame, products: DataFrame, neighbours: int) -> DataFrame:
-    """Each product's closest `neighbour`s, scored by the share of its shoppers who moved between the two."""
+def _strongest_links(met: DataFrame, links: DataFrame) -> DataFrame:
+    """The neighbours of each shopper's products with their scores, down to the shopper's `depth`."""
+    degrees = links.groupBy(*_PRODUCT).agg(F.count("*").alias("degree"))
+    places = repeat_rows(attach(met, degrees, _PRODUCT, "inner"), F.least("depth", "degree"), "place")
+    linked = attach(places, links, [*_PRODUCT, "place"], "inner")
+    return linked.select(*SHOPPER, F.col("neighbour").alias("product_id"), "score")
+
+
+def _rank_links(interactions: DataFrame, products: DataFrame) -> DataFrame:
+    """Each product's `neighbour`s by `place`, scored by the share of its shoppers who moved between the two."""
     timed = interactions.select(*_PAIR, "seq", F.unix_micros("ts").alias("time"))
     moves = SlicedOrder.of(timed, SHOPPER, "time", "seq").previous(timed, "product_id", "previous")
     both_ways = F.stack(F.lit(2), "previous", "product_id", "product_id", "previous").alias("product_id", "neighbour")
@@ -98,9 +99,9 @@ def _nearest_products(interactions: DataFrame, products: DataFrame, neighbours:
         .agg(F.count_distinct("user_id").alias("movers"))
     )
     closest_first = Window.partitionBy(*_PRODUCT).orderBy(F.desc("movers"), "neighbour")
-    closest = links.withColumn("place", F.row_number().over(closest_first)).where(F.col("place") <= neighbours)
-    score = F.floor(F.col("movers") / (F.col("shoppers") + _SHRINKAGE) * _UNITS)
-    return attach(closest, products, _PRODUCT, "inner").select(*_PRODUCT, "neighbour", score.alias("score"))
+    score = (F.col("movers") / (F.col("shoppers") + _SHRINKAGE)).alias("score")
+    ranked = links.withColumn("place", F.row_number().over(closest_first))
+    return attach(ranked, products, _PRODUCT, "inner").select(*_PRODUCT, "neighbour", "place", score)
 
 
 def _hits(chosen: DataFrame, popular: DataFrame, held_out: DataFrame) -> DataFrame:

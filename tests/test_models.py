@@ -47,6 +47,7 @@ def test_propensity_on_the_held_out_weeks(spark, sample_dir, tmp_path, target, l
     assert area >= least_area and abs(probability.mean() - positive.mean()) <= most_bias
     report = (len(table), positive.mean(), probability.mean(), area)
     assert rows_of(spark.read.parquet(f"{tmp_path}/quality")) == [pytest.approx(report)]
+    assert spark.read.parquet(f"{tmp_path}/model/convergence").first().converged
 
 
 def test_later_outcomes_change_no_score(spark, awkward_dir, tmp_path):
@@ -127,6 +128,21 @@ def test_recommendations_are_fewer_only_when_the_catalogue_runs_out(spark, awkwa
     check_recommendations(spark, awkward_dir, str(tmp_path))
 
 
+def test_tied_products_go_by_id_at_every_rank_and_every_link_counts(spark, tmp_path):
+    products = [f"p{number:04}" for number in range(1_200)]
+    views = [("keen" if product < "p1000" else f"fan of {product}", product) for product in products]
+    views += [(f"mover {n}", product) for n in range(30) for product in ("hub", f"spoke{n:02}")]
+    views += [("regular", "hub"), *(("regular", f"spoke{n:02}") for n in range(25))]
+    events = [
+        ad_event(PRODUCT_VIEW, at(days=-1), tenant_id=str(product in products), user_id=user, product_id=product)
+        for user, product in views
+    ]
+    picks = rows_of(recommend_products(ad_events(spark, events), NOON, str(tmp_path)))
+    assert [product for _, user, _, product, _ in picks if user == "keen"] == products[1000:1005]
+    linked = [(product, score) for _, user, _, product, score in picks if user == "regular"]
+    assert linked == [(f"spoke{n}", pytest.approx(1 / 34)) for n in range(25, 30)]
+
+
 def test_forecast_beats_repeating_last_week(spark, sample_dir, tmp_path):
     sql = """SELECT tenant_id, campaign_id, ts::DATE, count(*) FROM ad_events
              WHERE event_type = 'AD_IMPRESSION' AND tenant_id || campaign_id || ts IS NOT NULL GROUP BY ALL"""
