@@ -4,6 +4,7 @@ Texts, token ids and span lists are reported as SHA-256 digests, which suits com
 """
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +42,21 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+REPEATED_BYTES_SQL = """
+WITH docs AS (SELECT doc_id, encode(coalesce(text, '')) AS data, octet_length(data) AS n_bytes FROM documents),
+bytes AS (
+    SELECT doc_id, place, hex(data[place:place]) AS byte,
+           if(place + 199 <= n_bytes, md5_number(data[place:place + 199]), NULL) AS content
+    FROM (SELECT *, unnest(range(1, n_bytes + 1)) AS place FROM docs)),
+counted AS (SELECT *, count(content) OVER (PARTITION BY content) > 1 AS repeats FROM bytes),
+judged AS (SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 199 PRECEDING) AS gone FROM counted),
+runs AS (SELECT *, gone AND NOT lag(gone, 1, false) OVER (PARTITION BY doc_id ORDER BY place) AS opens FROM judged)
+SELECT doc_id, n_bytes, count(*) FILTER (gone) AS n_removed, count(*) FILTER (opens) AS n_spans,
+       sha256(unhex(coalesce(string_agg(byte, '' ORDER BY place) FILTER (NOT gone), ''))) AS kept_sha256
+FROM docs LEFT JOIN runs USING (doc_id) GROUP BY ALL
+"""
+
+
 def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every document loses and keeps when runs of 13 words that an earlier one has are removed."""
     single_spaced = F.trim(F.regexp_replace("kept_text", r"[\t-\r ](?:[\t-\r ]++|(?<! ))", " "))
@@ -52,12 +68,42 @@ def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+REPEATED_WORDS_SQL = r"""
+WITH docs AS (SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents),
+placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs),
+windows AS (SELECT *, list(word) OVER (PARTITION BY doc_id ORDER BY place DESC ROWS 12 PRECEDING) AS content FROM placed),
+counted AS (SELECT *, len(content) = 13 AND doc_id > min(doc_id) OVER (PARTITION BY content) AS repeats FROM windows),
+judged AS (SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS gone FROM counted)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (gone) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), '')) AS kept_sha256
+FROM docs LEFT JOIN judged USING (doc_id) GROUP BY ALL
+"""
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group among those whose 4-word shingles have a Jaccard similarity of 0.85 or more."""
     grouped = group_near_duplicates(read_corpus_table(spark, data_dir), shingle_words=4, threshold=0.85)
     return grouped.select("doc_id", "n_shingles", "component_id")
 
 
+NEAR_DUPLICATE_GROUPS_SQL = rf"""
+WITH RECURSIVE docs AS (
+    SELECT doc_id, translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}') AS folded,
+           regexp_extract_all(folded, '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+shingles AS (
+    SELECT DISTINCT doc_id, unnest([words[i:i + 3] FOR i IN range(1, greatest(len(words) - 2, 2))]) AS shingle
+    FROM docs WHERE len(words) > 0),
+sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM docs LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
+held AS (FROM shingles JOIN sizes USING (doc_id)),
+links AS (
+    SELECT a.doc_id, b.doc_id AS other FROM held a JOIN held b USING (shingle)
+    GROUP BY 1, 2, a.n_shingles, b.n_shingles HAVING 100 * count(*) >= 85 * (a.n_shingles + b.n_shingles - count(*))),
+reached AS (SELECT doc_id, doc_id AS origin FROM docs UNION SELECT other, origin FROM reached JOIN links USING (doc_id))
+SELECT doc_id, n_shingles, min(origin) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
+"""
+
+
 def quality_model(spark: SparkSession, data_dir: str) -> LinearModel:
     """The quality classifier of a data folder. A third of the labels is held out to judge it by."""
     labels = read_corpus_table(spark, data_dir, "labels").where(~_held_out_for_quality())
