@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickloom import schemas
 from clickloom.functions.times import as_utc
-from clickloom.jobs import adhoc, archiving, metrics, publishing, sessions, tables
+from clickloom.jobs import adhoc, archiving, metrics, publishing, retention, sessions, tables
 from clickloom.models import forecast, propensity, recommendations, segments
-from clickloom.operators import insights, log_health, routing
+from clickloom.operators import insights, routing, scan_cost
 from clickloom.plans.catalog import run_query
 from clickloom.runtime import build_session
-from clickloom.sources.log import read_log
+from clickloom.sources.avro import decode_avro_records
+from clickloom.sources.log import ShardedLog
 from clickloom.sources.metric_store import MetricStore
 from clickloom.streaming import attribution as live_attribution
 from clickloom.streaming import insights as live_insights
@@ -54,6 +55,8 @@ def _one_of(**choices: object) -> Opener:
 _EVENTS = {"events": _parquet(schemas.AD_EVENT)}
 _REQUESTS = {"requests": _parquet(schemas.INSIGHT_REQUEST)}
 _SETTINGS = {"settings": _parquet(schemas.TENANT_SETTINGS)}
+_WRITER_SCHEMAS = {"writer_schemas": _parquet(schemas.WRITER_SCHEMA)}
+_LOG = {"log": ShardedLog}
 _STORES = {"metrics": tables.open_table, "events": tables.open_table}
 _RULE = {"rule": _one_of(end=routing.by_end, span=routing.by_span)}
 _TARGET = {"target": _one_of(click=propensity.CLICK, basket=propensity.BASKET)}
@@ -63,13 +66,19 @@ COMMANDS = {
     "publish": Command(publishing.publish_events, {"calls": _parquet(schemas.PUBLISH_CALL)}),
     "ingest": Command(publishing.ingest_ad_events, {"records": _parquet(schemas.AD_RECORD)}),
     "validate": Command(publishing.validate_events, _EVENTS),
-    "replay": Command(log_health.replay, {"log": read_log}),
+    "decode-avro": Command(decode_avro_records, {"records": _parquet(schemas.AVRO_RECORD)} | _WRITER_SCHEMAS),
+    "replay": Command(retention.replay_log, _LOG),
+    "trim": Command(retention.trim_log, _LOG),
+    "retained": Command(retention.retained_per_shard, _LOG),
+    "expired-folders": Command(retention.list_expired_folders, _LOG),
     "load-sessions": Command(sessions.load_sessions_by_week, {"events": _parquet(schemas.SHOPPER_EVENT)}),
     "merge-archive": Command(archiving.merge_into_archive, _EVENTS),
     "export": Command(archiving.export_tenant_events),
     "sql": Command(adhoc.query_archive),
+    "sql-batch": Command(adhoc.run_statements, {"statements": _parquet(schemas.ANALYST_STATEMENT)}),
     "ask": Command(metrics.ask),
     "answer": Command(insights.answer_requests, _REQUESTS | _STORES | _SETTINGS | _RULE),
+    "scan-cost": Command(scan_cost.scan_costs, _REQUESTS | _STORES),
     "build-and-answer": Command(metrics.build_stores_and_answer, _EVENTS | _REQUESTS | _SETTINGS),
     "backfill": Command(metrics.backfill_metrics, {"archived": tables.open_table, "store": MetricStore}),
     "sketch": Command(metrics.refresh_customer_sketches, {"archived": tables.open_table}),
@@ -77,7 +86,8 @@ COMMANDS = {
     "expire": Command(metrics.expire_store, {"store": MetricStore} | _SETTINGS),
     "show": Command(tables.open_table),
     "compact": Command(tables.compact_table),
-    "stream-insights": Command(live_insights.run_realtime_insights),
+    "stream-insights": Command(live_insights.run_realtime_insights, _WRITER_SCHEMAS),
+    "stream-intake": Command(intake.take_in_ad_events, _WRITER_SCHEMAS),
     "stream-updates": Command(live_insights.apply_metric_updates, {"snapshot": _parquet(schemas.METRIC)}),
     "stream-consume": Command(intake.consume_stream),
     "stream-archive": Command(intake.archive_ad_log),

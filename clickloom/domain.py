@@ -27,6 +27,8 @@ FACT_TYPES = {
     CLICK_TO_BASKET: "CAMPAIGN_CLICK_TO_BASKET",
 }
 METRIC_TYPES = tuple(FACT_TYPES)
+# The live flow also counts the clicks that have an impression.
+MATCHED_CLICKS = "matched_clicks"
 
 # The entries of an event's free-form context that reports know about.
 CONTEXT_FIELDS = ("page", "device", "referrer")
@@ -45,6 +47,8 @@ EVENT_IDENTITY = ("tenant_id", "event_type", "campaign_id", "product_id", "user_
 DEFAULT_STREAM = "input-event-stream"
 DEFAULT_PARTITION_KEY = "user-1"
 DEFAULT_SHARDS = 3
+LOG_PERIOD = timedelta(days=1)
+LOG_RETENTION = timedelta(hours=168)
 
 # Default business rules.
 SESSION_GAP = timedelta(minutes=30)

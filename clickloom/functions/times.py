@@ -12,10 +12,11 @@ MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 WEEK = timedelta(weeks=1)
+EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 _MAX_LONG = 2**63 - 1
 # Epoch milliseconds of the first and the last instant of the years 1 to 9999.
-_FIRST_MILLI, _LAST_MILLI = -62_135_596_800_000, 253_402_300_799_999
+FIRST_MILLI, LAST_MILLI = -62_135_596_800_000, 253_402_300_799_999
 
 
 def millis(duration: timedelta) -> int:
@@ -61,7 +62,7 @@ def saturating_add(value: str, amount: int) -> Column:
 
 def from_epoch_millis(value: str) -> Column:
     """The instant of an epoch millisecond count, or null outside the years 1 to 9999."""
-    return F.expr(f"if({value} BETWEEN {_FIRST_MILLI} AND {_LAST_MILLI}, timestamp_millis({value}), NULL)")
+    return F.expr(f"if({value} BETWEEN {FIRST_MILLI} AND {LAST_MILLI}, timestamp_millis({value}), NULL)")
 
 
 def floor_time(ts: str, step: timedelta) -> Column:

@@ -4,8 +4,9 @@ import re
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.errors import AnalysisException, ParseException
+from pyspark.errors import AnalysisException, ParseException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickloom.sources.archive import Archive
@@ -14,6 +15,9 @@ from clickloom.sources.tables import no_rows
 VIEW_NAME = "ad_events"
 MAX_RANGE_DAYS = 366
 
+_STATEMENT = ("statement_id", "tenant_id", "start_date", "end_date", "sql_text", "parameters")
+_STATEMENT_RESULT = "statement_id BIGINT, refusal STRING, label STRING, answer BIGINT"
+
 # The leaves of a plan that read no stored data, and the parts of one that run arbitrary code or tell about the host.
 _DATALESS_LEAVES = {"Range", "OneRowRelation", "LocalRelation", "ResolvedInlineTable", "CTERelationRef", "UnionLoopRef"}
 _REACHES_HOST = re.compile(
@@ -56,6 +60,30 @@ def query_archive(
     return session.sql(sql, arguments)
 
 
+def run_statements(statements: DataFrame, archive_dir: str, output_dir: str) -> DataFrame:
+    """Run a table of analysts' statements, each a Spark query of its own, and return their results or refusals.
+
+    A statement gives a `label` and an `answer`. One that is not allowed, or that fails, gets a single
+    row with the `refusal` instead and stops no other. Results go to the new folder `output_dir`.
+    """
+    spark, schema = statements.sparkSession, StructType.fromDDL(_STATEMENT_RESULT)
+
+    def save(rows: DataFrame, number: int) -> None:
+        rows.withColumn("statement_id", F.lit(number)).to(schema).write.mode("append").parquet(output_dir)
+
+    no_rows(spark, schema).write.parquet(output_dir)
+    for number, tenant_id, first_day, last_day, sql, parameters in statements.select(*_STATEMENT).toLocalIterator():
+        try:
+            if not (tenant_id and first_day and last_day):
+                raise PermissionError("A query needs a tenant and both ends of its range.")
+            result = query_archive(spark, archive_dir, sql, tenant_id, first_day, last_day, parameters)
+            save(result.selectExpr("string(label) AS label", "bigint(answer) AS answer"), number)
+        except (PermissionError, PySparkException) as error:
+            refusal = str(error) if isinstance(error, PermissionError) else f"The query failed: {error.getCondition()}."
+            save(spark.range(1).select(F.lit(refusal).alias("refusal")), number)
+    return spark.read.schema(schema).parquet(output_dir)
+
+
 def _check_confined(session: SparkSession, sql: str, arguments: dict, schema: StructType) -> None:
     """Have Spark resolve the query against a view without data; whatever it still reads is off limits."""
     no_rows(session, schema).createTempView(VIEW_NAME)

@@ -1,17 +1,19 @@
 """Bring events in: publish payloads to the log, and validate ad events on the way."""
 
+from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.domain import CAMPAIGN, DEFAULT_PARTITION_KEY, DEFAULT_SHARDS
+from clickloom import schemas
+from clickloom.domain import CAMPAIGN, DEFAULT_PARTITION_KEY, DEFAULT_SHARDS, LOG_PERIOD
 from clickloom.functions.events import ad_event_fault, is_missing
 from clickloom.functions.sharding import campaign_key
 from clickloom.operators.decoding import accepted, decode_ad_records, rejected
 from clickloom.operators.ordering import SlicedOrder
 from clickloom.runtime import cached
-from clickloom.sources.log import append_records, read_log
+from clickloom.sources.log import ShardedLog, with_shard
 from clickloom.sources.tables import write_table
 
 AD_STREAM = "ad-event-stream"
@@ -29,7 +31,11 @@ class Outcome(NamedTuple):
 
 
 def publish_events(
-    calls: DataFrame, log_dir: str, shard_count: int = DEFAULT_SHARDS, refused_dir: str | None = None
+    calls: DataFrame,
+    log_dir: str,
+    shard_count: int = DEFAULT_SHARDS,
+    refused_dir: str | None = None,
+    period: timedelta = LOG_PERIOD,
 ) -> Outcome:
     """Append each call's payload, unchecked and unchanged, to the stream it names.
 
@@ -41,9 +47,9 @@ def publish_events(
     key = F.when(is_missing("partition_key"), DEFAULT_PARTITION_KEY).otherwise(F.col("partition_key"))
     records = accepted(checked).withColumn("partition_key", key)
     records = records.withColumnsRenamed({"call_id": "seq", "received_ts": "arrival_ts"})
-    append_records(records, log_dir, shard_count, order=("arrival_ts", "seq"))
-    refused = _quarantine(checked, refused_dir or f"{log_dir}/_refused/calls")
-    return Outcome(read_log(calls.sparkSession, log_dir), refused)
+    log = ShardedLog(calls.sparkSession, log_dir, period)
+    log.append(with_shard(records, shard_count), order=("arrival_ts", "seq"))
+    return Outcome(log.read(), _quarantine(checked, refused_dir or f"{log_dir}/_refused/calls"))
 
 
 def with_key_positions(log: DataFrame) -> DataFrame:
@@ -59,20 +65,26 @@ def ingest_ad_events(
     shard_count: int = DEFAULT_SHARDS,
     quarantine_dir: str | None = None,
     stream_name: str = AD_STREAM,
+    period: timedelta = LOG_PERIOD,
 ) -> Outcome:
     """Append the valid ad event payloads to the log, keyed so that a campaign stays in one shard.
 
     The others go to `quarantine_dir`, by default the log's `_refused` folder.
     """
     decoded = decode_ad_records(records).select("seq", "arrival_ts", "payload", *CAMPAIGN, "reject_reason")
+    log = ShardedLog(records.sparkSession, log_dir, period)
     with cached(decoded) as checked:
         valid = accepted(checked).withColumn("campaign_id", F.nullif("campaign_id", F.lit("")))
-        key = campaign_key(F.col("tenant_id"), F.col("campaign_id"))
-        keyed = valid.withColumns({"stream_name": F.lit(stream_name), "partition_key": key})
-        append_records(keyed, log_dir, shard_count, order=("seq",), headers=CAMPAIGN)
+        log.append(keyed_by_campaign(valid, shard_count, stream_name))
         quarantined = _quarantine(checked.drop(*CAMPAIGN), quarantine_dir or f"{log_dir}/_refused/ad_events")
-    log = read_log(records.sparkSession, log_dir, CAMPAIGN)
-    return Outcome(log.where(F.col("stream_name") == stream_name), quarantined)
+    published = log.read(schema=f"{schemas.LOG_RECORD}, tenant_id STRING, campaign_id STRING")
+    return Outcome(published.where(F.col("stream_name") == stream_name), quarantined)
+
+
+def keyed_by_campaign(events: DataFrame, shard_count: int, stream_name: str = AD_STREAM) -> DataFrame:
+    """Make ad events records of a stream, so that a tenant's campaign has one key. An empty campaign is none."""
+    key = campaign_key(F.col("tenant_id"), F.nullif("campaign_id", F.lit("")))
+    return with_shard(events.withColumns({"stream_name": F.lit(stream_name), "partition_key": key}), shard_count)
 
 
 def validate_events(events: DataFrame, valid_dir: str, quarantine_dir: str) -> Outcome:

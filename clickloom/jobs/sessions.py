@@ -11,8 +11,9 @@ from clickloom.operators.sessions import as_summaries
 from clickloom.sources.session_store import SessionStore
 from clickloom.sources.versioned import Batch
 
-# Loads are numbered by the ordinal of their Monday.
+# A load is numbered by its last record: the epoch microsecond of its arrival, followed by the 64 bits of its `seq`.
 _WRITER = "weekly-load"
+_SEQ_VALUES = 2**64
 
 
 def load_sessions_by_week(
@@ -20,17 +21,20 @@ def load_sessions_by_week(
 ) -> DataFrame:
     """Merge shopper events into the session table, one UTC week of arrivals at a time, oldest first.
 
-    The table remembers its last week, so a run skips what is loaded and goes on after a stop. A
-    week is loaded once and must be complete: give `before` to leave out weeks that end after that
-    day begins. Returns the table, with the Monday of each session's `last_load`.
+    The table remembers the last record that it has, so a run skips what is loaded and goes on after
+    a stop, also in the middle of a week. Give `before` to leave out weeks that end after that day
+    begins. Returns the table, with the Monday of each session's `last_load`.
     """
     store = SessionStore(events.sparkSession, sessions_dir, gap)
     arrival = F.col("arrival_ts")
-    if (last_monday := store.table.last_number(_WRITER)) > 0:
-        events = events.where(arrival >= midnight(date.fromordinal(last_monday) + WEEK))
-    for (monday,) in sorted(events.select(utc_week("arrival_ts")).distinct().collect()):
+    if (loaded := store.table.last_number(_WRITER)) >= 0:
+        time, seq = divmod(loaded, _SEQ_VALUES)
+        since = F.timestamp_micros(F.lit(time))
+        events = events.where((arrival >= since) & ((arrival > since) | (F.col("seq") > seq - _SEQ_VALUES // 2)))
+    weeks = events.groupBy(utc_week("arrival_ts")).agg(F.max(F.struct(F.unix_micros(arrival), "seq")))
+    for monday, (time, seq) in sorted(weeks.collect()):
         if before is None or monday + WEEK <= before:
             load = events.where((arrival >= midnight(monday)) & (arrival < midnight(monday + WEEK)))
-            store.merge(load, Batch(_WRITER, monday.toordinal()))
+            store.merge(load, Batch(_WRITER, time * _SEQ_VALUES + seq + _SEQ_VALUES // 2))
     columns = ("user_id", "session_start", "session_end", "event_count", "view_count", "click_count", "last_load")
     return as_summaries(store.read().withColumn("last_load", utc_week("last_arrival")), columns)

@@ -1,13 +1,24 @@
 """Look at and tidy any table that the jobs keep."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
+from clickloom.sources.folders import Folder
+from clickloom.sources.keyed import REVISION, KeyedTable
+from clickloom.sources.session_store import SessionStore
 from clickloom.sources.versioned import VersionedTable
 
 
 def open_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """Read a table that a job has written, such as an archive, a store or a quarantine."""
-    return VersionedTable(spark, table_dir).read()
+    if not Folder(spark, table_dir).glob("versions"):
+        return spark.read.parquet(table_dir)
+    table = VersionedTable(spark, table_dir)
+    if table.partition_by == ["end_day"]:
+        # Any gap up to the job's own gives the same sessions.
+        return SessionStore(spark, table_dir, gap=timedelta(milliseconds=1)).read()
+    return KeyedTable(spark, table_dir).read() if REVISION in table.schema.names else table.read()
 
 
 def compact_table(spark: SparkSession, table_dir: str, max_writes: int = 1) -> list[str]:

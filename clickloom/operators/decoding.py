@@ -12,7 +12,7 @@ from clickloom.runtime import spread
 
 MALFORMED = "malformed"
 
-_AD_TEXT_FIELDS = (*JOURNEY, "product_id", "event_type")
+AD_TEXT_FIELDS = (*JOURNEY, "product_id", "event_type")
 
 
 def decode_shopper_records(records: DataFrame, strict: bool = False) -> DataFrame:
@@ -60,7 +60,7 @@ def decode_ad_records(records: DataFrame) -> DataFrame:
     A record that is rejected but not malformed keeps the fields that could be read.
     """
     body = F.col("_body")
-    fields = {name: body[name] for name in _AD_TEXT_FIELDS}
+    fields = {name: body[name] for name in AD_TEXT_FIELDS}
     return (
         _computed_once(spread(records), "_body", json_record(F.col("payload"), schemas.AD_PAYLOAD))
         .withColumns({**fields, "context": last_entry_wins(body["context"])})
@@ -75,7 +75,7 @@ def unpack_context(events: DataFrame) -> DataFrame:
     context = F.col("context")
     return events.select(
         "seq",
-        *_AD_TEXT_FIELDS,
+        *AD_TEXT_FIELDS,
         "ts",
         *(context[name].alias(name) for name in CONTEXT_FIELDS),
         F.array_size(F.map_keys(context)).alias("context_size"),

@@ -1,6 +1,6 @@
 """The days that the ready-made queries are about."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from clickloom.functions.times import DAY, WEEK, midnight
 
@@ -9,3 +9,6 @@ TODAY = date(2025, 5, 31)
 # Models hold out the last two weeks, today included, and the forecast covers the last one.
 HELD_OUT_FROM = midnight(TODAY + DAY - 2 * WEEK)
 FORECAST_FROM = TODAY + DAY - WEEK
+
+# The queries publish two months at once, so their logs have long periods.
+BULK_PERIOD = timedelta(weeks=1)

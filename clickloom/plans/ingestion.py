@@ -6,19 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.domain import CAMPAIGN, DEFAULT_STREAM
-from clickloom.functions.times import midnight
-from clickloom.jobs import publishing
+from clickloom.functions.times import DAY, as_utc, midnight
+from clickloom.jobs import publishing, retention
 from clickloom.operators import decoding, log_health
+from clickloom.plans.dates import BULK_PERIOD
 from clickloom.plans.shared_sql import AD_EVENT_FAULT, AD_RECORDS, SHOPPER_RECORDS
 from clickloom.runtime import new_workspace
-from clickloom.sources.tables import read_table
+from clickloom.sources.avro import UNKNOWN_SCHEMA, decode_avro_records
+from clickloom.sources.log import ShardedLog
+from clickloom.sources.tables import read_table, read_tables
 
 _KEY_HASH = "('0x' || left(md5(partition_key), 8))::BIGINT"
 
 
 def publish_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all calls to a sharded log; return its records with their shard and place under their key."""
-    log = publishing.publish_events(read_table(spark, data_dir, "publish_calls"), new_workspace(spark, "log")).accepted
+    calls = read_table(spark, data_dir, "publish_calls")
+    log = publishing.publish_events(calls, new_workspace(spark, "log"), period=BULK_PERIOD).accepted
     return publishing.with_key_positions(log).select(
         F.col("seq").alias("call_id"), "stream_name", "partition_key", "payload", "key_position", "shard"
     )
@@ -37,7 +41,8 @@ FROM records
 
 def ingest_ad_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate ad payloads into a log keyed by campaign; return each record's shard or reason for quarantine."""
-    outcome = publishing.ingest_ad_events(read_table(spark, data_dir, "ad_log"), new_workspace(spark, "ad-log"))
+    records = read_table(spark, data_dir, "ad_log")
+    outcome = publishing.ingest_ad_events(records, new_workspace(spark, "ad-log"), period=BULK_PERIOD)
     return outcome.combined().select("seq", "reject_reason", *CAMPAIGN, "partition_key", "shard")
 
 
@@ -84,6 +89,36 @@ FROM ad_records WHERE body IS NOT NULL
 """
 
 
+def decode_avro_ad_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every readable Avro datum of the log as the same typed columns, whichever schema its producer wrote with."""
+    decoded = decode_avro_records(*read_tables(spark, data_dir, "ad_avro_log", "avro_schemas"))
+    is_unreadable = F.col("reject_reason").isin(UNKNOWN_SCHEMA, decoding.MALFORMED)
+    return decoding.unpack_context(decoded.where(~F.coalesce(is_unreadable, F.lit(False))))
+
+
+def log_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grow a log in two loads and trim it to a week after each; report per shard what went and what can be replayed."""
+    records, shard = read_table(spark, data_dir, "shopper_log"), ["stream_name", "shard"]
+    log = ShardedLog(spark, new_workspace(spark, "retained-log"), DAY)
+    first_trim, second_trim = as_utc("2025-05-20T12:30"), as_utc("2025-05-31T12:30")
+    log.append(records.where(F.col("arrival_ts") < first_trim))
+    first = retention.trim_log(log, first_trim).withColumnRenamed("expired", "expired_first")
+    log.append(records.where(F.col("arrival_ts") >= first_trim))
+    second = retention.trim_log(log, second_trim).withColumnRenamed("expired", "expired_second")
+    report = first.join(second, shard, "full").join(retention.retained_per_shard(log), shard, "full")
+    return report.fillna(0, ["expired_first", "expired_second", "kept_records", "kept_bytes"])
+
+
+LOG_RETENTION_JOB_SQL = """
+SELECT stream_name, shard, count(*) FILTER (early) AS expired_first,
+       count(*) FILTER (NOT early AND NOT kept) AS expired_second, count(*) FILTER (kept) AS kept_records,
+       coalesce(sum(strlen(payload)) FILTER (kept), 0)::BIGINT AS kept_bytes, min(seq) FILTER (kept) AS first_seq,
+       max(seq) FILTER (kept) AS last_seq, min(arrival_ts) FILTER (kept) AS oldest_arrival
+FROM (SELECT *, arrival_ts < '2025-05-13 12:30:00' AS early, arrival_ts >= '2025-05-24 12:30:00' AS kept FROM shopper_log)
+GROUP BY ALL
+"""
+
+
 def validate_ad_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split typed ad events into a valid table and a quarantine; return the verdicts per tenant and day."""
     workspace = new_workspace(spark, "validation")

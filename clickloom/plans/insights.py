@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickloom.domain import CLICK_TO_BASKET, CLICKS, IMPRESSIONS
 from clickloom.jobs.metrics import build_stores_and_answer, refresh_customer_sketches
 from clickloom.operators import insights, routing
+from clickloom.operators.scan_cost import scan_costs
 from clickloom.plans.dates import TODAY
 from clickloom.plans.shared_sql import facts_of
 from clickloom.runtime import new_workspace
@@ -146,3 +147,25 @@ SELECT request_id, if(end_date < '2025-05-01', 'historical', 'recent') AS route_
        if(route_by_end = route_by_span, 0, DATE '2025-05-01' - start_date) AS uncovered_days
 FROM insight_requests
 """
+
+
+def request_scan_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The partitions and rows of the archive that each request would scan, and whether that is over a twentieth."""
+    requests, events = read_tables(spark, data_dir, "insight_requests", "ad_events")
+    return scan_costs(requests, events).select("request_id", "partition_count", "scan_rows", "over_budget")
+
+
+REQUEST_SCAN_COST_SQL = """
+WITH partitions AS (
+    SELECT tenant_id, date_trunc('hour', ts) AS hour, event_type, count(*) AS size
+    FROM ad_events WHERE tenant_id <> '' AND ts IS NOT NULL GROUP BY ALL)
+SELECT request_id, count(size) AS partition_count, coalesce(sum(size), 0)::BIGINT AS scan_rows,
+       coalesce(20 * sum(size) > (SELECT sum(size) FROM partitions), false) AS over_budget
+FROM insight_requests request LEFT JOIN partitions
+  ON partitions.tenant_id = request.tenant_id
+ AND hour::DATE BETWEEN coalesce(start_date, '-infinity') AND coalesce(end_date, 'infinity')
+ AND CASE metric_type WHEN 'impressions' THEN event_type = 'AD_IMPRESSION'
+                      WHEN 'clicks' THEN event_type = 'AD_CLICK'
+                      WHEN 'click_to_basket' THEN event_type IN ('AD_CLICK', 'ADD_TO_CART') END
+GROUP BY request_id
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickloom.domain import AD_CLICK, AD_IMPRESSION, RECENT_DAYS
 from clickloom.functions.events import known
 from clickloom.functions.times import DAY, midnight
-from clickloom.jobs.adhoc import query_archive
+from clickloom.jobs.adhoc import query_archive, run_statements
 from clickloom.jobs.archiving import export_tenant_events, merge_into_archive
 from clickloom.jobs.metrics import backfill_metrics, expire_store
 from clickloom.operators import metric_reports
@@ -198,3 +198,9 @@ WHERE tenant_id = 'retail-01' AND event_type IN ('AD_IMPRESSION', 'AD_CLICK')
   AND ts::DATE BETWEEN '2024-05-31' AND '2025-05-31'
 GROUP BY ALL
 """
+
+
+def analyst_statement_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run every statement that analysts submitted, each confined to its tenant and days, or say why not."""
+    statements = read_table(spark, data_dir, "analyst_statements")
+    return run_statements(statements, _archived_events(spark, data_dir), new_workspace(spark, "statements"))

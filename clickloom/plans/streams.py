@@ -1,14 +1,16 @@
 """The stream jobs, each run over a whole table as its log."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.domain import CAMPAIGN, JOURNEY
-from clickloom.functions.times import midnight
+from clickloom.functions.times import midnight, utc_date
 from clickloom.jobs.archiving import archive_inventory
-from clickloom.plans.dates import TODAY
+from clickloom.operators.decoding import AD_TEXT_FIELDS
+from clickloom.plans.dates import BULK_PERIOD, TODAY
 from clickloom.plans.shared_sql import (
     AD_RECORDS,
     ON_TIME,
@@ -25,6 +27,7 @@ from clickloom.streaming import attribution, insights, intake, metrics, sessions
 from clickloom.streaming.runner import Pace
 
 TO_THE_END = Pace(drain=True)
+_LEAST_FILES_PER_BATCH = 20
 
 _TIMELY = f"timely AS (FROM ad_events WHERE {ON_TIME})"
 _SUBSCRIBED = f"{SHOPPER_RECORDS}, subscribed AS (FROM shopper_records WHERE stream_name = 'input-event-stream')"
@@ -107,7 +110,7 @@ FROM ad_records WHERE reject_reason IS NULL GROUP BY ALL
 def stream_drop_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove producer retries from the stream of ad events, so that each event counts once."""
     folders = _folders(spark, "stream_drop_retries")
-    kept = intake.drop_retries(spark, table_path(data_dir, "ad_events"), *folders)
+    kept = intake.drop_retries(spark, table_path(data_dir, "ad_events"), *folders, pace=TO_THE_END)
     return kept.select("seq", *CAMPAIGN, "user_id", "event_type", "ts")
 
 
@@ -205,10 +208,14 @@ def stream_approx_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def realtime_insights_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole real-time flow from the ad log, and return the recent metric store it leaves."""
+    """Run the whole real-time flow from the ad log, and return the daily totals of its recent store."""
     folders = _folders(spark, "realtime_insights_job")
     log = table_path(data_dir, "ad_log")
-    return insights.run_realtime_insights(spark, log, *folders, TODAY, pace=TO_THE_END)
+    totals = insights.run_realtime_insights(
+        spark, log, *folders, TODAY, pace=TO_THE_END, lookback=None, period=BULK_PERIOD
+    )
+    days = totals.where(F.col("grain") == "day")
+    return days.select(*CAMPAIGN, utc_date("window_start").alias("metric_date"), "metric_type", "metric_value")
 
 
 REALTIME_INSIGHTS_JOB_SQL = f"""
@@ -218,6 +225,32 @@ FROM facts WHERE metric_date >= '2025-05-01' GROUP BY ALL
 """
 
 
+def mixed_format_intake_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take in the JSON and the Avro ad records; return each one as archived, or with the reason for its quarantine."""
+    output, checkpoint = _folders(spark, "mixed_format_intake_job")
+    inputs = [table_path(data_dir, name) for name in ("ad_log", "ad_avro_log")]
+    writer_schemas = read_table(spark, data_dir, "avro_schemas")
+    outcome = intake.take_in_ad_events(
+        spark, *inputs, writer_schemas, f"{output}/log", f"{output}/archive", checkpoint, period=BULK_PERIOD
+    )
+    return outcome.combined().select("source_format", "seq", "reject_reason", *AD_TEXT_FIELDS, "ts", "dt")
+
+
+def producers_to_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the flow from JSON and Avro producers in several batches, matching impressions; return the recent store."""
+    files_per_batch = max(int(spark.conf.get("spark.sql.shuffle.partitions")) // 2, _LEAST_FILES_PER_BATCH)
+    return insights.run_realtime_insights(
+        spark,
+        table_path(data_dir, "ad_log"),
+        *_folders(spark, "producers_to_store_job"),
+        TODAY,
+        pace=replace(TO_THE_END, files_per_batch=files_per_batch),
+        avro_log=table_path(data_dir, "ad_avro_log"),
+        writer_schemas=read_table(spark, data_dir, "avro_schemas"),
+        period=BULK_PERIOD,
+    )
+
+
 def metric_store_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start a metric store from its snapshot, upsert the stream of new totals, and return the store."""
     folders = _folders(spark, "metric_store_upsert_job")

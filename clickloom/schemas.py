@@ -3,7 +3,10 @@
 # Records of the sharded log. `seq` is unique and `arrival_ts` is the log's own clock.
 LOG_RECORD = "seq BIGINT, arrival_ts TIMESTAMP, stream_name STRING, shard INT, partition_key STRING, payload STRING"
 AD_RECORD = "seq BIGINT, arrival_ts TIMESTAMP, producer STRING, payload STRING"
+AVRO_RECORD = "seq BIGINT, arrival_ts TIMESTAMP, schema_id BIGINT, payload BINARY"
+WRITER_SCHEMA = "schema_id BIGINT, schema_json STRING"
 QUARANTINED_RECORD = "seq BIGINT, arrival_ts TIMESTAMP, payload STRING, reject_reason STRING"
+QUARANTINED_AD_RECORD = f"{QUARANTINED_RECORD}, source_format STRING, schema_id BIGINT, avro_payload BINARY"
 PUBLISH_CALL = "call_id BIGINT, received_ts TIMESTAMP, stream_name STRING, partition_key STRING, payload STRING"
 
 # Payloads. `eventTime` is a variant so that a value of the wrong type differs from an absent one.
@@ -21,6 +24,8 @@ AD_EVENT = (
     "session_id STRING, product_id STRING, ts TIMESTAMP, event_type STRING, "
     "context MAP<STRING,STRING>, amount DECIMAL(18,2)"
 )
+# Each format numbers its records for itself.
+SOURCED_AD_EVENT = f"{AD_EVENT}, source_format STRING"
 SITE_EVENT = "event_id BIGINT, ts TIMESTAMP, user_id BIGINT, event_type STRING"
 
 AD_SESSION = (
@@ -31,11 +36,18 @@ FACT = (
     "seq BIGINT, fact_type STRING, tenant_id STRING, campaign_id STRING, user_id STRING, session_id STRING, "
     "ts TIMESTAMP"
 )
+LIVE_FACT = f"{FACT}, impression_seq BIGINT, impression_ts TIMESTAMP, clock_ts TIMESTAMP"
+TOTAL_KEY = "grain STRING, tenant_id STRING, campaign_id STRING, window_start TIMESTAMP, metric_type STRING"
+TOTAL = f"{TOTAL_KEY}, metric_value BIGINT"
 METRIC = "tenant_id STRING, campaign_id STRING, metric_date DATE, metric_type STRING, metric_value BIGINT"
 METRIC_UPDATE = f"update_id BIGINT, emitted_ts TIMESTAMP, {METRIC}"
 INSIGHT_REQUEST = (
     "request_id BIGINT, tenant_id STRING, campaign_id STRING, metric_type STRING, start_date DATE, end_date DATE"
 )
+ANALYST_STATEMENT = (
+    "statement_id BIGINT, tenant_id STRING, start_date DATE, end_date DATE, sql_text STRING, "
+    "parameters MAP<STRING,STRING>"
+)
 SPEND_LINE = "spend_id BIGINT, tenant_id STRING, campaign_id STRING, spend_date DATE, spend DECIMAL(18,2)"
 TENANT_SETTINGS = (
     "tenant_id STRING, recent_days INT, attribution_minutes INT, max_range_days INT, events_per_minute INT"
@@ -43,8 +55,11 @@ TENANT_SETTINGS = (
 
 # The tables of a data folder, each stored as `<name>.parquet`.
 TABLES = {
+    "ad_avro_log": AVRO_RECORD,
     "ad_events": AD_EVENT,
     "ad_log": AD_RECORD,
+    "analyst_statements": ANALYST_STATEMENT,
+    "avro_schemas": WRITER_SCHEMA,
     "campaign_spend": SPEND_LINE,
     "events": SITE_EVENT,
     "insight_requests": INSIGHT_REQUEST,

@@ -23,10 +23,12 @@ class Archive:
     Files are sorted by type and campaign, so that a scan for one of them skips most row groups.
     """
 
-    def __init__(self, spark: SparkSession, path: str, levels: Sequence[str] = DAY_LEVELS):
+    def __init__(
+        self, spark: SparkSession, path: str, levels: Sequence[str] = DAY_LEVELS, events: str = schemas.AD_EVENT
+    ):
         if tuple(levels[:2]) != DAY_LEVELS or not set(levels) <= set(ALL_LEVELS):
             raise ValueError(f"Partition levels are {DAY_LEVELS}, then any of {ALL_LEVELS[2:]}; not {levels}.")
-        schema = f"{schemas.AD_EVENT}, dt DATE, hour STRING"
+        schema = f"{events}, dt DATE, hour STRING"
         self.table = VersionedTable(spark, path, schema, levels, sort_by=("event_type", "campaign_id", "ts"))
 
     @classmethod
@@ -64,17 +66,19 @@ class Archive:
         """Add the events whose `seq` is not archived yet, and return the `rows_added` per partition.
 
         Only the replay's own partitions are searched. Those that gain rows are rewritten compactly
-        and swapped in together; all others keep their files.
+        and swapped in together; all others keep their files. In an archive of several formats, an
+        event is known by its `seq` and its `source_format`.
         """
         replay, levels = _with_levels(replay), self.table.partition_by
-        fresh = replay.join(self.table.read(self.table.partitions_of(replay)), "seq", "left_anti")
-        counts = (F.count_distinct("seq").alias("rows_added"), F.count("*").alias("rows_offered"))
+        record = [name for name in ("seq", "source_format") if name in self.table.schema.names]
+        fresh = replay.join(self.table.read(self.table.partitions_of(replay)), record, "left_anti")
+        counts = (F.count_distinct(*record).alias("rows_added"), F.count("*").alias("rows_offered"))
         gains = materialize(fresh.groupBy(*levels).agg(*counts))
         gained = self.table.partitions_of(gains)
         if gained:
             # Sorting whole events by `seq` is costly, and needed only if the replay repeats itself.
             if not gains.where("rows_offered > rows_added").isEmpty():
-                fresh = fresh.dropDuplicates(["seq"])
+                fresh = fresh.dropDuplicates(record)
             self.table.replace(self.table.read(gained).unionByName(fresh, allowMissingColumns=True), gained)
         return gains.drop("rows_offered")
 

@@ -1,12 +1,22 @@
-"""Ad events that producers deliver as Avro container files."""
+"""Ad events that producers deliver as Avro: in container files, or as one datum per log record."""
 
 import json
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickloom import schemas
+from clickloom.functions.datums import Instant, Reader, read_datum, reader_of
+from clickloom.functions.events import ad_event_fault
+from clickloom.functions.times import FIRST_MILLI, LAST_MILLI
+from clickloom.operators.decoding import AD_TEXT_FIELDS, MALFORMED
+from clickloom.runtime import spread
+
+UNKNOWN_SCHEMA = "unknown_schema"
+# Every task gets all writer schemas.
+MAX_WRITER_SCHEMAS = 10_000
 
 # Spark ships this reader; only its short name "avro" needs an extra module.
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
@@ -37,6 +47,36 @@ AD_EVENT_AVRO_SCHEMA = json.dumps(
 )
 
 
+def decode_avro_records(records: DataFrame, writer_schemas: DataFrame, column: str = "payload") -> DataFrame:
+    """Add the eight fields of the ad event in each record's datum, and `reject_reason`, as for JSON payloads.
+
+    A record's `schema_id` names its row of `writer_schemas`. Fields are matched by name: absent ones
+    are null, unknown ones are skipped, and numbers count as their text. A datum is malformed unless
+    it is exactly one valid value of its schema, and a time outside the years 1 to 9999 is missing.
+    """
+    known_schemas = dict(writer_schemas.select("schema_id", "schema_json").limit(MAX_WRITER_SCHEMAS + 1).collect())
+    if len(known_schemas) > MAX_WRITER_SCHEMAS:
+        raise ValueError(f"There are more than {MAX_WRITER_SCHEMAS} writer schemas.")
+    text_fields = dict.fromkeys([*AD_TEXT_FIELDS, "fault"], pa.string())
+    body_type = pa.struct({**text_fields, "context": pa.map_(pa.string(), pa.string()), "micros": pa.int64()})
+
+    @F.arrow_udf(", ".join([*(f"{name} STRING" for name in text_fields), "context MAP<STRING,STRING>, micros BIGINT"]))
+    def read_ad_datums(schema_ids: pa.Array, payloads: pa.Array) -> pa.Array:
+        ids = schema_ids.to_pylist()
+        readers = {id_: reader_of(json.loads(known_schemas[id_])) for id_ in known_schemas.keys() & ids}
+        return pa.array(list(map(_ad_event, map(readers.get, ids), payloads.to_pylist())), body_type)
+
+    body = F.col("_body")
+    return (
+        spread(records)
+        .withColumn("_body", read_ad_datums("schema_id", column))
+        .withColumns({name: body[name] for name in (*AD_TEXT_FIELDS, "context")})
+        .withColumn("ts", F.timestamp_micros(body["micros"]))
+        .withColumn("reject_reason", F.coalesce(body["fault"], ad_event_fault()))
+        .drop("_body")
+    )
+
+
 def read_avro_events(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
     """Read Avro files as the same typed events that JSON payloads decode to.
 
@@ -56,3 +96,24 @@ def write_avro_events(events: DataFrame, path: str) -> None:
     """Write typed ad events to a new folder of Avro files, as a producer would."""
     writer = events.withColumnRenamed("ts", "timestamp").select(*_FIELD_TYPES).write.format(AVRO_FORMAT)
     writer.option("avroSchema", AD_EVENT_AVRO_SCHEMA).save(path)
+
+
+def _ad_event(reader: Reader | None, payload: bytes | None) -> dict:
+    if reader is None:
+        return {"fault": UNKNOWN_SCHEMA}
+    try:
+        record = read_datum(reader, payload or b"")
+    except ValueError:
+        return {"fault": MALFORMED}
+    record = record if isinstance(record, dict) else {}
+    event = {name: _text(record.get(name)) for name in AD_TEXT_FIELDS}
+    time, context = record.get("timestamp"), record.get("context")
+    if isinstance(time, Instant) and FIRST_MILLI <= time.micros // 1000 <= LAST_MILLI:
+        event["micros"] = time.micros
+    if isinstance(context, dict):
+        event["context"] = [(key, _text(value)) for key, value in context.items()]
+    return event
+
+
+def _text(value: object) -> str | None:
+    return value if isinstance(value, str) else json.dumps(value) if isinstance(value, int | float) else None

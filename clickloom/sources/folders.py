@@ -53,6 +53,21 @@ class Folder:
         if self.is_file(name) or not self._files.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.path}/{name}")
 
+    def create(self) -> None:
+        """Make the folder if it does not exist."""
+        self._files.mkdirs(self._child(""))
+
+    def set_modified(self, pattern: str, epoch_millis: int) -> None:
+        """Date the files that match a pattern."""
+        for path in self._matches(pattern):
+            self._files.setTimes(path, epoch_millis, -1)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or folder a name that nothing has yet."""
+        target = self._child(new_name)
+        if not (self._files.mkdirs(target.getParent()) and self._files.rename(self._child(name), target)):
+            raise OSError(f"Could not move {name} to {new_name} in {self.path}.")
+
     def remove(self, name: str) -> None:
         """Remove a file or folder that the caller has itself made inside this folder."""
         self._files.delete(self._child(name), True)

@@ -1,6 +1,16 @@
-"""The sharded log: append-only Parquet under `stream_name=<name>/shard=<number>/`."""
+"""The sharded log: append-only Parquet in slices of arrival time.
 
+    <log>/period=<epoch second>/slice=<id>/stream_name=<name>/shard=<number>/part-*.parquet
+
+A slice is what one append adds to one period. It covers all shards and appears in one step, and
+slices appear and are dated in the order of their periods. So a consumer that takes all new files
+sees the log in arrival order, and one that takes a few at a time is out of order by a period at most.
+"""
+
+import time
+import uuid
 from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,32 +18,156 @@ from pyspark.sql.types import StructType
 
 from clickloom import schemas
 from clickloom.functions.sharding import shard_of
-from clickloom.runtime import PARQUET_SETTINGS, sql_settings
-from clickloom.sources.partitioning import restore_unfit, stash_unfit, stored_schema
+from clickloom.functions.times import EPOCH, as_utc, floor_time, micros
+from clickloom.runtime import PARQUET_SETTINGS, materialize, sql_settings
+from clickloom.sources.folders import Folder
+from clickloom.sources.partitioning import UNFIT, restore_unfit, stash_unfit, stored_schema
+from clickloom.sources.tables import no_rows
+from clickloom.sources.versioned import Batch
+
+FOLDER_COLUMNS = "period BIGINT, slice STRING, stream_name STRING, shard INT"
+# A record has a payload, or is a typed ad event.
+_ANY_RECORD = f"{schemas.SOURCED_AD_EVENT}, stream_name STRING, shard INT, partition_key STRING, payload STRING"
+_SHARD = ("stream_name", "shard")
+_PERIOD_FILE = "_period_seconds"
+
+
+class RecordsExpired(LookupError):
+    """A replay starts before the records that the log retains."""
+
+
+def period_of(spark: SparkSession, path: str) -> timedelta | None:
+    """The length of the periods of the log at `path`, or None if that is no log."""
+    folder = Folder(spark, path)
+    return timedelta(seconds=int(folder.read_text(_PERIOD_FILE))) if folder.is_file(_PERIOD_FILE) else None
+
+
+class ShardedLog:
+    """The log at `path`, which is started if a `period` is given. An existing log keeps its own period."""
+
+    def __init__(self, spark: SparkSession, path: str, period: timedelta | None = None):
+        self.spark = spark
+        self._folder = Folder(spark, path)
+        self._own_folders: set[str] = set()
+        if period_of(spark, path) is None:
+            if period is None:
+                raise FileNotFoundError(f"There is no log at {path}.")
+            self._folder.create_text(_PERIOD_FILE, str(max(int(period.total_seconds()), 1)))
+        self.period = period_of(spark, path)
+
+    def append(self, records: DataFrame, order: Sequence[str] = ("seq",), batch: Batch | None = None) -> None:
+        """Append records to their `stream_name` and `shard`. A write that fails raises.
+
+        Within a slice, a shard is in `order` within and across its files. Each task writes one
+        stretch of it, so neither the shard count nor a hot key limits the throughput. A `batch`
+        that is appended again only adds the slices that it had not got to.
+        """
+        receipt = batch and f"_batches/{batch.writer}/{batch.number}"
+        is_retry = receipt and self._folder.is_file(receipt)
+        if is_retry:
+            name = self._folder.read_text(receipt)
+        else:
+            name = f"s{uuid.uuid4().hex}"
+            dated = records.withColumn("period", F.unix_seconds(floor_time("arrival_ts", self.period)))
+            self._write(dated, f"_staging/{name}", ("period", *_SHARD), order)
+            if receipt:
+                self._folder.create_text(receipt, name)
 
-_FOLDERS = ("stream_name", "shard")
+        stamp, retained_from = 0, self.retained_from()
+        for staged in sorted(self._folder.glob(f"_staging/{name}/period=*"), key=_start_of):
+            if retained_from and _start_of(staged) < retained_from:
+                raise ValueError(f"The period from {_start_of(staged)} has been trimmed and takes no more records.")
+            stamp = max(stamp + 1, time.time_ns() // 1_000_000)
+            self._folder.set_modified(f"{staged}/*/*/part-*", stamp)
+            self._folder.move(staged, published := f"{staged.rpartition('/')[2]}/slice={name}")
+            if not is_retry:
+                self._own_folders.add(published)
 
+    def read(
+        self, start: datetime | None = None, end: datetime | None = None, schema: str = schemas.LOG_RECORD
+    ) -> DataFrame:
+        """The retained records that arrived in [start, end). No other period's files are even listed.
 
-def append_records(
-    records: DataFrame, log_dir: str, shard_count: int, order: Sequence[str], headers: Sequence[str] = ()
-) -> None:
-    """Append records to the shards of their `partition_key`, in `order` within and across their files.
+        A `start` before the retained records raises `RecordsExpired`.
+        """
+        retained_from = self.retained_from()
+        if start and retained_from and start < retained_from:
+            raise RecordsExpired(f"The records that arrived before {retained_from.isoformat()} are gone.")
+        periods = [
+            name
+            for name in self._retained_periods(retained_from)
+            if (not start or start < _start_of(name) + self.period) and (not end or _start_of(name) < end)
+        ]
+        records = self._read("", periods, f"{{{','.join(periods)}}}/*", schema)
+        if retained_from and (not start or start < retained_from + self.period):
+            remainder = self._remainder()
+            records = records.unionByName(self._read(remainder, [remainder], remainder, schema))
+        records = records.where(F.col("arrival_ts") >= start) if start else records
+        return records.where(F.col("arrival_ts") < end) if end else records
 
-    `headers` are text columns stored beside the payload, so that readers need not decode it. Each
-    task writes one stretch of a shard, so neither the shard count nor a hot key limits the
-    throughput. A write that fails raises.
-    """
+    def retained_from(self) -> datetime | None:
+        """The arrival time before which records are gone, if the log has ever been trimmed."""
+        mark = self._folder.last("_trims/*.mark")
+        return mark and EPOCH + timedelta(microseconds=int(mark.removeprefix("_trims/").removesuffix(".mark")))
+
+    def trim(self, cutoff: datetime) -> DataFrame:
+        """Drop the records that arrived before `cutoff`, and return how many `expired` per stream and shard.
+
+        Only the period that holds the cutoff is rewritten. Its remainder lies outside the folders
+        that consumers follow, so none gets a record twice. One small file then makes the whole trim
+        take effect, and of the dropped folders those that this object wrote are removed.
+        """
+        cutoff = as_utc(cutoff)
+        expired = materialize(self.read(end=cutoff).groupBy(*_SHARD).agg(F.count("*").alias("expired")))
+        if cutoff > (self.retained_from() or EPOCH):
+            remainder = f"_remainders/{uuid.uuid4().hex}"
+            period_end = cutoff + (EPOCH - cutoff) % self.period
+            self._write(self.read(cutoff, period_end, _ANY_RECORD), remainder, _SHARD, ["seq"])
+            self._own_folders.add(remainder)
+            self._folder.create_text(f"_trims/{micros(cutoff - EPOCH):020d}.mark", remainder)
+            for name in self._own_folders.intersection(self._dropped_folders()):
+                self._folder.remove(name)
+        return expired
+
+    def unused_folders(self) -> list[str]:
+        """The folders that trims have dropped. Those of earlier runs are left for their owner to remove."""
+        return [f"{self._folder.path}/{name}" for name in self._dropped_folders()]
+
+    def _dropped_folders(self) -> list[str]:
+        retained_from = self.retained_from()
+        if not retained_from:
+            return []
+        periods = [name for name in self._folder.glob("period=*") if _start_of(name) < retained_from]
+        remainders = set(self._folder.glob("_remainders/*")) - {self._remainder()}
+        return [*(name for period in periods for name in self._folder.glob(f"{period}/slice=*")), *sorted(remainders)]
+
+    def _retained_periods(self, retained_from: datetime | None) -> list[str]:
+        return [name for name in self._folder.glob("period=*") if not retained_from or _start_of(name) >= retained_from]
+
+    def _remainder(self) -> str:
+        return self._folder.read_text(self._folder.last("_trims/*.mark"))
+
+    def _read(self, base: str, folders: list[str], slices: str, schema: str) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, schema)
+        root, fields = self._folder.path, StructType.fromDDL(schema)
+        unfit = ["stream_name"] if self._folder.glob(f"{slices}/stream_name={UNFIT}") else []
+        reader = self.spark.read.schema(stored_schema(fields, unfit)).option("basePath", f"{root}/{base}")
+        return restore_unfit(reader.parquet(*(f"{root}/{name}" for name in folders)), unfit).to(fields)
+
+    def _write(self, records: DataFrame, name: str, levels: Sequence[str], order: Sequence[str]) -> None:
+        stored = stash_unfit(records, ["stream_name"])
+        in_order = stored.repartitionByRange(*levels, *order).sortWithinPartitions(*levels, *order)
+        with sql_settings(records.sparkSession, PARQUET_SETTINGS):
+            in_order.write.partitionBy(*levels).parquet(f"{self._folder.path}/{name}")
+
+
+def with_shard(records: DataFrame, shard_count: int) -> DataFrame:
+    """Add the `shard` of each record's `partition_key`."""
     if shard_count < 1:
         raise ValueError(f"A log needs at least one shard, not {shard_count}.")
-    sharded = records.withColumn("shard", shard_of(F.col("partition_key"), shard_count))
-    sharded = sharded.select(*_FOLDERS, "seq", "arrival_ts", "partition_key", "payload", *headers)
-    stored = stash_unfit(sharded, ["stream_name"])
-    in_order = stored.repartitionByRange(*_FOLDERS, *order).sortWithinPartitions(*_FOLDERS, *order)
-    with sql_settings(records.sparkSession, PARQUET_SETTINGS):
-        in_order.write.mode("append").partitionBy(*_FOLDERS).parquet(log_dir)
-
-
-def read_log(spark: SparkSession, log_dir: str, headers: Sequence[str] = ()) -> DataFrame:
-    """Every record that the log retains."""
-    schema = StructType.fromDDL(", ".join([schemas.LOG_RECORD, *(f"{name} STRING" for name in headers)]))
-    return restore_unfit(spark.read.schema(stored_schema(schema, ["stream_name"])).parquet(log_dir), ["stream_name"])
+    return records.withColumn("shard", shard_of(F.col("partition_key"), shard_count))
+
+
+def _start_of(folder: str) -> datetime:
+    return EPOCH + timedelta(seconds=int(folder.rpartition("period=")[2]))

@@ -1,31 +1,51 @@
-"""The recent store: one total per tenant, campaign, day and metric, partitioned by day."""
+"""The recent store: one total per tenant, campaign, day or hour, and metric, partitioned by day."""
 
 from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clickloom import schemas
 from clickloom.domain import METRIC_KEY, RECENT_DAYS, SERIES
 from clickloom.operators.routing import with_cutoff
 from clickloom.runtime import materialize
+from clickloom.sources.keyed import KeyedTable
 from clickloom.sources.versioned import Batch, Partition, VersionedTable
 
 
+def totals_table(spark: SparkSession, path: str) -> KeyedTable:
+    """A table of `schemas.TOTAL`, partitioned by the `metric_date` of each window."""
+    return KeyedTable(spark, path, f"{schemas.TOTAL_KEY}, metric_date DATE", "metric_value BIGINT", ["metric_date"])
+
+
 class MetricStore:
     """Daily totals, each with the `last_update_id` of the update that set it, if one did.
 
-    Every change rewrites only the days it touches, and readers see all of it or none.
+    Every change rewrites only the days it touches, and readers see all of it or none. A live flow
+    also keeps hourly totals, in the table `hours` inside the store's folder.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = VersionedTable(spark, path, f"{schemas.METRIC}, last_update_id BIGINT", ["metric_date"], SERIES)
+        self.hours = totals_table(spark, f"{path}/hours")
 
     def read(self) -> DataFrame:
         """The current totals."""
         return self.table.read()
 
+    def read_totals(self) -> DataFrame:
+        """The hourly and the daily totals together, as `schemas.TOTAL`."""
+        start = F.timestamp_seconds(F.unix_date("metric_date").cast("long") * 86_400)
+        days = self.read().withColumns({"grain": F.lit("day"), "window_start": start})
+        return days.unionByName(self.hours.read(), allowMissingColumns=True).to(StructType.fromDDL(schemas.TOTAL))
+
+    def upsert_totals(self, totals: DataFrame, batch: Batch) -> None:
+        """Apply a stream's new hourly and daily totals, which have their `metric_date`."""
+        self.hours.upsert(totals.where(F.col("grain") == "hour"), batch)
+        self.upsert(totals.where(F.col("grain") == "day").withColumn("update_id", F.lit(batch.number)), batch)
+
     def load(self, metrics: DataFrame, batch: Batch | None = None) -> None:
         """Make `metrics` the whole content."""
         self.table.replace(metrics, batch=batch)
@@ -40,11 +60,6 @@ class MetricStore:
             batch,
         )
 
-    def add(self, increments: DataFrame, batch: Batch) -> None:
-        """Raise totals by `metric_value`. The batch makes sure that a retry does not add twice."""
-        totals = [F.sum("metric_value").alias("metric_value"), F.max("last_update_id").alias("last_update_id")]
-        self.table.merge(increments, METRIC_KEY, totals, batch)
-
     def correct(self, counts: DataFrame, first_day: date, last_day: date) -> DataFrame:
         """Make `counts` the content of an inclusive range of days, and return what became of every key."""
         days = {key for key in self.table.partitions() if str(first_day) <= key[0] <= str(last_day)}
@@ -67,19 +82,18 @@ class MetricStore:
 
     def drop_before(self, cutoff: date) -> None:
         """Drop the days before `cutoff` for all tenants, which needs no rewriting."""
-        expired = {key for key in self.table.partitions() if key[0] < str(cutoff)}
-        if expired:
-            self.table.replace(None, expired)
-            self.table.purge(expired)
+        for table in (self.table, self.hours.table):
+            if expired := {key for key in table.partitions() if key[0] < str(cutoff)}:
+                table.replace(None, expired)
+                table.purge(expired)
 
     def expire(self, today: date, recent_days: int = RECENT_DAYS, settings: DataFrame | None = None) -> None:
         """Drop the rows that are older than their tenant's own recent window."""
         is_expired = F.col("metric_date") < F.col("cutoff_date")
-        days = self.table.partitions_of(with_cutoff(self.read(), today, recent_days, settings).where(is_expired))
-        if days:
-            kept = with_cutoff(self.table.read(days), today, recent_days, settings).where(~is_expired)
-            self.table.replace(kept, days)
-            self.table.purge(days)
+        for table in filter(VersionedTable.exists, (self.table, self.hours.table)):
+            if days := table.partitions_of(with_cutoff(table.read(), today, recent_days, settings).where(is_expired)):
+                table.replace(with_cutoff(table.read(days), today, recent_days, settings).where(~is_expired), days)
+                table.purge(days)
 
 
 def _is_on(days: Collection[Partition]) -> Column:

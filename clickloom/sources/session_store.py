@@ -1,4 +1,4 @@
-"""A table of shopper sessions that stays exact as loads of events arrive, however late."""
+"""A table of shopper sessions that stays exact as events arrive, however late."""
 
 from datetime import timedelta
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickloom.domain import SESSION_GAP
 from clickloom.functions.times import DAY, floor_div, millis
 from clickloom.operators.sessions import merge_spans, shopper_spans
-from clickloom.sources.versioned import Batch, Partition, VersionedTable
+from clickloom.sources.versioned import Batch, VersionedTable
 
 _SCHEMA = (
     "user_id STRING, session_start BIGINT, session_end BIGINT, event_count BIGINT, view_count BIGINT, "
@@ -16,17 +16,32 @@ _SCHEMA = (
 )
 _MEASURES = {"event_count": F.sum, "view_count": F.sum, "click_count": F.sum, "last_arrival": F.max}
 
+# Two partitions that no day can have: sessions open on more than two days, and pieces not merged yet.
+_LONG, _PIECES = 2**62, 2**62 + 1
+_MAX_PIECE_WRITES = 24
+
 
 class SessionStore:
-    """Sessions partitioned by `end_day`, the epoch day on which they end."""
+    """Sessions partitioned by `end_day`, the epoch day on which they end.
+
+    Long sessions lie apart, so the partitions that an event can touch are known without a scan.
+    """
 
     def __init__(self, spark: SparkSession, path: str, gap: timedelta = SESSION_GAP):
         self.table = VersionedTable(spark, path, _SCHEMA, ["end_day"], sort_by=("user_id", "session_start"))
         self._gap = gap
 
     def read(self) -> DataFrame:
-        """The sessions of all events merged so far, each with the `last_arrival` among its events."""
-        return self.table.read().drop("end_day")
+        """The sessions of all events so far, each with the `last_arrival` among its events."""
+        stored = self.table.read().drop("end_day")
+        return self._merged(stored) if (str(_PIECES),) in self.table.partitions() else stored
+
+    def add(self, events: DataFrame, batch: Batch) -> None:
+        """Add a small batch of shopper events by writing only their own sessions, and merge those now and then."""
+        if not self.table.partitions() or (str(_PIECES),) in self.table.scattered(_MAX_PIECE_WRITES):
+            self.merge(events, batch)
+        else:
+            self.table.append(self._merged(self._spans(events)).withColumn("end_day", F.lit(_PIECES)), batch)
 
     def merge(self, events: DataFrame, batch: Batch) -> None:
         """Merge shopper events into the stored sessions, which they may extend or join.
@@ -36,27 +51,21 @@ class SessionStore:
         """
         if self.table.has(batch):
             return
-        spans = shopper_spans(events, self._gap).withColumn("last_arrival", F.col("arrival_ts"))
-        covered = self.table.partitions_of(spans.select(F.explode(_days_covered()).alias("end_day")))
-        if not covered:
-            return
-        affected = covered | self._reaching_back_into({int(day) for (day,) in covered})
-        both = self.table.read(affected).unionByName(spans, allowMissingColumns=True)
-        merged = merge_spans(both, ["user_id"], millis(self._gap), **_MEASURES)
-        self.table.replace(merged.withColumn("end_day", _day("session_end")), affected, batch)
+        spans = self._spans(events)
+        unmerged = spans.unionByName(self.table.read({(str(_PIECES),)}), allowMissingColumns=True)
+        reach = F.explode(F.sequence(_day("session_start"), _day("session_end") + 1))
+        if days := self.table.partitions_of(unmerged.select(reach.alias("end_day"))):
+            affected = days | {(str(_LONG),), (str(_PIECES),)}
+            merged = self._merged(self.table.read(affected).unionByName(spans, allowMissingColumns=True))
+            end_day = F.when(_day("session_end") - _day("session_start") > 1, _LONG).otherwise(_day("session_end"))
+            self.table.replace(merged.withColumn("end_day", end_day), affected, batch)
 
-    def _reaching_back_into(self, days: set[int]) -> set[Partition]:
-        """The other partitions with a session that is open on one of `days`."""
-        later = {key for key in self.table.partitions() if int(key[0]) > min(days) and int(key[0]) not in days}
-        if not later:
-            return set()
-        reaches = F.arrays_overlap(_days_covered(), F.lit(sorted(days)).cast("array<long>"))
-        return self.table.partitions_of(self.table.read(later).where(reaches))
+    def _spans(self, events: DataFrame) -> DataFrame:
+        return shopper_spans(events, self._gap).withColumn("last_arrival", F.col("arrival_ts"))
+
+    def _merged(self, spans: DataFrame) -> DataFrame:
+        return merge_spans(spans, ["user_id"], millis(self._gap), **_MEASURES)
 
 
 def _day(column: str) -> Column:
     return floor_div(column, millis(DAY))
-
-
-def _days_covered() -> Column:
-    return F.sequence(_day("session_start"), _day("session_end"))

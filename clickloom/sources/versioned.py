@@ -32,6 +32,8 @@ Partition = tuple[str, ...]
 # How long replaced files stay for readers that started before they were replaced.
 READER_GRACE = timedelta(hours=1)
 
+_TIER_WRITES = 32
+
 # Opening a file costs the same however few rows it gets, so even a small write uses every core.
 _SPREAD_FILES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
@@ -54,7 +56,6 @@ class _Version(NamedTuple):
     sort_by: list[str]
     folders: list[str]
     batches: dict[str, int]
-    note: int | None
 
     def file(self) -> str:
         return f"versions/{self.number:012d}.json"
@@ -91,22 +92,14 @@ class VersionedTable:
             if schema is None:
                 raise FileNotFoundError(f"There is no table at {path}.")
             fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
-            self._version = _Version(0, fields.jsonValue(), list(partition_by), list(sort_by), [], {}, None)
+            self._version = _Version(0, fields.jsonValue(), list(partition_by), list(sort_by), [], {})
         self.schema = StructType.fromJson(self._version.schema)
         self.partition_by = self._version.partition_by
         self._text_levels = [name for name in self.partition_by if self.schema[name].dataType == StringType()]
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """All rows, or those of some partitions. Later writes do not show in the result."""
-        root, folders = self._folder.path, self._version.folders_of(partitions)
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        unfit = [name for name in self._text_levels if any(f"/{name}={UNFIT}/" in f"{path}/" for path in folders)]
-        reader = self.spark.read.schema(stored_schema(self.schema, unfit)).option("basePath", f"{root}/data")
-        listing_tasks = str(self.spark.sparkContext.defaultParallelism)
-        with sql_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
-            rows = reader.parquet(*(f"{root}/{name}" for name in folders))
-        return restore_unfit(rows, unfit).to(self.schema)
+        return self._read(self._version.folders_of(partitions))
 
     def exists(self) -> bool:
         """Whether anything, if only an empty batch, has ever been written."""
@@ -129,20 +122,21 @@ class VersionedTable:
         """The number of a writer's latest batch, or -1 before its first."""
         return self._version.batches.get(writer, -1)
 
-    def note(self) -> int | None:
-        """The number that the writer stored with its last change, such as its position in a log."""
-        return self._version.note
+    def scattered(self, max_writes: int) -> set[Partition]:
+        """The partitions that more than `max_writes` writes have added to."""
+        writes = Counter(map(_partition, self._version.folders))
+        return {partition for partition, count in writes.items() if count > max_writes}
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows."""
+        """Add rows. A partition's many writes of one tier become one of the next, which keeps its folders few."""
         self.replace(rows, (), batch)
+        writes = Counter((_tier(name), _partition(name)) for name in self._version.folders)
+        if crowded := [name for name in self._version.folders if writes[_tier(name), _partition(name)] >= _TIER_WRITES]:
+            lowest = min(map(_tier, crowded))
+            self._rewrite([name for name in crowded if _tier(name) == lowest])
 
     def replace(
-        self,
-        rows: DataFrame | None,
-        partitions: Collection[Partition] | None = None,
-        batch: Batch | None = None,
-        note: int | None = None,
+        self, rows: DataFrame | None, partitions: Collection[Partition] | None = None, batch: Batch | None = None
     ) -> None:
         """In one step, drop `partitions`, or without them everything, and add `rows`, if any."""
         if self.has(batch):
@@ -152,7 +146,7 @@ class VersionedTable:
         if latest.has(batch) or dropped != set(latest.folders_of(partitions)):
             raise ConcurrentChange(self._folder.path)
         batches = latest.batches | ({batch.writer: batch.number} if batch else {})
-        self._commit(latest._replace(batches=batches, note=note), dropped, added)
+        self._commit(latest._replace(batches=batches), dropped, added)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> None:
         """Replace or insert rows by their non-null keys. `rows` are read more than once."""
@@ -173,14 +167,8 @@ class VersionedTable:
 
         A stream may go on appending to them meanwhile.
         """
-        writes = Counter(map(_partition, self._version.folders))
-        scattered = {partition for partition, count in writes.items() if count > max_writes}
-        if scattered:
-            added = self._write(self.read(scattered).hint("rebalance"))
-            latest, dropped = self._latest(), set(self._version.folders_of(scattered))
-            if not dropped.issubset(latest.folders):
-                raise ConcurrentChange(self._folder.path)
-            self._commit(latest, dropped, added)
+        if scattered := self.scattered(max_writes):
+            self._rewrite(self._version.folders_of(scattered))
         return scattered
 
     def purge(self, partitions: Collection[Partition] | None = None, grace: timedelta = timedelta(0)) -> None:
@@ -197,6 +185,24 @@ class VersionedTable:
         in_use = set(self._version.folders)
         return [f"{self._folder.path}/{name}" for name in self._leaf_folders("data/write=*") if name not in in_use]
 
+    def _read(self, folders: list[str]) -> DataFrame:
+        root = self._folder.path
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        unfit = [name for name in self._text_levels if any(f"/{name}={UNFIT}/" in f"{path}/" for path in folders)]
+        reader = self.spark.read.schema(stored_schema(self.schema, unfit)).option("basePath", f"{root}/data")
+        listing_tasks = str(self.spark.sparkContext.defaultParallelism)
+        with sql_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
+            rows = reader.parquet(*(f"{root}/{name}" for name in folders))
+        return restore_unfit(rows, unfit).to(self.schema)
+
+    def _rewrite(self, folders: list[str]) -> None:
+        added = self._write(self._read(folders).hint("rebalance"), max(map(_tier, folders)) + 1)
+        latest = self._latest()
+        if not set(folders).issubset(latest.folders):
+            raise ConcurrentChange(self._folder.path)
+        self._commit(latest, set(folders), added)
+
     def _latest(self) -> _Version | None:
         name = self._folder.last("versions/*.json")
         return name and _Version(**json.loads(self._folder.read_text(name)))
@@ -210,9 +216,9 @@ class VersionedTable:
         self._retired_at.update(dict.fromkeys(self._own_files & {*dropped, before.file()}, time.monotonic()))
         self.purge(grace=READER_GRACE)
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, tier: int = 0) -> list[str]:
         """Write rows to a new folder. Rebalancing gives a small partition one file and a hot one many."""
-        name = f"data/write=w{uuid.uuid4().hex}"
+        name = f"data/write={tier}w{uuid.uuid4().hex}"
         rows = stash_unfit(rows.to(self.schema), self._text_levels)
         if self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
@@ -225,5 +231,9 @@ class VersionedTable:
         return self._folder.glob("/".join([pattern, *(f"{column}=*" for column in self.partition_by)]))
 
 
+def _tier(folder: str) -> int:
+    return int(folder.removeprefix("data/write=").partition("w")[0])
+
+
 def _partition(folder: str) -> Partition:
     return tuple(unquote(level.partition("=")[2]) for level in folder.split("/")[2:])

@@ -1,49 +1,31 @@
 """Attribution on the live stream of ad events. Only events within the allowed lateness take part."""
 
-from collections.abc import Sequence
 from datetime import timedelta
 from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clickloom import schemas
-from clickloom.domain import AD_CLICK, AD_IMPRESSION, ADD_TO_CART, ALLOWED_LATENESS, ATTRIBUTION_WINDOW, JOURNEY
-from clickloom.functions.events import is_on_time, is_type, known
-from clickloom.functions.times import DAY, micros
-from clickloom.operators.attribution import judged_clicks, match_impressions
-from clickloom.operators.metrics import as_fact_table, conversion_facts, touch_facts
-from clickloom.sources.versioned import VersionedTable
-from clickloom.streaming.clock import Progress, run_with_carry
-from clickloom.streaming.runner import Pace, Source, read_stream
-
-_MATCH = (
-    "click_seq BIGINT, tenant_id STRING, campaign_id STRING, click_ts TIMESTAMP, "
-    "impression_seq BIGINT, impression_ts TIMESTAMP"
+from clickloom.domain import (
+    AD_CLICK,
+    AD_IMPRESSION,
+    ADD_TO_CART,
+    ALLOWED_LATENESS,
+    ATTRIBUTION_WINDOW,
+    CAMPAIGN,
+    CLICK_TO_BASKET,
+    CLICKS,
+    FACT_TYPES,
+    IMPRESSIONS,
+    JOURNEY,
 )
-
-
-def timely_steps(
-    events: DataFrame, lateness: timedelta, event_types: Sequence[str] = (AD_IMPRESSION, AD_CLICK, ADD_TO_CART)
-) -> DataFrame:
-    """The events of some types that arrived in time, with only the columns that attribution needs."""
-    timely = events.where(is_type(*event_types) & is_on_time(lateness))
-    return timely.select("seq", "arrival_ts", *JOURNEY, "ts", "event_type")
-
-
-def settle_conversions(events: DataFrame, clock: int, window: timedelta, lateness: timedelta) -> Progress:
-    """Pass on each click as soon as it converts; hold the clicks and carts that could still match."""
-    time, oldest_to_come = F.unix_micros("ts"), clock - micros(lateness)
-    recent = events.where(known(*JOURNEY) & (time >= oldest_to_come - micros(window)))
-    waiting_clicks = judged_clicks(recent, window).where(~F.col("converted")).drop("converted")
-    waiting_carts = recent.where(is_type(ADD_TO_CART) & (time > oldest_to_come))
-    return Progress(conversion_facts(judged_clicks(events, window)), waiting_clicks.unionByName(waiting_carts))
-
-
-def settle_facts(events: DataFrame, clock: int, window: timedelta, lateness: timedelta) -> Progress:
-    """Pass on every campaign fact once. Held rows lose their `arrival_ts`, which marks them as counted."""
-    conversions, held, _ = settle_conversions(events, clock, window, lateness)
-    return Progress(touch_facts(events.where(known("arrival_ts"))).unionByName(conversions), held.drop("arrival_ts"))
+from clickloom.functions.events import is_on_time, is_type, known
+from clickloom.functions.times import DAY, floor_div, micros
+from clickloom.streaming.runner import LAST_TIMER, Consumer, Pace, Source, run_to_table
+from clickloom.streaming.state import Progress, with_keyed_state
 
 
 def stream_conversions(
@@ -56,14 +38,9 @@ def stream_conversions(
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Append one click-to-basket fact per converted click to a table, and return the table."""
-
-    def step(events: DataFrame, clock: int) -> Progress:
-        conversions, held, _ = settle_conversions(events, clock, window, lateness)
-        return Progress(as_fact_table(conversions), held)
-
-    facts = VersionedTable(spark, output_dir, schemas.FACT)
-    events = read_stream(spark, log, schemas.AD_EVENT, pace)
-    return run_with_carry(timely_steps(events, lateness, (AD_CLICK, ADD_TO_CART)), step, facts, checkpoint_dir, pace)
+    events = Consumer(spark, log, schemas.AD_EVENT, checkpoint_dir, pace)
+    facts = _as_facts(converted_clicks(events, window, lateness), CLICK_TO_BASKET)
+    return run_to_table(events, facts.to(StructType.fromDDL(schemas.FACT)), output_dir)
 
 
 def stream_impression_matches(
@@ -76,24 +53,93 @@ def stream_impression_matches(
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Append each click with its latest impression within `lookback`, once no better one can arrive."""
-    matches = VersionedTable(spark, output_dir, _MATCH)
-    events = read_stream(spark, log, schemas.AD_EVENT, pace)
-    touches = timely_steps(events, lateness, (AD_IMPRESSION, AD_CLICK))
-    step = partial(_settle_matches, lookback=lookback, lateness=lateness)
-    return run_with_carry(touches, step, matches, checkpoint_dir, pace)
-
-
-def _settle_matches(touches: DataFrame, clock: int, lookback: timedelta, lateness: timedelta) -> Progress:
-    """Hold all that is newer than what can still arrive, and each journey's last impression before that."""
-    time, oldest_to_come = F.unix_micros("ts"), clock - micros(lateness)
-    last_impressions = (
-        touches.where(is_type(AD_IMPRESSION) & known(*JOURNEY))
-        .where((time >= oldest_to_come - micros(lookback)) & (time < oldest_to_come))
-        .groupBy(*JOURNEY, "event_type")
-        .agg(F.max(F.struct("ts", "seq", "arrival_ts")).alias("last"))
-        .select(*JOURNEY, "event_type", "last.*")
+    events = Consumer(spark, log, schemas.AD_EVENT, checkpoint_dir, pace)
+    clicks = matched_clicks(events, lookback, lateness)
+    matches = clicks.selectExpr("seq AS click_seq", *CAMPAIGN, "ts AS click_ts", "impression_seq", "impression_ts")
+    return run_to_table(events, matches, output_dir)
+
+
+def live_facts(events: Consumer, window: timedelta, lateness: timedelta, lookback: timedelta | None = None) -> DataFrame:
+    """The stream of all campaign facts as `schemas.LIVE_FACT`. With a `lookback`, clicks wait for their impression.
+
+    `clock_ts` is the clock for consumers of the facts: no later fact is older than it by more than
+    the window and the lateness. Clicks that wait trail all other facts, so then they alone set it.
+    """
+    if lookback is None:
+        clicks, clock = _timely(events, lateness, AD_CLICK), F.col("arrival_ts")
+    else:
+        clicks, clock = matched_clicks(events, lookback, lateness), F.when(F.col("arrival_ts").isNull(), F.col("ts"))
+    facts = (
+        _as_facts(_timely(events, lateness, AD_IMPRESSION), IMPRESSIONS)
+        .unionByName(_as_facts(clicks, CLICKS), allowMissingColumns=True)
+        .unionByName(_as_facts(converted_clicks(events, window, lateness), CLICK_TO_BASKET), allowMissingColumns=True)
+    )
+    return facts.where(known(*CAMPAIGN)).withColumn("clock_ts", clock).to(StructType.fromDDL(schemas.LIVE_FACT))
+
+
+def converted_clicks(events: Consumer, window: timedelta, lateness: timedelta) -> DataFrame:
+    """The stream of clicks, each as soon as a cart of its journey lies in (click, click + window].
+
+    It is a semi join on the journey and a slot of time, which keeps an endless journey split and
+    lets a click meet only the carts of two windows. The watermark clears both from the state.
+    """
+    steps = _timely(events, lateness, AD_CLICK, ADD_TO_CART).where(known(*JOURNEY))
+    steps, slot = events.watermarked(steps, "ts", lateness), floor_div("unix_micros(ts)", micros(window))
+    clicks = steps.where(is_type(AD_CLICK)).withColumn("slot", slot)
+    carts = steps.where(is_type(ADD_TO_CART)).select(*JOURNEY, "ts", F.explode(F.array(slot, slot - 1)).alias("slot"))
+    conditions = [
+        *(f"click.{name} = cart.{name}" for name in (*JOURNEY, "slot")),
+        "cart.ts > click.ts",
+        f"cart.ts <= click.ts + INTERVAL {micros(window)} MICROSECONDS",
+    ]
+    return clicks.alias("click").join(carts.alias("cart"), F.expr(" AND ".join(conditions)), "left_semi").drop("slot")
+
+
+def matched_clicks(events: Consumer, lookback: timedelta, lateness: timedelta) -> DataFrame:
+    """The stream of clicks with `impression_seq` and `impression_ts`. Those that had to wait have no `arrival_ts`."""
+    touches = _timely(events, lateness, AD_IMPRESSION, AD_CLICK)
+    keyed = touches.where(known(*JOURNEY)).select(
+        F.to_json(F.array(*JOURNEY)).alias("journey"),
+        "arrival_ts",
+        F.unix_micros("ts").alias("time"),
+        is_type(AD_IMPRESSION).cast("long").alias("is_impression"),
+        "seq",
     )
-    return Progress(
-        match_impressions(touches, lookback).where(F.unix_micros("click_ts") < oldest_to_come),
-        touches.where(time >= oldest_to_come).unionByName(last_impressions),
+    step = partial(_settle_matches, lookback=micros(lookback), lateness=micros(lateness))
+    settled = with_keyed_state(events, keyed, "journey", step, ["time", "seq", "seen_time", "seen_seq"])
+    journey, is_matched = F.from_json("journey", "ARRAY<STRING>"), F.col("seen_time") < F.col("time")
+    matched = settled.select(
+        "seq",
+        *(journey[place].alias(name) for place, name in enumerate(JOURNEY)),
+        F.timestamp_micros("time").alias("ts"),
+        F.when(is_matched, F.col("seen_seq")).alias("impression_seq"),
+        F.when(is_matched, F.timestamp_micros("seen_time")).alias("impression_ts"),
     )
+    return matched.unionByName(touches.where(is_type(AD_CLICK) & ~known(*JOURNEY)), allowMissingColumns=True)
+
+
+def _settle_matches(touches: np.ndarray, watermark: float, lookback: int, lateness: int) -> Progress:
+    """Hold what is newer than what can still arrive, and the last impression before that.
+
+    A click without an impression is given itself.
+    """
+    touches = touches[np.lexsort(touches.T[::-1])]
+    time, is_impression, seq, places = touches[:, 0], touches[:, 1] == 1, touches[:, 2], np.arange(len(touches))
+    horizon = watermark * 1000 - lateness
+    is_settled = time <= horizon
+    last = np.maximum.accumulate(np.where(is_impression & is_settled, places, -1))
+    seen = np.where((last >= 0) & (time[last] >= time - lookback), last, places)
+
+    final = np.column_stack((time, seq, time[seen], seq[seen]))[is_settled & ~is_impression]
+    held = ~is_settled | ((places == last[-1]) & (time + lookback > horizon))
+    due = time // 1000 + (lateness + lookback * is_impression) // 1000
+    return Progress(final, touches[held], due[held].min(initial=LAST_TIMER))
+
+
+def _timely(events: Consumer, lateness: timedelta, *event_types: str) -> DataFrame:
+    timely = events.records.where(is_type(*event_types) & is_on_time(lateness))
+    return timely.select("seq", "arrival_ts", *JOURNEY, "ts", "event_type")
+
+
+def _as_facts(events: DataFrame, metric_type: str) -> DataFrame:
+    return events.withColumn("fact_type", F.lit(FACT_TYPES[metric_type]))

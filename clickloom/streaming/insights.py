@@ -1,25 +1,27 @@
-"""The whole real-time flow: from the ad log to the archive, sessions, facts and the metric store."""
+"""The whole real-time flow: from producers' records to the archive, sessions, facts and the metric store.
+
+                                       ┌─► archive
+    JSON, Avro ─► validate ─► log ─────┼─► sessions
+                     └─► quarantine    └─► facts ─► metrics
+
+Every arrow into a table is a streaming query with a checkpoint of its own.
+"""
 
 from datetime import date, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom import schemas
-from clickloom.domain import ALLOWED_LATENESS, ATTRIBUTION_WINDOW, RECENT_DAYS, SESSION_GAP
-from clickloom.functions.times import DAY, utc_date, utc_today
-from clickloom.operators.decoding import accepted, decode_ad_records
-from clickloom.operators.metrics import as_fact_table, daily_counts
-from clickloom.runtime import cached, side_by_side
+from clickloom.domain import ALLOWED_LATENESS, ATTRIBUTION_WINDOW, DEFAULT_SHARDS, LOG_PERIOD, RECENT_DAYS, SESSION_GAP
+from clickloom.functions.times import DAY, utc_today
 from clickloom.sources.metric_store import MetricStore
-from clickloom.sources.tables import no_rows
-from clickloom.sources.versioned import Batch, VersionedTable
-from clickloom.streaming.attribution import settle_facts, timely_steps
-from clickloom.streaming.clock import Carry
-from clickloom.streaming.intake import archive_handler
-from clickloom.streaming.runner import Pace, Source, read_stream, run_stream
-from clickloom.streaming.sessions import close_idle_windows, timely_spans
+from clickloom.sources.versioned import Batch
+from clickloom.streaming.attribution import live_facts
+from clickloom.streaming.intake import Intake
+from clickloom.streaming.metrics import counting_facts
+from clickloom.streaming.runner import Consumer, Pace, Source, run_queries
+from clickloom.streaming.sessions import closed_windows
 
 
 def run_realtime_insights(
@@ -32,53 +34,41 @@ def run_realtime_insights(
     lateness: timedelta = ALLOWED_LATENESS,
     recent_days: int = RECENT_DAYS,
     pace: Pace = Pace(),
+    *,
+    avro_log: str | DataFrame | None = None,
+    writer_schemas: DataFrame | None = None,
+    lookback: timedelta | None = DAY,
+    shard_count: int = DEFAULT_SHARDS,
+    period: timedelta = LOG_PERIOD,
 ) -> DataFrame:
-    """Decode each micro-batch of the ad log once, feed four tables from it, and return the metrics.
+    """Feed all tables from a `log` of JSON ad events, and any `avro_log`; return the hourly and daily totals.
 
-    `archive` gets every valid event, and `archive/quarantine` the invalid payloads. Only events
-    that arrive within `lateness` reach `sessions`, `facts` and `metrics`, which keeps the last
-    `recent_days` before `today`. Without `today`, every batch takes the current UTC date.
+    The sharded log `events` and `archive` get every valid event, and `archive/quarantine` the invalid
+    payloads. Only events that arrive within `lateness` reach `sessions`, `facts` and `metrics`,
+    which keeps the last `recent_days` before `today`. Without `today`, every batch takes the
+    current UTC date. Each click is matched with its latest impression within `lookback`, unless
+    that is None.
     """
-    fact_table = VersionedTable(spark, f"{output_dir}/facts", schemas.FACT)
-    store = MetricStore(spark, f"{output_dir}/metrics")
+    store, facts_dir = MetricStore(spark, f"{output_dir}/metrics"), f"{output_dir}/facts"
 
-    def count(new_facts: DataFrame, batch: Batch) -> None:
+    def keep_recent(totals: DataFrame, batch: Batch) -> None:
         cutoff = _cutoff(today, recent_days)
-        with cached(new_facts.withColumn("metric_date", utc_date("ts"))) as facts:
-            fact_table.append(as_fact_table(facts), batch)
-            store.add(daily_counts(facts.where(F.col("metric_date") >= cutoff)), batch)
+        store.upsert_totals(totals.where(F.col("metric_date") >= cutoff), batch)
         store.drop_before(cutoff)
 
-    no_events = no_rows(spark, schemas.AD_EVENT)
-    spans_of = partial(timely_spans, gap=SESSION_GAP, lateness=lateness)
-    sessions = Carry(
-        spark,
-        f"{checkpoint_dir}/held_sessions",
-        spans_of(no_events).schema,
-        partial(close_idle_windows, gap=SESSION_GAP, lateness=lateness),
-        VersionedTable(spark, f"{output_dir}/sessions", schemas.AD_SESSION).append,
-        pace,
-    )
-    settle = partial(settle_facts, window=window, lateness=lateness)
-    step_schema = timely_steps(no_events, lateness).schema
-    clicks = Carry(spark, f"{checkpoint_dir}/held_clicks", step_schema, settle, count, pace)
-    archive = archive_handler(spark, f"{output_dir}/archive")
-
-    def handle(decoded: DataFrame, batch: Batch) -> None:
-        # Fill the cache first, or each branch would decode the batch for itself.
-        decoded.count()
-        events = accepted(decoded)
-        side_by_side(
-            spark,
-            partial(archive, decoded, batch),
-            partial(sessions.advance, spans_of(events), batch),
-            partial(clicks.advance, timely_steps(events, lateness), batch),
-        )
-
     store.drop_before(_cutoff(today, recent_days))
-    records = read_stream(spark, log, schemas.AD_RECORD, pace)
-    run_stream(records, handle, checkpoint_dir, pace, decode_ad_records, sessions.pass_time)
-    return store.read().drop("last_update_id")
+    intake = Intake(spark, f"{output_dir}/events", f"{output_dir}/archive", checkpoint_dir, period, pace)
+    visits, journeys = intake.consumer("sessions"), intake.consumer("facts")
+    run_queries(
+        intake.publishing(log, avro_log, writer_schemas, shard_count),
+        [
+            intake.archiving(),
+            visits.appending(closed_windows(visits, SESSION_GAP, lateness), f"{output_dir}/sessions"),
+            journeys.appending(live_facts(journeys, window, lateness, lookback), facts_dir),
+        ],
+        counting_facts(journeys, facts_dir, window + lateness, keep_recent, f"{checkpoint_dir}/metrics"),
+    )
+    return store.read_totals()
 
 
 def apply_metric_updates(
@@ -105,7 +95,8 @@ def apply_metric_updates(
     if snapshot is not None:
         store.load(snapshot, Batch("snapshot", 0))
     store.drop_before(_cutoff(today, recent_days))
-    run_stream(read_stream(spark, updates, schemas.METRIC_UPDATE, pace), handle, checkpoint_dir, pace)
+    consumer = Consumer(spark, updates, schemas.METRIC_UPDATE, checkpoint_dir, pace)
+    run_queries(consumer.handling(consumer.records, handle))
     return store.read()
 
 

@@ -1,26 +1,27 @@
-"""Stream jobs at the mouth of the log: consuming, archiving, dropping retries and watching limits."""
+"""Stream jobs at the mouth of the log: publishing, consuming, archiving, dropping retries and watching limits."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clickloom import schemas
-from clickloom.domain import DEFAULT_STREAM, EVENT_IDENTITY
-from clickloom.functions.times import HOUR, MINUTE, interval, micros, utc_date
+from clickloom.domain import DEFAULT_SHARDS, DEFAULT_STREAM, EVENT_IDENTITY, LOG_PERIOD
+from clickloom.functions.times import HOUR, MINUTE, interval, utc_date
+from clickloom.jobs.publishing import Outcome, keyed_by_campaign
 from clickloom.operators.decoding import accepted, decode_ad_records, rejected
 from clickloom.operators.joins import with_tenant_setting
-from clickloom.operators.ordering import SlicedOrder
 from clickloom.sources.archive import DAY_LEVELS, Archive
+from clickloom.sources.avro import decode_avro_records
+from clickloom.sources.keyed import KeyedTable
+from clickloom.sources.log import ShardedLog
 from clickloom.sources.versioned import Batch, VersionedTable
-from clickloom.streaming.clock import Progress, run_with_carry
-from clickloom.streaming.runner import LATEST, Handler, Pace, Source, read_stream, run_aggregate, run_stream, subscribe
+from clickloom.streaming.runner import LATEST, Consumer, Pace, Query, Source, run_queries, run_to_table
 
-_ALERT = (
-    "tenant_id STRING, minute_start TIMESTAMP, event_count BIGINT, events_per_minute INT, excess BIGINT, month DATE"
-)
+JSON, AVRO = "json", "avro"
 
 
 def consume_stream(
@@ -34,8 +35,9 @@ def consume_stream(
 ) -> DataFrame:
     """Consume a stream from a starting position, and return what was consumed per shard and day."""
     key = ["shard", "arrival_date"]
+    consumer = Consumer(spark, log, schemas.LOG_RECORD, checkpoint_dir, pace)
     consumed = (
-        subscribe(read_stream(spark, log, schemas.LOG_RECORD, pace), stream_name, start, checkpoint_dir)
+        consumer.subscribe(stream_name, start)
         .withColumn("arrival_date", utc_date("arrival_ts"))
         .groupBy(*key)
         .agg(
@@ -46,7 +48,7 @@ def consume_stream(
         )
     )
     table = VersionedTable(spark, output_dir, consumed.schema)
-    run_aggregate(consumed, lambda rows, batch: table.upsert(rows, key, batch), checkpoint_dir, pace)
+    run_queries(consumer.updating(consumed, lambda rows, batch: table.upsert(rows, key, batch)))
     return table.read()
 
 
@@ -63,13 +65,6 @@ def archive_ad_log(
 
     Invalid payloads go with their reason to the table `<archive>/quarantine`.
     """
-    handle = archive_handler(spark, archive_dir, levels)
-    run_stream(read_stream(spark, log, schemas.AD_RECORD, pace), handle, checkpoint_dir, pace, decode_ad_records)
-    return Archive(spark, archive_dir).register(table_name)
-
-
-def archive_handler(spark: SparkSession, archive_dir: str, levels: Sequence[str] = DAY_LEVELS) -> Handler:
-    """A handler that puts each decoded ad record in either the archive or its quarantine."""
     archive = Archive(spark, archive_dir, levels)
     quarantine = VersionedTable(spark, f"{archive_dir}/quarantine", schemas.QUARANTINED_RECORD)
 
@@ -77,7 +72,86 @@ def archive_handler(spark: SparkSession, archive_dir: str, levels: Sequence[str]
         quarantine.append(rejected(records), batch)
         archive.append(accepted(records), batch)
 
-    return handle
+    consumer = Consumer(spark, log, schemas.AD_RECORD, checkpoint_dir, pace)
+    run_queries(consumer.handling(consumer.records, handle, decode_ad_records))
+    return archive.register(table_name)
+
+
+def take_in_ad_events(
+    spark: SparkSession,
+    json_records: Source,
+    avro_records: Source,
+    writer_schemas: DataFrame,
+    log_dir: str,
+    archive_dir: str,
+    checkpoint_dir: str,
+    shard_count: int = DEFAULT_SHARDS,
+    period: timedelta = LOG_PERIOD,
+    pace: Pace = Pace(),
+) -> Outcome:
+    """Carry JSON and Avro ad events, under one set of rules, through a sharded log into one archive.
+
+    Returns the archive and the table `<archive>/quarantine`, which keeps each rejected record with
+    its `source_format`, its original payload and the reason.
+    """
+    intake = Intake(spark, log_dir, archive_dir, checkpoint_dir, period, pace)
+    run_queries(intake.publishing(json_records, avro_records, writer_schemas, shard_count), intake.archiving())
+    return Outcome(intake.archive.read(), intake.quarantine.read())
+
+
+class Intake:
+    """A sharded log of valid, typed ad events, and the queries that fill and archive it.
+
+    Payloads are decoded once, on the way in. Every further job is a `consumer` of the log.
+    """
+
+    def __init__(
+        self, spark: SparkSession, log_dir: str, archive_dir: str, checkpoint_dir: str, period: timedelta, pace: Pace
+    ):
+        self.archive = Archive(spark, archive_dir, events=schemas.SOURCED_AD_EVENT)
+        self.quarantine = VersionedTable(spark, f"{archive_dir}/quarantine", schemas.QUARANTINED_AD_RECORD)
+        self._log = ShardedLog(spark, log_dir, period)
+        self._spark, self._log_dir, self._checkpoint_dir, self._pace = spark, log_dir, checkpoint_dir, pace
+
+    def consumer(self, name: str) -> Consumer:
+        """A consumer of the log with a checkpoint of this name."""
+        checkpoint_dir = f"{self._checkpoint_dir}/{name}"
+        return Consumer(self._spark, self._log_dir, schemas.SOURCED_AD_EVENT, checkpoint_dir, self._pace)
+
+    def publishing(
+        self, json_records: Source, avro_records: Source | None, writer_schemas: DataFrame | None, shard_count: int
+    ) -> Query:
+        """The query that puts each record into either the log or the quarantine.
+
+        It takes all that the producers have at once, whatever the order of their files, and the log
+        puts that in arrival order.
+        """
+        checkpoint_dir, pace = f"{self._checkpoint_dir}/log", replace(self._pace, files_per_batch=None)
+        producers = Consumer(self._spark, json_records, schemas.AD_RECORD, checkpoint_dir, pace)
+        records = producers.records.withColumn("source_format", F.lit(JSON))
+        if avro_records is not None:
+            datums = Consumer(self._spark, avro_records, schemas.AVRO_RECORD, checkpoint_dir, pace).records
+            datums = datums.withColumnRenamed("payload", "avro_payload").withColumn("source_format", F.lit(AVRO))
+            records = records.unionByName(datums, allowMissingColumns=True)
+
+        def decode(arrived: DataFrame) -> DataFrame:
+            texts, datums = (arrived.where(F.col("source_format") == name) for name in (JSON, AVRO))
+            decoded = decode_ad_records(texts)
+            if avro_records is None:
+                return decoded
+            return decoded.unionByName(decode_avro_records(datums, writer_schemas, "avro_payload"))
+
+        def publish(decoded: DataFrame, batch: Batch) -> None:
+            self.quarantine.append(rejected(decoded), batch)
+            events = accepted(decoded).to(StructType.fromDDL(schemas.SOURCED_AD_EVENT))
+            self._log.append(keyed_by_campaign(events, shard_count), ("arrival_ts", "seq"), batch)
+
+        return producers.handling(records, publish, decode)
+
+    def archiving(self) -> Query:
+        """The query that archives every event of the log, however late."""
+        events = self.consumer("archive")
+        return events.handling(events.records, self.archive.append)
 
 
 def drop_retries(
@@ -91,22 +165,17 @@ def drop_retries(
     """Append ad events to a table, except copies that arrive within `horizon` of the copy before them.
 
     Every copy, kept or dropped, starts the horizon anew, which `dropDuplicatesWithinWatermark`
-    does not do. Returns the table.
+    does not do. A chain of copies is therefore a session window, and its first is appended when the
+    horizon after its last has passed. Returns the table.
     """
-    kept = VersionedTable(spark, output_dir, schemas.AD_EVENT)
-    events = read_stream(spark, log, schemas.AD_EVENT, pace)
-    run_with_carry(events, partial(_keep_first_copies, horizon=micros(horizon)), kept, checkpoint_dir, pace)
-    return kept.read()
-
-
-def _keep_first_copies(events: DataFrame, clock: int, horizon: int) -> Progress:
-    """A recent copy is held as its identity and last arrival alone. It has no `seq`, and sorts first."""
-    arrival, is_new = F.unix_micros("arrival_ts"), F.col("seq").isNotNull()
-    placed = events.withColumn("place", F.when(is_new, arrival))
-    linked = SlicedOrder.of(placed, EVENT_IDENTITY, "place", "seq").running(placed, previous=(F.max, arrival))
-    kept = linked.where(is_new & F.coalesce(arrival - F.col("previous") > horizon, F.lit(True)))
-    recent = events.where(arrival >= clock - horizon).groupBy(*EVENT_IDENTITY)
-    return Progress(kept, recent.agg(F.max("arrival_ts").alias("arrival_ts")))
+    events = Consumer(spark, log, schemas.AD_EVENT, checkpoint_dir, pace)
+    details = F.struct(*events.records.drop(*EVENT_IDENTITY).columns)
+    chains = (
+        events.watermarked(events.records, "arrival_ts")
+        .groupBy(*EVENT_IDENTITY, F.session_window("arrival_ts", interval(horizon)))
+        .agg(F.min_by(details, F.struct("arrival_ts", "seq")).alias("first"))
+    )
+    return run_to_table(events, chains.select(*EVENT_IDENTITY, "first.*").select(events.records.columns), output_dir)
 
 
 def watch_tenant_limits(
@@ -121,20 +190,20 @@ def watch_tenant_limits(
 
     An alert is raised in the batch that crosses the limit and is updated until its minute ends.
     """
-    key = ["tenant_id", "minute_start"]
-    table = VersionedTable(spark, output_dir, _ALERT, ["month"], key)
+    key = "tenant_id STRING, minute_start TIMESTAMP, month DATE"
+    table = KeyedTable(spark, output_dir, key, "event_count BIGINT, events_per_minute INT, excess BIGINT", ["month"])
 
     def alert(counts: DataFrame, batch: Batch) -> None:
         limited = with_tenant_setting(counts, settings, "events_per_minute", None)
         over = limited.withColumn("excess", F.col("event_count") - F.col("events_per_minute")).where("excess > 0")
-        table.upsert(over.withColumn("month", F.trunc(utc_date("minute_start"), "month")), key, batch)
+        table.upsert(over.withColumn("month", F.trunc(utc_date("minute_start"), "month")), batch)
 
+    events = Consumer(spark, log, schemas.AD_EVENT, checkpoint_dir, pace)
     minutes = (
-        read_stream(spark, log, schemas.AD_EVENT, pace)
-        .withWatermark("arrival_ts", interval(pace.disorder))
+        events.watermarked(events.records.select("tenant_id", "arrival_ts"), "arrival_ts")
         .groupBy("tenant_id", F.window("arrival_ts", interval(MINUTE)))
         .agg(F.count("*").alias("event_count"))
         .select("tenant_id", F.col("window.start").alias("minute_start"), "event_count")
     )
-    run_aggregate(minutes, alert, checkpoint_dir, pace)
+    run_queries(events.updating(minutes, alert))
     return table.read().drop("month")

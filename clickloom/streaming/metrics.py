@@ -1,30 +1,35 @@
 """Running campaign metrics from the live stream of ad events, kept in tables by key."""
 
+from dataclasses import replace
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clickloom import schemas
-from clickloom.domain import AD_CLICK, AD_IMPRESSION, ALLOWED_LATENESS, ATTRIBUTION_WINDOW, CAMPAIGN
-from clickloom.functions.events import is_type, known
+from clickloom.domain import (
+    AD_CLICK,
+    AD_IMPRESSION,
+    ALLOWED_LATENESS,
+    ATTRIBUTION_WINDOW,
+    CAMPAIGN,
+    FACT_TYPES,
+    MATCHED_CLICKS,
+)
+from clickloom.functions.events import is_on_time, is_type, known
 from clickloom.functions.sketches import distinct_sketch
 from clickloom.functions.times import DAY, HOUR, floor_time, interval, utc_date
-from clickloom.runtime import cached
+from clickloom.sources.folders import Folder
+from clickloom.sources.keyed import KeyedTable
+from clickloom.sources.metric_store import totals_table
 from clickloom.sources.versioned import Batch, VersionedTable
-from clickloom.streaming.attribution import settle_facts, timely_steps
-from clickloom.streaming.clock import Carry, timely_events
-from clickloom.streaming.runner import Pace, Source, read_stream, run_aggregate, run_stream
+from clickloom.streaming.attribution import live_facts
+from clickloom.streaming.runner import Consumer, Handler, Pace, Query, Source, run_queries
 
 GRAINS = {"hour": HOUR, "day": DAY}
 
-_TOTAL = (
-    "grain STRING, tenant_id STRING, campaign_id STRING, window_start TIMESTAMP, metric_type STRING, "
-    "metric_value BIGINT"
-)
-_TOTAL_KEY = ("metric_date", "grain", *CAMPAIGN, "window_start", "metric_type")
-_CUSTOMERS = "tenant_id STRING, campaign_id STRING, metric_date DATE, impression_users BIGINT, click_users BIGINT"
+_CAMPAIGN = "tenant_id STRING, campaign_id STRING"
 
 
 def stream_campaign_totals(
@@ -36,42 +41,49 @@ def stream_campaign_totals(
     lateness: timedelta = ALLOWED_LATENESS,
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Keep hourly and daily campaign totals in the table `totals`, and return it.
+    """Write the table `facts`, keep their hourly and daily totals in the table `totals`, and return that.
 
     After each micro-batch the totals that changed are also appended to the table `changes`, with
     the number of the batch, for stores downstream.
     """
-    totals = VersionedTable(spark, f"{output_dir}/totals", f"{_TOTAL}, metric_date DATE", ["metric_date"], CAMPAIGN)
-    changes = VersionedTable(spark, f"{output_dir}/changes", f"{_TOTAL}, batch BIGINT")
-
-    def count(facts: DataFrame, batch: Batch) -> None:
-        with cached(_increments(facts)) as increments:
-            stored = totals.read(totals.partitions_of(increments)).withColumnRenamed("metric_value", "stored")
-            new_total = F.col("metric_value") + F.coalesce("stored", F.lit(0))
-            changed = increments.join(stored, list(_TOTAL_KEY), "left").withColumn("metric_value", new_total)
-            changes.append(changed.withColumn("batch", F.lit(batch.number)), batch)
-            totals.upsert(changed, _TOTAL_KEY, batch)
-
-    steps = timely_steps(read_stream(spark, log, schemas.AD_EVENT, pace), lateness)
-    settle = partial(settle_facts, window=window, lateness=lateness)
-    facts = Carry(spark, f"{checkpoint_dir}/held", steps.schema, settle, count, pace)
-    run_stream(steps, facts.advance, checkpoint_dir, pace)
-    return totals.read().drop("metric_date")
-
-
-def _increments(facts: DataFrame) -> DataFrame:
-    """Count facts per hour, and then the hours per window of every grain."""
+    totals = totals_table(spark, f"{output_dir}/totals")
+    changes = VersionedTable(spark, f"{output_dir}/changes", f"{schemas.TOTAL}, batch BIGINT")
+
+    def store(changed: DataFrame, batch: Batch) -> None:
+        changes.append(changed.withColumn("batch", F.lit(batch.number)), batch)
+        totals.upsert(changed, batch)
+
+    events, facts_dir = Consumer(spark, log, schemas.AD_EVENT, f"{checkpoint_dir}/facts", pace), f"{output_dir}/facts"
+    run_queries(
+        events.appending(live_facts(events, window, lateness), facts_dir),
+        counting_facts(events, facts_dir, window + lateness, store, f"{checkpoint_dir}/totals"),
+    )
+    return totals.read().to(StructType.fromDDL(schemas.TOTAL))
+
+
+def counting_facts(events: Consumer, facts_dir: str, lag: timedelta, handle: Handler, checkpoint_dir: str) -> Query:
+    """The query that follows the facts made from `events`, and hands on the totals that change, with their date.
+
+    A stream join can only append, and running totals are updates, so they are a query of their own.
+    Facts are at most `lag` behind their clock, and a day's totals leave the state when it has passed.
+    """
+    Folder(events.spark, facts_dir).create()
+    pace = replace(events.pace, files_per_batch=None, wall_clock=False, drain=False)
+    facts = Consumer(events.spark, facts_dir, schemas.LIVE_FACT, checkpoint_dir, pace, clock="clock_ts")
+    metric_types = F.map_from_arrays(F.lit(list(FACT_TYPES.values())), F.lit(list(FACT_TYPES)))
+    counted = F.array(metric_types[F.col("fact_type")], F.when(known("impression_seq"), MATCHED_CLICKS))
     windows = (
-        F.struct(F.lit(grain).alias("grain"), floor_time("hour", length).alias("window_start"))
+        F.struct(F.lit(grain).alias("grain"), floor_time("ts", length).alias("window_start"))
         for grain, length in GRAINS.items()
     )
-    return (
-        facts.groupBy(*CAMPAIGN, "metric_type", floor_time("ts", HOUR).alias("hour"))
-        .count()
-        .select("*", F.inline(F.array(*windows)), utc_date("hour").alias("metric_date"))
-        .groupBy(*_TOTAL_KEY)
-        .agg(F.sum("count").alias("metric_value"))
+    counts = facts.records.select(*CAMPAIGN, "ts", F.explode(F.array_compact(counted)).alias("metric_type"))
+    totals = (
+        facts.watermarked(counts, "ts", lag)
+        .select("*", F.inline(F.array(*windows)))
+        .groupBy(F.window("ts", interval(DAY)), "grain", *CAMPAIGN, "window_start", "metric_type")
+        .agg(F.count("*").alias("metric_value"))
     )
+    return facts.updating(totals.withColumn("metric_date", utc_date("window_start")).drop("window"), handle)
 
 
 def stream_customer_counts(
@@ -84,32 +96,23 @@ def stream_customer_counts(
 ) -> DataFrame:
     """Keep the exact daily numbers of users who saw and who clicked each campaign, and return them.
 
-    Spark's state has one row per day, campaign, user and event type until the day is final. It is
-    an aggregate rather than `dropDuplicates`, which would shuffle every event of a hot user. A
-    user is new in the one batch whose time is both the first and the last at which they were seen.
+    Spark's state has one row per day, campaign, user and event type until the day is final.
     """
-    key = [*CAMPAIGN, "metric_date"]
     counters = {"impression_users": AD_IMPRESSION, "click_users": AD_CLICK}
-    counts = VersionedTable(spark, output_dir, _CUSTOMERS, ["metric_date"], CAMPAIGN)
-
-    def add(newcomers: DataFrame, batch: Batch) -> None:
-        counts.merge(newcomers, key, [F.sum(name).alias(name) for name in counters], batch)
-
-    newcomers = (
-        timely_events(read_stream(spark, log, schemas.AD_EVENT, pace), lateness, pace)
-        .where(is_type(*counters.values()) & known(*CAMPAIGN, "user_id"))
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(F.window("ts", interval(DAY)), *CAMPAIGN, "user_id", "event_type")
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .select(
-            *CAMPAIGN,
-            utc_date("window.start").alias("metric_date"),
-            *(is_type(event_type).cast("long").alias(name) for name, event_type in counters.items()),
-        )
+    events = Consumer(spark, log, schemas.AD_EVENT, checkpoint_dir, pace)
+    touches = events.records.where(is_type(*counters.values()) & known(*CAMPAIGN, "user_id") & is_on_time(lateness))
+    counts = (
+        events.watermarked(touches.select("ts", *CAMPAIGN, "user_id", "event_type"), "ts", lateness)
+        .select(F.window("ts", interval(DAY)), *CAMPAIGN, "user_id", "event_type")
+        .dropDuplicates()
+        .groupBy("window", *CAMPAIGN)
+        .agg(*(F.count_if(is_type(event_type)).alias(name) for name, event_type in counters.items()))
+        .withColumn("metric_date", utc_date("window.start"))
     )
-    run_aggregate(newcomers, add, checkpoint_dir, pace)
-    return counts.read()
+    values = ", ".join(f"{name} BIGINT" for name in counters)
+    table = KeyedTable(spark, output_dir, f"{_CAMPAIGN}, metric_date DATE", values, ["metric_date"])
+    run_queries(events.updating(counts, table.upsert))
+    return table.read()
 
 
 def stream_reach(
@@ -119,13 +122,13 @@ def stream_reach(
 
     The state is one count and one sketch per campaign, so late events can count too.
     """
+    events = Consumer(spark, log, schemas.AD_EVENT, checkpoint_dir, pace)
     estimate = F.hll_sketch_estimate(distinct_sketch("user_id"))
     estimates = (
-        read_stream(spark, log, schemas.AD_EVENT, pace)
-        .where(is_type(AD_IMPRESSION) & known(*CAMPAIGN, "user_id"))
+        events.records.where(is_type(AD_IMPRESSION) & known(*CAMPAIGN, "user_id"))
         .groupBy(*CAMPAIGN)
         .agg(F.count("*").alias("impression_count"), F.least(estimate, F.count("*")).alias("reach"))
     )
-    table = VersionedTable(spark, output_dir, estimates.schema, ["tenant_id"], ["campaign_id"])
-    run_aggregate(estimates, lambda rows, batch: table.upsert(rows, CAMPAIGN, batch), checkpoint_dir, pace)
+    table = KeyedTable(spark, output_dir, _CAMPAIGN, "impression_count BIGINT, reach BIGINT")
+    run_queries(events.updating(estimates, table.upsert))
     return table.read()

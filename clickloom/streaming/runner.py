@@ -1,39 +1,58 @@
-"""Read a log as a stream and hand its micro-batches to a job, exactly once across restarts."""
+"""Follow a log with Structured Streaming queries, on the log's own clock.
 
-import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
+Device clocks cannot drive a watermark: one event dated ahead would make all others look late. The
+watermark here follows the greatest `arrival_ts` so far. An event counts if it arrives within the
+allowed lateness, so none that counts can be older than that clock minus the lateness. Whether an
+event counts thus depends on the event alone, and batch cuts never change a result.
+"""
+
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta, timezone
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from clickloom.functions.times import MINUTE, as_utc, interval
-from clickloom.runtime import cached, sql_settings
+from clickloom.functions.times import EPOCH, MINUTE, as_utc, interval, micros
+from clickloom.runtime import PARQUET_SETTINGS, cached, sql_settings
 from clickloom.sources.folders import Folder, escape_glob
+from clickloom.sources.log import FOLDER_COLUMNS, period_of
 from clickloom.sources.versioned import Batch
 
 EARLIEST = "earliest"
 LATEST = "latest"
-END_OF_LOG = datetime.max.replace(tzinfo=timezone.utc)
+# The epoch microsecond of the heartbeat that ends a log, and the latest epoch millisecond for a timer.
+END_OF_LOG = 2**62
+LAST_TIMER = 2**51
 
-# A growing folder of Parquet files, a single file, or a stream that the caller has opened elsewhere.
+# A sharded log, a growing folder of Parquet files, a single file, or a stream that the caller has opened elsewhere.
 Source = str | DataFrame
 Handler = Callable[[DataFrame, Batch], None]
 
 _POLL_SECONDS = 1
-_STATE_SETTINGS = {
+_MILLISECOND = timedelta(milliseconds=1)
+_OUT_OF_ORDER_FILE = "out_of_order"
+_STREAM_SETTINGS = {
+    **PARQUET_SETTINGS,
     # State lives on disk rather than on the heap, and a batch saves only what it changed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A hot key's events become sessions before the shuffle.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    "spark.sql.streaming.multipleWatermarkPolicy": "min",
 }
 
 
+class OutOfOrder(RuntimeError):
+    """Records came after the watermark had passed them, so results may lack them."""
+
+
 @dataclass(frozen=True)
 class Pace:
     """How a job follows its log.
@@ -42,11 +61,12 @@ class Pace:
         interval: Keep running and look for new records this often. By default a job takes all that
             the log holds and returns.
         files_per_batch: The most files in one micro-batch, oldest first.
-        disorder: How far arrival times may run backwards from one micro-batch to the next.
-        accept_stragglers: Take records that are older still, though their partners may be gone,
-            instead of failing.
-        wall_clock: While the log is quiet, let sessions close by the time of day.
-        drain: The log is complete: at its end, sessions close and clicks stop waiting.
+        disorder: How far arrival times may run backwards from one micro-batch to the next. A
+            sharded log that is read a few files at a time is allowed its period on top.
+        accept_stragglers: Go on, instead of failing, when records come that are older still. They
+            may be left out.
+        wall_clock: While the log is quiet, let windows close by the time of day.
+        drain: The log is complete: at its end all windows close. The job can take no more after that.
     """
 
     interval: timedelta | None = None
@@ -57,105 +77,192 @@ class Pace:
     drain: bool = False
 
 
-def read_stream(spark: SparkSession, source: Source, schema: str, pace: Pace = Pace()) -> DataFrame:
-    """The records of a source as a stream with the declared `schema`."""
-    if isinstance(source, DataFrame):
-        return source.to(StructType.fromDDL(schema))
-    reader = spark.readStream.schema(schema)
-    if pace.files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
-    if Folder(spark, source).is_file():
-        # The file source takes a folder or a pattern, so name the file by a pattern.
-        parent, separator, name = escape_glob(source).rpartition("/")
-        source = f"{parent}{separator}{{{name}}}"
-    return reader.parquet(source)
+class Query(NamedTuple):
+    """A streaming query that `run_queries` can start."""
 
+    consumer: "Consumer"
+    writer: DataStreamWriter
 
-def subscribe(records: DataFrame, stream_name: str, start: str | datetime, checkpoint_dir: str) -> DataFrame:
-    """The records of one stream from a starting position: `EARLIEST`, `LATEST` or an arrival time.
 
-    The first run saves the position in the checkpoint and later runs keep it, so that records
-    which arrive while the consumer is stopped are not skipped. A time without a zone is UTC.
-    """
-    checkpoint = Folder(records.sparkSession, checkpoint_dir)
-    if not checkpoint.is_file("start"):
-        start = datetime.now(timezone.utc) if start == LATEST else start
-        checkpoint.create_text("start", EARLIEST if start == EARLIEST else as_utc(start).isoformat())
-    saved = checkpoint.read_text("start")
-    records = records.where(F.col("stream_name") == stream_name)
-    return records if saved == EARLIEST else records.where(F.col("arrival_ts") >= datetime.fromisoformat(saved))
-
-
-def run_stream(
-    stream: DataFrame,
-    handle: Handler,
-    checkpoint_dir: str,
-    pace: Pace,
-    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    on_quiet: Callable[[datetime], None] = lambda until: None,
-) -> None:
-    """Call `handle` with every micro-batch, passed through `prepare` and cached. Raises if it fails.
-
-    After a failure Spark hands over the same rows as the same `Batch` again, which the tables that
-    already have it ignore. If the pace asks for it, `on_quiet` is told between batches the time at
-    which the log had nothing more to give, or `END_OF_LOG`.
-    """
-    busy = threading.Lock()
+class Consumer:
+    """One query's `records` from a source with the declared `schema`, and its checkpoint."""
+
+    def __init__(
+        self, spark: SparkSession, source: Source, schema: str, checkpoint_dir: str, pace: Pace, clock: str = "arrival_ts"
+    ):
+        self.spark = spark
+        self._checkpoint = Folder(spark, checkpoint_dir)
+        self._clock = clock
+        self._watermarks = 0
+        self._takes_all_at_once = isinstance(source, str) and not pace.files_per_batch
+
+        fields = StructType.fromDDL(schema)
+        period = period_of(spark, source) if isinstance(source, str) else None
+        self.pace = replace(pace, disorder=pace.disorder + period) if period and pace.files_per_batch else pace
+        self.records = (self._open(source, fields, bool(period)) if isinstance(source, str) else source).to(fields)
+
+    def subscribe(self, stream_name: str, start: str | datetime) -> DataFrame:
+        """The records of one stream from a starting position: `EARLIEST`, `LATEST` or an arrival time.
+
+        The first run saves the position in the checkpoint and later runs keep it, so that records
+        which arrive while the consumer is stopped are not skipped. A time without a zone is UTC.
+        """
+        if not self._checkpoint.is_file("start"):
+            start = datetime.now(timezone.utc) if start == LATEST else start
+            self._checkpoint.create_text("start", EARLIEST if start == EARLIEST else as_utc(start).isoformat())
+        saved = self._checkpoint.read_text("start")
+        records = self.records.where(F.col("stream_name") == stream_name)
+        return records if saved == EARLIEST else records.where(F.col("arrival_ts") >= datetime.fromisoformat(saved))
+
+    def watermarked(self, rows: DataFrame, column: str, lateness: timedelta = timedelta(0)) -> DataFrame:
+        """Give rows made from `records`, whose `column` is at most `lateness` behind the log's clock, its watermark.
+
+        Spark takes the least of a query's watermarks. One of them sees nothing but the log's clock
+        and its heartbeats, so no row's own time can move the result.
+        """
+        self._watermarks += 1
+        heartbeats = self.spark.readStream.text(f"{escape_glob(self._checkpoint.path)}/heartbeats/*.beat")
+        beats = heartbeats.select(F.timestamp_micros(F.col("value").cast("long")))
+        times = self.records.select(self._clock).union(beats).toDF(column).withColumn("_is_time", F.lit(True))
+        delay = interval(lateness + self.pace.disorder + _MILLISECOND)
+        # A filter stays above a watermark only if it names its column, and none passes an observation.
+        is_row = F.col("_is_time").isNull() | (F.unix_micros(column) > END_OF_LOG)
+        own, clock = (
+            side.withWatermark(column, delay).where(is_row)
+            for side in (rows.unionByName(times, allowMissingColumns=True), times)
+        )
+        both = own.unionByName(clock, allowMissingColumns=True).drop("_is_time")
+        return both.observe(f"order_{self._watermarks}", F.min(F.unix_micros(column)).alias("oldest"))
+
+    def appending(self, rows: DataFrame, output_dir: str) -> Query:
+        """The query that appends `rows` to a Parquet table, exactly once."""
+        return Query(self, rows.writeStream.format("parquet").option("path", output_dir))
+
+    def handling(self, rows: DataFrame, handle: Handler, prepare: Callable[[DataFrame], DataFrame] | None = None) -> Query:
+        """The query that calls `handle` with every micro-batch of stateless `rows`, passed through `prepare`.
+
+        After a failure Spark hands over the same rows as the same `Batch` again, which the tables
+        that already have it ignore.
+        """
+
+        def on_batch(arrived: DataFrame, batch: Batch) -> None:
+            with cached(prepare(arrived) if prepare else arrived) as prepared:
+                handle(prepared, batch)
+
+        return self._for_each_batch(rows, "append", on_batch)
+
+    def updating(self, rows: DataFrame, handle: Handler, mode: str = "update") -> Query:
+        """Like `handling` for rows with state, such as an aggregate: `handle` gets what each micro-batch changed."""
 
-    def on_batch(rows: DataFrame, batch: Batch) -> None:
-        busy.acquire()
-        with cached(prepare(rows)) as prepared:
-            handle(prepared, batch)
-        # A batch that fails keeps the lock: no time may pass before it has been retried.
-        busy.release()
+        def on_batch(changed: DataFrame, batch: Batch) -> None:
+            # State is saved only as the rows are computed, even if the table has the batch already.
+            with cached(changed):
+                if changed.count():
+                    handle(changed, batch)
 
+        return self._for_each_batch(rows, mode, on_batch)
+
+    def _open(self, path: str, fields: StructType, is_log: bool) -> DataFrame:
+        # Columns from folder names come last, also in a log that is still empty.
+        levels = StructType.fromDDL(FOLDER_COLUMNS) if is_log else StructType()
+        stored = [field for field in fields if field.name not in levels.names]
+        reader = self.spark.readStream.schema(StructType([*stored, *levels]))
+        if self.pace.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.pace.files_per_batch)
+        if Folder(self.spark, path).is_file():
+            # The file source takes a folder or a pattern, so name the file by a pattern.
+            parent, separator, name = escape_glob(path).rpartition("/")
+            path = f"{parent}{separator}{{{name}}}"
+        return reader.parquet(path)
+
+    def _for_each_batch(self, rows: DataFrame, mode: str, handle: Handler) -> Query:
+        def on_batch(arrived: DataFrame, number: int) -> None:
+            # A stream's own session may have adaptive execution off; the batch steps need it against skew.
+            with sql_settings(arrived.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+                handle(arrived, Batch(self.spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
+
+        return Query(self, rows.writeStream.outputMode(mode).foreachBatch(on_batch))
+
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+        self._raise_if_out_of_order()
+        trigger = {"processingTime": interval(self.pace.interval)} if self.pace.interval else {"availableNow": True}
+        with sql_settings(self.spark, _STREAM_SETTINGS):
+            return writer.trigger(**trigger).start(checkpointLocation=f"{self._checkpoint.path}/stream")
+
+    def _close_windows(self, until: datetime) -> bool:
+        """Send the heartbeat that the pace asks for, as the log has nothing more before `until`. True if it is new."""
+        time = END_OF_LOG if self.pace.drain and not self.pace.interval else micros(until - EPOCH)
+        name = f"heartbeats/{time}.beat"
+        if not self._watermarks or not (time == END_OF_LOG or self.pace.wall_clock) or self._checkpoint.is_file(name):
+            return False
+        self._checkpoint.create_text(name, str(time))
+        return True
+
+    def _watch(self, query: StreamingQuery) -> None:
+        """Fail if a micro-batch had a row behind its watermark, and send a heartbeat if the log is quiet."""
+        reports = query.recentProgress if self._watermarks else []
+        for report in reports:
+            if (complaint := _disorder_in(report)) and not self._checkpoint.is_file(_OUT_OF_ORDER_FILE):
+                self._checkpoint.create_text(_OUT_OF_ORDER_FILE, complaint)
+                self._raise_if_out_of_order()
+        if self.pace.interval and reports and "addBatch" not in reports[-1].durationMs:
+            self._close_windows(as_utc(reports[-1].timestamp))
+
+    def _raise_if_out_of_order(self) -> None:
+        if not self.pace.accept_stragglers and self._checkpoint.is_file(_OUT_OF_ORDER_FILE):
+            advice = "Start afresh with a greater `disorder`, or go on with `accept_stragglers`."
+            raise OutOfOrder(f"{self._checkpoint.read_text(_OUT_OF_ORDER_FILE)} {advice}")
+
+
+def run_queries(*stages: Query | Sequence[Query]) -> None:
+    """Run queries to the end of their logs, each stage after the one that feeds it. Raises if one fails.
+
+    Queries with an interval all run at once, until one fails or is stopped.
+    """
+    stages = [[stage] if isinstance(stage, Query) else stage for stage in stages]
+    if any(query.consumer.pace.interval for stage in stages for query in stage):
+        _run_together([query for stage in stages for query in stage])
+        return
     started = datetime.now(timezone.utc)
-    with _running(stream, "append", on_batch, checkpoint_dir, pace) as query:
-        while not query.awaitTermination(_POLL_SECONDS):
-            if pace.wall_clock and (quiet_until := _found_nothing_at(query)) and busy.acquire(blocking=False):
-                try:
-                    on_quiet(quiet_until)
-                finally:
-                    busy.release()
-    if not pace.interval and (pace.drain or pace.wall_clock):
-        on_quiet(END_OF_LOG if pace.drain else started)
-
-
-def run_aggregate(aggregate: DataFrame, handle: Handler, checkpoint_dir: str, pace: Pace) -> None:
-    """Like `run_stream` for a streaming aggregate: `handle` gets the rows that each micro-batch changed."""
-
-    def on_batch(rows: DataFrame, batch: Batch) -> None:
-        # State is saved only as the rows are computed, even if the table has the batch already.
-        with cached(rows):
-            if rows.count():
-                handle(rows, batch)
-
-    with _running(aggregate, "update", on_batch, checkpoint_dir, pace) as query:
-        query.awaitTermination()
-
-
-@contextmanager
-def _running(stream: DataFrame, mode: str, handle: Handler, checkpoint: str, pace: Pace) -> Iterator[StreamingQuery]:
-    spark = stream.sparkSession
-
-    def on_batch(rows: DataFrame, number: int) -> None:
-        # A stream's own session may have adaptive execution off; the batch steps need it against skew.
-        with sql_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-            handle(rows, Batch(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
-
-    trigger = {"processingTime": interval(pace.interval)} if pace.interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
-    with sql_settings(spark, _STATE_SETTINGS):
-        query = writer.start(checkpointLocation=f"{checkpoint}/stream")
-    try:
-        yield query
-    finally:
-        query.stop()
-
-
-def _found_nothing_at(query: StreamingQuery) -> datetime | None:
-    """When the query's last reported look at its log began, if that look found no new records."""
-    progress = query.lastProgress
-    if progress is None or "addBatch" in progress.durationMs:
+    for stage in stages:
+        # A heartbeat may share a micro-batch with all remaining records, but must not overtake any.
+        for consumer, _ in stage:
+            if consumer._takes_all_at_once:
+                consumer._close_windows(started)
+        _run_together(stage)
+        _run_together([query for query in stage if query.consumer._close_windows(started)])
+
+
+def run_to_table(consumer: Consumer, rows: DataFrame, output_dir: str) -> DataFrame:
+    """Append `rows` to a Parquet table, and return the table."""
+    run_queries(consumer.appending(rows, output_dir))
+    return consumer.spark.read.schema(rows.schema.toNullable().toDDL()).parquet(output_dir)
+
+
+def _run_together(queries: Sequence[Query]) -> None:
+    with ExitStack() as cleanup:
+        running = []
+        for consumer, writer in queries:
+            running.append((consumer, query := consumer._start(writer)))
+            cleanup.callback(query.stop)
+        while running:
+            consumer, query = running.pop(0)
+            ended = query.awaitTermination(_POLL_SECONDS)
+            consumer._watch(query)
+            if not ended:
+                running.append((consumer, query))
+            elif consumer.pace.interval:
+                return
+
+
+def _disorder_in(report) -> str | None:
+    observed = (row[0] for name, row in report.observedMetrics.items() if name.startswith("order_"))
+    oldest = min((time for time in observed if time is not None), default=None)
+    if oldest is None:
         return None
-    return as_utc(progress.timestamp)
+    watermark = report.eventTime["watermark"]
+    if watermark.startswith("+"):
+        return "The log has gone on after it was drained."
+    behind = micros(as_utc(watermark) - EPOCH) - oldest
+    excess = timedelta(microseconds=behind) + _MILLISECOND if behind >= 0 else None
+    return excess and f"The log is out of arrival order by {excess} more than allowed."

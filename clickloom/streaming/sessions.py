@@ -1,27 +1,22 @@
 """Session jobs on live streams."""
 
 from datetime import datetime, timedelta
-from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom import schemas
-from clickloom.domain import ALLOWED_LATENESS, DEFAULT_STREAM, EVENT_COUNTERS, SESSION_GAP, VISIT
+from clickloom.domain import ALLOWED_LATENESS, DEFAULT_STREAM, SESSION_GAP, VISIT
 from clickloom.functions.events import is_on_time, known
-from clickloom.functions.times import micros
+from clickloom.functions.times import interval
 from clickloom.operators.decoding import accepted, decode_shopper_records, rejected
-from clickloom.operators.joins import attach
-from clickloom.operators.sessions import arrival_sessions, arrival_spans, as_summaries, merge_spans
+from clickloom.operators.sessions import SUMMARY_COLUMNS, arrival_spans, as_summaries, event_counters
 from clickloom.sources.session_store import SessionStore
 from clickloom.sources.versioned import Batch, VersionedTable
-from clickloom.streaming.clock import Carry, Progress, run_with_carry
-from clickloom.streaming.runner import EARLIEST, Pace, Source, read_stream, run_stream, subscribe
+from clickloom.streaming.runner import EARLIEST, LAST_TIMER, Consumer, Pace, Source, run_queries, run_to_table
+from clickloom.streaming.state import Progress, with_keyed_state
 
-_OPEN_SESSION = (
-    "user_id STRING, session_start BIGINT, session_end BIGINT, view_count BIGINT, click_count BIGINT, "
-    "arrival_ts TIMESTAMP, seq BIGINT"
-)
 _LIVE_SUMMARY = (
     "user_id STRING, first_seq BIGINT, session_start BIGINT, session_end BIGINT, view_count INT, click_count INT"
 )
@@ -39,18 +34,19 @@ def summarize_sessions(
 ) -> DataFrame:
     """Keep a table of event-time session summaries current from the shopper log, and return it.
 
-    No event is too late: each micro-batch extends and joins the stored sessions it touches. The
-    tables are `sessions` and, for invalid payloads with their reason, `quarantine`.
+    No event is too late: each one extends and joins the stored sessions it touches. The tables are
+    `sessions` and, for invalid payloads with their reason, `quarantine`.
     """
     store = SessionStore(spark, f"{output_dir}/sessions", gap)
     quarantine = VersionedTable(spark, f"{output_dir}/quarantine", schemas.QUARANTINED_RECORD)
 
     def handle(records: DataFrame, batch: Batch) -> None:
         quarantine.append(rejected(records), batch)
-        store.merge(accepted(records), batch)
+        store.add(accepted(records), batch)
 
-    records = subscribe(read_stream(spark, log, schemas.LOG_RECORD, pace), stream_name, start, checkpoint_dir)
-    run_stream(records.select("seq", "arrival_ts", "payload"), handle, checkpoint_dir, pace, decode_shopper_records)
+    consumer = Consumer(spark, log, schemas.LOG_RECORD, checkpoint_dir, pace)
+    records = consumer.subscribe(stream_name, start).select("seq", "arrival_ts", "payload")
+    run_queries(consumer.handling(records, handle, decode_shopper_records))
     return as_summaries(store.read())
 
 
@@ -67,33 +63,41 @@ def track_live_sessions(
 ) -> DataFrame:
     """Follow each user's session in arrival order, and append its summary when its deadline passes.
 
-    The state is one row per open session. Each event replaces its user's deadline, and one that
-    arrives after it opens a new session, so a summary is never revised. Invalid payloads are
-    skipped. Up to `echo_rows` summaries of each batch are also printed. Returns the table.
+    A user's state is their open session and the events that the watermark has yet to put in order.
+    Each event replaces its user's deadline, and one that arrives after it opens a new session, so a
+    summary is never revised. Invalid payloads are skipped. Up to `echo_rows` summaries of each
+    batch are also printed. Returns the table.
     """
     summaries = VersionedTable(spark, output_dir, _LIVE_SUMMARY)
 
-    def spans_of(records: DataFrame) -> DataFrame:
-        return arrival_spans(accepted(decode_shopper_records(records)), gap)
-
     def emit(closed: DataFrame, batch: Batch) -> None:
         summaries.append(closed, batch)
         if echo_rows:
-            closed.to(summaries.schema).show(echo_rows, truncate=False)
+            closed.show(echo_rows, truncate=False)
 
-    records = subscribe(read_stream(spark, log, schemas.LOG_RECORD, pace), stream_name, start, checkpoint_dir)
-    sessions = Carry(spark, f"{checkpoint_dir}/held", _OPEN_SESSION, _close_overdue_sessions, emit, pace)
-    run_stream(records, sessions.advance, checkpoint_dir, pace, spans_of, sessions.pass_time)
+    consumer = Consumer(spark, log, schemas.LOG_RECORD, checkpoint_dir, pace)
+    spans = arrival_spans(accepted(decode_shopper_records(consumer.subscribe(stream_name, start))), gap)
+    spans = spans.select("arrival_ts", F.unix_micros("arrival_ts").alias("arrival"), "seq", *SUMMARY_COLUMNS)
+    closed = with_keyed_state(consumer, spans, "user_id", _close_overdue_sessions, summaries.schema.names[1:])
+    run_queries(consumer.updating(closed, emit, "append"))
     return summaries.read()
 
 
-def _close_overdue_sessions(spans: DataFrame, clock: int) -> Progress:
-    """A session stays open if it is its user's last and an event could still arrive by its deadline."""
-    sessions = arrival_sessions(spans)
-    latest = sessions.groupBy("user_id").agg(F.max("session_no").alias("latest_no"))
-    is_open = (F.col("session_no") == F.col("latest_no")) & (F.col("session_end") >= clock // 1000)
-    marked = attach(sessions, latest, ["user_id"], "inner")
-    return Progress(marked.where(~is_open).withColumnRenamed("seq", "first_seq"), marked.where(is_open), sessions)
+def _close_overdue_sessions(spans: np.ndarray, watermark: float) -> Progress:
+    """Join up the spans that no other can still come before. A session has the columns of a span."""
+    arrival, seq, end, counters = 0, 1, 3, slice(4, None)
+    spans = spans[np.lexsort((spans[:, seq], spans[:, arrival]))]
+    settled, waiting = np.split(spans, [np.count_nonzero(spans[:, arrival] <= watermark * 1000)])
+    opens = np.ones(len(settled), bool)
+    opens[1:] = settled[1:, arrival] // 1000 > settled[:-1, end]
+
+    sessions = settled[opens]
+    sessions[:, end] = settled[np.roll(opens, -1), end]
+    sessions[:, counters] = np.add.reduceat(settled[:, counters], np.flatnonzero(opens))
+    closed = len(sessions) - np.count_nonzero(sessions[-1:, end] >= watermark)
+    held = np.concatenate((sessions[closed:], waiting))
+    first_deadline = np.maximum(held[:, end], held[:, arrival] // 1000).min(initial=LAST_TIMER)
+    return Progress(sessions[:closed, seq:], held, first_deadline)
 
 
 def window_ad_sessions(
@@ -106,26 +110,17 @@ def window_ad_sessions(
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Append each session window of the timely ad events to a table when it closes, and return the table."""
-    spans = timely_spans(read_stream(spark, log, schemas.AD_EVENT, pace), gap, lateness)
-    step = partial(close_idle_windows, gap=gap, lateness=lateness)
-    return run_with_carry(spans, step, VersionedTable(spark, output_dir, schemas.AD_SESSION), checkpoint_dir, pace)
-
-
-def timely_spans(events: DataFrame, gap: timedelta, lateness: timedelta) -> DataFrame:
-    """Make each ad event that has its session's ids and arrived in time a window of its own."""
-    return events.where(known(*VISIT) & is_on_time(lateness)).select(
-        *VISIT,
-        F.unix_micros("ts").alias("session_start"),
-        (F.unix_micros("ts") + micros(gap)).alias("session_end"),
-        F.lit(1).cast("long").alias("event_count"),
-        *(F.col("event_type").eqNullSafe(kind).cast("long").alias(name) for name, kind in EVENT_COUNTERS.items()),
-        "arrival_ts",
-    )
+    consumer = Consumer(spark, log, schemas.AD_EVENT, checkpoint_dir, pace)
+    return run_to_table(consumer, closed_windows(consumer, gap, lateness), output_dir)
 
 
-def close_idle_windows(spans: DataFrame, clock: int, gap: timedelta, lateness: timedelta) -> Progress:
-    """Merge windows, and hold only those that a timely event could still extend."""
-    windows = merge_spans(spans, VISIT, micros(gap), event_count=F.sum, **dict.fromkeys(EVENT_COUNTERS, F.sum))
-    is_open = F.col("session_end") >= clock - micros(lateness)
-    bounds = {name: F.timestamp_micros(name) for name in ("session_start", "session_end")}
-    return Progress(windows.where(~is_open).withColumns(bounds), windows.where(is_open), windows)
+def closed_windows(events: Consumer, gap: timedelta, lateness: timedelta) -> DataFrame:
+    """The stream of the session windows of those ad events that have their session's ids and arrived in time."""
+    timely = events.records.where(known(*VISIT) & is_on_time(lateness)).select(*VISIT, "ts", "event_type")
+    windows = (
+        events.watermarked(timely, "ts", lateness)
+        .groupBy(*VISIT, F.session_window("ts", interval(gap)))
+        .agg(F.count("*").alias("event_count"), *event_counters())
+    )
+    bounds = (F.col("session_window")[edge].alias(f"session_{edge}") for edge in ("start", "end"))
+    return windows.select(*VISIT, *bounds, *windows.drop(*VISIT, "session_window").columns)

@@ -12,6 +12,7 @@ from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 
 from clickloom.domain import AD_CLICK, AD_IMPRESSION, ADD_TO_CART, METRIC_TYPES, PRODUCT_VIEW
+from tests.datums import EVENT_SCHEMA, event_datum
 
 TICK = timedelta(microseconds=1)
 _BOUNDS = [timedelta(seconds=60), timedelta(minutes=5), timedelta(minutes=30), timedelta(hours=1)]
@@ -39,6 +40,8 @@ def make_tables(seed: int = 7) -> dict[str, list[dict]]:
     return {
         "ad_events": ad_events,
         "ad_log": [_ad_record(rng, event) for event in ad_events],
+        "ad_avro_log": [{**event, "schema_id": 1, "payload": event_datum(event)} for event in ad_events],
+        "avro_schemas": [{"schema_id": 1, "schema_json": EVENT_SCHEMA}],
         "shopper_events": _redelivered(rng, shopper_events),
         "shopper_log": shopper_log,
         "publish_calls": [_call(rng, record) for record in shopper_log],

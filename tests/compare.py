@@ -9,17 +9,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from clickloom import schemas
-
 
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-memory connection with a view of every table that the folder has."""
     connection = duckdb.connect()
     connection.sql("SET TimeZone = 'UTC'")
-    for name in schemas.TABLES:
-        path = Path(data_dir) / f"{name}.parquet"
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 

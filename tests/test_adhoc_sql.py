@@ -4,11 +4,12 @@ from datetime import timedelta
 
 import pytest
 
+from clickloom import schemas
 from clickloom.domain import AD_CLICK
-from clickloom.jobs.adhoc import query_archive
+from clickloom.jobs.adhoc import query_archive, run_statements
 from clickloom.sources.archive import Archive
 from tests.compare import rows_of
-from tests.rows import NOON, ad_event, ad_events, at
+from tests.rows import NOON, ad_event, ad_events, at, frame
 
 DAY = NOON.date()
 
@@ -77,3 +78,20 @@ def test_a_tenant_and_an_allowed_range_are_required(spark, archive_dir):
     for days in (-1, 7):
         with pytest.raises(PermissionError, match="1 to 7 days"):
             query_archive(spark, archive_dir, "SELECT 1", "t", DAY, DAY + timedelta(days=days), max_range_days=7)
+
+
+def test_a_refused_or_failing_statement_stops_no_other(spark, archive_dir, tmp_path):
+    count = "SELECT :name AS label, count(*) AS answer FROM ad_events"
+    statements = [
+        (1, "t", DAY, DAY, "TABLE everyone", None),
+        (2, "t", DAY, DAY, "SELECT '' AS label, 1 DIV (seq - 1) AS answer FROM ad_events", None),
+        (3, "t", None, DAY, count, {"name": "n"}),
+        (4, "t", DAY, DAY, count, {"name": "n"}),
+    ]
+    results = run_statements(frame(spark, schemas.ANALYST_STATEMENT, statements), archive_dir, f"{tmp_path}/results")
+    assert rows_of(results) == [
+        (1, "A query may read only ad_events.", None, None),
+        (2, "The query failed: DIVIDE_BY_ZERO.", None, None),
+        (3, "A query needs a tenant and both ends of its range.", None, None),
+        (4, None, "n", 1),
+    ]

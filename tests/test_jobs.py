@@ -32,13 +32,13 @@ def test_publishing_appends_and_reports_refusals(spark, tmp_path):
     places = publishing.with_key_positions(log).select("seq", "partition_key", "key_position")
     assert rows_of(places) == [(1, "user-1", 2), (2, "user-1", 1)]
     assert rows_of(refused.select("call_id", "reject_reason")) == [(3, "missing_stream"), (4, "missing_payload")]
-    assert len(list(tmp_path.glob("stream_name=s/shard=*"))) == 1
+    assert len({shard.name for shard in tmp_path.glob("period=*/slice=*/stream_name=s/shard=*")}) == 1
 
 
 def test_a_shards_files_hold_its_records_in_order(spark, awkward_dir, tmp_path):
     with sql_settings(spark, {"spark.sql.shuffle.partitions": "12", "spark.sql.adaptive.enabled": "false"}):
         publishing.publish_events(read_table(spark, awkward_dir, "publish_calls"), str(tmp_path), shard_count=1)
-    files = sorted(tmp_path.glob("stream_name=input-event-stream/shard=0/*.parquet"))
+    files = sorted(tmp_path.glob("period=*/slice=*/stream_name=input-event-stream/shard=0/*.parquet"))
     places = [(record["arrival_ts"], record["seq"]) for file in files for record in pq.read_table(file).to_pylist()]
     assert len(files) > 3 and places == sorted(places)
 

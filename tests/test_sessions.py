@@ -8,8 +8,10 @@ from clickloom import schemas
 from clickloom.domain import AD_CLICK, AD_IMPRESSION, ADD_TO_CART, PRODUCT_VIEW
 from clickloom.functions.times import as_utc
 from clickloom.jobs.sessions import load_sessions_by_week
+from clickloom.jobs.tables import open_table
 from clickloom.operators import session_reports, sessions
 from clickloom.plans.sessions import SESSION_SUMMARY_INCREMENTAL_SQL, SESSION_TOP_PATHS_SQL
+from clickloom.sources import session_store
 from clickloom.sources.session_store import SessionStore
 from clickloom.sources.tables import read_table
 from clickloom.sources.versioned import Batch
@@ -109,6 +111,28 @@ def test_weekly_loads_resume_and_never_load_a_week_twice(spark, awkward_dir, tmp
     assert_matches_sql(load_sessions_by_week(events, str(tmp_path)), awkward_dir, SESSION_SUMMARY_INCREMENTAL_SQL)
 
 
+def test_a_run_in_mid_week_and_a_full_run_equal_one_pass(spark, awkward_dir, tmp_path):
+    events = read_table(spark, awkward_dir, "shopper_events")
+    assert not load_sessions_by_week(events.orderBy("arrival_ts", "seq").limit(60), str(tmp_path)).isEmpty()
+    assert_matches_sql(load_sessions_by_week(events, str(tmp_path)), awkward_dir, SESSION_SUMMARY_INCREMENTAL_SQL)
+
+
+def test_small_batches_write_only_their_own_sessions_until_they_are_merged(spark, tmp_path, monkeypatch):
+    def batch(*times):
+        return frame(spark, schemas.SHOPPER_EVENT, [{"user_id": "u", "event_time": time} for time in times])
+
+    monkeypatch.setattr(session_store, "_MAX_PIECE_WRITES", 1)
+    store = SessionStore(spark, str(tmp_path))
+    store.add(batch(*range(0, 3 * DAY + 1, GAP), 9 * DAY), Batch("w", 0))
+    first = set(store.table.read().inputFiles())
+    for number, time in enumerate([-2 * GAP, -GAP, 9 * DAY + 1], start=1):
+        assert first <= set(store.table.read().inputFiles())
+        store.add(batch(time), Batch("w", number))
+        assert open_table(spark, str(tmp_path)).count() == (3 if number == 1 else 2)
+    stored = store.table.read().select("session_start", "session_end")
+    assert rows_of(stored) == [(-2 * GAP, 3 * DAY + GAP), (9 * DAY, 9 * DAY + 1 + GAP)]
+
+
 def test_peak_counts_quiet_hours_but_not_a_session_that_has_just_ended(spark):
     spans = [(0, 3 * HOUR), (10, 20), (20, 30), (5 * HOUR + 1, 6 * HOUR), (6 * HOUR, 6 * HOUR + 1)]
     peaks = session_reports.hourly_peak(frame(spark, "session_start BIGINT, session_end BIGINT", spans))

@@ -1,11 +1,13 @@
 """Batch cuts, restarts and crashes change no stream job's result, and state does not outlive its use."""
 
+import json
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,22 +15,26 @@ from pyspark.sql import functions as F
 
 from clickloom import schemas
 from clickloom.domain import AD_CLICK, AD_IMPRESSION, ADD_TO_CART
-from clickloom.jobs.publishing import publish_events
+from clickloom.functions.times import WEEK
+from clickloom.jobs.publishing import ingest_ad_events, keyed_by_campaign, publish_events
 from clickloom.jobs.tables import open_table
 from clickloom.plans import streams
-from clickloom.plans.shared_sql import AD_RECORDS, ON_TIME, ad_sessions_of, facts_of
+from clickloom.plans.shared_sql import AD_EVENT_FAULT, AD_RECORDS, ON_TIME, ad_sessions_of, facts_of, same_journey
 from clickloom.runtime import sql_settings
 from clickloom.sources.avro import read_avro_events, write_avro_events
 from clickloom.sources.folders import Folder
-from clickloom.sources.versioned import VersionedTable
+from clickloom.sources.log import ShardedLog
+from clickloom.sources.tables import read_table
 from clickloom.streaming import attribution, insights, intake, metrics, sessions
-from clickloom.streaming.runner import Pace
+from clickloom.streaming.runner import OutOfOrder, Pace
 from tests.compare import assert_matches_sql, rows_of
 from tests.rows import NOON, ad_event, ad_events, arrow_table, at, frame, write_tables
 
 EXACT = Pace(files_per_batch=1, disorder=timedelta(0))
 
 LOG_OF = {
+    "producers_to_store_job": "ad_log",
+    "realtime_insights_job": "ad_log",
     "session_summary_job": "shopper_log",
     "stream_session_state": "shopper_log",
     "stream_from_latest": "shopper_log",
@@ -40,8 +46,31 @@ LOG_OF = {
     "stream_click_to_basket": "ad_events",
     "stream_campaign_metrics": "ad_events",
     "stream_daily_customers": "ad_events",
-    "realtime_insights_job": "ad_log",
     "metric_store_upsert_job": "metric_updates",
+    "mixed_format_intake_job": "ad_log",
+}
+FIXED_TABLES = ("tenant_settings", "recent_metrics", "avro_schemas")
+SPARKS_OWN_SINK = ("stream_ad_sessions", "stream_drop_retries", "stream_attribute_impressions", "stream_click_to_basket")
+
+# The awkward Avro log holds the rows of ad_events.
+_BOTH_FORMATS = f"""{AD_RECORDS}, both_formats AS (
+    SELECT 'json' AS source_format, * FROM ad_records
+    UNION ALL BY NAME SELECT 'avro' AS source_format, *, {AD_EVENT_FAULT} AS reject_reason FROM ad_events)"""
+TWO_FORMATS_SQL = {
+    "mixed_format_intake_job": f"""WITH {_BOTH_FORMATS}
+        SELECT source_format, seq, record.reject_reason, tenant_id, campaign_id, user_id, session_id, product_id,
+               event_type, ts, ts::DATE AS dt
+        FROM (SELECT source_format, seq, reject_reason FROM both_formats) record
+        LEFT JOIN (FROM both_formats WHERE reject_reason IS NULL) USING (source_format, seq)""",
+    "producers_to_store_job": f"""WITH {_BOTH_FORMATS},
+        timely AS (FROM both_formats WHERE reject_reason IS NULL AND {ON_TIME}), {facts_of("timely")},
+        counted AS (
+            FROM facts UNION ALL SELECT *, 'matched_clicks' FROM touches click WHERE event_type = 'AD_CLICK' AND EXISTS (
+                FROM touches seen WHERE seen.event_type = 'AD_IMPRESSION' AND {same_journey("seen", "click")}
+                 AND seen.ts < click.ts AND seen.ts >= click.ts - INTERVAL 24 HOUR))
+        SELECT grain, tenant_id, campaign_id, date_trunc(grain, ts) AS window_start, metric_type,
+               count(*) AS metric_value
+        FROM counted, unnest(['hour', 'day']) grains(grain) WHERE metric_date >= '2025-05-01' GROUP BY ALL""",
 }
 
 
@@ -68,6 +97,13 @@ def crash_after_one_commit(folder, file, text, create=Folder.create_text):
         raise InterruptedError("lost the cluster")
 
 
+def forget_last_commit(checkpoint: str) -> None:
+    """Leave a checkpoint as a crash does that comes after a batch's output and before its commit."""
+    last = max(Path(checkpoint, "stream/commits").glob("[0-9]*"), key=lambda path: int(path.name))
+    last.unlink()
+    last.with_name(f".{last.name}.crc").unlink()
+
+
 @pytest.fixture(scope="module")
 def root(tmp_path_factory):
     return tmp_path_factory.mktemp("streams")
@@ -75,32 +111,38 @@ def root(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def runs(spark, awkward_rows, root, for_each_name):
-    """Run each ready-made stream query three times as its log grows. The second run crashes in mid-batch."""
-    logs = {name: Log(root / name, table) for name, table in LOG_OF.items()}
+    """Run each ready-made stream query three times as its logs grow. The second run crashes in mid-batch."""
+    logs = {name: {table: Log(root / name, table) for table in (LOG_OF[name], "ad_avro_log")} for name in LOG_OF}
 
     def run(name: str, first_percent: int, last_percent: int):
-        write_tables(root / name, **{table: awkward_rows[table] for table in ("tenant_settings", "recent_metrics")})
-        rows = sorted(awkward_rows[LOG_OF[name]], key=lambda row: (row.get("arrival_ts"), row.get("seq")))
-        logs[name].add(*rows[len(rows) * first_percent // 100 : len(rows) * last_percent // 100])
+        write_tables(root / name, **{table: awkward_rows[table] for table in FIXED_TABLES})
+        for table, log in logs[name].items():
+            rows = sorted(awkward_rows[table], key=lambda row: (row.get("arrival_ts"), row.get("seq")))
+            log.add(*rows[len(rows) * first_percent // 100 : len(rows) * last_percent // 100])
         return getattr(streams, name)(spark, str(root / name))
 
+    def crash(name: str) -> None:
+        if name in SPARKS_OWN_SINK:
+            run(name, 27, 53)
+            forget_last_commit(f"{root}/{name}/checkpoint")
+        else:
+            with pytest.raises(StreamingQueryException, match="lost the cluster"):
+                run(name, 27, 53)
+
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(streams, "_folders", lambda _, name: (logs[name].output, logs[name].checkpoint))
+        patch.setattr(streams, "_folders", lambda _, name: (f"{root}/{name}/output", f"{root}/{name}/checkpoint"))
         with pytest.MonkeyPatch.context() as unfinished:
-            unfinished.setattr(streams, "TO_THE_END", EXACT)
+            unfinished.setattr(streams, "TO_THE_END", Pace(disorder=timedelta(0)))
             first = for_each_name(lambda name: run(name, 0, 27))
             unfinished.setattr(Folder, "create_text", crash_after_one_commit)
-            crashed = for_each_name(lambda name: run(name, 27, 53))
+            crashed = for_each_name(crash)
         return first, crashed, for_each_name(lambda name: run(name, 53, 100))
 
 
 @pytest.mark.parametrize("name", LOG_OF)
 def test_cuts_restarts_and_a_crash_change_nothing(runs, awkward_dir, name):
-    first, crashed, last = (run[name] for run in runs)
-    first.result()
-    with pytest.raises(StreamingQueryException, match="lost the cluster"):
-        crashed.result()
-    assert_matches_sql(last.result(), awkward_dir, getattr(streams, f"{name.upper()}_SQL"))
+    *_, last = (run[name].result() for run in runs)
+    assert assert_matches_sql(last, awkward_dir, TWO_FORMATS_SQL.get(name) or getattr(streams, f"{name.upper()}_SQL")) > 0
 
 
 @pytest.mark.parametrize("name", ["realtime_insights_job"])
@@ -125,8 +167,8 @@ def log(tmp_path):
     return Log(tmp_path, "ad_events")
 
 
-def held(spark, log, *columns):
-    return rows_of(open_table(spark, f"{log.checkpoint}/held").select(*columns))
+def held(spark, log, *columns, **options):
+    return rows_of(spark.read.load(f"{log.checkpoint}/stream", "statestore", **options).selectExpr(*columns))
 
 
 def test_a_window_waits_for_the_last_timely_event_and_is_then_released(spark, log):
@@ -139,22 +181,31 @@ def test_a_window_waits_for_the_last_timely_event_and_is_then_released(spark, lo
     closed = sessions.window_ad_sessions(spark, *log.folders, pace=EXACT)
 
     assert rows_of(closed.select("user_id", "session_end", "click_count")) == [("u", at(hours=1), 2)]
-    assert held(spark, log, "user_id") == [("fast clock",), ("later",)]
+    assert held(spark, log, "key.user_id") == [("fast clock",), ("later",)]
     for _ in range(2):
         assert sessions.window_ad_sessions(spark, *log.folders, pace=Pace(drain=True)).count() == 3
-    assert held(spark, log, "user_id") == []
+    assert held(spark, log, "key.user_id") == []
 
 
-def test_a_crash_while_draining_doubles_nothing_even_if_the_log_goes_on(spark, log, monkeypatch):
+def test_a_crash_while_draining_doubles_nothing_and_a_drained_log_cannot_go_on(spark, log):
     log.add(ad_event(AD_CLICK))
-    sessions.window_ad_sessions(spark, *log.folders)
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Folder, "create_text", crash_after_one_commit)
-        sessions.window_ad_sessions(spark, *log.folders, pace=Pace(drain=True))
+    sessions.window_ad_sessions(spark, *log.folders, pace=Pace(drain=True))
+    forget_last_commit(log.checkpoint)
+    closed = sessions.window_ad_sessions(spark, *log.folders, pace=Pace(drain=True))
+    assert rows_of(closed.select("session_start")) == [(NOON,)]
 
     log.add(ad_event(AD_CLICK, at(hours=1)))
-    closed = sessions.window_ad_sessions(spark, *log.folders, pace=Pace(drain=True))
-    assert rows_of(closed.select("session_start")) == [(NOON,), (at(hours=1),)]
+    with pytest.raises(OutOfOrder, match="after it was drained"):
+        sessions.window_ad_sessions(spark, *log.folders)
+
+
+def test_a_small_batch_changes_only_its_own_state(spark, log):
+    log.add(*(ad_event(AD_IMPRESSION, user_id=str(user)) for user in range(50)))
+    log.add(ad_event(AD_IMPRESSION, user_id="7"))
+    attribution.stream_impression_matches(spark, *log.folders, pace=EXACT)
+    assert len(held(spark, log, "key.journey")) == 50
+    changed = held(spark, log, "key.journey", readChangeFeed=True, changeStartBatchId=1)
+    assert set(changed) == {('["t","c","7","s"]',)}
 
 
 def test_a_cart_may_arrive_before_its_click_and_a_click_converts_once(spark, log):
@@ -165,7 +216,7 @@ def test_a_cart_may_arrive_before_its_click_and_a_click_converts_once(spark, log
     log.add(ad_event(AD_CLICK, at(hours=2), seq=3))
 
     assert rows_of(attribution.stream_conversions(spark, *log.folders, pace=EXACT).select("seq")) == [(1,), (2,)]
-    assert held(spark, log, "seq") == [(3,)]
+    assert held(spark, log, "value.seq", joinSide="left") == [(3,)] and held(spark, log, "key", joinSide="right") == []
 
 
 def test_a_click_waits_for_an_impression_that_arrives_after_it(spark, log):
@@ -176,7 +227,8 @@ def test_a_click_waits_for_an_impression_that_arrives_after_it(spark, log):
     matches = attribution.stream_impression_matches(spark, *log.folders, pace=EXACT)
 
     assert rows_of(matches.select("click_seq", "impression_seq")) == [(1, 2)]
-    assert held(spark, log, "seq") == [(2,), (3,)]
+    ((touches,),) = held(spark, log, "value.groupState.held")
+    assert np.frombuffer(touches, np.int64)[2::3].tolist() == [2, 3]
 
 
 def test_a_dropped_retry_extends_the_horizon(spark, log):
@@ -184,15 +236,17 @@ def test_a_dropped_retry_extends_the_horizon(spark, log):
         log.add(ad_event(AD_CLICK, None, seq=seq, arrival_ts=arrival))
     log.add(ad_event(AD_IMPRESSION, at(hours=5), seq=9))
 
-    assert rows_of(intake.drop_retries(spark, *log.folders, pace=EXACT).select("seq")) == [(0,), (3,), (9,)]
-    assert held(spark, log, "event_type") == [(AD_IMPRESSION,)]
+    assert rows_of(intake.drop_retries(spark, *log.folders, pace=EXACT).select("seq")) == [(0,), (3,)]
+    assert held(spark, log, "key.event_type") == [(AD_IMPRESSION,)]
+    assert rows_of(intake.drop_retries(spark, *log.folders, pace=Pace(drain=True)).select("seq")) == [(0,), (3,), (9,)]
 
 
 def test_a_log_out_of_order_fails_loudly_unless_the_pace_allows_it(spark, log):
     log.add(ad_event(ADD_TO_CART, at(seconds=30)))
     log.add(ad_event(AD_CLICK, seq=1))
-    with pytest.raises(StreamingQueryException, match="out of arrival order by 0:00:30"):
-        attribution.stream_conversions(spark, *log.folders, pace=EXACT)
+    for _ in range(2):
+        with pytest.raises(OutOfOrder, match="out of arrival order by 0:00:20 more"):
+            attribution.stream_conversions(spark, *log.folders, pace=EXACT)
     assert attribution.stream_conversions(spark, *log.folders, pace=Pace(accept_stragglers=True)).count() == 1
 
     fresh = (f"{folder}-2" for folder in (log.output, log.checkpoint))
@@ -200,11 +254,39 @@ def test_a_log_out_of_order_fails_loudly_unless_the_pace_allows_it(spark, log):
     assert rows_of(facts.select("seq")) == [(1,)]
 
 
+@pytest.mark.parametrize("query", ["stream_daily_customers", "stream_tenant_limits"])
+def test_counts_over_shards_are_whole_or_fail(spark, awkward_dir, awkward_rows, log, tmp_path, query):
+    def count(source, folder):
+        settings = [read_table(spark, awkward_dir, "tenant_settings")] * (query == "stream_tenant_limits")
+        job = intake.watch_tenant_limits if settings else metrics.stream_customer_counts
+        return job(spark, source, *settings, f"{folder}/output", f"{folder}/checkpoint", pace=Pace(files_per_batch=2))
+
+    events = keyed_by_campaign(read_table(spark, awkward_dir, "ad_events"), shard_count=3)
+    ShardedLog(spark, f"{tmp_path}/sharded", WEEK).append(events)
+    counts = count(f"{tmp_path}/sharded", tmp_path / "whole")
+    assert assert_matches_sql(counts, awkward_dir, getattr(streams, f"{query.upper()}_SQL")) > 0
+
+    for shard in range(3):
+        log.add(*awkward_rows["ad_events"][shard::3])
+    with pytest.raises(OutOfOrder):
+        count(str(log.path), tmp_path)
+
+
+def test_an_ingested_log_gives_the_same_store_in_small_batches(spark, awkward_dir, tmp_path):
+    ingest_ad_events(read_table(spark, awkward_dir, "ad_log"), f"{tmp_path}/log")
+    folders = (f"{tmp_path}/{name}" for name in ("log", "output", "checkpoint"))
+    insights.run_realtime_insights(spark, *folders, date(2025, 5, 31), pace=Pace(files_per_batch=7, drain=True))
+    store = open_table(spark, f"{tmp_path}/output/metrics").where("metric_type != 'matched_clicks'")
+    assert assert_matches_sql(store.drop("last_update_id"), awkward_dir, streams.REALTIME_INSIGHTS_JOB_SQL) > 0
+    assert len(list(tmp_path.glob("checkpoint/facts/stream/commits/[0-9]*"))) > 5
+
+
 def test_only_changed_totals_are_passed_on(spark, log):
     log.add(ad_event(AD_IMPRESSION), ad_event(AD_CLICK))
+    metrics.stream_campaign_totals(spark, *log.folders, pace=EXACT)
     log.add(ad_event(AD_IMPRESSION, at(hours=1)))
     metrics.stream_campaign_totals(spark, *log.folders, pace=EXACT)
-    changes = open_table(spark, f"{log.output}/changes").where("batch = 1")
+    changes = open_table(spark, f"{log.output}/changes").where("batch > 0")
     assert rows_of(changes.select("grain", "metric_type", "metric_value")) == [
         ("day", "impressions", 2),
         ("hour", "impressions", 1),
@@ -219,8 +301,7 @@ def test_a_days_users_are_forgotten_by_the_logs_clock_alone(spark, log):
     counts = metrics.stream_customer_counts(spark, *log.folders, pace=EXACT)
 
     assert [users for _, users in rows_of(counts.select("metric_date", "click_users"))] == [2, 1, 1]
-    state = spark.read.format("statestore").load(f"{log.checkpoint}/stream")
-    assert rows_of(state.select("key.user_id")) == [("fast clock",), ("tomorrow",)]
+    assert held(spark, log, "key.user_id", operatorId=1) == [("fast clock",), ("tomorrow",)]
 
 
 def test_reach_carries_over_a_restart(spark, log):
@@ -257,6 +338,12 @@ def test_a_job_follows_a_stream_that_the_caller_opened(spark, tmp_path):
     assert rows_of(facts.select("seq")) == [(1,)]
 
 
+def committed_files(log):
+    commits = {path.name for path in Path(log.checkpoint, "stream/commits").glob("[0-9]*")}
+    lines = [line for path in Path(log.output).glob("_spark_metadata/*") if path.stem in commits for line in path.open()]
+    return [json.loads(line)["path"] for line in lines if line.startswith("{")]
+
+
 def test_a_running_job_follows_its_log_and_closes_sessions_by_the_wall_clock(spark, log):
     now, pace = datetime.now(timezone.utc), Pace(interval=timedelta(seconds=1), wall_clock=True)
     report_often = sql_settings(spark, {"spark.sql.streaming.noDataProgressEventInterval": "1s"})
@@ -265,14 +352,14 @@ def test_a_running_job_follows_its_log_and_closes_sessions_by_the_wall_clock(spa
         try:
             idle, busy = now - timedelta(minutes=40), now - timedelta(minutes=20)
             log.add(ad_event(AD_CLICK, idle, user_id="idle"), ad_event(AD_CLICK, busy, user_id="busy"))
-            while VersionedTable(spark, log.output, schemas.AD_SESSION).read().isEmpty():
+            while not any(pq.read_table(file).num_rows for file in committed_files(log)):
                 assert not job.done() and time.time() < now.timestamp() + 120
                 time.sleep(0.5)
         finally:
             for query in spark.streams.active:
                 query.stop()
     assert rows_of(job.result().select("user_id")) == [("idle",)]
-    assert held(spark, log, "user_id") == [("busy",)]
+    assert held(spark, log, "key.user_id") == [("busy",)]
 
 
 def test_published_events_reach_the_session_job(spark, tmp_path, capsys):

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickloom.sources.partitioning import UNFIT, folder_value
+from clickloom.sources.keyed import KeyedTable
 from clickloom.sources.versioned import Batch, ConcurrentChange, VersionedTable
 from tests.compare import rows_of
 from tests.rows import frame
@@ -88,3 +89,20 @@ def test_only_files_of_the_same_run_are_ever_removed(spark, open_table):
 def test_opening_needs_a_table_or_a_schema(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         VersionedTable(spark, str(tmp_path))
+
+
+def test_appends_keep_the_folders_few(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("clickloom.sources.versioned._TIER_WRITES", 3)
+    table = VersionedTable(spark, str(tmp_path), "id BIGINT")
+    for number in range(10):
+        table.append(spark.range(number, number + 1))
+    assert rows_of(table.read()) == [(number,) for number in range(10)] and not table.scattered(2)
+
+
+def test_a_keyed_table_appends_changes_and_reads_the_latest(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("clickloom.sources.keyed._MAX_WRITES", 2)
+    table = KeyedTable(spark, str(tmp_path), "key STRING", "value INT")
+    for number, (rows, stored) in enumerate([([("a", 1), ("b", 1)], 2), ([("a", None)], 3), ([("a", 0)], 2)]):
+        table.upsert(frame(spark, "key STRING, value INT", rows), Batch("w", number))
+        assert table.table.read().count() == stored
+        assert rows_of(KeyedTable(spark, str(tmp_path)).read()) == [rows[0], ("b", 1)]
