@@ -64,7 +64,10 @@ def json_field_types(payload: Column) -> Column:
         name = F.replace(F.substr(entry["key"], F.lit(2)), F.lit('" '), F.lit('"'))
         return F.struct(name.alias("field_name"), json_type.alias("json_type"))
 
-    parsed = F.array(_parse_object(payload, "MAP<STRING,STRING>", lambda text: F.replace(text, F.lit('"'), F.lit('" '))))
+    def pad_quotes(text: Column) -> Column:
+        return F.replace(text, F.lit('"'), F.lit('" '))
+
+    parsed = F.array(_parse_object(payload, "MAP<STRING,STRING>", pad_quotes))
     return F.transform(parsed, lambda fields: F.transform(F.map_entries(last_entry_wins(fields)), describe))[0]
 
 

@@ -21,7 +21,8 @@ _STATEMENT_RESULT = "statement_id BIGINT, refusal STRING, label STRING, answer B
 # The leaves of a plan that read no stored data, and the parts of one that run arbitrary code or tell about the host.
 _DATALESS_LEAVES = {"Range", "OneRowRelation", "LocalRelation", "ResolvedInlineTable", "CTERelationRef", "UnionLoopRef"}
 _REACHES_HOST = re.compile(
-    r'"class":"org\.apache\.spark\.sql\.(hive\.|[\w.]*(ScriptTransformation|CallMethodViaReflection|CurrentUser|InputFile))'
+    r'"class":"org\.apache\.spark\.sql\.'
+    r"(hive\.|[\w.]*(ScriptTransformation|CallMethodViaReflection|CurrentUser|InputFile))"
 )
 _CONFINED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",

@@ -101,9 +101,9 @@ def train(labelled: DataFrame, target: Target, model_dir: str, hash_bits: int =
         surplus = (F.sum("label") - overall * F.count("*")).alias("surplus")
         for name, keys in _RATED.items():
             history = labelled.groupBy(*keys).agg(F.count("*").alias("examples"), surplus)
-            folds = labelled.groupBy(*keys, "fold").agg(F.count("*").alias("own_examples"), surplus.alias("own_surplus"))
+            folds = labelled.groupBy(*keys, "fold").agg(F.count("*").alias("own"), surplus.alias("own_surplus"))
             others = folds.join(write_table(history, f"{model_dir}/{name}"), list(keys)).selectExpr(
-                *keys, "fold", "examples - own_examples AS examples", "surplus - own_surplus AS surplus"
+                *keys, "fold", "examples - own AS examples", "surplus - own_surplus AS surplus"
             )
             training = _with_rate(training, others, [*keys, "fold"], name)
 
@@ -119,7 +119,7 @@ def train(labelled: DataFrame, target: Target, model_dir: str, hash_bits: int =
     PipelineModel([hasher, fitted]).save(f"{model_dir}/regression")
     iterations, loss = fitted.summary.totalIterations, fitted.summary.objectiveHistory[-1]
     report = {"iterations": iterations, "loss": loss, "converged": iterations < _MAX_ITERATIONS}
-    write_table(spark.range(1).select(*(F.lit(v).alias(name) for name, v in report.items())), f"{model_dir}/convergence")
+    write_table(spark.range(1).select(*map(F.lit, report.values())).toDF(*report), f"{model_dir}/convergence")
 
 
 def score(model: Model, labelled: DataFrame, target: Target) -> DataFrame:

@@ -96,7 +96,10 @@ def estimate_customers(requests: DataFrame, sketches: DataFrame) -> DataFrame:
     requests = _asking_for(requests, METRIC_TYPES)
     daily = sketches.withColumn("day", F.unix_date("metric_date"))
     stored = daily.groupBy(*SERIES).agg(F.min("day").alias("first"), F.max("day").alias("last"))
-    clamped = {"first": F.greatest("first", F.unix_date("start_date")), "last": F.least("last", F.unix_date("end_date"))}
+    clamped = {
+        "first": F.greatest("first", F.unix_date("start_date")),
+        "last": F.least("last", F.unix_date("end_date")),
+    }
     questions = attach(requests.select(*QUESTION).distinct(), stored, SERIES, "inner").withColumns(clamped)
 
     span = [*SERIES, "first", "last"]
@@ -153,7 +156,7 @@ def _range_customers(
     visits = return_visits(metric_facts(asked_about(events, requests, window), metric_types, window), SERIES)
     day, eve = F.unix_date("metric_date"), F.coalesce(F.unix_date("start_date") - 1, F.lit(OPEN_START))
     previous = F.coalesce(F.unix_date("previous_date"), F.lit(OPEN_START))
-    visits = materialize(visits.select(*SERIES, day.alias("day"), previous.alias("eve"), F.col("users").alias("answer")))
+    visits = materialize(visits.select(*SERIES, day, previous, "users").toDF(*SERIES, "day", "eve", "answer"))
     questions = requests.select(*QUESTION).distinct().withColumn("eve", eve)
 
     active_days = visits.select(*SERIES, "day").distinct()

@@ -116,7 +116,7 @@ def _per_tile(rows: DataFrame, compute: Callable[[int, int, pa.Table], np.ndarra
 
 def _read_off(inverse: DataFrame, placed: DataFrame, side: int) -> DataFrame:
     """The diagonal of the inverse, and its product with the rewards."""
-    blocks = placed.groupBy("tenant_id", "block").agg(F.collect_list(F.struct("node", "place", "reward")).alias("nodes"))
+    blocks = placed.groupBy("tenant_id", "block").agg(F.collect_list(F.struct("node", "place", "reward")))
     for axis in ("row", "column"):
         inverse = inverse.join(blocks.toDF("tenant_id", f"{axis}_block", f"{axis}s"), ["tenant_id", f"{axis}_block"])
 

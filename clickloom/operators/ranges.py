@@ -24,7 +24,9 @@ def running_totals(
     return rows.withColumns(totals).where("_is_mark").drop("_is_mark")
 
 
-def totals_in_range(ranges: DataFrame, daily: DataFrame, keys: Sequence[str], day: str, **measures: Column) -> DataFrame:
+def totals_in_range(
+    ranges: DataFrame, daily: DataFrame, keys: Sequence[str], day: str, **measures: Column
+) -> DataFrame:
     """Per distinct `keys`, `start_date` and `end_date`, the sums of the `measures` of `daily` on those days.
 
     Bounds are inclusive, a null bound is open, and a reversed range has no row.

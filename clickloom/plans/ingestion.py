@@ -114,7 +114,8 @@ SELECT stream_name, shard, count(*) FILTER (early) AS expired_first,
        count(*) FILTER (NOT early AND NOT kept) AS expired_second, count(*) FILTER (kept) AS kept_records,
        coalesce(sum(strlen(payload)) FILTER (kept), 0)::BIGINT AS kept_bytes, min(seq) FILTER (kept) AS first_seq,
        max(seq) FILTER (kept) AS last_seq, min(arrival_ts) FILTER (kept) AS oldest_arrival
-FROM (SELECT *, arrival_ts < '2025-05-13 12:30:00' AS early, arrival_ts >= '2025-05-24 12:30:00' AS kept FROM shopper_log)
+FROM (SELECT *, arrival_ts < '2025-05-13 12:30:00' AS early, arrival_ts >= '2025-05-24 12:30:00' AS kept
+      FROM shopper_log)
 GROUP BY ALL
 """
 

@@ -59,7 +59,9 @@ def stream_impression_matches(
     return run_to_table(events, matches, output_dir)
 
 
-def live_facts(events: Consumer, window: timedelta, lateness: timedelta, lookback: timedelta | None = None) -> DataFrame:
+def live_facts(
+    events: Consumer, window: timedelta, lateness: timedelta, lookback: timedelta | None = None
+) -> DataFrame:
     """The stream of all campaign facts as `schemas.LIVE_FACT`. With a `lookback`, clicks wait for their impression.
 
     `clock_ts` is the clock for consumers of the facts: no later fact is older than it by more than

@@ -88,7 +88,13 @@ class Consumer:
     """One query's `records` from a source with the declared `schema`, and its checkpoint."""
 
     def __init__(
-        self, spark: SparkSession, source: Source, schema: str, checkpoint_dir: str, pace: Pace, clock: str = "arrival_ts"
+        self,
+        spark: SparkSession,
+        source: Source,
+        schema: str,
+        checkpoint_dir: str,
+        pace: Pace,
+        clock: str = "arrival_ts",
     ):
         self.spark = spark
         self._checkpoint = Folder(spark, checkpoint_dir)
@@ -138,7 +144,9 @@ class Consumer:
         """The query that appends `rows` to a Parquet table, exactly once."""
         return Query(self, rows.writeStream.format("parquet").option("path", output_dir))
 
-    def handling(self, rows: DataFrame, handle: Handler, prepare: Callable[[DataFrame], DataFrame] | None = None) -> Query:
+    def handling(
+        self, rows: DataFrame, handle: Handler, prepare: Callable[[DataFrame], DataFrame] | None = None
+    ) -> Query:
         """The query that calls `handle` with every micro-batch of stateless `rows`, passed through `prepare`.
 
         After a failure Spark hands over the same rows as the same `Batch` again, which the tables

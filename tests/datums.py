@@ -19,7 +19,8 @@ def string(text: str) -> bytes:
 
 
 def record_schema(**fields: object) -> str:
-    return json.dumps({"type": "record", "name": "Event", "fields": [{"name": n, "type": t} for n, t in fields.items()]})
+    declared = [{"name": name, "type": kind} for name, kind in fields.items()]
+    return json.dumps({"type": "record", "name": "Event", "fields": declared})
 
 
 EVENT_SCHEMA = record_schema(

@@ -27,10 +27,11 @@ SCHEMA = record_schema(
     context={"type": "map", "values": ["string", "null"]},
 )
 FLOATS = long(0) + struct.pack("<f", 1) + long(1) + struct.pack("<d", 2)
+FIXED_AND_CHAIN = long(2) + b"xy" + long(3) + long(1) + long(0)
 PARTS = {
     "flag": b"\x01",
     "tenant_id": string("é"),
-    "skipped": long(-2) + long(len(FLOATS)) + FLOATS + long(2) + long(2) + b"xy" + long(3) + long(1) + long(0) + long(0),
+    "skipped": long(-2) + long(len(FLOATS)) + FLOATS + long(2) + FIXED_AND_CHAIN + long(0),
     "nothing": long(2**60) + long(0),
     "user_id": long(-7),
     "event_type": long(0),
@@ -45,7 +46,8 @@ def datum(**parts: bytes) -> bytes:
 
 def decode(spark, records):
     rows = [(seq, NOON, schema_id, payload) for seq, (schema_id, payload) in enumerate(records)]
-    return decode_avro_records(frame(spark, schemas.AVRO_RECORD, rows), frame(spark, schemas.WRITER_SCHEMA, [(1, SCHEMA)]))
+    writer_schemas = frame(spark, schemas.WRITER_SCHEMA, [(1, SCHEMA)])
+    return decode_avro_records(frame(spark, schemas.AVRO_RECORD, rows), writer_schemas)
 
 
 def test_fields_are_matched_by_name_past_values_of_every_type(spark):
@@ -58,7 +60,8 @@ def test_records_get_the_first_reason_that_applies(spark):
     broken = [datum()[:size] for size in range(len(datum()))] + [datum() + b"\x00", None, b'{"tenant_id":"t"}']
     broken += [datum(flag=b"\x02"), datum(tenant_id=long(1) + b"\xff"), datum(tenant_id=long(-1))]
     broken += [datum(user_id=long(2**31)), datum(timestamp=b"\x80" * 10 + b"\x00")]
-    broken += [datum(event_type=long(index)) for index in (-1, 3)] + [datum(skipped=long(-2) + long(1) + FLOATS + long(0))]
+    broken += [datum(event_type=long(index)) for index in (-1, 3)]
+    broken += [datum(skipped=long(-2) + long(1) + FLOATS + long(0))]
     reasons = {(1, payload): "malformed" for payload in broken} | {
         (1, datum()): None,
         (2, datum()): "unknown_schema",

@@ -63,7 +63,8 @@ def test_touches_of_seven_days_share_a_cart_equally(spark):
     touches = [ad_event(AD_IMPRESSION, at(days=-7)), ad_event(AD_CLICK, at(days=-1), campaign_id="d")]
     touches += [ad_event(AD_CLICK, NOON - TICK, campaign_id="d"), ad_event(AD_IMPRESSION, campaign_id="at once")]
     touches.append(ad_event(AD_CLICK, at(days=-7) - TICK, campaign_id="too early"))
-    shares = revenue.multi_touch(ad_events(spark, [*touches, cart(NOON, 9), cart(at(days=7), None), cart(at(days=9), 5)]))
+    carts = [cart(NOON, 9), cart(at(days=7), None), cart(at(days=9), 5)]
+    shares = revenue.multi_touch(ad_events(spark, touches + carts))
     assert rows_of(shares) == [
         ("t", "at once", 1, 0),
         ("t", "c", pytest.approx(1 / 3), pytest.approx(3)),
@@ -105,7 +106,8 @@ def test_the_top_frequency_band_keeps_true_impressions(spark):
 
 def test_a_cohort_counts_only_what_follows_the_first_click(spark):
     monday = at(hours=36)
-    events = [cart(NOON - TICK, 1), ad_event(AD_CLICK), ad_event(PRODUCT_VIEW, monday), cart(NOON, 1, user_id="no click")]
+    events = [cart(NOON - TICK, 1), ad_event(AD_CLICK), ad_event(PRODUCT_VIEW, monday)]
+    events.append(cart(NOON, 1, user_id="no click"))
     events += [ad_event(AD_CLICK, monday - TICK, user_id="v", campaign_id=None), cart(monday - TICK, 1, user_id="v")]
     assert rows_of(audience.cohort_retention(ad_events(spark, events))) == [
         ("t", day(-5), 0, 2, 2, 1, 1.0),
@@ -133,7 +135,8 @@ def test_series_and_periods_include_both_ends(spark):
 
 
 def test_leaders_tie_by_code_point_and_keep_a_previous_rank_below_the_top(spark):
-    store = stored(spark, ("a", 0, 5), ("B", -6, 5), ("a", -13, 1), ("B", -14, 9), ("x", -7, 2), ("y", -7, 2), ("y", 0, 1))
+    earlier = [("a", -13, 1), ("B", -14, 9), ("x", -7, 2), ("y", -7, 2)]
+    store = stored(spark, ("a", 0, 5), ("B", -6, 5), ("y", 0, 1), *earlier)
     assert [row[2:] for row in rows_of(metric_reports.leaderboard(store, SATURDAY, top=2))] == [
         (1, "B", 5, 0, None),
         (2, "a", 5, 1, 3),
@@ -152,7 +155,8 @@ def test_anomalies_need_more_than_three_times_the_median(spark):
 
 def test_deltas_follow_update_ids_and_skip_what_did_not_change(spark):
     totals = [(4, 2), (1, 5), (3, 7), (1, 5), (2, 5)]
-    updates = frame(spark, schemas.METRIC_UPDATE, [(n, at(hours=-n), "t", "c", SATURDAY, "clicks", v) for n, v in totals])
+    rows = [(number, at(hours=-number), "t", "c", SATURDAY, "clicks", total) for number, total in totals]
+    updates = frame(spark, schemas.METRIC_UPDATE, rows)
     assert rows_of(metric_reports.update_deltas(updates).select("update_id", "delta")) == [(1, 5), (3, 2), (4, -5)]
 
 
@@ -218,7 +222,7 @@ def test_a_scan_is_over_budget_only_above_a_twentieth_of_the_archive(spark):
     events += [ad_event(AD_CLICK, None), ad_event(AD_CLICK, tenant_id="")] * 20
     ranges = [("clicks", None, None), ("click_to_basket", day(0), day(1)), ("click_to_basket", day(1), None)]
     ranges += [("clicks", day(1), day(-1)), ("other", None, None)]
-    requests = frame(spark, schemas.INSIGHT_REQUEST, [(number, "t", None, *asked) for number, asked in enumerate(ranges)])
+    requests = frame(spark, schemas.INSIGHT_REQUEST, [(n, "t", None, *asked) for n, asked in enumerate(ranges)])
     assert [row[-3:] for row in rows_of(scan_costs(requests, ad_events(spark, events)))] == [
         (1, 2, False),
         (2, 3, True),

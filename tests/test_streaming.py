@@ -50,7 +50,7 @@ LOG_OF = {
     "mixed_format_intake_job": "ad_log",
 }
 FIXED_TABLES = ("tenant_settings", "recent_metrics", "avro_schemas")
-SPARKS_OWN_SINK = ("stream_ad_sessions", "stream_drop_retries", "stream_attribute_impressions", "stream_click_to_basket")
+FILE_SINKS = ("stream_ad_sessions", "stream_drop_retries", "stream_attribute_impressions", "stream_click_to_basket")
 
 # The awkward Avro log holds the rows of ad_events.
 _BOTH_FORMATS = f"""{AD_RECORDS}, both_formats AS (
@@ -65,7 +65,8 @@ TWO_FORMATS_SQL = {
     "producers_to_store_job": f"""WITH {_BOTH_FORMATS},
         timely AS (FROM both_formats WHERE reject_reason IS NULL AND {ON_TIME}), {facts_of("timely")},
         counted AS (
-            FROM facts UNION ALL SELECT *, 'matched_clicks' FROM touches click WHERE event_type = 'AD_CLICK' AND EXISTS (
+            FROM facts UNION ALL
+            SELECT *, 'matched_clicks' FROM touches click WHERE event_type = 'AD_CLICK' AND EXISTS (
                 FROM touches seen WHERE seen.event_type = 'AD_IMPRESSION' AND {same_journey("seen", "click")}
                  AND seen.ts < click.ts AND seen.ts >= click.ts - INTERVAL 24 HOUR))
         SELECT grain, tenant_id, campaign_id, date_trunc(grain, ts) AS window_start, metric_type,
@@ -122,7 +123,7 @@ def runs(spark, awkward_rows, root, for_each_name):
         return getattr(streams, name)(spark, str(root / name))
 
     def crash(name: str) -> None:
-        if name in SPARKS_OWN_SINK:
+        if name in FILE_SINKS:
             run(name, 27, 53)
             forget_last_commit(f"{root}/{name}/checkpoint")
         else:
@@ -142,7 +143,8 @@ def runs(spark, awkward_rows, root, for_each_name):
 @pytest.mark.parametrize("name", LOG_OF)
 def test_cuts_restarts_and_a_crash_change_nothing(runs, awkward_dir, name):
     *_, last = (run[name].result() for run in runs)
-    assert assert_matches_sql(last, awkward_dir, TWO_FORMATS_SQL.get(name) or getattr(streams, f"{name.upper()}_SQL")) > 0
+    sql = TWO_FORMATS_SQL.get(name) or getattr(streams, f"{name.upper()}_SQL")
+    assert assert_matches_sql(last, awkward_dir, sql) > 0
 
 
 @pytest.mark.parametrize("name", ["realtime_insights_job"])
@@ -340,7 +342,7 @@ def test_a_job_follows_a_stream_that_the_caller_opened(spark, tmp_path):
 
 def committed_files(log):
     commits = {path.name for path in Path(log.checkpoint, "stream/commits").glob("[0-9]*")}
-    lines = [line for path in Path(log.output).glob("_spark_metadata/*") if path.stem in commits for line in path.open()]
+    lines = [line for name in commits for line in Path(log.output, "_spark_metadata", name).read_text().splitlines()]
     return [json.loads(line)["path"] for line in lines if line.startswith("{")]
 
 
