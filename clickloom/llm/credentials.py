@@ -71,7 +71,8 @@ WEAK_PARTS = (
         "endpoint",
         ENDPOINT,
         rf"(?i)(?<![a-z])(?:(?:host(?:name)?|server|endpoint|url){_ASSIGNED}"
-        r"""|(?:postgres(?:ql)?|mysql|mongodb(?:\+srv)?|rediss?|amqps?|s?ftp|s3|ldaps?)://|https?://api\.)[^\s"',;]++""",
+        r"""|(?:postgres(?:ql)?|mysql|mongodb(?:\+srv)?|rediss?|amqps?|s?ftp|s3|ldaps?)://|https?://api\.)"""
+        r"""[^\s"',;]++""",
         markers=(":", "="),
     ),
 )

@@ -123,7 +123,8 @@ def _linkable_sets(texts: DataFrame, own_counts: DataFrame, shingle_words: int,
             linkable = (sizes > 0) & ((sizes - own) * ratio.denominator >= sizes * ratio.numerator)
             yield rows.select(KEY).append_column("shingles", arrays.lists(shingles, offsets)).filter(linkable)
 
-    sets = texts.join(own_counts, KEY, "left").mapInArrow(shingle_linkable, "id long, version long, shingles array<long>")
+    schema = "id long, version long, shingles array<long>"
+    sets = texts.join(own_counts, KEY, "left").mapInArrow(shingle_linkable, schema)
     return sets.withColumn("digest", F.array(*(F.xxhash64(F.lit(seed), "shingles") for seed in range(2))))
 
 
@@ -134,7 +135,7 @@ def _prefix_hubs(members: DataFrame, ratio: Fraction) -> DataFrame:
     make one neighbourhood. The rarest shingle that two similar sets share is followed, in each of them,
     by all other shared ones. Hence only shingles with enough others after them count.
     """
-    held = members.select("member", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("shingle"))
+    held = members.selectExpr("member", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle")
     shared = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("member").alias("hub"))
     classes = attach(held, shared.where(F.col("holders") > 1), ["shingle"], "inner")
     from_here_on = Window.partitionBy("member").orderBy(F.desc("holders"), F.desc("hub"))
@@ -216,7 +217,12 @@ def _search(cells: DataFrame, members: DataFrame, ratio: Fraction) -> DataFrame:
 
 
 def _spanning_links(
-    shingles: np.ndarray, offsets: np.ndarray, labels: np.ndarray, indexed: np.ndarray, probes: np.ndarray, ratio: Fraction
+    shingles: np.ndarray,
+    offsets: np.ndarray,
+    labels: np.ndarray,
+    indexed: np.ndarray,
+    probes: np.ndarray,
+    ratio: Fraction,
 ) -> Iterator[tuple[int, int]]:
     """Enough pairs of labels to connect every probe with every similar indexed set."""
     points, sets = count_vectors(shingles, offsets), np.split(shingles, offsets[1:-1])

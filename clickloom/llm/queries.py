@@ -49,7 +49,8 @@ bytes AS (
            if(place + 199 <= n_bytes, md5_number(data[place:place + 199]), NULL) AS content
     FROM (SELECT *, unnest(range(1, n_bytes + 1)) AS place FROM docs)),
 counted AS (SELECT *, count(content) OVER (PARTITION BY content) > 1 AS repeats FROM bytes),
-judged AS (SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 199 PRECEDING) AS gone FROM counted),
+judged AS (
+    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 199 PRECEDING) AS gone FROM counted),
 runs AS (SELECT *, gone AND NOT lag(gone, 1, false) OVER (PARTITION BY doc_id ORDER BY place) AS opens FROM judged)
 SELECT doc_id, n_bytes, count(*) FILTER (gone) AS n_removed, count(*) FILTER (opens) AS n_spans,
        sha256(unhex(coalesce(string_agg(byte, '' ORDER BY place) FILTER (NOT gone), ''))) AS kept_sha256
@@ -71,7 +72,8 @@ def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
 REPEATED_WORDS_SQL = r"""
 WITH docs AS (SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents),
 placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs),
-windows AS (SELECT *, list(word) OVER (PARTITION BY doc_id ORDER BY place DESC ROWS 12 PRECEDING) AS content FROM placed),
+windows AS (
+    SELECT *, list(word) OVER (PARTITION BY doc_id ORDER BY place DESC ROWS 12 PRECEDING) AS content FROM placed),
 counted AS (SELECT *, len(content) = 13 AND doc_id > min(doc_id) OVER (PARTITION BY content) AS repeats FROM windows),
 judged AS (SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS gone FROM counted)
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (gone) AS n_removed,
@@ -158,8 +160,8 @@ def _held_out_for_quality() -> Column:
 
 
 def _predictions(scored: DataFrame, score: str, held_out: Column) -> DataFrame:
-    predicted = (F.col(score) >= DECISION_SCORE).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), F.col(score).alias("score"), predicted.alias("predicted"))
+    predicted = (F.col(score) >= DECISION_SCORE).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), F.col(score).alias("score"), predicted)
 
 
 def _total_length(column: str) -> Column:

@@ -36,7 +36,8 @@ def test_held_out_labels_change_no_score(spark, data_root, tmp_path, query):
     held_out = F.col("doc_id").isin([row.doc_id for row in scores if row.held_out]).cast("int")
     flipped = {name: F.abs(held_out - F.col(name)) for name in ("quality", "toxic")}
     read_corpus_table(spark, data_dir, "labels").withColumns(flipped).write.parquet(f"{tmp_path}/labels.parquet")
-    read_corpus_table(spark, data_dir).drop("lang", "source").repartition(4).write.parquet(f"{tmp_path}/documents.parquet")
+    bare = read_corpus_table(spark, data_dir).drop("lang", "source")
+    bare.repartition(4).write.parquet(f"{tmp_path}/documents.parquet")
     assert sorted(query(spark, str(tmp_path)).collect()) == scores
 
 
@@ -52,7 +53,8 @@ def assert_scores_odd_rows(spark, score, model, column, low, high):
 
 def test_quality_is_learnt_in_several_shards_from_odd_labels(spark):
     rng = random.Random(15)
-    docs = frame(spark, [*numbered(prose(rng, 60) if n % 2 else junk(rng) for n in range(200)), (200, None), (None, "x")])
+    texts = [prose(rng, 60) if n % 2 else junk(rng) for n in range(200)]
+    docs = frame(spark, [*numbered(texts), (200, None), (None, "x")])
     marks = [*((n, n % 2) for n in range(201)), (0, 0), (1, None), (None, 1), (999, 1)]
     labels = spark.createDataFrame(marks, "doc_id BIGINT, quality INT")
     model = quality.train_quality_model(with_clashing_columns(docs, "quality"), labels, 150, shard_bytes=20_000)
@@ -71,7 +73,8 @@ def test_toxicity_is_found_in_unlabelled_documents_too(spark):
 
 
 def test_models_without_examples(spark):
-    docs, no_labels = frame(spark, [(1, "some text")]), spark.createDataFrame([], "doc_id BIGINT, quality INT, toxic INT")
+    docs = frame(spark, [(1, "some text")])
+    no_labels = spark.createDataFrame([], "doc_id BIGINT, quality INT, toxic INT")
     assert not np.any(quality.train_quality_model(docs, no_labels).weights)
     assert toxicity.estimate_prior(no_labels) == 0.5
     model = toxicity.train_toxicity_model(docs, no_labels, prior=0.1)

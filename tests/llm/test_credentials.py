@@ -7,7 +7,8 @@ from clickloom.llm.credentials import BASE_KINDS, find_secrets
 from tests.llm.texts import ODD_TEXTS, assert_same_rows, frame, numbered, with_clashing_columns
 
 ACCESS, OPAQUE = "AKIA" + "MADEUP00" * 2, "MadeUp0Zz/" * 4
-PIECES = [*"\"' :=\n😀x.", "\n\n", "[s]\n", "Password", "TOKEN", "api_key", "apikey", "=abcde", "AKIA", "B7" * 4, "c0" * 6]
+PIECES = [*"\"' :=\n😀x.", "\n\n", "[s]\n", "Password", "TOKEN", "api_key", "apikey", "=abcde"]
+PIECES += ["AKIA", "B7" * 4, "c0" * 6]
 BASE = {
     "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     "access": ("AKIA[A-Z0-9]+", 0, 20),

@@ -28,7 +28,8 @@ def test_a_fingerprint_depends_on_the_whole_text_alone(spark):
     long = prose(rng, 100_000)
     rows = [*numbered([long, f"{long} {prose(rng, 20_000)}", *ODD_TEXTS]), (0, "x"), (0, "x"), (None, long)]
     docs = add_fingerprints(with_clashing_columns(frame(spark, rows), "fingerprint"))
-    found = docs.withColumns({"shown": as_text("fingerprint"), "self": likeness("fingerprint", "fingerprint")}).collect()
+    derived = {"shown": as_text("fingerprint"), "self": likeness("fingerprint", "fingerprint")}
+    found = docs.withColumns(derived).collect()
     assert_same_rows(found, rows)
     pairs = {(row.text or "", row.shown) for row in found}
     assert len(pairs) == len(dict(pairs)) == len({shown for _, shown in pairs})

@@ -47,9 +47,9 @@ def test_span_reports(spark, data_dir, query, counts, base, spans):
 
 def test_exactly_the_documents_with_a_benchmark_item_are_contaminated(spark, data_dir):
     items, docs = (read_corpus_table(spark, data_dir, name).collect() for name in ("benchmark", "documents"))
-    expected = {doc.doc_id: [str(item.item_id) for item in sorted(items) if item.text in (doc.text or "")] for doc in docs}
-    found = {row.doc_id: row.item_ids for row in queries.benchmark_overlaps(spark, data_dir).where("contaminated").collect()}
-    assert found and found == {doc_id: ",".join(ids) for doc_id, ids in expected.items() if ids}
+    expected = {(doc.doc_id, str(item.item_id)) for doc in docs for item in items if item.text in (doc.text or "")}
+    found = queries.benchmark_overlaps(spark, data_dir).where("contaminated").collect()
+    assert found and {(row.doc_id, item_id) for row in found for item_id in row.item_ids.split(",")} == expected
 
 
 class BareExecutor(pickle.Unpickler):
