@@ -36,7 +36,7 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch: Batch) -> None:
         """Replace or insert rows, one per key at most."""
-        self.table.append(rows.withColumn(REVISION, F.lit(batch.number)), batch)
+        self.table.append(rows.withColumn(REVISION, F.lit(self.table.version())), batch)
         if scattered := self.table.scattered(_MAX_WRITES):
             self.table.replace(self._latest(scattered), scattered)
 

@@ -63,25 +63,16 @@ class ShardedLog:
         that is appended again only adds the slices that it had not got to.
         """
         receipt = batch and f"_batches/{batch.writer}/{batch.number}"
-        is_retry = receipt and self._folder.is_file(receipt)
-        if is_retry:
-            name = self._folder.read_text(receipt)
-        else:
-            name = f"s{uuid.uuid4().hex}"
-            dated = records.withColumn("period", F.unix_seconds(floor_time("arrival_ts", self.period)))
-            self._write(dated, f"_staging/{name}", ("period", *_SHARD), order)
-            if receipt:
-                self._folder.create_text(receipt, name)
-
-        stamp, retained_from = 0, self.retained_from()
-        for staged in sorted(self._folder.glob(f"_staging/{name}/period=*"), key=_start_of):
-            if retained_from and _start_of(staged) < retained_from:
-                raise ValueError(f"The period from {_start_of(staged)} has been trimmed and takes no more records.")
-            stamp = max(stamp + 1, time.time_ns() // 1_000_000)
-            self._folder.set_modified(f"{staged}/*/*/part-*", stamp)
-            self._folder.move(staged, published := f"{staged.rpartition('/')[2]}/slice={name}")
-            if not is_retry:
-                self._own_folders.add(published)
+        if receipt and self._folder.is_file(receipt):
+            self._publish(self._folder.read_text(receipt))
+            return
+        name = f"s{uuid.uuid4().hex}"
+        dated = records.withColumn("period", F.unix_seconds(floor_time("arrival_ts", self.period)))
+        self._write(dated, f"_staging/{name}", ("period", *_SHARD), order)
+        if receipt:
+            self._folder.create_text(receipt, name)
+        self._own_folders.update(self._publish(name))
+        self._folder.remove(f"_staging/{name}")
 
     def read(
         self, start: datetime | None = None, end: datetime | None = None, schema: str = schemas.LOG_RECORD
@@ -133,6 +124,18 @@ class ShardedLog:
         """The folders that trims have dropped. Those of earlier runs are left for their owner to remove."""
         return [f"{self._folder.path}/{name}" for name in self._dropped_folders()]
 
+    def _publish(self, name: str) -> list[str]:
+        """Move what is staged under `name` into the log, oldest period first, and return the new slices."""
+        slices, stamp, retained_from = [], 0, self.retained_from()
+        for staged in sorted(self._folder.glob(f"_staging/{name}/period=*"), key=_start_of):
+            if retained_from and _start_of(staged) < retained_from:
+                raise ValueError(f"The period from {_start_of(staged)} has been trimmed and takes no more records.")
+            stamp = max(stamp + 1, time.time_ns() // 1_000_000)
+            self._folder.set_modified(f"{staged}/*/*/part-*", stamp)
+            slices.append(f"{staged.rpartition('/')[2]}/slice={name}")
+            self._folder.move(staged, slices[-1])
+        return slices
+
     def _dropped_folders(self) -> list[str]:
         retained_from = self.retained_from()
         if not retained_from:

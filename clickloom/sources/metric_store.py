@@ -44,7 +44,7 @@ class MetricStore:
     def upsert_totals(self, totals: DataFrame, batch: Batch) -> None:
         """Apply a stream's new hourly and daily totals, which have their `metric_date`."""
         self.hours.upsert(totals.where(F.col("grain") == "hour"), batch)
-        self.upsert(totals.where(F.col("grain") == "day").withColumn("update_id", F.lit(batch.number)), batch)
+        self.upsert(totals.where(F.col("grain") == "day").withColumn("update_id", F.lit(self.table.version())), batch)
 
     def load(self, metrics: DataFrame, batch: Batch | None = None) -> None:
         """Make `metrics` the whole content."""

@@ -105,6 +105,10 @@ class VersionedTable:
         """Whether anything, if only an empty batch, has ever been written."""
         return self._version.number > 0
 
+    def version(self) -> int:
+        """A number that every change raises."""
+        return self._version.number
+
     def partitions(self) -> set[Partition]:
         """The partitions that have files."""
         return set(map(_partition, self._version.folders))

@@ -100,6 +100,7 @@ class Consumer:
         self._checkpoint = Folder(spark, checkpoint_dir)
         self._clock = clock
         self._watermarks = 0
+        self._watched_until: str | None = None
         self._takes_all_at_once = isinstance(source, str) and not pace.files_per_batch
 
         fields = StructType.fromDDL(schema)
@@ -208,13 +209,16 @@ class Consumer:
 
     def _watch(self, query: StreamingQuery) -> None:
         """Fail if a micro-batch had a row behind its watermark, and send a heartbeat if the log is quiet."""
-        reports = query.recentProgress if self._watermarks else []
-        for report in reports:
+        latest = query.lastProgress if self._watermarks else None
+        if latest is None or latest.timestamp == self._watched_until:
+            return
+        self._watched_until = latest.timestamp
+        for report in query.recentProgress:
             if (complaint := _disorder_in(report)) and not self._checkpoint.is_file(_OUT_OF_ORDER_FILE):
                 self._checkpoint.create_text(_OUT_OF_ORDER_FILE, complaint)
                 self._raise_if_out_of_order()
-        if self.pace.interval and reports and "addBatch" not in reports[-1].durationMs:
-            self._close_windows(as_utc(reports[-1].timestamp))
+        if self.pace.interval and "addBatch" not in latest.durationMs:
+            self._close_windows(as_utc(latest.timestamp))
 
     def _raise_if_out_of_order(self) -> None:
         if not self.pace.accept_stragglers and self._checkpoint.is_file(_OUT_OF_ORDER_FILE):
