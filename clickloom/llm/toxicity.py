@@ -29,7 +29,7 @@ from clickloom.llm.linear import (
 from clickloom.llm.words import split_at_punctuation
 
 # Stems of these lengths let a known word vouch for its other forms.
-STEM_BYTES = (4, 6)
+STEM_BYTES = (2, 4, 6)
 
 
 @dataclass(frozen=True)
@@ -41,11 +41,11 @@ class NonNegativeRisk:
     """
 
     prior: float
-    min_evidence: float = 4.0
+    min_evidence: float = 3.0
     steps: int = 400
     rate: float = 1.0
     momentum: float = 0.9
-    l2: float = 1e-5
+    l2: float = 2e-4
 
     def __call__(self, examples: SparseRows, is_confirmed: np.ndarray) -> np.ndarray:
         """The weights for examples that are confirmed toxic (1) or unlabelled (0)."""
@@ -102,9 +102,9 @@ def train_toxicity_model(
 
 
 def estimate_prior(labels: DataFrame) -> float:
-    """The share of reviewed rows whose `toxic` is 1, with one more of each class so that it is never 0 or 1."""
-    toxic, reviewed = labels.agg(F.count_if(F.col("toxic") == 1), F.count("toxic")).first()
-    return (toxic + 1) / (reviewed + 2)
+    """The share of labelled rows whose `toxic` is 1, with one more of each class so that it is never 0 or 1."""
+    toxic, labelled = labels.agg(F.count_if(F.col("toxic") == 1), F.count("toxic")).first()
+    return (toxic + 1) / (labelled + 2)
 
 
 def score_toxicity(docs: DataFrame, model: LinearModel) -> DataFrame:
