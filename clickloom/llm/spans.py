@@ -1,5 +1,6 @@
 """Column expressions that find, list and redact spans of a text. Positions are code points, ends exclusive."""
 
+import codecs
 from collections.abc import Callable, Sequence
 from operator import add
 
@@ -81,15 +82,17 @@ def redact(text: Column, spans: Column) -> Column:
 
     def rewrite(characters: Column, hidden_until: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return F.array_join(F.slice(characters, start + 1, end - start), "")
+            stretch = F.substring(characters, 4 * start + 1, 4 * (end - start))
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), stretch), "UTF-32")
 
         def up_to(span: Column, i: Column) -> Column:
             piece = F.concat(between(hidden_until[i], span["start"]), F.lit("["), F.upper(span["kind"]), F.lit("]"))
             return F.when(span["start"] >= hidden_until[i], piece)
 
-        rest = between(F.element_at(hidden_until, -1), F.size(characters))
+        rest = between(F.element_at(hidden_until, -1), F.length(text))
         return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
 
     ends = running(F.array_prepend(spans["end"], 0), F.greatest)
-    redacted = let(F.split(text, ""), lambda characters: let(ends, lambda bound: rewrite(characters, bound)))
+    # With four bytes per character a stretch is found at once. In UTF-8 it would be counted from the start.
+    redacted = let(F.encode(text, "UTF-32"), lambda characters: let(ends, lambda bound: rewrite(characters, bound)))
     return F.when(F.size(spans) > 0, redacted).otherwise(text)

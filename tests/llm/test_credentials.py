@@ -48,8 +48,8 @@ def test_weak_parts_are_reported_only_with_a_complement_in_scope(spark):
 
 
 def test_redaction_hides_overlapping_spans_once(spark):
-    (row,) = find_secrets(frame(spark, [(1, f'😀 token = "{"ab" * 20}" and {ACCESS}.')])).collect()
-    assert row.redacted_text == '😀 [ASSIGN]" and [ACCESS].'
+    (row,) = find_secrets(frame(spark, [(1, f'\ufeff😀 token = "{"ab" * 20}" and {ACCESS}\ufeff.')])).collect()
+    assert row.redacted_text == '\ufeff😀 [ASSIGN]" and [ACCESS]\ufeff.'
 
 
 def test_an_empty_table(spark):
