@@ -58,8 +58,10 @@ def window_starts(offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndar
 
 def changes(*columns: np.ndarray) -> np.ndarray:
     """Which rows differ from the row before. The first does."""
-    changed = np.ones(len(columns[0]), bool)
-    changed[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    changed = np.zeros(len(columns[0]), bool)
+    changed[:1] = True
+    for column in columns:
+        changed[1:] |= column[1:] != column[:-1]
     return changed
 
 
@@ -111,7 +113,8 @@ def binaries(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 def excerpts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     """These stretches of `data` as binaries."""
-    return binaries(data[ranges(starts, ends - starts)], offsets_of(ends - starts))
+    content = data.tobytes()
+    return pa.array([content[start:end] for start, end in zip(starts.tolist(), ends.tolist())], pa.binary())
 
 
 def lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:

@@ -43,27 +43,23 @@ def merge(transforms: Sequence[np.ndarray], depth: int) -> tuple[np.ndarray, np.
     interleave = np.argsort(initials, kind="stable")
     initials = initials[interleave]
 
-    ahead, block = ahead.astype(np.int32), np.empty(len(interleave), np.int32)
-    opens = changes(initials) | (initials == END)
+    block, opens = np.empty(len(interleave), np.int32), changes(initials) | (initials == END)
     common = np.where(opens, 0, depth)
-    unsettled = _name_blocks(block, interleave, np.arange(len(interleave)), opens)
+    rows, places, own = _name_blocks(block, interleave, np.arange(len(interleave)), opens)
     levels = []
-    while len(unsettled) and 1 << len(levels) < depth:
-        rows = interleave[unsettled]
-        own = block[rows]
-        keys = own.astype(np.int64) << 32 | block[ahead[rows]]
+    while len(rows) and 1 << len(levels) < depth:
+        keys = own << 32 | block.take(ahead.take(rows))
         merged = np.argsort(keys, kind="stable")
-        interleave[unsettled] = rows = rows[merged]
+        interleave[places] = rows = rows.take(merged)
 
-        opens = changes(keys[merged])
+        opens = changes(keys.take(merged))
         split = np.flatnonzero(opens & ~changes(own))
-        further = _common_prefixes(levels, ahead[rows[split - 1]], ahead[rows[split]])
-        common[unsettled[split]] = (1 << len(levels)) + further
+        further = _common_prefixes(levels, ahead.take(rows.take(split - 1)), ahead.take(rows.take(split)))
+        common[places.take(split)] = (1 << len(levels)) + further
 
         levels.append((block.copy(), ahead.copy()))
-        unsettled = _name_blocks(block, rows, unsettled, opens)
-        rows = interleave[unsettled]
-        ahead[rows] = ahead[ahead[rows]]
+        rows, places, own = _name_blocks(block, rows, places, opens)
+        ahead[rows] = ahead.take(ahead.take(rows))
     return interleave, np.minimum(common, depth)
 
 
@@ -77,28 +73,29 @@ def _sort_suffixes(text: np.ndarray) -> np.ndarray:
     for ahead in range(known):
         keys = keys << code_bits | codes[ahead : ahead + len(text)]
 
-    order, rank = np.arange(len(text)), np.empty(len(text), np.int64)
-    unsettled = suffixes = np.arange(len(text))
-    while len(unsettled):
+    order, rank = np.arange(len(text)), np.empty(len(text), np.int32)
+    places = suffixes = np.arange(len(text))
+    while len(places):
         packed = np.sort(keys << position_bits | suffixes)
-        order[unsettled] = suffixes = packed & ((1 << position_bits) - 1)
-        unsettled = _name_blocks(rank, suffixes, unsettled, changes(packed >> position_bits))
-        suffixes = order[unsettled]
-        keys, known = rank[suffixes] << position_bits | rank[suffixes + known], 2 * known
+        order[places] = suffixes = packed & ((1 << position_bits) - 1)
+        suffixes, places, own = _name_blocks(rank, suffixes, places, changes(packed >> position_bits))
+        keys, known = own << position_bits | rank.take(suffixes + known), 2 * known
     return order
 
 
-def _name_blocks(block: np.ndarray, rows: np.ndarray, places: np.ndarray, opens: np.ndarray) -> np.ndarray:
-    """Set each row's `block` to the place at which it opens. Returns the places in blocks of several rows."""
-    block[rows] = np.maximum.accumulate(places * opens)
-    return places[~(opens & np.roll(opens, -1))]
+def _name_blocks(block: np.ndarray, rows: np.ndarray, places: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Set each row's `block` to the place at which it opens. Returns row, place and block of those not alone in it."""
+    block[rows] = names = np.maximum.accumulate(places * opens)
+    unsettled = np.flatnonzero(~(opens & np.append(opens[1:], True)))
+    return rows.take(unsettled), places.take(unsettled), names.take(unsettled)
 
 
 def _common_prefixes(levels: list[tuple[np.ndarray, np.ndarray]], left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Common prefixes of pairs of rows, bit by bit. Level i has the blocks at depth 2**i and the rows that far on."""
-    lengths = np.zeros(len(left), np.int64)
-    for power, (block, ahead) in reversed(list(enumerate(levels))):
-        agree = np.flatnonzero(block[left] == block[right])
-        lengths[agree] += 1 << power
-        left[agree], right[agree] = ahead[left[agree]], ahead[right[agree]]
+    lengths = np.zeros(len(left), np.int32)
+    for block, ahead in reversed(levels):
+        agrees = block.take(left) == block.take(right)
+        lengths = lengths << 1 | agrees
+        pairs = np.flatnonzero(agrees)
+        left[pairs], right[pairs] = ahead.take(left.take(pairs)), ahead.take(right.take(pairs))
     return lengths

@@ -25,11 +25,11 @@ from clickloom.operators.joins import attach
 from clickloom.runtime import materialize, scratch_tables
 
 _SEGMENT_KEY = ["segment_id", "segment_version"]
-_SHARD_BYTES = 1 << 16
+_SHARD_BYTES = 1 << 15
 _CUT_BYTES = 1 << 16
 
 
-def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 200, group_bytes: int = 1 << 18) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 200, group_bytes: int = 1 << 17) -> DataFrame:
     """Add `kept_bytes` and `removed_spans` (`start`, `end`), the maximal removed runs of the UTF-8 text.
 
     A byte is removed if it lies in a string of `min_bytes` that also starts anywhere else in the
@@ -53,12 +53,12 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 200, group_bytes: in
 def _repeated_spans(strings: DataFrame, window: int, anchor_length: int, group_bytes: int) -> DataFrame:
     """Spans (`start`, `end`) of the keyed strings that together cover exactly their repeated windows."""
     with scratch_tables(strings.sparkSession) as keep:
-        occurrences = keep(_extract(strings, keep(_shared_segments(strings, window, anchor_length)), window))
+        occurrences = keep(_extract(strings, _shared_segments(strings, window, anchor_length), window))
         segments = keep(occurrences.groupBy(*_SEGMENT_KEY, "anchor", "text").agg(F.sum("copies").alias("copies")))
         segments = segments.withColumnsRenamed(dict(zip(_SEGMENT_KEY, KEY)))
 
         sizes = keep(segments.groupBy("anchor").agg(F.sum(F.length("text")).alias("size")))
-        is_crowded = (F.col("size") > group_bytes) & F.lit(anchor_length < window)
+        is_crowded = (F.col("size") > 2 * group_bytes) & F.lit(anchor_length < window)
         crowds, size = sizes.agg(F.count_if(is_crowded), F.sum(F.when(~is_crowded, F.col("size")))).first()
         crowded = sizes.where(is_crowded).select("anchor")
         crowded = keep(crowded) if crowds else crowded.limit(0)
@@ -83,10 +83,11 @@ def _shared_segments(strings: DataFrame, window: int, anchor_length: int) -> Dat
             yield pa.record_batch({name: rows[name].take(cut.row) for name in KEY} | columns)
 
     schema = "id long, version long, position long, windows long, anchor long, uses long"
-    segments = strings.select(*KEY, "text", "copies").mapInArrow(anchor_bytes, schema)
-    shared = segments.groupBy("anchor").agg(F.sum("uses").alias("uses")).where(F.col("uses") > 1).select("anchor")
-    candidates = attach(segments, shared, ["anchor"], "inner")
-    return candidates.groupBy(*KEY).agg(F.collect_set(F.struct("position", "windows", "anchor")).alias("segments"))
+    with scratch_tables(strings.sparkSession) as keep:
+        segments = keep(strings.select(*KEY, "text", "copies").mapInArrow(anchor_bytes, schema))
+        shared = segments.groupBy("anchor").agg(F.sum("uses").alias("uses")).where(F.col("uses") > 1)
+        candidates = attach(segments, shared.select("anchor"), ["anchor"], "inner").groupBy(*KEY)
+        return materialize(candidates.agg(F.collect_set(F.struct("position", "windows", "anchor")).alias("segments")))
 
 
 def _extract(strings: DataFrame, wanted: DataFrame, window: int) -> DataFrame:
@@ -121,7 +122,9 @@ def _merge_groups(segments: DataFrame, window: int, groups: int) -> DataFrame:
     return grouped.applyInArrow(merge_transforms, "id long, version long, start long, end long")
 
 
-def _find_repeats(texts: pa.Array, copies: np.ndarray, shard_offsets: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+def _find_repeats(
+    texts: pa.Array, copies: np.ndarray, shard_offsets: np.ndarray, window: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row, start and end of each run of windows that occur twice, counting every text `copies` times."""
     shards = [bwt.transform(*arrays.flat_bytes(texts[a:b])) for a, b in zip(shard_offsets, shard_offsets[1:])]
     interleave, common = bwt.merge([symbols for symbols, _ in shards], window)
