@@ -29,8 +29,12 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Once a table is written nothing reads the shuffles behind it, but they would stay until a garbage collection.
-_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STAGE_SETTINGS = {
+    # Once a table is written nothing reads the shuffles behind it, but they would stay until a garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch for Python is held several times over, outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 _settings_lock = threading.Lock()
 _settings_users: Counter = Counter()
@@ -127,7 +131,7 @@ def sql_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[N
 
 
 def _write_stage(rows: DataFrame, path: str) -> DataFrame:
-    with sql_settings(rows.sparkSession, _DROP_SHUFFLE_FILES):
+    with sql_settings(rows.sparkSession, _STAGE_SETTINGS):
         return write_table(rows, path)
 
 
