@@ -8,8 +8,8 @@ say which automaton a passage has to see:
 2. The owners' passages are the reference. It is cut into shards of bounded size, and tasks build
    one suffix automaton per shard.
 3. All other passages are packed into blocks of bounded size, and each automaton goes to the blocks
-   of its shard: by a broadcast while all automata together are small, else by a shuffle. Maximal
-   spans are read off the matching statistics. A hot passage only makes more blocks.
+   of its shard: by a broadcast while all automata together are small, else as one copy per block.
+   Maximal spans are read off the matching statistics. A hot passage only makes more blocks.
 4. A window that its owner lacks may still occur in a third document. Such windows go through the
    same steps again, anchored by their whole content, until none is left.
 """
@@ -51,7 +51,8 @@ def remove_repeated_words(
     with scratch_tables(docs.sparkSession) as keep:
         undecided, anchor_words, outcomes = keyed_texts(docs).withColumn("start", F.lit(0)), min_words // 2 + 1, []
         while not outcomes or not undecided.isEmpty():
-            passages = keep(_extract(undecided, keep(_route(undecided, min_words, anchor_words)), min_words))
+            routes = keep(_route(undecided, min_words, anchor_words, shard_words))
+            passages = keep(_extract(undecided, routes, min_words))
             outcomes.append(keep(_match(passages, min_words, shard_words, max_broadcast_bytes, keep)))
             undecided, anchor_words = outcomes[-1].where(~F.col("matched")), min_words
         matches = reduce(DataFrame.union, outcomes).where("matched").groupBy(*KEY)
@@ -64,8 +65,11 @@ def remove_repeated_words(
     return add_findings(docs, by_document, lambda found: cut_out_words(whole_text(), found["spans"]))
 
 
-def _route(passages: DataFrame, window: int, anchor_words: int) -> DataFrame:
-    """For each passage, the `segments` whose anchor several documents have, with that anchor's owner."""
+def _route(passages: DataFrame, window: int, anchor_words: int, part_words: int) -> DataFrame:
+    """For each passage, the `segments` whose anchor several documents have, with that anchor's `owner` and `part`.
+
+    The part says how far into a text the anchor can lie, and spreads a very long owner over shards.
+    """
 
     def anchor_words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in arrays.text_slices(batches):
@@ -76,32 +80,34 @@ def _route(passages: DataFrame, window: int, anchor_words: int) -> DataFrame:
 
     schema = "id long, version long, start long, position long, windows long, anchor long"
     segments = passages.select(*_PASSAGE, "text").mapInArrow(anchor_words_of, schema)
-    holders = segments.groupBy("anchor").agg(F.min("id").alias("owner"), F.max("id").alias("last"))
+    part = F.max(F.expr(f"(start + position) DIV {part_words}")).alias("part")
+    holders = segments.groupBy("anchor").agg(F.min("id").alias("owner"), F.max("id").alias("last"), part)
     routed = attach(segments, holders.where(F.col("owner") < F.col("last")).drop("last"), ["anchor"], "inner")
-    in_order = F.sort_array(F.collect_set(F.struct("position", "windows", "owner")))
+    in_order = F.sort_array(F.collect_set(F.struct("position", "windows", "owner", "part")))
     return routed.groupBy(*_PASSAGE).agg(in_order.alias("segments"))
 
 
 def _extract(passages: DataFrame, routes: DataFrame, window: int) -> DataFrame:
-    """One passage for each run of adjacent segments with one `owner`."""
+    """One passage for each run of adjacent segments with one `owner` and `part`."""
 
     def extract_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in arrays.text_slices(batches):
             words = split_at_whitespace(rows["text"])
             segments, segment_offsets = arrays.flat_lists(rows["segments"])
-            position, windows, owner = (field.to_numpy() for field in segments.flatten())
+            position, windows, owner, part = (field.to_numpy() for field in segments.flatten())
             row = arrays.rows_of(segment_offsets)
-            opens = arrays.changes(row, owner, position - arrays.offsets_of(windows)[:-1])
+            opens = arrays.changes(row, owner, part, position - arrays.offsets_of(windows)[:-1])
             row, first, end = row[opens], position[opens], (position + windows)[np.roll(opens, -1)] + window - 1
             columns = {
                 "start": rows["start"].to_numpy()[row] + first,
                 "owner": owner[opens],
+                "part": part[opens],
                 "size": end - first,
                 "text": words.passages(words.offsets[row] + first, words.offsets[row] + end),
             }
             yield pa.record_batch({name: rows[name].take(row) for name in KEY} | columns)
 
-    schema = "id long, version long, start long, owner long, size long, text binary"
+    schema = "id long, version long, start long, owner long, part long, size long, text binary"
     return passages.select(*_PASSAGE, "text").join(routes, _PASSAGE).mapInArrow(extract_passages, schema)
 
 
@@ -111,36 +117,40 @@ def _match(
     """Cut the passages that are not their owner's into `matched` spans and others, which keep their text."""
     is_reference = F.col("id") == F.col("owner")
     shards = (passages.where(is_reference).agg(F.sum("size")).first()[0] or 0) // shard_words + 1
-    passages = passages.withColumn("shard", F.pmod(F.xxhash64("owner"), F.lit(shards)))
-
-    reference = passages.where(is_reference).groupBy("shard")
-    automata = keep(reference.applyInArrow(_build_automaton, "shard long, automaton binary, bytes long"))
-    fits = (automata.agg(F.sum("bytes")).first()[0] or 0) <= max_broadcast_bytes
+    passages = passages.withColumn("shard", F.pmod(F.xxhash64("owner", "part"), F.lit(shards)))
+
+    streamed = passages.where(~is_reference)
+    blocks_needed = F.ceil(F.sum("size") / (_SHARDS_PER_BLOCK * shard_words))
+    needs = keep(streamed.groupBy("shard").agg(blocks_needed.alias("blocks")))
+    blocks = (
+        attach(streamed, needs, ["shard"], "inner")
+        .groupBy("shard", F.pmod(F.xxhash64(*_PASSAGE), "blocks").alias("block"))
+        .agg(F.collect_set(F.struct(*_PASSAGE, F.col("text").cast("string").alias("text"))).alias("passages"))
+    )
+
+    reference = passages.where(is_reference).distinct().join(needs, "shard").groupBy("shard")
+    automata = keep(reference.applyInArrow(_build_automaton, "shard long, blocks long, automaton binary, bytes long"))
+    if (automata.agg(F.sum("bytes")).first()[0] or 0) <= max_broadcast_bytes:
+        paired = blocks.join(F.broadcast(automata), "shard")
+    else:
+        copies = automata.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        paired = blocks.join(copies.hint("merge"), ["shard", "block"])
 
     def stream_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for serialized, block in zip(batch["automaton"], batch["passages"]):
                 yield _stream(serialized.as_py(), pa.RecordBatch.from_struct_array(block.values), window)
 
-    blocks = _pack(passages.where(~is_reference), _SHARDS_PER_BLOCK * shard_words)
-    paired = blocks.join(F.broadcast(automata) if fits else automata.hint("merge"), "shard")
     schema = "id long, version long, start long, end long, matched boolean, text binary"
     return paired.select("automaton", "passages").mapInArrow(stream_passages, schema)
 
 
-def _pack(passages: DataFrame, block_words: int) -> DataFrame:
-    """Each shard's `passages` in as many blocks as they need to have about `block_words` each."""
-    needed = passages.groupBy("shard").agg(F.ceil(F.sum("size") / block_words).alias("blocks"))
-    block = F.pmod(F.xxhash64(*_PASSAGE), "blocks")
-    blocks = attach(passages, needed, ["shard"], "inner").groupBy("shard", block.alias("block"))
-    return blocks.agg(F.collect_set(F.struct(*_PASSAGE, F.col("text").cast("string").alias("text"))).alias("passages"))
-
-
 def _build_automaton(shard: pa.Table) -> pa.Table:
     shard = shard.sort_by("id")
     words = split_at_whitespace(shard["text"].combine_chunks())
     serialized = automaton.build(words.hashes(), words.offsets, shard["id"].to_numpy())
-    return pa.table({"shard": shard["shard"][:1], "automaton": [serialized], "bytes": [len(serialized)]})
+    columns = {"automaton": [serialized], "bytes": [len(serialized)]}
+    return pa.table({name: shard[name][:1] for name in ("shard", "blocks")} | columns)
 
 
 def _stream(serialized: bytes, passages: pa.RecordBatch, window: int) -> pa.RecordBatch:
