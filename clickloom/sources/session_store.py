@@ -16,15 +16,17 @@ _SCHEMA = (
 )
 _MEASURES = {"event_count": F.sum, "view_count": F.sum, "click_count": F.sum, "last_arrival": F.max}
 
-# Two partitions that no day can have: sessions open on more than two days, and pieces not merged yet.
-_LONG, _PIECES = 2**62, 2**62 + 1
+# Only the days of the years 1970 to 2099 have partitions, which bounds their number whatever device clocks say.
+_LAST_DAY = 47_481
+# Two more partitions hold the sessions that end on other days or are open on over two, and pieces not merged yet.
+_UNUSUAL, _PIECES = -1, -2
 _MAX_PIECE_WRITES = 24
 
 
 class SessionStore:
     """Sessions partitioned by `end_day`, the epoch day on which they end.
 
-    Long sessions lie apart, so the partitions that an event can touch are known without a scan.
+    Unusual sessions lie apart, so the partitions that an event can touch are known without a scan.
     """
 
     def __init__(self, spark: SparkSession, path: str, gap: timedelta = SESSION_GAP):
@@ -53,11 +55,12 @@ class SessionStore:
             return
         spans = self._spans(events)
         unmerged = spans.unionByName(self.table.read({(str(_PIECES),)}), allowMissingColumns=True)
-        reach = F.explode(F.sequence(_day("session_start"), _day("session_end") + 1))
+        reach = F.explode(F.transform(F.sequence(_day("session_start"), _day("session_end") + 1), _partition))
         if days := self.table.partitions_of(unmerged.select(reach.alias("end_day"))):
-            affected = days | {(str(_LONG),), (str(_PIECES),)}
+            affected = days | {(str(_UNUSUAL),), (str(_PIECES),)}
             merged = self._merged(self.table.read(affected).unionByName(spans, allowMissingColumns=True))
-            end_day = F.when(_day("session_end") - _day("session_start") > 1, _LONG).otherwise(_day("session_end"))
+            is_long = _day("session_end") - _day("session_start") > 1
+            end_day = F.when(is_long, _UNUSUAL).otherwise(_partition(_day("session_end")))
             self.table.replace(merged.withColumn("end_day", end_day), affected, batch)
 
     def _spans(self, events: DataFrame) -> DataFrame:
@@ -69,3 +72,7 @@ class SessionStore:
 
 def _day(column: str) -> Column:
     return floor_div(column, millis(DAY))
+
+
+def _partition(day: Column) -> Column:
+    return F.when(day.between(0, _LAST_DAY), day).otherwise(_UNUSUAL)

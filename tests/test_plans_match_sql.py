@@ -27,6 +27,7 @@ def test_on_awkward_tables(results, awkward_dir, name):
 @pytest.mark.parametrize(
     "query", ["decode_ad_events", "session_summary", "daily_metrics", "campaign_click_to_basket", "session_summary_job"]
 )
-def test_on_sample_tables(spark, data_root, query):
+def test_on_sample_tables_with_generated_code(spark, data_root, query):
     data_dir = str(data_root / "sf0.001")
-    assert assert_matches_sql(QUERIES[query](spark, data_dir), data_dir, SQL[query]) > 0
+    with sql_settings(spark, {"spark.sql.codegen.wholeStage": "true"}):
+        assert assert_matches_sql(QUERIES[query](spark, data_dir), data_dir, SQL[query]) > 0

@@ -1,5 +1,6 @@
 """The shared folder and the care taken with the caller's session."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -34,3 +35,11 @@ def test_a_failing_step_lets_the_others_finish(spark):
     with pytest.raises(ZeroDivisionError):
         runtime.side_by_side(spark, lambda: 1 / 0, lambda: finished.append(spark.range(5).count()))
     assert finished == [5]
+
+
+def test_scratch_tables_end_with_their_block_and_take_nothing_else_along(spark):
+    with runtime.scratch_tables(spark) as keep:
+        brief = keep(spark.range(3))
+        lasting = runtime.materialize(brief)
+    assert not any(Path(file.removeprefix("file:")).exists() for file in brief.inputFiles())
+    assert lasting.count() == 3
