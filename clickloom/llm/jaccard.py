@@ -20,19 +20,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.llm import arrays
-from clickloom.llm.corpus import KEY, LAST_ID, add_findings, keyed_texts, whole_text
+from clickloom.llm.corpus import KEY, LAST_ID, add_findings, key_values, keyed_texts, whole_text
 from clickloom.llm.rtree import CountTree, count_vectors
 from clickloom.llm.words import split_at_whitespace
 from clickloom.operators.components import contract_to_stars
 from clickloom.operators.joins import attach
 from clickloom.runtime import materialize, scratch_tables
 
+TILE_SHINGLES = 1 << 19
 # A member weighs its shingles and this much more, which also bounds the number of members in a tile.
 _MEMBER_WEIGHT = 128
 
 
 def group_near_duplicates(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, tile_shingles: int = 1 << 19
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, tile_shingles: int = TILE_SHINGLES
 ) -> DataFrame:
     """Add `n_shingles`, `component_id` and `is_first`.
 
@@ -43,19 +44,7 @@ def group_near_duplicates(
     one with that id. Repeated rows are the same document. A text without words, or null, has no
     shingles and no links. `tile_shingles` sizes the work of a task and changes no result.
     """
-    if shingle_words < 1 or not 0 < threshold <= 1:
-        raise ValueError("A shingle needs a word at least, and the threshold must be above 0 and at most 1.")
-    ratio = Fraction(threshold).limit_denominator(1_000_000)
-    texts = keyed_texts(docs)
-    with scratch_tables(docs.sparkSession) as keep:
-        sets = keep(_linkable_sets(texts, keep(_count_own_shingles(texts, shingle_words, ratio)), shingle_words, ratio))
-        distinct = sets.groupBy("digest").agg(F.first("shingles").alias("shingles"))
-        members = keep(distinct.withColumn("member", F.monotonically_increasing_id()))
-        stars = _connect(members, keep(_neighbourhoods(keep(_prefix_hubs(members, ratio)))), ratio, tile_shingles, keep)
-
-        labelled = keep(attach(sets.drop("shingles"), _label(members.drop("shingles"), stars), ["digest"], "inner"))
-        firsts = labelled.groupBy("label").agg(F.min(F.struct(*KEY)).alias("first"))
-        components = materialize(attach(labelled, firsts, ["label"], "inner").select(*KEY, "first").distinct())
+    components = _components(docs, shingle_words, threshold, tile_shingles)
 
     @F.arrow_udf("long")
     def count_shingles(texts: pa.Array) -> pa.Array:
@@ -71,11 +60,12 @@ def group_near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep one row of each group of `group_near_duplicates`, with the smallest id, and the columns of `docs`."""
-    others = [F.col(f"`{name}`") for name in docs.drop("doc_id", "text").columns]
-    packed = docs.select("doc_id", "text", F.struct("doc_id", *others).alias("others"))
-    copies = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(F.col("others").cast("string"))
-    firsts = group_near_duplicates(packed, shingle_words, threshold).where("is_first").select(packed.columns)
-    kept = firsts.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") == 1)
+    later = _components(docs, shingle_words, threshold, TILE_SHINGLES).where(F.col("first") != F.struct(*KEY))
+    others = [F.col(f"`{name}`") for name in docs.drop("text").columns]
+    packed = docs.select(*key_values(), "text", F.struct(*others)).toDF(*KEY, "text", "others")
+    # Repeated rows are thinned out before the shuffle, whose partitioning the join then uses too.
+    copy = F.row_number().over(Window.partitionBy(*KEY).orderBy(F.col("others").cast("string")))
+    kept = packed.withColumn("copy", copy).where(F.col("copy") == 1).join(later, KEY, "left").where("first IS NULL")
     return kept.select("text", "others.*").select(*(f"`{name}`" for name in docs.columns))
 
 
@@ -93,6 +83,26 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.nd
     return shingles[distinct], np.searchsorted(distinct, offsets)
 
 
+def _components(docs: DataFrame, shingle_words: int, threshold: float, tile_shingles: int) -> DataFrame:
+    """The `KEY` of every document that may have a link, with that of the `first` of its component."""
+    if shingle_words < 1 or not 0 < threshold <= 1:
+        raise ValueError("A shingle needs a word at least, and the threshold must be above 0 and at most 1.")
+    ratio = Fraction(threshold).limit_denominator(1_000_000)
+    texts = keyed_texts(docs)
+    with scratch_tables(docs.sparkSession) as keep:
+        own_counts = keep(_count_own_shingles(texts, shingle_words, ratio))
+        with scratch_tables(docs.sparkSession) as keep_briefly:
+            sets = keep_briefly(_linkable_sets(texts, own_counts, shingle_words, ratio))
+            distinct = sets.groupBy("digest").agg(F.first("shingles").alias("shingles"))
+            members = keep(distinct.withColumn("member", F.monotonically_increasing_id()))
+            digests = keep(sets.drop("shingles"))
+        stars = _connect(members, keep(_neighbourhoods(keep(_prefix_hubs(members, ratio)))), ratio, tile_shingles, keep)
+
+        labelled = keep(attach(digests, _label(members.drop("shingles"), stars), ["digest"], "inner"))
+        firsts = labelled.groupBy("label").agg(F.min(F.struct(*KEY)).alias("first"))
+        return materialize(attach(labelled, firsts, ["label"], "inner").select(*KEY, "first").distinct())
+
+
 def _count_own_shingles(texts: DataFrame, shingle_words: int, ratio: Fraction) -> DataFrame:
     """A lower bound on the shingles that only one document has, as `own`.
 
