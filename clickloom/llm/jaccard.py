@@ -3,7 +3,7 @@
 1. A document with so many shingles of its own that it cannot reach the threshold is set aside.
 2. Equal shingle sets become one member.
 3. Shingles are ordered from rare to frequent. Two similar sets share one of their first few, so a
-   member joins the neighbourhoods of just those shingles (prefix filtering).
+   member joins the neighbourhoods of just those shingles (prefix and positional filtering).
 4. Neighbourhoods are cut into tiles of bounded size. A task indexes a tile's count vectors in an
    R-tree, searches it with each member, and verifies the surviving pairs on their shingles. It
    skips pairs that are already connected, so it emits fewer links than it has members.
@@ -96,7 +96,8 @@ def _components(docs: DataFrame, shingle_words: int, threshold: float, tile_shin
             distinct = sets.groupBy("digest").agg(F.first("shingles").alias("shingles"))
             members = keep(distinct.withColumn("member", F.monotonically_increasing_id()))
             digests = keep(sets.drop("shingles"))
-        stars = _connect(members, keep(_neighbourhoods(keep(_prefix_hubs(members, ratio)))), ratio, tile_shingles, keep)
+        placed = keep(_neighbourhoods(keep(_prefix_hubs(members, ratio)), ratio))
+        stars = _connect(members, placed, ratio, tile_shingles, keep)
 
         labelled = keep(attach(digests, _label(members.drop("shingles"), stars), ["digest"], "inner"))
         firsts = labelled.groupBy("label").agg(F.min(F.struct(*KEY)).alias("first"))
@@ -154,25 +155,43 @@ def _prefix_hubs(members: DataFrame, ratio: Fraction) -> DataFrame:
         .count()
         .withColumn("following", F.sum("count").over(from_here_on))
         .where(F.col("following") * ratio.denominator >= F.col("size") * ratio.numerator)
-        .select("hub", "member", (F.col("size") + _MEMBER_WEIGHT).alias("weight"))
-        .distinct()
+        .groupBy("hub", "member", "size")
+        .agg(F.max("following").alias("following"))
     )
 
 
-def _neighbourhoods(memberships: DataFrame) -> DataFrame:
-    """The memberships in neighbourhoods of two or more, with their neighbourhood's `total` weight."""
-    totals = memberships.groupBy("hub").agg(F.sum("weight").alias("total"))
-    return attach(memberships, totals, ["hub"], "inner").where(F.col("weight") < F.col("total"))
+def _neighbourhoods(memberships: DataFrame, ratio: Fraction) -> DataFrame:
+    """The memberships that can lead to a link, with their neighbourhood's `total` weight and its `centre`.
+
+    A member stays if the shingles `following` could make it similar to the smallest one. That clears
+    out texts made from one template that differ too much. The centre has the least of its own.
+    """
+    smallest = memberships.groupBy("hub").agg(F.min("size").alias("smallest"))
+    least_union = F.col("size") + F.col("smallest") - F.col("following")
+    viable = (
+        attach(memberships, smallest, ["hub"], "inner")
+        .where(F.col("following") * ratio.denominator >= least_union * ratio.numerator)
+        .withColumn("weight", F.col("size") + _MEMBER_WEIGHT)
+    )
+    centre = F.max(F.struct(F.col("following") / F.col("size"), "size", "member"))["member"]
+    totals = viable.groupBy("hub").agg(F.sum("weight").alias("total"), centre.alias("centre"))
+    return attach(viable, totals, ["hub"], "inner").where(F.col("weight") < F.col("total"))
 
 
 def _connect(
     members: DataFrame, placed: DataFrame, ratio: Fraction, tile_weight: int, keep: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """The components of the members, as stars."""
+
+    def in_deal(tile: Column, deal: Column) -> Column:
+        return _cell(tile, deal, indexed=True, probes=True)
+
     placed = placed.withColumn("tiles", F.ceil(F.col("total") / tile_weight))
-    # Dealing a large neighbourhood out twice lets the components of its tiles grow together.
-    deals = placed.withColumn("deal", F.explode(F.sequence(F.lit(1), F.least("tiles", F.lit(2)))))
-    tiles = deals.select("hub", "member", _cell(_tile("tiles", "deal"), F.col("deal"), indexed=True, probes=True))
+    # The components of a large neighbourhood's tiles grow together through its centre and through a second deal.
+    dealt = _for_each(F.least("tiles", F.lit(2)), lambda deal: in_deal(_tile("tiles", deal), deal))
+    everywhere = _for_each(F.col("tiles"), lambda tile: in_deal(tile, F.lit(0).cast("long")))
+    cells = F.when(F.col("member") == F.col("centre"), everywhere).otherwise(dealt)
+    tiles = placed.select("hub", "member", F.explode(cells).alias("cell"))
     stars = contract_to_stars(_search(tiles.withColumn("label", F.col("member")), members, ratio))
 
     large = keep(_label(placed.where(F.col("tiles") > 1), stars))
@@ -187,24 +206,24 @@ def _stray_cells(placed: DataFrame, tile_weight: int) -> DataFrame:
         F.max(F.struct("weight", "label"))["label"].alias("largest"),
         F.ceil((F.sum("weight") - F.max("weight")) / tile_weight).alias("stray_tiles"),
     )
-
-    def for_each(tiles: str, cell: Callable[[Column], Column]) -> Column:
-        return F.transform(F.sequence(F.lit(0), F.col(tiles) - 1), cell)
-
-    as_indexed = for_each("stray_tiles", lambda other: _cell(_tile("tiles"), other, indexed=True, probes=False))
-    as_probe = for_each("tiles", lambda other: _cell(other, _tile("stray_tiles"), indexed=False, probes=True))
+    as_indexed = _for_each(F.col("stray_tiles"), lambda other: _cell(_tile("tiles"), other, indexed=True, probes=False))
+    as_probe = _for_each(F.col("tiles"), lambda other: _cell(other, _tile("stray_tiles"), indexed=False, probes=True))
     cells = F.when(F.col("label") == F.col("largest"), as_indexed).otherwise(F.concat(as_indexed, as_probe))
     mixed = attach(placed, strays.where(F.col("stray_tiles") > 0), ["hub"], "inner")
     return mixed.select("hub", "member", "label", F.explode(cells).alias("cell"))
 
 
-def _tile(tiles: str, *seeds: str) -> Column:
+def _for_each(count: Column, cell: Callable[[Column], Column]) -> Column:
+    return F.transform(F.sequence(F.lit(0), count - 1), cell)
+
+
+def _tile(tiles: str, *seeds: Column) -> Column:
     return F.pmod(F.xxhash64("member", *seeds), F.col(tiles))
 
 
 def _cell(row: Column, column: Column, *, indexed: bool, probes: bool) -> Column:
     roles = F.lit(indexed).alias("indexed"), F.lit(probes).alias("probes")
-    return F.struct(row.alias("row"), column.alias("column"), *roles).alias("cell")
+    return F.struct(row.alias("row"), column.alias("column"), *roles)
 
 
 def _label(rows: DataFrame, stars: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from clickloom.llm import jaccard
 from clickloom.llm.jaccard import drop_near_duplicates, group_near_duplicates
 from clickloom.llm.rtree import CountTree
 from tests.llm import texts as sample
@@ -70,6 +71,19 @@ def test_a_hot_group_near_the_threshold_over_many_tiles(spark):
     assert_matches_brute_force(spark, numbered(texts), 5, 80, tile_shingles=1500)
 
 
+def test_variants_of_one_text_cost_linear_work_even_if_they_link_only_to_it(spark, monkeypatch):
+    def counting(cells, *arguments, search=jaccard._search):
+        searched.append(cells.count())
+        return search(cells, *arguments)
+
+    rng, searched = random.Random(8), []
+    present, absent = prose(rng, 100), prose(rng, 100)
+    texts = [f"{template} {prose(rng, 20)}" for template in (present, absent) for _ in range(60)]
+    monkeypatch.setattr(jaccard, "_search", counting)
+    assert_matches_brute_force(spark, numbered([*texts, present]), 5, 80, tile_shingles=1500)
+    assert sum(searched) < 3 * 60
+
+
 def test_an_empty_table(spark):
     assert_matches_brute_force(spark, [], 4, 85)
 
