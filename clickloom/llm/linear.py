@@ -76,8 +76,12 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def sample_ids(rows: DataFrame, limit: int) -> DataFrame:
-    """At most `limit` distinct rows with a `doc_id`, the same in every run and whatever their other columns."""
-    return rows.dropna(subset="doc_id").distinct().orderBy(F.xxhash64("doc_id"), *rows.columns).limit(limit)
+    """At most `limit` distinct rows: those whose `doc_id` has the smallest hashes, and so the same in every run."""
+    ids = rows.agg(F.approx_count_distinct("doc_id")).first()[0]
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 1) / float(2**63)
+    # A bare top-k would send the first `limit` rows of every task to one task.
+    likely = rows.where(F.col("doc_id").isNotNull() & (draw * ids < 2 * limit + 64))
+    return likely.distinct().orderBy(draw, *rows.columns).limit(limit)
 
 
 def fit(docs: DataFrame, sample: DataFrame, featurize: Featurizer, learn: Learner, shard_bytes: int) -> LinearModel:
@@ -98,9 +102,10 @@ def fit(docs: DataFrame, sample: DataFrame, featurize: Featurizer, learn: Learne
         examples = keep(texts.join(F.broadcast(sample), "doc_id").select("text", "label").distinct())
         count, size = examples.agg(F.count("*"), F.sum(F.octet_length("text") + 1)).first()
         if count:
-            dealt = examples.withColumn("turn", F.xxhash64("text", "label"))
-            shards = dealt.withColumn("shard", F.pmod("turn", F.lit(math.ceil(size / shard_bytes)))).groupBy("shard")
-            fitted = shards.applyInArrow(fit_shard, "feature long, weight double")
+            shards, turn = math.ceil(size / shard_bytes), F.xxhash64("text", "label")
+            dealt = examples.withColumns({"turn": turn, "shard": F.pmod(turn, F.lit(shards)).cast("int")})
+            one_per_task = dealt.repartitionById(shards, "shard").groupBy("shard")
+            fitted = one_per_task.applyInArrow(fit_shard, "feature long, weight double")
             averaged = fitted.groupBy("feature").agg((F.sum("weight") / count).cast("float").alias("weight")).toArrow()
             weights[averaged["feature"].to_numpy()] = averaged["weight"].to_numpy()
     return LinearModel(featurize, weights)
