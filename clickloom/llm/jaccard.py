@@ -30,6 +30,8 @@ from clickloom.runtime import materialize, scratch_tables
 TILE_SHINGLES = 1 << 19
 # A member weighs its shingles and this much more, which also bounds the number of members in a tile.
 _MEMBER_WEIGHT = 128
+# Tiles have about so few members wherever that copies little, which spreads a group over many tasks.
+_TILE_MEMBERS = 64
 
 
 def group_near_duplicates(
@@ -161,7 +163,7 @@ def _prefix_hubs(members: DataFrame, ratio: Fraction) -> DataFrame:
 
 
 def _neighbourhoods(memberships: DataFrame, ratio: Fraction) -> DataFrame:
-    """The memberships that can lead to a link, with their neighbourhood's `total` weight and its `centre`.
+    """The memberships that can lead to a link, with their neighbourhood's `total` weight, `crowd` and `centre`.
 
     A member stays if the shingles `following` could make it similar to the smallest one. That clears
     out texts made from one template that differ too much. The centre has the least of its own.
@@ -174,8 +176,8 @@ def _neighbourhoods(memberships: DataFrame, ratio: Fraction) -> DataFrame:
         .withColumn("weight", F.col("size") + _MEMBER_WEIGHT)
     )
     centre = F.max(F.struct(F.col("following") / F.col("size"), "size", "member"))["member"]
-    totals = viable.groupBy("hub").agg(F.sum("weight").alias("total"), centre.alias("centre"))
-    return attach(viable, totals, ["hub"], "inner").where(F.col("weight") < F.col("total"))
+    totals = viable.groupBy("hub").agg(F.sum("weight"), F.count("*"), centre).toDF("hub", "total", "crowd", "centre")
+    return attach(viable, totals.where(F.col("crowd") > 1), ["hub"], "inner")
 
 
 def _connect(
@@ -186,7 +188,7 @@ def _connect(
     def in_deal(tile: Column, deal: Column) -> Column:
         return _cell(tile, deal, indexed=True, probes=True)
 
-    placed = placed.withColumn("tiles", F.ceil(F.col("total") / tile_weight))
+    placed = placed.withColumn("tiles", _tile_count(tile_weight, F.lit(_TILE_MEMBERS)))
     # The components of a large neighbourhood's tiles grow together through its centre and through a second deal.
     dealt = _for_each(F.least("tiles", F.lit(2)), lambda deal: in_deal(_tile("tiles", deal), deal))
     everywhere = _for_each(F.col("tiles"), lambda tile: in_deal(tile, F.lit(0).cast("long")))
@@ -201,18 +203,25 @@ def _connect(
 
 def _stray_cells(placed: DataFrame, tile_weight: int) -> DataFrame:
     """Cells that pair each tile of a neighbourhood with each tile of the members outside its largest component."""
-    components = placed.groupBy("hub", "label").agg(F.sum("weight").alias("weight"))
+    components = placed.groupBy("hub", "label").agg(F.sum("weight").alias("weight"), F.count("*").alias("count"))
+    largest = F.max(F.struct("weight", "label", "count"))
     strays = components.groupBy("hub").agg(
-        F.max(F.struct("weight", "label"))["label"].alias("largest"),
-        F.ceil((F.sum("weight") - F.max("weight")) / tile_weight).alias("stray_tiles"),
+        largest["label"].alias("largest"),
+        (F.sum("count") - largest["count"]).alias("strays"),
+        F.ceil((F.sum("weight") - largest["weight"]) / tile_weight).alias("stray_tiles"),
     )
     as_indexed = _for_each(F.col("stray_tiles"), lambda other: _cell(_tile("tiles"), other, indexed=True, probes=False))
     as_probe = _for_each(F.col("tiles"), lambda other: _cell(other, _tile("stray_tiles"), indexed=False, probes=True))
     cells = F.when(F.col("label") == F.col("largest"), as_indexed).otherwise(F.concat(as_indexed, as_probe))
-    mixed = attach(placed, strays.where(F.col("stray_tiles") > 0), ["hub"], "inner")
+    mixed = attach(placed, strays.where(F.col("strays") > 0), ["hub"], "inner")
+    mixed = mixed.withColumn("tiles", _tile_count(tile_weight, F.greatest("strays", F.lit(_TILE_MEMBERS))))
     return mixed.select("hub", "member", "label", F.explode(cells).alias("cell"))
 
 
+def _tile_count(tile_weight: int, tile_members: Column) -> Column:
+    return F.ceil(F.greatest(F.col("total") / tile_weight, F.col("crowd") / tile_members))
+
+
 def _for_each(count: Column, cell: Callable[[Column], Column]) -> Column:
     return F.transform(F.sequence(F.lit(0), count - 1), cell)
 
