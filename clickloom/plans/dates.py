@@ -10,5 +10,6 @@ TODAY = date(2025, 5, 31)
 HELD_OUT_FROM = midnight(TODAY + DAY - 2 * WEEK)
 FORECAST_FROM = TODAY + DAY - WEEK
 
-# The queries publish two months at once, so their logs have long periods.
+# The queries publish two months at once, so their logs have long periods, and longer if no job follows them.
 BULK_PERIOD = timedelta(weeks=1)
+UNREAD_BULK_PERIOD = timedelta(weeks=4)

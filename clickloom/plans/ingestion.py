@@ -9,7 +9,7 @@ from clickloom.domain import CAMPAIGN, DEFAULT_STREAM
 from clickloom.functions.times import DAY, as_utc, midnight
 from clickloom.jobs import publishing, retention
 from clickloom.operators import decoding, log_health
-from clickloom.plans.dates import BULK_PERIOD
+from clickloom.plans.dates import UNREAD_BULK_PERIOD
 from clickloom.plans.shared_sql import AD_EVENT_FAULT, AD_RECORDS, SHOPPER_RECORDS
 from clickloom.runtime import new_workspace
 from clickloom.sources.avro import UNKNOWN_SCHEMA, decode_avro_records
@@ -22,7 +22,7 @@ _KEY_HASH = "('0x' || left(md5(partition_key), 8))::BIGINT"
 def publish_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all calls to a sharded log; return its records with their shard and place under their key."""
     calls = read_table(spark, data_dir, "publish_calls")
-    log = publishing.publish_events(calls, new_workspace(spark, "log"), period=BULK_PERIOD).accepted
+    log = publishing.publish_events(calls, new_workspace(spark, "log"), period=UNREAD_BULK_PERIOD).accepted
     return publishing.with_key_positions(log).select(
         F.col("seq").alias("call_id"), "stream_name", "partition_key", "payload", "key_position", "shard"
     )
@@ -42,7 +42,7 @@ FROM records
 def ingest_ad_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate ad payloads into a log keyed by campaign; return each record's shard or reason for quarantine."""
     records = read_table(spark, data_dir, "ad_log")
-    outcome = publishing.ingest_ad_events(records, new_workspace(spark, "ad-log"), period=BULK_PERIOD)
+    outcome = publishing.ingest_ad_events(records, new_workspace(spark, "ad-log"), period=UNREAD_BULK_PERIOD)
     return outcome.combined().select("seq", "reject_reason", *CAMPAIGN, "partition_key", "shard")
 
 
