@@ -119,6 +119,7 @@ def duration(text: str) -> timedelta:
 _OPTION_KINDS = {
     str: {},
     int: {"type": int, "metavar": "N"},
+    float: {"type": float, "metavar": "X"},
     bool: {"action": "store_true"},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     datetime: {"type": as_utc, "metavar": "TIME"},
@@ -128,11 +129,11 @@ _OPTION_KINDS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(commands: Mapping[str, Command] = COMMANDS, program: str = "clickloom") -> argparse.ArgumentParser:
     """One subcommand per job."""
-    parser = argparse.ArgumentParser(prog="clickloom", description=__doc__)
+    parser = argparse.ArgumentParser(prog=program, description=__doc__)
     subcommands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
-    for name, command in COMMANDS.items():
+    for name, command in commands.items():
         about = inspect.getdoc(command.job)
         options = subcommands.add_parser(name, help=about.splitlines()[0], description=about)
         _add_options(options, command.job, command.openers)
@@ -140,10 +141,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(
+    argv: Sequence[str] | None = None, commands: Mapping[str, Command] = COMMANDS, program: str = "clickloom"
+) -> None:
     """Run the job that the arguments name, and show or save its result."""
-    options = vars(build_parser().parse_args(argv))
-    job, openers = COMMANDS[options["command"]]
+    options = vars(build_parser(commands, program).parse_args(argv))
+    job, openers = commands[options["command"]]
     spark = SparkSession.getActiveSession() or build_session()
     options |= {name: opener(spark, options[name]) for name, opener in openers.items() if name in options}
     result = _call(job, {**options, "spark": spark, "pace": _call(Pace, options)})
