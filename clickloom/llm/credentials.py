@@ -3,7 +3,8 @@
 A credential has up to three parts: an identifier, a secret and an endpoint. Some patterns are
 telling enough to be reported alone. The others are weak: a user name, a host or a random-looking
 string is reported only if an interval join finds a complementary part nearby in the same scope.
-Only the positions of parts take part in that join, never the texts.
+Only the positions of parts take part in that join, never the texts. A connection string such as
+`scheme://user:password@host` holds all three parts, and is taken apart so that they link.
 """
 
 from collections.abc import Callable
@@ -23,6 +24,10 @@ IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
 # The line break that ends a scope: the one before a blank line, a `[section]` header or a `---` line.
 SCOPE_BREAK = r"\n(?=(?:\[[^\]\n]*+\]|---)?[ \t\r]*+\n)"
 _ASSIGNED = r"""["']? *+[:=] *+["']?"""
+# The start of a URL up to its password. A look-behind needs a longest length, here that of a user name.
+_URL_USER = r"://[^\s:/@]{0,256}:"
+# What templates and manuals put in place of a password: `$NAME`, `{name}`, `<name>`, `%s` or stars.
+_PLACEHOLDER = r"^(?:\$[A-Z_]++|\$?\{.*\}|<.*>|%s|\*++)$"
 
 
 @dataclass(frozen=True)
@@ -48,6 +53,24 @@ BASE_PARTS = (
     Part("hex", SECRET, "[0-9a-f]{24,}+"),
 )
 
+# Formats that their issuers publish, and that nothing but a secret has.
+STRONG_PARTS = (
+    Part(
+        "private_key",
+        SECRET,
+        r"-----BEGIN [A-Z ]{0,32}PRIVATE KEY-----[A-Za-z0-9+/=\s\\]++-----END [A-Z ]{0,32}PRIVATE KEY-----",
+        markers=("PRIVATE KEY",),
+    ),
+    Part(
+        "issued_token",
+        SECRET,
+        r"(?<![\w-])(?:gh[oprsu]_|github_pat_|glpat-|xox[abprs]-|[rs]k_live_)[\w-]{20,}+",
+        markers=("_", "-"),
+        confirm=lambda value: value.rlike("[0-9]"),
+    ),
+    Part("web_token", SECRET, r"(?<![\w-])eyJ[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{16,}+", markers=(".eyJ",)),
+)
+
 WEAK_PARTS = (
     Part(
         "login",
@@ -75,10 +98,26 @@ WEAK_PARTS = (
         r"""[^\s"',;]++""",
         markers=(":", "="),
     ),
+    Part(
+        "authorization",
+        SECRET,
+        rf"(?i)(?<![a-z])authorization{_ASSIGNED}(?:bearer|basic) ++[\w.~+/-]{{8,}}+=*+",
+        markers=(":", "="),
+    ),
+    Part("url_login", IDENTIFIER, r"(?<=://)[^\s:/@]++(?=:[^\s/@]++@)", markers=("://",)),
+    Part(
+        "url_password",
+        SECRET,
+        rf"(?<=:)(?<={_URL_USER})(?![0-9]*+[?#])[^\s/@\"]++(?=@)",
+        markers=("://",),
+        confirm=lambda value: ~value.rlike(_PLACEHOLDER),
+    ),
+    Part("url_host", ENDPOINT, r"(?<=@)(?<=://[^\s/@]{1,1024}@)[\w.:-]++", markers=("://",)),
 )
 
+PARTS = BASE_PARTS + STRONG_PARTS + WEAK_PARTS
 BASE_KINDS = [part.kind for part in BASE_PARTS]
-KINDS = BASE_KINDS + [part.kind for part in WEAK_PARTS]
+KINDS = [part.kind for part in PARTS]
 
 
 def find_secrets(docs: DataFrame, reach: int = 256) -> DataFrame:
@@ -86,14 +125,15 @@ def find_secrets(docs: DataFrame, reach: int = 256) -> DataFrame:
 
     A secret and an identifier or endpoint are `linked` if they lie in one scope (a paragraph or a
     section), do not overlap, and have `reach` characters at most between them. Spans of the base
-    kinds are always reported, and weak ones only if linked. A weak span that equals a base span is
-    left out. A null or empty text has no spans and is its own redaction. Parts of different rows
-    never link, even if the rows share an id or have none.
+    and strong kinds are always reported, and weak ones only if linked. Of equal spans, that of the
+    first of `KINDS` stays. A null or empty text has no spans and is its own redaction. Parts of
+    different rows never link, even if the rows share an id or have none.
     """
     parts = materialize(_parts(keyed_texts(docs)).distinct())
-    base = parts.where(F.col("kind").isin(BASE_KINDS)).withColumn("linked", F.lit(False))
     reported = (
-        base.unionByName(_linked_parts(parts, reach).withColumn("linked", F.lit(True)))
+        parts.where(F.col("kind").isin([part.kind for part in BASE_PARTS + STRONG_PARTS]))
+        .withColumn("linked", F.lit(False))
+        .unionByName(_linked_parts(parts, reach).withColumn("linked", F.lit(True)))
         .groupBy(*KEY, "start", "end")
         .agg(
             F.min_by("kind", F.array_position(F.lit(KINDS), F.col("kind"))).alias("kind"),
@@ -107,7 +147,7 @@ def find_secrets(docs: DataFrame, reach: int = 256) -> DataFrame:
 
 
 def _parts(texts: DataFrame) -> DataFrame:
-    """One row per match. `scope` is the position at which its scope starts; no pattern spans a line break."""
+    """One row per match. `scope` is the position at which its scope starts; no match reaches beyond its scope."""
 
     def with_starts(scopes: Column) -> Column:
         ends = spans.running(F.transform(scopes, lambda scope: F.length(scope) + 1))
@@ -116,7 +156,7 @@ def _parts(texts: DataFrame) -> DataFrame:
         )
 
     scopes = texts.select(*KEY, F.inline(spans.let(F.split("text", SCOPE_BREAK), with_starts)))
-    return scopes.select(*KEY, "scope", F.inline(F.concat(*map(_find, BASE_PARTS + WEAK_PARTS))))
+    return scopes.select(*KEY, "scope", F.inline(F.concat(*map(_find, PARTS))))
 
 
 def _find(part: Part) -> Column:

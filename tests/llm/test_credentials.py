@@ -47,6 +47,28 @@ def test_weak_parts_are_reported_only_with_a_complement_in_scope(spark):
     assert {row.text: [(span.kind, span.linked) for span in row.secrets] for row in found} == reports
 
 
+def test_connection_strings_and_published_formats_are_redacted(spark):
+    key = "-----BEGIN RSA PRIVATE KEY-----\nbWFkZSB1cA==\n-----END RSA PRIVATE KEY-----"
+    redactions = {
+        "postgres://bob:made-up!@db.example:5432/shop": "postgres://[URL_LOGIN]:[URL_PASSWORD]@[URL_HOST]/shop",
+        "é redis://:made:up@cache.example": "é redis://:[URL_PASSWORD]@[URL_HOST]",
+        "Authorization: Bearer made.up.99 https://api.example": "[AUTHORIZATION] [ENDPOINT]",
+        f"use {key} here": "use [PRIVATE_KEY] here",
+        repr(key): "'[PRIVATE_KEY]'",
+        "see ghp_" + "MadeUp00" * 3: "see [ISSUED_TOKEN]",
+        "eyJMadeUp00.eyJMadeUp00." + "MadeUp_0" * 2: "[WEB_TOKEN]",
+    }
+    harmless = [
+        "postgres://bob:${PASSWORD}@db.example mysql://bob:<password>@db.example ftp://bob:****@db.example",
+        "ssh://git@code.example:22/repo https://maps.example:8080/@1,2 http://shop.example:80?to=a@b.example",
+        "Authorization: Bearer made.up.99",
+        "-----BEGIN PRIVATE KEY----- opens a key, and ghp_is_the_start_of_a_token_too",
+        "://:" * 20_000 + "@" * 20_000 + ".eyJ" * 20_000 + "://" + ":" * 20_000,
+    ]
+    found = find_secrets(frame(spark, numbered([*redactions, *harmless]))).collect()
+    assert {row.text: row.redacted_text for row in found if row.secrets} == redactions
+
+
 def test_redaction_hides_overlapping_spans_once(spark):
     (row,) = find_secrets(frame(spark, [(1, f'\ufeff😀 token = "{"ab" * 20}" and {ACCESS}\ufeff.')])).collect()
     assert row.redacted_text == '\ufeff😀 [ASSIGN]" and [ACCESS]\ufeff.'
