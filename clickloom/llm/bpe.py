@@ -7,6 +7,7 @@ the sorted pair keys, and each word's lowest-ranked pair is merged. Nothing is s
 
 import json
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import chain
 from pathlib import Path
@@ -22,6 +23,18 @@ from clickloom.llm.corpus import add_fields, whole_text
 
 # How byte-level tokenizers split a text into words before merging.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The letters and numbers that `regex` knows beyond Unicode 16. To the `tokenizers` library they are neither.
+_AFTER_UNICODE_16 = (
+    r"[\u0558\u058B-\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7CE-\uA7CF\uA7D2\uA7D4\uA7DD\uA7E2\uA7F1"
+    r"\uAB6C-\uAB6D\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EC7\U00010ED9-\U00010EEE\U00011B0A"
+    r"\U00011DB0-\U00011DDB\U00011DE0-\U00011DE9\U00011DF1\U0001246F\U00012475-\U0001247F\U00012550-\U00012686"
+    r"\U00016EA0-\U00016EB8\U00016EBB-\U00016ED3\U00016FF2-\U00016FF6\U000187F8-\U000187FF\U00018CD6-\U00018CDA"
+    r"\U00018D09-\U00018D20\U00018D80-\U00018DF2\U00018E00-\U00019191\U000191A0-\U000191D2\U0001B123-\U0001B128"
+    r"\U0001B168\U0001D6A6\U0001DF1F-\U0001DF24\U0001DF2B-\U0001DF81\U0001DF90-\U0001DF96\U0001DFCD-\U0001DFFF"
+    r"\U0001E6C0-\U0001E6DE\U0001E6E0-\U0001E6E2\U0001E6E4-\U0001E6E5\U0001E6E7-\U0001E6ED\U0001E6F0-\U0001E6F4"
+    r"\U0001E6FE-\U0001E6FF\U0002B73A-\U0002B73F\U0002B81E\U0002CEA2-\U0002CEAD\U000323B0-\U00033479"
+    r"\U0003D000-\U0003FC3F]"
+)
 # The bytes with which a white space character can start in UTF-8.
 _WHITESPACE_LEADS = list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3")
 
@@ -150,8 +163,8 @@ def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 def _split_words(chunks: list[str], special_ids: dict[str, int]) -> tuple[pa.Array, np.ndarray]:
     """The words of all chunks, and the chunks' offsets into them. A special token is a word of its own."""
-    split = find_words = regex.compile(WORD_PATTERN).findall
     joined = "".join(chunks)
+    split = find_words = _word_finder(joined)
     if present := sorted((token for token in special_ids if token in joined), key=len, reverse=True):
         special = regex.compile(f"({'|'.join(map(regex.escape, present))})")
 
@@ -163,6 +176,14 @@ def _split_words(chunks: list[str], special_ids: dict[str, int]) -> tuple[pa.Arr
     return pa.array(chain.from_iterable(words), pa.string()), offsets_of(np.fromiter(map(len, words), np.int64))
 
 
+def _word_finder(text: str) -> Callable[[str], list[str]]:
+    """Find `WORD_PATTERN` by the classes of Unicode 16. Narrowing them is slow, and only a rare `text` needs it."""
+    if not regex.search(_AFTER_UNICODE_16, "".join(set(text))):
+        return regex.compile(WORD_PATTERN).findall
+    narrowed = regex.sub(r"\\p\{[LN]\}", lambda known: f"[{known[0]}--{_AFTER_UNICODE_16}]", WORD_PATTERN)
+    return regex.compile(narrowed, regex.VERSION1).findall
+
+
 def _encode_words(vocabulary: Vocabulary, words: pa.Array) -> pa.Array:
     data, offsets = flat_bytes(words)
     symbols, word_of = vocabulary.byte_ids[data], rows_of(offsets).astype(np.int32)

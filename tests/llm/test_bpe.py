@@ -14,6 +14,8 @@ from clickloom.llm.queries import bpe_round_trip
 from tests.llm.texts import ODD_TEXTS, assert_same_rows, frame, numbered, prose, with_clashing_columns
 
 PIECES = [*"ab e'stl1.=-\n\t é語😀  \x85", "  ", "'re", "'ll", "<|endoftext|>", "<|", "the", "aaa", "٣", "é"]
+# A letter and a digit that Unicode 16 does not have.
+PIECES += ["\u088f", "\U00011de0"]
 
 
 @pytest.fixture(scope="module")
@@ -39,6 +41,15 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, path, match_specia
         assert row.decoded_text == (row.text or "")
 
 
+def test_words_are_cut_as_in_the_library_around_every_character(path):
+    splitter = Tokenizer.from_file(path).pre_tokenizer
+    characters = [chr(code) for code in range(0x40000) if not 0xD800 <= code < 0xE000]
+    for first in range(0, len(characters), 256):
+        text = "".join(f"a{character}1" for character in characters[first : first + 256])
+        words, _ = bpe._split_words([text], {})
+        assert words.to_pylist() == [text[start:end] for _, (start, end) in splitter.pre_tokenize_str(text)]
+
+
 def test_any_ids_decode_as_the_library_decodes_them(spark, path):
     rng, tokenizer = random.Random(10), Tokenizer.from_file(path)
     lists = [[rng.choice([rng.randrange(256), rng.randrange(51_000)]) for _ in range(9)] for _ in range(300)]
