@@ -9,14 +9,18 @@
    skips pairs that are already connected, so it emits fewer links than it has members.
 5. In a neighbourhood of several tiles, the members outside its largest component are then searched
    against all tiles. A large group of near copies is one component by then and costs nothing more.
+
+`join_similar` gives the links themselves. It shares the first three steps, and then searches the tree
+of every tile with all members of its neighbourhood.
 """
 
 from collections.abc import Callable, Iterator, Mapping
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from clickloom.llm import arrays
@@ -34,6 +38,49 @@ _MEMBER_WEIGHT = 128
 _TILE_MEMBERS = 64
 
 
+class SimilarityJoin(NamedTuple):
+    """The `links` between classes of documents with equal shingle sets, and every document's `membership`."""
+
+    links: DataFrame
+    membership: DataFrame
+
+
+def join_similar(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, tile_shingles: int = TILE_SHINGLES
+) -> SimilarityJoin:
+    """Find every link that `group_near_duplicates` defines, without expanding copies into pairs.
+
+    Documents with equal sets are a class, which its smallest id represents. `links` has a row for each
+    two similar classes: `doc_id`, `other_id`, which is not smaller, and their `similarity`.
+    `membership` is `docs` with `representative_id` and `n_links`, the number of other documents that
+    are similar. Repeated rows are one document, and one without words represents itself and has no
+    links. The work grows with the number of links, so ask for groups if groups are all you need.
+    """
+    ratio = _checked_ratio(shingle_words, threshold)
+    with scratch_tables(docs.sparkSession) as keep:
+        members, digests, placed = _candidates(docs, shingle_words, ratio, keep)
+        digests = keep(digests.distinct())
+        classes = digests.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
+        classes = keep(classes.join(members.drop("shingles"), "digest"))
+
+        links = _measure(_tile_pairs(placed, tile_shingles), members, ratio).distinct()
+        for end in ("a", "b"):
+            links = attach(links, classes.toDF(*(f"{name}_{end}" for name in classes.columns)), [f"member_{end}"])
+        links = keep(links.drop("digest_a", "digest_b"))
+        ends = links.select(F.stack(F.lit(2), "member_a", "copies_b", "member_b", "copies_a").alias("member", "others"))
+        degrees = classes.join(ends.groupBy("member").agg(F.sum("others").alias("others")), "member", "left")
+        by_document = materialize(attach(digests, degrees, ["digest"]).select(*KEY, "first", "copies", "others"))
+        ids = (_as_doc_id(pick("first_a", "first_b")) for pick in (F.least, F.greatest))
+        links = materialize(links.select(*ids, "similarity").toDF("doc_id", "other_id", "similarity"))
+
+    def describe(found: Mapping[str, Column]) -> Column:
+        n_links = F.zeroifnull(found["copies"] - 1) + F.zeroifnull(found["others"])
+        representative = _as_doc_id(F.coalesce(found["first"], found["id"]))
+        return F.struct(representative.alias("representative_id"), n_links.alias("n_links"))
+
+    return SimilarityJoin(links, add_findings(docs, by_document, describe))
+
+
 def group_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, tile_shingles: int = TILE_SHINGLES
 ) -> DataFrame:
@@ -55,7 +102,7 @@ def group_near_duplicates(
     def describe(found: Mapping[str, Column]) -> Column:
         own = F.struct(*(found[name].alias(name) for name in KEY))
         first = F.coalesce(found["first"], own)
-        return F.struct(F.nullif(first["id"], F.lit(LAST_ID)).alias("component_id"), (first == own).alias("is_first"))
+        return F.struct(_as_doc_id(first["id"]).alias("component_id"), (first == own).alias("is_first"))
 
     return add_findings(docs.withColumn("n_shingles", count_shingles(whole_text())), components, describe)
 
@@ -85,20 +132,35 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.nd
     return shingles[distinct], np.searchsorted(distinct, offsets)
 
 
-def _components(docs: DataFrame, shingle_words: int, threshold: float, tile_shingles: int) -> DataFrame:
-    """The `KEY` of every document that may have a link, with that of the `first` of its component."""
+def _checked_ratio(shingle_words: int, threshold: float) -> Fraction:
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("A shingle needs a word at least, and the threshold must be above 0 and at most 1.")
-    ratio = Fraction(threshold).limit_denominator(1_000_000)
+    return Fraction(threshold).limit_denominator(1_000_000)
+
+
+def _as_doc_id(key_id: Column) -> Column:
+    return F.nullif(key_id, F.lit(LAST_ID))
+
+
+def _candidates(
+    docs: DataFrame, shingle_words: int, ratio: Fraction, keep: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The members, the digest of the member that stands for each document, and the members' neighbourhoods."""
     texts = keyed_texts(docs)
+    own_counts = keep(_count_own_shingles(texts, shingle_words, ratio))
+    with scratch_tables(docs.sparkSession) as keep_briefly:
+        sets = keep_briefly(_linkable_sets(texts, own_counts, shingle_words, ratio))
+        distinct = sets.groupBy("digest").agg(F.first("shingles").alias("shingles"))
+        members = keep(distinct.withColumn("member", F.monotonically_increasing_id()))
+        digests = keep(sets.drop("shingles"))
+    return members, digests, keep(_neighbourhoods(keep(_prefix_hubs(members, ratio)), ratio))
+
+
+def _components(docs: DataFrame, shingle_words: int, threshold: float, tile_shingles: int) -> DataFrame:
+    """The `KEY` of every document that may have a link, with that of the `first` of its component."""
+    ratio = _checked_ratio(shingle_words, threshold)
     with scratch_tables(docs.sparkSession) as keep:
-        own_counts = keep(_count_own_shingles(texts, shingle_words, ratio))
-        with scratch_tables(docs.sparkSession) as keep_briefly:
-            sets = keep_briefly(_linkable_sets(texts, own_counts, shingle_words, ratio))
-            distinct = sets.groupBy("digest").agg(F.first("shingles").alias("shingles"))
-            members = keep(distinct.withColumn("member", F.monotonically_increasing_id()))
-            digests = keep(sets.drop("shingles"))
-        placed = keep(_neighbourhoods(keep(_prefix_hubs(members, ratio)), ratio))
+        members, digests, placed = _candidates(docs, shingle_words, ratio, keep)
         stars = _connect(members, placed, ratio, tile_shingles, keep)
 
         labelled = keep(attach(digests, _label(members.drop("shingles"), stars), ["digest"], "inner"))
@@ -218,6 +280,17 @@ def _stray_cells(placed: DataFrame, tile_weight: int) -> DataFrame:
     return mixed.select("hub", "member", "label", F.explode(cells).alias("cell"))
 
 
+def _tile_pairs(placed: DataFrame, tile_weight: int) -> DataFrame:
+    """One cell for each tile of a neighbourhood with itself, and one with each later tile."""
+    own = _tile("tiles")
+
+    def cell_with(other: Column) -> Column:
+        return _cell(F.least(own, other), F.greatest(own, other), indexed=own <= other, probes=own >= other)
+
+    tiled = placed.withColumn("tiles", F.ceil(F.col("total") / tile_weight))
+    return tiled.select("hub", "member", F.explode(_for_each(F.col("tiles"), cell_with)).alias("cell"))
+
+
 def _tile_count(tile_weight: int, tile_members: Column) -> Column:
     return F.ceil(F.greatest(F.col("total") / tile_weight, F.col("crowd") / tile_members))
 
@@ -230,7 +303,7 @@ def _tile(tiles: str, *seeds: Column) -> Column:
     return F.pmod(F.xxhash64("member", *seeds), F.col(tiles))
 
 
-def _cell(row: Column, column: Column, *, indexed: bool, probes: bool) -> Column:
+def _cell(row: Column, column: Column, *, indexed: Column | bool, probes: Column | bool) -> Column:
     roles = F.lit(indexed).alias("indexed"), F.lit(probes).alias("probes")
     return F.struct(row.alias("row"), column.alias("column"), *roles)
 
@@ -250,8 +323,44 @@ def _search(cells: DataFrame, members: DataFrame, ratio: Fraction) -> DataFrame:
         links = np.array(list(_spanning_links(shingles.to_numpy(), offsets, *roles, ratio)), np.int64).reshape(-1, 2)
         return pa.table({"node": links.max(axis=1), "smaller": links.min(axis=1)})
 
-    filled = cells.select("hub", "member", "label", "cell.*").join(members.select("member", "shingles"), "member")
-    return filled.groupBy("hub", "row", "column").applyInArrow(search_tree, "node long, smaller long")
+    return _filled(cells, members).applyInArrow(search_tree, "node long, smaller long")
+
+
+def _measure(cells: DataFrame, members: DataFrame, ratio: Fraction) -> DataFrame:
+    """The `similarity` of every probe and indexed member of a cell that reach the threshold."""
+    link = np.dtype([("member_a", np.int64), ("member_b", np.int64), ("similarity", np.float64)])
+
+    def measure_links(cell: pa.Table) -> pa.Table:
+        shingles, offsets = arrays.flat_lists(cell["shingles"].combine_chunks())
+        roles = (cell[name].to_numpy() for name in ("member", "indexed", "probes"))
+        links = np.fromiter(_all_links(shingles.to_numpy(), offsets, *roles, ratio), link)
+        return pa.table({name: links[name] for name in link.names})
+
+    return _filled(cells, members).applyInArrow(measure_links, "member_a long, member_b long, similarity double")
+
+
+def _filled(cells: DataFrame, members: DataFrame) -> GroupedData:
+    roles = cells.select("*", "cell.*").drop("cell")
+    return roles.join(members.select("member", "shingles"), "member").groupBy("hub", "row", "column")
+
+
+def _all_links(
+    shingles: np.ndarray,
+    offsets: np.ndarray,
+    members: np.ndarray,
+    indexed: np.ndarray,
+    probes: np.ndarray,
+    ratio: Fraction,
+) -> Iterator[tuple[int, int, float]]:
+    """Every similar pair of a probe and an indexed set, the smaller member first, with its similarity."""
+    points, sets = count_vectors(shingles, offsets), np.split(shingles, offsets[1:-1])
+    targets = np.flatnonzero(indexed)
+    tree, waiting = CountTree(points[targets]), np.ones(len(members), bool)
+    for probe in np.flatnonzero(probes):
+        waiting[probe] = False
+        for target in targets[tree.search(points[probe], ratio, waiting[targets])]:
+            if (similarity := _similarity(sets[probe], sets[target])) >= ratio:
+                yield *sorted((members[probe], members[target])), float(similarity)
 
 
 def _spanning_links(
@@ -272,12 +381,12 @@ def _spanning_links(
         if not wanted.any():
             continue
         for target in targets[tree.search(points[probe], ratio, wanted)]:
-            if component[target] != component[probe] and _are_similar(sets[probe], sets[target], ratio):
+            if component[target] != component[probe] and _similarity(sets[probe], sets[target]) >= ratio:
                 component[component == component[target]] = component[probe]
                 yield labels[probe], labels[target]
 
 
-def _are_similar(first: np.ndarray, second: np.ndarray, ratio: Fraction) -> bool:
+def _similarity(first: np.ndarray, second: np.ndarray) -> Fraction:
     both = np.sort(np.concatenate((first, second)), kind="stable")
-    shared = np.count_nonzero(both[1:] == both[:-1])
-    return shared * ratio.denominator >= (len(both) - shared) * ratio.numerator
+    shared = int(np.count_nonzero(both[1:] == both[:-1]))
+    return Fraction(shared, len(both) - shared)

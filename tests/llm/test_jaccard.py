@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from clickloom.llm import jaccard
-from clickloom.llm.jaccard import drop_near_duplicates, group_near_duplicates
+from clickloom.llm.jaccard import drop_near_duplicates, group_near_duplicates, join_similar
 from clickloom.llm.rtree import CountTree
 from tests.llm import texts as sample
 from tests.llm.texts import ODD_TEXTS, frame, numbered, prose, reworded, words_of
@@ -84,8 +84,34 @@ def test_variants_of_one_text_cost_linear_work_even_if_they_link_only_to_it(spar
     assert sum(searched) < 3 * 60
 
 
+def test_the_join_has_every_link_between_different_sets_once(spark):
+    rng = random.Random(18)
+    base, long, counted = prose(rng, 150), prose(rng, 20_000), [f"w{i}" for i in range(24)]
+    texts = [reworded(rng, base, rng.randint(1, 4)) for _ in range(40)] + [base] * 3 + [long, reworded(rng, long, 9)]
+    # 16 of 20 shingles are exactly the threshold.
+    texts += [" ".join(counted), " ".join(counted[:20]), " ".join(counted[5:]), *ODD_TEXTS, *ODD_TEXTS]
+    rows = [*numbered(texts), (0, texts[0]), (1, prose(rng, 30)), (None, base), (None, f"{base} too")]
+    sets = {row: frozenset(shingles_of(row[1], 5)) for row in rows}
+    firsts = {shingles: doc_id for (doc_id, _), shingles in reversed(sets.items()) if shingles}
+
+    def similar(a, b):
+        return bool(a) and 5 * len(a & b) >= 4 * len(a | b)
+
+    docs = sample.with_clashing_columns(frame(spark, rows), "n_links", "copies")
+    links, membership = (table.collect() for table in join_similar(docs, tile_shingles=1500))
+    in_order = sorted(firsts, key=lambda shingles: (firsts[shingles] is None, firsts[shingles]))
+    expected = [(firsts[a], firsts[b], len(a & b) / len(a | b)) for a, b in combinations(in_order, 2) if similar(a, b)]
+    assert len(links) > 100 and sorted(map(tuple, links), key=repr) == sorted(expected, key=repr)
+    sample.assert_same_rows(membership, rows)
+    for row in membership:
+        own = sets[row.doc_id, row.text]
+        assert row.representative_id == firsts.get(own, row.doc_id)
+        assert row.n_links == sum(similar(own, other) for other in sets.values()) - bool(own)
+
+
 def test_an_empty_table(spark):
     assert_matches_brute_force(spark, [], 4, 85)
+    assert [table.collect() for table in join_similar(frame(spark, []))] == [[], []]
 
 
 def test_dropping_keeps_one_row_of_each_group_and_all_columns(spark):
