@@ -29,23 +29,25 @@ from clickloom.llm.linear import (
 from clickloom.llm.words import split_at_punctuation
 
 # Stems of these lengths let a known word vouch for its other forms.
-STEM_BYTES = (2, 4, 6)
+STEM_BYTES = (3, 4, 5, 6, 7, 8)
 
 
 @dataclass(frozen=True)
 class NonNegativeRisk:
     """Minimize the non-negative positive-unlabelled logistic risk, by gradient descent with momentum.
 
-    Only features that toxic examples have more often than unlabelled ones, by `min_evidence` standard
-    errors, get a weight.
+    A feature gets a weight only if `min_confirmed` toxic examples have it, and its mean value in them is
+    `min_evidence` standard errors above that in unlabelled ones. Values tell more than presence does,
+    since a long text has almost every stem once.
     """
 
     prior: float
-    min_evidence: float = 3.0
+    min_evidence: float = 2.0
+    min_confirmed: int = 3
     steps: int = 400
     rate: float = 1.0
     momentum: float = 0.9
-    l2: float = 2e-4
+    l2: float = 4e-4
 
     def __call__(self, examples: SparseRows, is_confirmed: np.ndarray) -> np.ndarray:
         """The weights for examples that are confirmed toxic (1) or unlabelled (0)."""
@@ -53,10 +55,9 @@ class NonNegativeRisk:
         result[INTERCEPT] = np.log(self.prior / (1 - self.prior))
         if is_confirmed.all() or not is_confirmed.any():
             return result
-        row = arrays.rows_of(examples.offsets)
-        kept = self._telling(examples.columns, is_confirmed[row], is_confirmed.mean())[examples.columns]
+        kept = np.flatnonzero(self._telling(examples, is_confirmed)[examples.columns])
         features, column = np.unique(examples.columns[kept], return_inverse=True)
-        row, values = row[kept], examples.values[kept]
+        row, values = np.searchsorted(examples.offsets, kept, "right") - 1, examples.values[kept]
 
         as_toxic = self.prior * is_confirmed / is_confirmed.sum()
         as_clean = (1 - is_confirmed) / (1 - is_confirmed).sum() - as_toxic
@@ -73,10 +74,14 @@ class NonNegativeRisk:
         result[features] = weights
         return result
 
-    def _telling(self, columns: np.ndarray, in_toxic: np.ndarray, toxic_share: float) -> np.ndarray:
-        seen, in_toxic = np.bincount(columns, minlength=FEATURES), np.bincount(columns, in_toxic, FEATURES)
-        spread = np.sqrt(seen * toxic_share * (1 - toxic_share))
-        telling = in_toxic - seen * toxic_share - 0.5 > self.min_evidence * spread
+    def _telling(self, examples: SparseRows, is_confirmed: np.ndarray) -> np.ndarray:
+        columns, values, share = examples.columns, examples.values, is_confirmed.mean()
+        toxic = np.repeat(is_confirmed == 1, np.diff(examples.offsets))
+        sums, squares = np.bincount(columns, values, FEATURES), np.bincount(columns, values**2, FEATURES)
+        excess = np.bincount(columns[toxic], values[toxic], FEATURES) - sums * share
+        spread = np.sqrt((squares - sums**2 / len(is_confirmed)).clip(min=0) * share * (1 - share))
+        telling = excess > self.min_evidence * spread
+        telling &= np.bincount(columns[toxic], minlength=FEATURES) >= self.min_confirmed
         telling[INTERCEPT] = True
         return telling
 
@@ -115,6 +120,6 @@ def score_toxicity(docs: DataFrame, model: LinearModel) -> DataFrame:
 def words_and_stems(texts: pa.Array) -> SparseRows:
     """Lower-case words and their stems, each valued at about the root of its count per hundred words."""
     words = split_at_punctuation(texts)
-    families = [(words.hashes(length), words.offsets) for length in (None, *STEM_BYTES)]
+    families = [(parts.hashes(), parts.offsets) for parts in (words, *map(words.stems, STEM_BYTES))]
     lengths = np.diff(words.offsets)
     return hashed_counts(families, lambda row, count: np.sqrt(count / (1 + lengths[row] / 100)))

@@ -20,13 +20,17 @@ class Words:
     ends: np.ndarray
     offsets: np.ndarray
 
-    def hashes(self, first_bytes: int | None = None) -> np.ndarray:
-        """A 64-bit hash of every word, or of its stem of `first_bytes`."""
+    def stems(self, length: int) -> "Words":
+        """The first `length` bytes of every word that has more."""
+        longer = np.flatnonzero(self.ends - self.starts > length)
+        starts = self.starts[longer]
+        return Words(self.data, starts, starts + length, np.searchsorted(longer, self.offsets))
+
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of every word."""
         padded = np.concatenate((self.data, np.zeros(8, np.uint8)))
         octets = np.ndarray(len(self.data), "<u8", padded, strides=1)
         lengths = self.ends - self.starts
-        if first_bytes is not None:
-            lengths = np.minimum(lengths, first_bytes)
 
         def hash_octets(starts: np.ndarray, remaining: np.ndarray) -> np.ndarray:
             content = octets[starts] & _FIRST_BYTES[np.minimum(remaining, 8)]
