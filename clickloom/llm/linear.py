@@ -8,10 +8,11 @@ shards and the order within them come from hashes of the rows, so a retried task
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.llm import arrays
@@ -49,6 +50,22 @@ class LinearModel:
     featurize: Featurizer
     weights: np.ndarray
 
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """The model as rows of `featurizer`, `feature` and `weight`, to be stored and used on other corpora."""
+        used = np.union1d(np.flatnonzero(self.weights), INTERCEPT)
+        weights = spark.createDataFrame(pa.table({"feature": used, "weight": self.weights[used]}))
+        return weights.select(F.lit(self.featurize.__name__).alias("featurizer"), "*")
+
+    @classmethod
+    def from_table(cls, table: DataFrame, featurize: Featurizer) -> Self:
+        """The inverse of `to_table`. Weights that were fitted on other features are refused."""
+        stored = table.where(F.col("featurizer") == featurize.__name__).select("feature", "weight").toArrow()
+        if not len(stored):
+            raise ValueError(f"The table holds no weights for the features {featurize.__name__}.")
+        weights = np.zeros(FEATURES, np.float32)
+        weights[stored["feature"].to_numpy()] = stored["weight"].to_numpy()
+        return cls(featurize, weights)
+
 
 def hashed_counts(
     families: Sequence[tuple[np.ndarray, np.ndarray]], weigh: Callable[[np.ndarray, np.ndarray], np.ndarray]
