@@ -155,7 +155,9 @@ def slices(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[slice]:
 def map_slices(function: Callable[..., pa.Array], *columns: pa.Array, limit: int = SLICE_BYTES) -> pa.Array:
     """Apply a row-by-row function to the columns a slice at a time, sized by the first column."""
     parts = list(slices(lengths_of(columns[0]), limit)) or [slice(0, 0)]
-    return pa.concat_arrays([function(*(column[part] for column in columns)) for part in parts])
+    result = pa.concat_arrays([function(*(column[part] for column in columns)) for part in parts])
+    release_memory()
+    return result
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -163,3 +165,10 @@ def text_slices(batches: Iterator[pa.RecordBatch], limit: int = SLICE_BYTES) ->
     for batch in batches:
         for part in slices(lengths_of(batch["text"]), limit):
             yield batch[part]
+    release_memory()
+
+
+def release_memory() -> None:
+    """Return freed memory to the system. Workers outlive their tasks, and idle ones would keep their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

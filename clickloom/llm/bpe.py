@@ -39,8 +39,8 @@ _AFTER_UNICODE_16 = (
 _WHITESPACE_LEADS = list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3")
 
 _NO_MERGE = np.iinfo(np.int32).max
-# Larger slices repeat more of their words, and so merge fewer.
-_SLICE_BYTES = 4 << 20
+# Larger slices repeat more of their words, and so merge fewer, but a slice takes over 30 times its size in memory.
+_SLICE_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)

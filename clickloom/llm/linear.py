@@ -111,6 +111,7 @@ def fit(docs: DataFrame, sample: DataFrame, featurize: Featurizer, learn: Learne
         shard = shard.sort_by("turn")
         weights = learn(_featurize_all(shard["text"].combine_chunks(), featurize), shard["label"].to_numpy())
         used = np.flatnonzero(weights)
+        arrays.release_memory()
         return pa.table({"feature": used, "weight": weights[used].astype(np.float64) * len(shard)})
 
     weights = np.zeros(FEATURES, np.float32)
