@@ -233,6 +233,21 @@ def test_a_click_waits_for_an_impression_that_arrives_after_it(spark, log):
     assert np.frombuffer(touches, np.int64)[2::3].tolist() == [2, 3]
 
 
+def test_a_backlog_of_journeys_shares_few_state_entries_across_restarts(spark, log):
+    users = range(1_000)
+    log.add(*(ad_event(AD_IMPRESSION, seq=user, user_id=f"u\0{user}") for user in users if user % 3))
+    attribution.stream_impression_matches(spark, *log.folders, pace=EXACT)
+    assert len(held(spark, log, "partition_id")) <= 256
+
+    log.add(*(ad_event(AD_CLICK, at(hours=1), seq=1_000 + user, user_id=f"u\0{user}") for user in users))
+    log.add(ad_event(AD_IMPRESSION, at(hours=25), user_id="recent"))
+    matches = attribution.stream_impression_matches(spark, *log.folders, pace=Pace(state_groups=7))
+
+    expected = [(1_000 + user, user if user % 3 else None) for user in users]
+    assert rows_of(matches.select("click_seq", "impression_seq")) == expected
+    assert held(spark, log, "explode(value.groupState.keys)") == [('["t","c","recent","s"]',)]
+
+
 def test_a_dropped_retry_extends_the_horizon(spark, log):
     for seq, arrival in enumerate([at(), at(hours=1), at(hours=2), at(hours=3, microseconds=1)]):
         log.add(ad_event(AD_CLICK, None, seq=seq, arrival_ts=arrival))
