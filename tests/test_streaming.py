@@ -298,6 +298,21 @@ def test_an_ingested_log_gives_the_same_store_in_small_batches(spark, awkward_di
     assert len(list(tmp_path.glob("checkpoint/facts/stream/commits/[0-9]*"))) > 5
 
 
+def test_the_flow_sizes_its_matching_state_by_what_the_producers_hold(spark, tmp_path):
+    log = Log(tmp_path, "ad_log")
+    shown = {"tenant_id": "t", "campaign_id": "c", "session_id": "s", "event_type": AD_IMPRESSION}
+    payloads = [json.dumps({**shown, "user_id": str(user), "timestamp": NOON.isoformat()}) for user in range(600)]
+    log.add(*({"seq": seq, "arrival_ts": NOON, "payload": payload} for seq, payload in enumerate(payloads)))
+
+    totals = insights.run_realtime_insights(spark, *log.folders, NOON.date())
+
+    assert rows_of(totals.select("grain", "metric_value")) == [("day", 600), ("hour", 600)]
+    state = f"{log.checkpoint}/facts/stream"
+    matching = spark.read.load(state, "state-metadata").where("operatorName = 'applyInPandasWithState'").first()
+    entries = spark.read.load(state, "statestore", operatorId=matching.operatorId)
+    assert entries.count() <= 256 and entries.selectExpr("explode(value.groupState.keys)").count() == 600
+
+
 def test_only_changed_totals_are_passed_on(spark, log):
     log.add(ad_event(AD_IMPRESSION), ad_event(AD_CLICK))
     metrics.stream_campaign_totals(spark, *log.folders, pace=EXACT)
