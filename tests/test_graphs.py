@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from clickloom import runtime
 from clickloom.domain import AD_IMPRESSION, ADD_TO_CART, PRODUCT_VIEW, VISIT
 from clickloom.operators import walks
 from clickloom.operators.identity import stitch_identities
@@ -14,7 +15,7 @@ from clickloom.operators.matrices import expected_visits, returns_and_rewards
 from clickloom.operators.overlap import overlapping_audiences
 from clickloom.plans.audience import AUDIENCE_OVERLAP_SQL
 from clickloom.plans.models import product_browse_rank
-from clickloom.sources.tables import read_table
+from clickloom.sources.tables import read_table, write_table
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.rows import ad_event, ad_events, frame, write_tables
 
@@ -71,6 +72,23 @@ def test_browse_rank_equals_a_simulated_walk(spark, awkward_dir, awkward_rows):
     assert_same_rows(rows_of(product_browse_rank(spark, awkward_dir)), expected)
 
 
+def test_a_slowly_mixing_walk_settles_in_few_passes(spark, monkeypatch):
+    size, tables = 60, []
+    weights = np.eye(size, k=1) + np.eye(size, k=-1)
+    weights *= 0.85 / weights.sum(axis=1, keepdims=True)
+    steps = [("t", str(source), str(node), weights[source, node]) for source, node in np.argwhere(weights)]
+    nodes = frame(spark, "tenant_id STRING, node STRING", [("t", str(node)) for node in range(size)])
+    walk = frame(spark, "tenant_id STRING, source STRING, node STRING, weight DOUBLE", steps)
+    monkeypatch.setattr(runtime, "write_table", lambda rows, path: tables.append(path) or write_table(rows, path))
+
+    visits = {int(node): count for _, node, count in rows_of(expected_visits(nodes, walk))}
+
+    assert visits == pytest.approx(dict(enumerate(np.linalg.inv(np.identity(size) - weights).sum(axis=0))), rel=1e-9)
+    assert len(tables) <= 9
+    assert set(rows_of(expected_visits(nodes, walk.limit(0)).select("visits"))) == {(1.0,)}
+    assert expected_visits(nodes.limit(0), walk.limit(0)).isEmpty()
+
+
 @pytest.mark.parametrize("block_pages", [512, 2])
 def test_removal_effects_equal_a_chain_run_to_its_limit(spark, awkward_dir, awkward_rows, block_pages):
     start, won, lost = range(3)
