@@ -4,13 +4,18 @@ The overlaps are the product of the sparse campaign-by-user matrix with its tran
 naively, a crawler that saw every campaign would pair them all. Four exact steps prevent that:
 
 1. Campaigns with fewer viewers than the threshold cannot be in a pair and are left out.
-2. Every campaign sets aside its own widest users, one fewer than the threshold. The narrowest user
-   that a pair shares is then set aside by neither, so only the others propose pairs (prefix
-   filtering). Those set aside are looked up for the proposed pairs alone.
-3. The product is taken tile by tile, so no task holds more of a user than two bounded tiles.
-4. Users with the same tiles are multiplied out once, with their number as the weight.
+2. A pair is counted at its smaller campaign. Campaigns of like size form a tile, which gets from
+   each viewer, once, the numbers of their campaigns from the tile upwards. So a task finishes its
+   counts, and pairs below the threshold are never shuffled.
+3. Every campaign sets aside its own widest users, one fewer than the threshold. A pair must share
+   one of the others, so only they propose pairs (prefix filtering). Those set aside are looked up
+   for the proposed pairs alone.
+4. A tile with many viewers is split by user, and the counts of its parts are added up. They are
+   few, as few campaigns are larger still.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,63 +24,86 @@ from clickloom.functions.events import is_type, known
 from clickloom.operators.joins import attach
 from clickloom.runtime import materialize
 
+_COUNTS = ("smaller", "larger", "shared_users")
 
-def overlapping_audiences(events: DataFrame, min_shared: int = 5, tile_size: int = 256) -> DataFrame:
-    """Campaign pairs that share at least `min_shared` viewers, with their Jaccard similarity."""
+
+def overlapping_audiences(
+    events: DataFrame, min_shared: int = 5, tile_size: int = 256, tile_viewers: int = 500_000
+) -> DataFrame:
+    """Campaign pairs that share at least `min_shared` viewers, with their Jaccard similarity.
+
+    A task takes `tile_size` campaigns and about `tile_viewers` of their viewers at a time. Neither changes the result.
+    """
     viewers = materialize(
         events.where(is_type(AD_IMPRESSION) & known(*CAMPAIGN, "user_id")).select(*CAMPAIGN, "user_id").distinct()
     )
-    widths = viewers.groupBy(*SHOPPER).agg(F.count("*").alias("width"))
-    viewers = materialize(attach(viewers, widths, SHOPPER, "inner"))
-    widest_first = Window.partitionBy(*CAMPAIGN).orderBy(F.desc("width"), "user_id")
-    set_aside = viewers.withColumn("place", F.row_number().over(widest_first)).where(F.col("place") < min_shared)
-    audiences = materialize(
-        viewers.groupBy(*CAMPAIGN)
-        .agg(F.count("*").alias("users"))
-        .where(F.col("users") >= min_shared)
-        .join(set_aside.groupBy(*CAMPAIGN).agg(F.collect_list("user_id").alias("aside")), list(CAMPAIGN), "left")
-        .withColumn("aside", F.coalesce("aside", F.array()))
+    sizes = viewers.groupBy(*CAMPAIGN).agg(F.count("*").alias("users")).where(F.col("users") >= min_shared)
+    by_size = sizes.orderBy("tenant_id", "users", "campaign_id")
+    audiences = materialize(by_size.withColumn("number", F.monotonically_increasing_id()))
+    in_tile = Window.partitionBy("tenant_id", F.expr(f"number DIV {tile_size}"))
+    tiled = audiences.withColumns(
+        {"tile": F.min("number").over(in_tile), "parts": F.ceil(F.sum("users").over(in_tile) / tile_viewers)}
     )
 
-    proposers = attach(viewers, audiences, CAMPAIGN, "inner").where(~F.array_contains("aside", F.col("user_id")))
-    pairs = _shared_users(proposers, tile_size)
-    for side in "ab":
-        names = {"campaign_id": f"campaign_{side}", "users": f"users_{side}", "aside": f"aside_{side}"}
-        pairs = attach(pairs, audiences.withColumnsRenamed(names), ["tenant_id", f"campaign_{side}"], "inner")
-
-    # A user whom one campaign of a pair set aside is shared if the other reached them too.
-    doubts = pairs.withColumn("user_id", F.explode_outer(F.array_union("aside_a", "aside_b")))
-    other = F.when(F.array_contains("aside_a", F.col("user_id")), F.col("campaign_b")).otherwise(F.col("campaign_a"))
+    pairs = _shared_users(attach(viewers, tiled, CAMPAIGN, "inner"), min_shared, tile_size)
+    for side in ("smaller", "larger"):
+        named = audiences.select(F.col("number").alias(side), F.struct(*CAMPAIGN, "users").alias(f"{side}_audience"))
+        pairs = attach(pairs, named, [side], "inner")
+    a, b = (pick("smaller_audience", "larger_audience") for pick in (F.least, F.greatest))
     shared = F.col("shared_users")
-    return (
-        attach(doubts.withColumn("campaign_id", other), viewers, [*CAMPAIGN, "user_id"])
-        .groupBy("tenant_id", "campaign_a", "campaign_b", "users_a", "users_b")
-        .agg((F.max(shared) + F.count("width")).alias("shared_users"))
-        .where(shared >= min_shared)
-        .withColumn("jaccard", shared / (F.col("users_a") + F.col("users_b") - shared))
+    return pairs.select(
+        a["tenant_id"].alias("tenant_id"),
+        a["campaign_id"].alias("campaign_a"),
+        b["campaign_id"].alias("campaign_b"),
+        a["users"].alias("users_a"),
+        b["users"].alias("users_b"),
+        shared,
+        (shared / (a["users"] + b["users"] - shared)).alias("jaccard"),
     )
 
 
-def _shared_users(viewers: DataFrame, tile_size: int) -> DataFrame:
-    """Count the common users of campaigns. A user has `width` campaigns at most."""
-    tile_count = F.ceil(F.col("width") / tile_size)
-    tile, other = F.col("tile"), F.col("other")
+def _shared_users(viewers: DataFrame, min_shared: int, tile_size: int) -> DataFrame:
+    """The pairs of campaign numbers with at least `min_shared` common users, and how many those are."""
+
+    def count(key: tuple, users: pa.Table) -> pa.Table:
+        tile, parts, _ = (value.as_py() for value in key)
+        tile_end, needed = (tile // tile_size + 1) * tile_size, max(min_shared, 1) if parts == 1 else 1
+        return pa.table(dict(zip(_COUNTS, _count_tile(users["campaigns"].combine_chunks(), tile_end, needed))))
+
+    upwards = F.filter("campaigns", lambda number: number >= F.col("tile"))
     return (
-        viewers.withColumns({"tiles": tile_count, "tile": F.pmod(F.xxhash64("campaign_id"), tile_count)})
-        .groupBy(*SHOPPER, "tiles", "tile")
-        .agg(F.sort_array(F.collect_list("campaign_id")).alias("campaigns"))
-        .where((F.col("tiles") > 1) | (F.size("campaigns") > 1))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .groupBy(*SHOPPER, F.least(tile, other), F.greatest(tile, other), (tile == other).alias("diagonal"))
-        .agg(F.min("campaigns").alias("rows"), F.max("campaigns").alias("columns"))
-        .where(F.col("diagonal") | (F.col("rows") != F.col("columns")))
-        .groupBy("tenant_id", "diagonal", "rows", "columns")
-        .agg(F.count("*").alias("users"))
-        .withColumn("row", F.explode("rows"))
-        .withColumn("column", F.explode("columns"))
-        .where(~F.col("diagonal") | (F.col("row") < F.col("column")))
-        .groupBy(
-            "tenant_id", F.least("row", "column").alias("campaign_a"), F.greatest("row", "column").alias("campaign_b")
+        viewers.groupBy(*SHOPPER)
+        .agg(
+            F.sort_array(F.collect_list("number")).alias("campaigns"),
+            F.collect_set(F.struct("tile", "parts")).alias("tiles"),
         )
-        .agg(F.sum("users").alias("shared_users"))
+        .select("user_id", "campaigns", F.inline("tiles"))
+        .select("tile", "parts", F.pmod(F.xxhash64("user_id"), "parts").alias("part"), upwards.alias("campaigns"))
+        .where(F.size("campaigns") > 1)
+        .groupBy("tile", "parts", "part")
+        .applyInArrow(count, ", ".join(f"{name} BIGINT" for name in _COUNTS))
+        .groupBy("smaller", "larger")
+        .agg(F.sum("shared_users").alias("shared_users"))
+        .where(F.col("shared_users") >= min_shared)
     )
+
+
+def _count_tile(lists: pa.ListArray, tile_end: int, needed: int) -> np.ndarray:
+    """Pair the campaigns below `tile_end` with those that follow them in at least `needed` of the sorted lists."""
+    numbers, widths = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+    own = np.flatnonzero(numbers < tile_end)
+    following = np.repeat(np.cumsum(widths), widths)[own] - own - 1
+    order = np.lexsort((-following, numbers[own]))
+    campaigns, firsts = np.unique(numbers[own[order]], return_index=True)
+
+    found = []
+    for campaign, widest_first in zip(campaigns, np.split(order, firsts[1:])):
+        aside, proposers = np.split(widest_first, [needed - 1])
+        starts, lengths = own[proposers] + 1, following[proposers]
+        places = np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+        others, shared = np.unique(numbers[places], return_counts=True)
+        for start, length in zip(own[aside], following[aside]):
+            seen = numbers[start : start + length + 1]
+            shared += seen[np.searchsorted(seen, others, "right") - 1] == others
+        found.append(np.stack((np.full_like(others, campaign), others, shared))[:, shared >= needed])
+    return np.concatenate(found, axis=1)

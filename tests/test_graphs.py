@@ -18,6 +18,7 @@ from clickloom.plans.models import product_browse_rank
 from clickloom.sources.tables import read_table, write_table
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.rows import ad_event, ad_events, frame, write_tables
+from tests.work import shuffled_rows
 
 
 def sessions_by_tenant(events):
@@ -55,6 +56,26 @@ def test_overlap_is_exact_with_crawlers_and_small_tiles(spark, tmp_path, crawler
     assert assert_matches_sql(overlaps, data_dir, AUDIENCE_OVERLAP_SQL) > 20
 
 
+def wide_viewers(folder):
+    rng = random.Random(3)
+    seen = [(str(user), str(campaign)) for user in range(20) for campaign in rng.sample(range(200), 60)]
+    events = [ad_event(AD_IMPRESSION, user_id=user, campaign_id=campaign) for user, campaign in seen]
+    return write_tables(folder, ad_events=events), len(events)
+
+
+def test_pairs_below_the_threshold_are_not_shuffled(spark, tmp_path):
+    data_dir, views = wide_viewers(tmp_path)
+    overlaps = overlapping_audiences(read_table(spark, data_dir, "ad_events"))
+    pairs = assert_matches_sql(overlaps, data_dir, AUDIENCE_OVERLAP_SQL)
+    assert 0 < pairs < shuffled_rows(overlaps) < 3 * (views + pairs)
+
+
+def test_overlap_is_exact_when_tiles_are_split_by_user(spark, tmp_path):
+    data_dir, _ = wide_viewers(tmp_path)
+    overlaps = overlapping_audiences(read_table(spark, data_dir, "ad_events"), tile_size=8, tile_viewers=45)
+    assert assert_matches_sql(overlaps, data_dir, AUDIENCE_OVERLAP_SQL) > 20
+
+
 def test_browse_rank_equals_a_simulated_walk(spark, awkward_dir, awkward_rows):
     expected = []
     views = [e for e in awkward_rows["ad_events"] if e["event_type"] == PRODUCT_VIEW and e["product_id"] is not None]
