@@ -6,7 +6,8 @@ product's score for a shopper is its strongest link to any product they have met
 products they have not met guarantee a full list whenever the catalogue allows one.
 
 Every link counts, yet a popular product's shoppers never meet all its links: who has met n products
-finds the best new ones among the first n + picks of any ranking.
+finds the best new ones among the first n + picks of any ranking. Most need far fewer. The first few
+links of each product give a shortlist, and only links that score as much as its last pick can change it.
 """
 
 from datetime import datetime
@@ -43,16 +44,13 @@ def recommend_products(events: DataFrame, split: datetime, output_dir: str, pick
     depths = materialize(met.groupBy(*SHOPPER).agg((F.count("*") + picks).alias("depth")))
     popular = materialize(_popular_unmet(met, depths, products, picks))
 
-    related = (
-        _strongest_links(attach(met, depths, SHOPPER, "inner"), materialize(_rank_links(training, products)))
-        .unionByName(popular.select(*_PAIR, (_POPULARITY_SCORE / F.col("rank")).alias("score")))
-        .groupBy(*_PAIR)
-        .agg(F.max("score").alias("score"))
-        .join(met, list(_PAIR), "left_anti")
-    )
-    pick_rank = F.row_number().over(Window.partitionBy("user_id", "tenant_id").orderBy(F.desc("score"), "product_id"))
-    chosen = related.select(*SHOPPER, pick_rank.alias("pick_rank"), "product_id", "score")
-    chosen = write_table(chosen.where(F.col("pick_rank") <= picks), f"{output_dir}/recommendations")
+    links = materialize(_rank_links(training, products))
+    fallback = popular.select(*_PAIR, (_POPULARITY_SCORE / F.col("rank")).alias("score"))
+    shortlist = materialize(_best_unmet(_first_links(met, links, picks).unionByName(fallback), met, picks))
+    bars = shortlist.where(F.col("pick_rank") == picks).select(*SHOPPER, F.col("score").alias("bar"))
+    further = _further_links(met, depths.join(bars, list(SHOPPER), "left"), links, picks)
+    chosen = _best_unmet(shortlist.drop("pick_rank").unionByName(further), met, picks)
+    chosen = write_table(chosen, f"{output_dir}/recommendations")
     write_table(_hits(chosen, popular, interactions.where(F.col("ts") >= split)), f"{output_dir}/hits")
     return chosen
 
@@ -79,12 +77,36 @@ def _popular_unmet(met: DataFrame, depths: DataFrame, products: DataFrame, picks
     )
 
 
-def _strongest_links(met: DataFrame, links: DataFrame) -> DataFrame:
-    """The neighbours of each shopper's products with their scores, down to the shopper's `depth`."""
-    degrees = links.groupBy(*_PRODUCT).agg(F.count("*").alias("degree"))
-    places = repeat_rows(attach(met, degrees, _PRODUCT, "inner"), F.least("depth", "degree"), "place")
-    linked = attach(places, links, [*_PRODUCT, "place"], "inner")
-    return linked.select(*SHOPPER, F.col("neighbour").alias("product_id"), "score")
+def _best_unmet(scored: DataFrame, met: DataFrame, picks: int) -> DataFrame:
+    """Each shopper's best new products by their highest score, with their `pick_rank`, in one shuffle."""
+    best_first = Window.partitionBy("user_id", "tenant_id").orderBy(F.desc("score"), "product_id")
+    return (
+        scored.unionByName(met, allowMissingColumns=True)
+        .repartition("user_id", "tenant_id")
+        .groupBy(*_PAIR)
+        .agg(F.max("score").alias("score"), F.every(known("score")).alias("is_new"))
+        .where("is_new")
+        .select(*SHOPPER, F.row_number().over(best_first).alias("pick_rank"), "product_id", "score")
+        .where(F.col("pick_rank") <= picks)
+    )
+
+
+def _first_links(met: DataFrame, links: DataFrame, count: int) -> DataFrame:
+    """The first `count` neighbours of each shopper's products, with their scores."""
+    nearest = F.collect_list(F.struct(F.col("neighbour").alias("product_id"), "score")).alias("nearest")
+    heads = links.where(F.col("place") <= count).groupBy(*_PRODUCT).agg(nearest)
+    return attach(met, heads, _PRODUCT, "inner").select(*SHOPPER, F.inline("nearest"))
+
+
+def _further_links(met: DataFrame, shoppers: DataFrame, links: DataFrame, taken: int) -> DataFrame:
+    """The neighbours after the first `taken`, down to each shopper's `depth`, that reach their `bar`, if any."""
+    rest = links.where(F.col("place") > taken)
+    tails = rest.groupBy(*_PRODUCT).agg(F.max("place").alias("degree"), F.max("score").alias("score"))
+    reaches_bar = F.col("bar").isNull() | (F.col("score") >= F.col("bar"))
+    promising = attach(attach(met, tails, _PRODUCT, "inner"), shoppers, SHOPPER, "inner").where(reaches_bar)
+    places = repeat_rows(promising.drop("score"), F.least("depth", "degree") - taken, "place")
+    linked = attach(places.withColumn("place", F.col("place") + taken), rest, [*_PRODUCT, "place"], "inner")
+    return linked.where(reaches_bar).select(*SHOPPER, F.col("neighbour").alias("product_id"), "score")
 
 
 def _rank_links(interactions: DataFrame, products: DataFrame) -> DataFrame:

@@ -9,17 +9,19 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from clickloom import runtime
 from clickloom.domain import AD_CLICK, AD_IMPRESSION, ADD_TO_CART, EVENT_COUNTERS, PRODUCT_VIEW
 from clickloom.functions.times import midnight
-from clickloom.models import propensity
+from clickloom.models import propensity, recommendations
 from clickloom.models.forecast import forecast_impressions
 from clickloom.models.recommendations import recommend_products
 from clickloom.models.segments import segment_shoppers
 from clickloom.plans.dates import FORECAST_FROM, HELD_OUT_FROM
 from clickloom.plans.shared_sql import same_journey
-from clickloom.sources.tables import read_table
+from clickloom.sources.tables import read_table, write_table
 from tests.compare import assert_matches_sql, rows_of, sql_rows
 from tests.rows import NOON, ad_event, ad_events, at
+from tests.work import shuffled_rows
 
 
 @pytest.fixture(scope="module")
@@ -143,6 +145,31 @@ def test_tied_products_go_by_id_at_every_rank_and_every_link_counts(spark, tmp_p
     assert linked == [(f"spoke{n}", pytest.approx(1 / 34)) for n in range(25, 30)]
 
 
+def test_long_histories_get_the_best_of_all_links_without_shuffling_them_all(spark, tmp_path, monkeypatch):
+    rng, shuffled = np.random.default_rng(6), []
+    trails = {f"u{user:02}": [f"p{n:03}" for n in rng.permutation(200)[:60]] for user in range(80)}
+    events = [ad_event(PRODUCT_VIEW, at(days=-1), user_id=user, product_id=p) for user in trails for p in trails[user]]
+    shoppers = Counter(itertools.chain(*trails.values()))
+    moves = [move for trail in trails.values() for move in itertools.pairwise(trail)]
+    movers, expected = Counter([*moves, *(move[::-1] for move in moves)]), []
+    for user, met in zip(trails, map(set, trails.values())):
+        scores = defaultdict(float)
+        for (product, neighbour), count in movers.items():
+            if product in met and neighbour not in met:
+                scores[neighbour] = max(scores[neighbour], count / (shoppers[product] + 3))
+        best = sorted((-score, product) for product, score in scores.items())[:5]
+        expected += [("t", user, rank, product, -score) for rank, (score, product) in enumerate(best, 1)]
+
+    def write_counted(rows, path):
+        shuffled.append(shuffled_rows(rows))
+        return write_table(rows, path)
+
+    for module in (runtime, recommendations):
+        monkeypatch.setattr(module, "write_table", write_counted)
+    assert rows_of(recommend_products(ad_events(spark, events), NOON, str(tmp_path))) == expected
+    assert sum(shuffled) < 40 * len(events)
+
+
 def test_forecast_beats_repeating_last_week(spark, sample_dir, tmp_path):
     sql = """SELECT tenant_id, campaign_id, ts::DATE, count(*) FROM ad_events
              WHERE event_type = 'AD_IMPRESSION' AND tenant_id || campaign_id || ts IS NOT NULL GROUP BY ALL"""
