@@ -25,7 +25,7 @@ from clickloom.sources.avro import read_avro_events, write_avro_events
 from clickloom.sources.folders import Folder
 from clickloom.sources.log import ShardedLog
 from clickloom.sources.tables import read_table
-from clickloom.streaming import attribution, insights, intake, metrics, sessions
+from clickloom.streaming import attribution, insights, intake, metrics, runner, sessions
 from clickloom.streaming.runner import OutOfOrder, Pace
 from tests.compare import assert_matches_sql, rows_of
 from tests.rows import NOON, ad_event, ad_events, arrow_table, at, frame, write_tables
@@ -258,6 +258,18 @@ def test_a_dropped_retry_extends_the_horizon(spark, log):
     assert rows_of(intake.drop_retries(spark, *log.folders, pace=Pace(drain=True)).select("seq")) == [(0,), (3,), (9,)]
 
 
+def test_a_backlog_is_spread_over_state_partitions_that_outlive_a_restart(spark, log, monkeypatch):
+    monkeypatch.setattr(runner, "_RECORDS_PER_PARTITION", 20, raising=False)
+    log.add(*(ad_event(AD_CLICK, seq=user, user_id=str(user)) for user in range(100)))
+    intake.drop_retries(spark, *log.folders)
+    assert len(set(held(spark, log, "partition_id"))) == 5
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
+
+    log.add(*(ad_event(AD_CLICK, arrival_ts=at(minutes=5), user_id=str(user)) for user in range(100)))
+    kept = intake.drop_retries(spark, *log.folders, pace=Pace(drain=True))
+    assert rows_of(kept.select("seq")) == [(user,) for user in range(100)]
+
+
 def test_a_log_out_of_order_fails_loudly_unless_the_pace_allows_it(spark, log):
     log.add(ad_event(ADD_TO_CART, at(seconds=30)))
     log.add(ad_event(AD_CLICK, seq=1))
