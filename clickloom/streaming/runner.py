producers_to_store_job: stop state stores from reserving disk

Symptom: The job took 0.37 GB of disk for 8,000 records, and was stopped for that before its second batch ended.
Evidence: Every RocksDB store reserves 4 MB for a manifest of about 100 bytes, and the job has seven stores per partition.
Fix: Streams turn off RocksDB's preallocation, so a store takes only the disk that it fills.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 4804 -> 3728 s, shuffle 2.17 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 11.28 -> 8.71 GB, longest task 38 -> 34 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 12681 -> 12718 s, shuffle 13.41 -> 12.86 GB, spill 0.00 -> 0.00 GB, read 59.68 -> 40.22 GB, longest task 118 -> 86 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 4156 -> 4582 s, shuffle 2.17 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 11.28 -> 8.71 GB, longest task 35 -> 37 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -53,6 +53,8 @@ _STREAM_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A query has several stores per partition, and each would reserve megabytes of disk however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     # A hot key's events become sessions before the shuffle.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     "spark.sql.streaming.multipleWatermarkPolicy": "min",

@@ -270,6 +270,15 @@ def test_a_backlog_is_spread_over_state_partitions_that_outlive_a_restart(spark,
     assert rows_of(kept.select("seq")) == [(user,) for user in range(100)]
 
 
+def test_state_stores_reserve_no_disk_beyond_what_they_hold(spark, log):
+    log.add(ad_event(AD_CLICK))
+    attribution.stream_conversions(spark, *log.folders)
+
+    local_dir = spark._jvm.org.apache.spark.util.Utils.getLocalDir(spark._jsc.getConf())
+    manifests = [path.stat() for path in Path(local_dir).rglob("MANIFEST-*")]
+    assert manifests and all(file.st_blocks * 512 - file.st_size < 2**20 for file in manifests)
+
+
 def test_a_log_out_of_order_fails_loudly_unless_the_pace_allows_it(spark, log):
     log.add(ad_event(ADD_TO_CART, at(seconds=30)))
     log.add(ad_event(AD_CLICK, seq=1))
