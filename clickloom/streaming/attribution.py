stream_campaign_metrics: take the watermark from the rows' own scan

Symptom: The job read 2,765,243 rows in 14 scans to total 240,000 events.
Evidence: Each watermark scanned its source twice more just for the clock, on both sides of the click-to-cart join and again over the facts.
Fix: One watermark on the log's clock now sits below the job's filter and is handed to the event time column. Sessions and impression matching do the same. Spark counts scans in a checkpoint, so jobs with a watermark that have already begun need new checkpoint and output folders.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1662 -> 1732 s, shuffle 0.51 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 2.33 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 5345 -> 5080 s, shuffle 3.01 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 20.83 -> 14.09 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 537 -> 470 MB; with hot keys, at 1 GB of input CPU 1750 -> 1648 s, shuffle 0.49 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 2.26 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -4,7 +4,7 @@ from datetime import timedelta
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,6 +27,8 @@ from clickloom.functions.times import DAY, floor_div, micros
 from clickloom.streaming.runner import LAST_TIMER, Consumer, Pace, Source, run_to_table
 from clickloom.streaming.state import Progress, with_keyed_state
 
+_STEP_COLUMNS = ("seq", "arrival_ts", *JOURNEY, "ts", "event_type")
+
 
 def stream_conversions(
     spark: SparkSession,
@@ -85,8 +87,9 @@ def converted_clicks(events: Consumer, window: timedelta, lateness: timedelta) -
     It is a semi join on the journey and a slot of time, which keeps an endless journey split and
     lets a click meet only the carts of two windows. The watermark clears both from the state.
     """
-    steps = _timely(events, lateness, AD_CLICK, ADD_TO_CART).where(known(*JOURNEY))
-    steps, slot = events.watermarked(steps, "ts", lateness), floor_div("unix_micros(ts)", micros(window))
+    is_step = _is_timely(lateness, AD_CLICK, ADD_TO_CART) & known(*JOURNEY)
+    steps = events.watermarked(events.records.select(*_STEP_COLUMNS), "ts", lateness, where=is_step)
+    slot = floor_div("unix_micros(ts)", micros(window))
     clicks = steps.where(is_type(AD_CLICK)).withColumn("slot", slot)
     carts = steps.where(is_type(ADD_TO_CART)).select(*JOURNEY, "ts", F.explode(F.array(slot, slot - 1)).alias("slot"))
     conditions = [
@@ -100,15 +103,17 @@ def converted_clicks(events: Consumer, window: timedelta, lateness: timedelta) -
 def matched_clicks(events: Consumer, lookback: timedelta, lateness: timedelta) -> DataFrame:
     """The stream of clicks with `impression_seq` and `impression_ts`. Those that had to wait have no `arrival_ts`."""
     touches = _timely(events, lateness, AD_IMPRESSION, AD_CLICK)
-    keyed = touches.where(known(*JOURNEY)).select(
-        F.to_json(F.array(*JOURNEY)).alias("journey"),
+    can_match = _is_timely(lateness, AD_IMPRESSION, AD_CLICK) & known(*JOURNEY)
+    keyed = events.records.select(
+        F.when(can_match, F.to_json(F.array(*JOURNEY))).alias("journey"),
         "arrival_ts",
         F.unix_micros("ts").alias("time"),
         is_type(AD_IMPRESSION).cast("long").alias("is_impression"),
         "seq",
     )
     step = partial(_settle_matches, lookback=micros(lookback), lateness=micros(lateness))
-    settled = with_keyed_state(events, keyed, "journey", step, ["time", "seq", "seen_time", "seen_seq"])
+    results = ["time", "seq", "seen_time", "seen_seq"]
+    settled = with_keyed_state(events, keyed, "journey", step, results, where=known("journey"))
     journey, is_matched = F.from_json("journey", "ARRAY<STRING>"), F.col("seen_time") < F.col("time")
     matched = settled.select(
         "seq",
@@ -140,8 +145,11 @@ def _settle_matches(touches: np.ndarray, watermark: float, lookback: int, latene
 
 
 def _timely(events: Consumer, lateness: timedelta, *event_types: str) -> DataFrame:
-    timely = events.records.where(is_type(*event_types) & is_on_time(lateness))
-    return timely.select("seq", "arrival_ts", *JOURNEY, "ts", "event_type")
+    return events.records.where(_is_timely(lateness, *event_types)).select(*_STEP_COLUMNS)
+
+
+def _is_timely(lateness: timedelta, *event_types: str) -> Column:
+    return is_type(*event_types) & is_on_time(lateness)
 
 
 def _as_facts(events: DataFrame, metric_type: str) -> DataFrame:

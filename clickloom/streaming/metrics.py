@@ -76,9 +76,9 @@ def counting_facts(events: Consumer, facts_dir: str, lag: timedelta, handle: Han
         F.struct(F.lit(grain).alias("grain"), floor_time("ts", length).alias("window_start"))
         for grain, length in GRAINS.items()
     )
-    counts = facts.records.select(*CAMPAIGN, "ts", F.explode(F.array_compact(counted)).alias("metric_type"))
     totals = (
-        facts.watermarked(counts, "ts", lag)
+        facts.watermarked(facts.records, "ts", lag, where=known("ts"))
+        .select(*CAMPAIGN, "ts", F.explode(F.array_compact(counted)).alias("metric_type"))
         .select("*", F.inline(F.array(*windows)))
         .groupBy(F.window("ts", interval(DAY)), "grain", *CAMPAIGN, "window_start", "metric_type")
         .agg(F.count("*").alias("metric_value"))

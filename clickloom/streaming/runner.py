@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from datetime import datetime, timedelta, timezone
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -143,25 +143,29 @@ class Consumer:
         records = self.records.where(F.col("stream_name") == stream_name)
         return records if saved == EARLIEST else records.where(F.col("arrival_ts") >= datetime.fromisoformat(saved))
 
-    def watermarked(self, rows: DataFrame, column: str, lateness: timedelta = timedelta(0)) -> DataFrame:
+    def watermarked(
+        self, rows: DataFrame, column: str, lateness: timedelta = timedelta(0), where: Column | None = None
+    ) -> DataFrame:
         """Give rows made from `records`, whose `column` is at most `lateness` behind the log's clock, its watermark.
 
-        Spark takes the least of a query's watermarks. One of them sees nothing but the log's clock
-        and its heartbeats, so no row's own time can move the result.
+        It follows the clock of all records and the heartbeats, so no row's own time can move it. With
+        a filter in `where`, `rows` must still hold every record and its clock, and one scan serves
+        both. Without one, `rows` may be filtered already, and the clock takes a scan of its own.
         """
         self._watermarks += 1
         heartbeats = self.spark.readStream.text(f"{escape_glob(self._checkpoint.path)}/heartbeats/*.beat")
-        beats = heartbeats.select(F.timestamp_micros(F.col("value").cast("long")))
-        times = self.records.select(self._clock).union(beats).toDF(column).withColumn("_is_time", F.lit(True))
+        times = heartbeats.select(F.timestamp_micros(F.col("value").cast("long")).alias("_clock"))
+        if where is None:
+            rows, times = rows.withColumn("_is_row", F.lit(True)), times.union(self.records.select(self._clock))
+        else:
+            rows = rows.withColumns({"_is_row": where, "_clock": F.col(self._clock)})
         delay = interval(lateness + self.pace.disorder + _MILLISECOND)
+        timed = rows.unionByName(times, allowMissingColumns=True).withWatermark("_clock", delay)
         # A filter stays above a watermark only if it names its column, and none passes an observation.
-        is_row = F.col("_is_time").isNull() | (F.unix_micros(column) > END_OF_LOG)
-        own, clock = (
-            side.withWatermark(column, delay).where(is_row)
-            for side in (rows.unionByName(times, allowMissingColumns=True), times)
-        )
-        both = own.unionByName(clock, allowMissingColumns=True).drop("_is_time")
-        return both.observe(f"order_{self._watermarks}", F.min(F.unix_micros(column)).alias("oldest"))
+        kept = timed.where(F.col("_is_row") | (F.unix_micros("_clock") > END_OF_LOG)).drop("_is_row", "_clock")
+        # Spark holds the watermark against whichever column carries its metadata.
+        kept = kept.withMetadata(column, timed.schema["_clock"].metadata)
+        return kept.observe(f"order_{self._watermarks}", F.min(F.unix_micros(column)).alias("oldest"))
 
     def backlog(self) -> int:
         """The number of records that a first run would find. That of a caller's own stream is unknown, and 0."""

@@ -10,7 +10,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -30,10 +30,13 @@ class Progress(NamedTuple):
 Step = Callable[[np.ndarray, float], Progress]
 
 
-def with_keyed_state(consumer: Consumer, rows: DataFrame, key: str, step: Step, results: Sequence[str]) -> DataFrame:
+def with_keyed_state(
+    consumer: Consumer, rows: DataFrame, key: str, step: Step, results: Sequence[str], where: Column | None = None
+) -> DataFrame:
     """Run `step` for every text `key` that has new rows or a due timer, and return the key with the `results`.
 
     `rows` have the key, `arrival_ts`, and BIGINT columns without nulls, which are what the step gets.
+    `where` picks among them as in `Consumer.watermarked`.
     """
     columns = rows.drop(key, "arrival_ts").columns
     groups = consumer.state_groups()
@@ -58,7 +61,7 @@ def with_keyed_state(consumer: Consumer, rows: DataFrame, key: str, step: Step,
             yield pd.DataFrame({key: keys[final[:, 0]], **dict(zip(results, final.T[1:]))})
 
     schema = ", ".join([f"{key} STRING", *(f"{name} BIGINT" for name in results)])
-    rows = consumer.watermarked(rows, "arrival_ts")
+    rows = consumer.watermarked(rows, "arrival_ts", where=where)
     if groups:
         keyed = rows.withColumn("key_group", F.pmod(F.xxhash64(key), F.lit(groups))).groupBy("key_group")
         stored = "held BINARY, keys ARRAY<STRING>, owners BINARY"

@@ -173,6 +173,66 @@ def held(spark, log, *columns, **options):
     return rows_of(spark.read.load(f"{log.checkpoint}/stream", "statestore", **options).selectExpr(*columns))
 
 
+@pytest.fixture
+def rows_read(monkeypatch):
+    """Give the number of rows that the queries with a checkpoint have read from Parquet, once for every scan."""
+    started, start = [], runner.Consumer._start
+
+    def recording(consumer, writer):
+        started.append((consumer._checkpoint.path, query := start(consumer, writer)))
+        return query
+
+    def count(checkpoint: str) -> int:
+        reports = [report for path, query in started if path.endswith(checkpoint) for report in query.recentProgress]
+        sources = [source for report in reports for source in report.sources]
+        return sum(source.numInputRows for source in sources if "/heartbeats/" not in source.description)
+
+    monkeypatch.setattr(runner.Consumer, "_start", recording)
+    return count
+
+
+def odd_journeys() -> list[dict]:
+    """Ten events, among them a repeated one, a late one, and some without a session, campaign, time or type."""
+    click = ad_event(AD_CLICK, at(seconds=1), seq=1)
+    return [
+        ad_event(AD_IMPRESSION, seq=0),
+        click,
+        click,
+        ad_event(ADD_TO_CART, at(seconds=2)),
+        ad_event(AD_IMPRESSION, seq=2, session_id=None),
+        ad_event(AD_CLICK, at(seconds=1), seq=3, session_id=None),
+        ad_event(AD_CLICK, campaign_id=None),
+        ad_event(AD_CLICK, arrival_ts=at(seconds=11)),
+        ad_event(AD_IMPRESSION, None),
+        ad_event(None),
+    ]
+
+
+def test_the_clock_takes_no_scan_of_its_own(spark, log, rows_read):
+    log.add(*odd_journeys())
+
+    def run(job, name):
+        return job(spark, str(log.path), f"{log.output}/{name}", f"{log.checkpoint}/{name}", pace=Pace(drain=True))
+
+    assert rows_of(run(sessions.window_ad_sessions, "sessions").select("event_count")) == [(6,)]
+    assert rows_of(run(attribution.stream_conversions, "conversions").select("seq")) == [(1,), (1,)]
+    days = run(metrics.stream_campaign_totals, "metrics").where("grain = 'day'").select("metric_type", "metric_value")
+    assert dict(rows_of(days)) == {"impressions": 2, "clicks": 3, "click_to_basket": 2}
+    assert [rows_read(name) for name in ("sessions", "conversions", "metrics/totals")] == [10, 2 * 10, 7]
+
+
+def test_records_that_a_job_leaves_out_still_move_its_clock(spark, log):
+    log.add(ad_event(AD_CLICK, seq=1))
+    log.add()
+    log.add(ad_event(None, None, arrival_ts=at(hours=1), user_id=None))
+
+    for job in (sessions.window_ad_sessions, attribution.stream_impression_matches):
+        folders = (f"{folder}-{job.__name__}" for folder in (log.output, log.checkpoint))
+        assert job(spark, str(log.path), *folders, pace=EXACT).count() == 1
+    attribution.stream_conversions(spark, *log.folders, pace=EXACT)
+    assert held(spark, log, "value.seq", joinSide="left") == []
+
+
 def test_a_window_waits_for_the_last_timely_event_and_is_then_released(spark, log):
     edge = at(minutes=30, seconds=10)
     ahead = ad_event(AD_CLICK, at(days=5), arrival_ts=edge, user_id="fast clock")
