@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 from clickloom import schemas
 from clickloom.domain import AD_CLICK, AD_IMPRESSION, ADD_TO_CART
-from clickloom.functions.times import WEEK
+from clickloom.functions.times import DAY, WEEK
 from clickloom.jobs.publishing import ingest_ad_events, keyed_by_campaign, publish_events
 from clickloom.jobs.tables import open_table
 from clickloom.plans import streams
 from clickloom.plans.shared_sql import AD_EVENT_FAULT, AD_RECORDS, ON_TIME, ad_sessions_of, facts_of, same_journey
 from clickloom.runtime import sql_settings
+from clickloom.sources.archive import Archive
 from clickloom.sources.avro import read_avro_events, write_avro_events
 from clickloom.sources.folders import Folder
 from clickloom.sources.log import ShardedLog
@@ -208,6 +209,12 @@ def odd_journeys() -> list[dict]:
     ]
 
 
+def json_record(event: dict, seq: int) -> dict:
+    fields = {name: value for name, value in event.items() if isinstance(value, str)}
+    payload = json.dumps({**fields, "timestamp": event["ts"] and event["ts"].isoformat()})
+    return {"seq": seq, "arrival_ts": event["arrival_ts"], "payload": payload}
+
+
 def test_the_clock_takes_no_scan_of_its_own(spark, log, rows_read):
     log.add(*odd_journeys())
 
@@ -233,6 +240,26 @@ def test_records_that_a_job_leaves_out_still_move_its_clock(spark, log):
     assert held(spark, log, "value.seq", joinSide="left") == []
 
 
+@pytest.mark.parametrize("lookback, scans, matches", [(None, 3, {}), (DAY, 4, {"matched_clicks": 2})])
+def test_the_flow_makes_no_needless_pass_over_its_log(
+    spark, tmp_path, monkeypatch, rows_read, lookback, scans, matches
+):
+    log, was_cached, append = Log(tmp_path, "ad_log"), [], Archive.append
+    log.add(*(json_record(event, seq) for seq, event in enumerate(odd_journeys())))
+
+    def recording(archive, events, batch):
+        was_cached.append(events.is_cached)
+        append(archive, events, batch)
+
+    monkeypatch.setattr(Archive, "append", recording)
+    totals = insights.run_realtime_insights(spark, *log.folders, NOON.date(), pace=Pace(drain=True), lookback=lookback)
+
+    days = totals.where("grain = 'day'").select("metric_type", "metric_value")
+    assert dict(rows_of(days)) == {"impressions": 2, "clicks": 3, "click_to_basket": 2, **matches}
+    assert open_table(spark, f"{log.output}/archive").count() == 7
+    assert (rows_read("facts"), was_cached) == (scans * 7, [False])
+
+
 def test_a_window_waits_for_the_last_timely_event_and_is_then_released(spark, log):
     edge = at(minutes=30, seconds=10)
     ahead = ad_event(AD_CLICK, at(days=5), arrival_ts=edge, user_id="fast clock")
