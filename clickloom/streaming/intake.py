producers_to_store_job: read each large feed once to decode it

Symptom: Decoding read two rows for every record that the producers sent: 160,000 for 80,000.
Evidence: The JSON and Avro feeds were put together first and parted again inside the micro-batch, where a filter cannot skip the other feed's files.
Fix: Feeds that keep all cores busy are decoded before they meet. Smaller feeds, callers' own streams and jobs that keep running still decode per batch, which spreads the work and looks up the writer schemas anew.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 4804 -> 3728 s, shuffle 2.17 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 11.28 -> 8.71 GB, longest task 38 -> 34 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 12681 -> 12718 s, shuffle 13.41 -> 12.86 GB, spill 0.00 -> 0.00 GB, read 59.68 -> 40.22 GB, longest task 118 -> 86 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 4156 -> 4582 s, shuffle 2.17 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 11.28 -> 8.71 GB, longest task 35 -> 37 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -126,36 +126,48 @@ class Intake:
 
         It takes all that the producers have at once, whatever the order of their files, and the log
         puts that in arrival order.
+
+        A micro-batch can only be scanned whole, so parting the formats there scans both feeds twice.
+        Feeds that keep all cores busy are decoded before they meet. Smaller ones need the batch to be
+        spread, and a job that keeps running needs it to look up the writer schemas anew.
         """
         checkpoint_dir, pace = f"{self._checkpoint_dir}/log", replace(self._pace, files_per_batch=None)
         producers = Consumer(self._spark, json_records, schemas.AD_RECORD, checkpoint_dir, pace)
         self._producers = [producers]
-        records = producers.records.withColumn("source_format", F.lit(JSON))
+        records = texts = producers.records.withColumn("source_format", F.lit(JSON))
         if avro_records is not None:
             avro = Consumer(self._spark, avro_records, schemas.AVRO_RECORD, checkpoint_dir, pace)
             self._producers.append(avro)
             datums = avro.records.withColumnRenamed("payload", "avro_payload").withColumn("source_format", F.lit(AVRO))
             records = records.unionByName(datums, allowMissingColumns=True)
 
-        def decode(arrived: DataFrame) -> DataFrame:
-            texts, datums = (arrived.where(F.col("source_format") == name) for name in (JSON, AVRO))
+        def decode(texts: DataFrame, datums: DataFrame) -> DataFrame:
             decoded = decode_ad_records(texts)
             if avro_records is None:
                 return decoded
-            return decoded.unionByName(decode_avro_records(datums, writer_schemas, "avro_payload"))
+            from_avro = decode_avro_records(datums, writer_schemas, "avro_payload")
+            return decoded.unionByName(from_avro, allowMissingColumns=True)
+
+        def decode_batch(arrived: DataFrame) -> DataFrame:
+            return decode(*(arrived.where(F.col("source_format") == name) for name in (JSON, AVRO)))
 
         def publish(decoded: DataFrame, batch: Batch) -> None:
             self.quarantine.append(rejected(decoded), batch)
             events = accepted(decoded).to(StructType.fromDDL(schemas.SOURCED_AD_EVENT))
             self._log.append(keyed_by_campaign(events, shard_count), ("arrival_ts", "seq"), batch)
 
-        return producers.handling(records, publish, decode)
+        if avro_records is not None and not pace.interval and self._feeds_fill_cores():
+            return producers.handling(decode(texts, datums), publish)
+        return producers.handling(records, publish, decode_batch)
 
     def archiving(self) -> Query:
         """The query that archives every event of the log, however late."""
         events = self.consumer("archive")
         return events.handling(events.records, self.archive.append, cache=False)
 
+    def _feeds_fill_cores(self) -> bool:
+        return sum(feed.scan_tasks() for feed in self._producers) >= self._spark.sparkContext.defaultParallelism
+
 
 def drop_retries(
     spark: SparkSession,

@@ -172,6 +172,11 @@ class Consumer:
         here = self.spark.read.schema(f"{self._clock} TIMESTAMP").parquet(self._files).count() if self._files else 0
         return here or sum(consumer.backlog() for consumer in self._upstream)
 
+    def scan_tasks(self) -> int:
+        """The number of tasks in a scan of the whole source. That of a caller's own stream is unknown, and 0."""
+        reader = self.spark.read.schema(f"{self._clock} TIMESTAMP")
+        return reader.parquet(self._files).rdd.getNumPartitions() if self._files else 0
+
     def state_groups(self) -> int:
         """The job's `Pace.state_groups`, which the checkpoint keeps so that no key ever changes its group."""
         if not self._checkpoint.is_file(_STATE_GROUPS_FILE):

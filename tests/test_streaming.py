@@ -260,6 +260,19 @@ def test_the_flow_makes_no_needless_pass_over_its_log(
     assert (rows_read("facts"), was_cached) == (scans * 7, [False])
 
 
+def test_feeds_that_fill_the_cores_are_each_read_once(spark, awkward_dir, awkward_rows, tmp_path, rows_read):
+    feeds = ("ad_log", "ad_avro_log")
+    for table in feeds:
+        log = Log(tmp_path, table)
+        for part in range(2):
+            log.add(*awkward_rows[table][part::2])
+
+    taken_in = streams.mixed_format_intake_job(spark, write_tables(tmp_path, avro_schemas=awkward_rows["avro_schemas"]))
+
+    assert assert_matches_sql(taken_in, awkward_dir, TWO_FORMATS_SQL["mixed_format_intake_job"]) > 0
+    assert rows_read("checkpoint/log") == sum(len(awkward_rows[table]) for table in feeds)
+
+
 def test_a_window_waits_for_the_last_timely_event_and_is_then_released(spark, log):
     edge = at(minutes=30, seconds=10)
     ahead = ad_event(AD_CLICK, at(days=5), arrival_ts=edge, user_id="fast clock")
